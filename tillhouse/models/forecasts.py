@@ -1,0 +1,125 @@
+"""Revenue ahead: per category and day, and per customer. Each is shown beside what really happened."""
+
+from datetime import date, timedelta
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
+
+from tillhouse.analytics.revenue import sales_totals
+from tillhouse.functions.numbers import money, ratio, total
+from tillhouse.operators.frames import dated
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Source, open_tables
+
+_LEVEL_WEEKS, _YEAR_WEEKS = 4, 52
+
+# A seasonal pattern seen in this many sales is given half its measured strength.
+_HALF_TRUST_SALES = 300
+
+_VALUE_MONTHS = 6
+_HALF_LIFE_DAYS = (30, 120, 480)
+
+# A customer's average sale is blended with the typical one as if this many typical sales were theirs.
+_PRIOR_SALES = 10
+
+
+def revenue_forecast(
+    spark: SparkSession, source: Source, as_of: date = date(2024, 12, 4), weeks: int = 4
+) -> DataFrame:
+    """Forecast each category's daily revenue for ``weeks`` weeks from ``as_of``, using earlier sales only.
+
+    The forecast is the category's recent daily mean, times a weekday factor, times the step that trade
+    took at this time last year. Both factors are medians of shop-wide sale counts, so neither one huge
+    sale nor one freak day can bend them.
+    """
+    tables = open_tables(spark, source)
+    sales = lookup(tables["fact_sales"], tables["dim_product"].select("product_id", "category"), "product_id")
+    daily = materialize(dated(sales_totals(sales, "date_key", "category"), last=as_of + timedelta(weeks=weeks, days=-1)))
+    history = daily.selectExpr("*", f"floor(datediff(full_date, DATE '{as_of}') / 7) AS week").where("week < 0")
+
+    recent = total(f"IF(week >= -{_LEVEL_WEEKS}, total_revenue, NULL)")
+    levels = history.groupBy("category").agg(expr(f"greatest(double({recent}), 0) / {7 * _LEVEL_WEEKS} AS level"))
+    days = levels.withColumn("factors", _seasonal_factors(history, weeks).scalar()).selectExpr(
+        "*", f"explode(sequence(DATE '{as_of}', DATE '{as_of}' + {7 * weeks - 1})) AS full_date"
+    )
+    return days.join(daily, ["category", "full_date"], "left").selectExpr(
+        "category",
+        "full_date",
+        f"{money('total_revenue')} AS actual_revenue",
+        "level * factors[weekday(full_date)] AS forecast_revenue",
+    )
+
+
+def _seasonal_factors(history: DataFrame, weeks: int) -> DataFrame:
+    """One row with an array of the factors for Monday to Sunday, the yearly step included."""
+    weekdays = range(7)
+    weekly = history.groupBy("week").agg(
+        expr("sum(sales_count) AS sales"),
+        *(expr(f"sum(IF(weekday(full_date) = {day}, sales_count, 0)) AS day{day}") for day in weekdays),
+    )
+
+    def trusted(factor: str, period: str) -> str:
+        evidence = f"sum(sales) FILTER (WHERE {period})"
+        return f"coalesce(1 + ({factor} - 1) * {evidence} / ({evidence} + {_HALF_TRUST_SALES}), 1)"
+
+    last_year = f"week >= -{_YEAR_WEEKS}"
+    before = f"week + {_YEAR_WEEKS} BETWEEN -{_LEVEL_WEEKS} AND -1"
+    after = f"week + {_YEAR_WEEKS} BETWEEN 0 AND {weeks - 1}"
+    step = trusted(ratio(f"median(IF({after}, sales, NULL))", f"median(IF({before}, sales, NULL))"), before)
+    factors = (trusted(f"median(IF({last_year}, 7 * day{day} / sales, NULL))", last_year) for day in weekdays)
+    return weekly.selectExpr(f"array({', '.join(f'{factor} * least({step}, 2)' for factor in factors)})")
+
+
+def customer_value_prediction(spark: SparkSession, source: Source, as_of: date = date(2024, 7, 1)) -> DataFrame:
+    """Predict each buyer's revenue in the half year from ``as_of``, using earlier sales only.
+
+    A regression learns, as of six and twelve months earlier, how the number of coming sales follows from
+    fading counts of past ones. The prediction is that number times the customer's usual sale value.
+    """
+    sales = dated(open_tables(spark, source)["fact_sales"])
+    views = {"now": 0, "half_year_ago": -_VALUE_MONTHS, "year_ago": -2 * _VALUE_MONTHS}
+
+    def within(first_month: int) -> str:
+        start = f"add_months(DATE '{as_of}', {first_month})"
+        return f"full_date >= {start} AND full_date < add_months(DATE '{as_of}', {first_month + _VALUE_MONTHS})"
+
+    def view(months: int) -> str:
+        age = f"datediff(add_months(DATE '{as_of}', {months}), full_date)"
+        faded = (f"sum(IF({age} > 0, pow(0.5D, {age} / {days}), 0)) AS faded{days}" for days in _HALF_LIFE_DAYS)
+        return f"struct(count_if({age} > 0) AS sales, {', '.join(faded)}, count_if({within(months)}) AS label)"
+
+    past = f"full_date < DATE '{as_of}'"
+    histories = sales.groupBy("customer_id").agg(
+        expr(f"{total(f'IF({within(-_VALUE_MONTHS)}, revenue, NULL)')} AS previous_revenue"),
+        expr(f"{total(f'IF({within(0)}, revenue, NULL)')} AS actual_revenue"),
+        expr(f"greatest(double(sum(IF({past}, revenue, NULL))), 0) AS spent"),
+        *(expr(f"{view(months)} AS {name}") for name, months in views.items()),
+    )
+    customers = materialize(histories.where("now.sales > 0"))
+
+    typical = customers.selectExpr("expm1(avg(log1p(spent / now.sales)))").scalar()
+    coming_sales = _coming_sales(customers.selectExpr("inline(array(half_year_ago, year_ago))").where("sales > 0"))
+    usual_value = f"(spent + {_PRIOR_SALES} * typical) / (now.sales + {_PRIOR_SALES})"
+    return customers.withColumn("typical", typical).selectExpr(
+        "customer_id",
+        "previous_revenue",
+        "actual_revenue",
+        f"round(greatest({coming_sales}, 0) * {usual_value}, 2) AS predicted_revenue",
+    )
+
+
+def _coming_sales(examples: DataFrame) -> str:
+    """SQL for the expected number of sales, given the view ``now``."""
+    features = [f"faded{days}" for days in _HALF_LIFE_DAYS]
+    if examples.where("label > 0").isEmpty():
+        # At a steady pace, a count with this half-life is about half a year's sales.
+        return "now.faded120"
+    # Without an intercept the fit scales to accounts of any size, and the weights keep the largest
+    # from deciding it.
+    weighted = examples.selectExpr("*", f"pow(sales + {_PRIOR_SALES}, -2) AS weight")
+    estimator = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-4)
+    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(weighted))
+    return " + ".join(f"{float(slope)}D * now.{name}" for slope, name in zip(model.coefficients, features))
