@@ -58,3 +58,9 @@ def _same_value(got: object, wanted: object) -> bool:
 def _sort_key(row: Sequence) -> list:
     exact = [(False, 0) if value is None or isinstance(value, float) else (True, value) for value in row]
     return [exact, [value for value in row if isinstance(value, float)]]
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Sorted tuples of the given SQL expressions, or plain values if there is just one."""
+    found = sorted(map(tuple, rows.selectExpr(*columns).collect()), key=_sort_key)
+    return [row[0] for row in found] if len(columns) == 1 else found
