@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 # The accepted forms. Spark's own casts take much more, such as '1e3', '2025-1' or a trailing tab.
 _INTEGER = "[+-]?[0-9]+"
-_AMOUNT = "[+-]?[0-9]+([.][0-9]+)?"
+_AMOUNT = "[+-]?[0-9]+(?:[.][0-9]+)?"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {"int": _INTEGER, "decimal": _AMOUNT, "date": _DATE}
 
@@ -28,10 +28,14 @@ def is_missing(text: str) -> str:
     return f"({text} IS NULL OR {text} = '')"
 
 
+def quoted(names: Iterable[str]) -> str:
+    """Constants, which must not hold quotes themselves, as a list of SQL strings."""
+    return ", ".join(f"'{name}'" for name in names)
+
+
 def one_of(value: str, names: Iterable[str]) -> str:
-    """Whether ``value`` is one of the given constants, which must not hold quotes."""
-    listed = ", ".join(f"'{name}'" for name in names)
-    return f"({value} IN ({listed}))"
+    """Whether ``value`` is one of the given constants."""
+    return f"({value} IN ({quoted(names)}))"
 
 
 def digest(columns: Iterable[str]) -> str:

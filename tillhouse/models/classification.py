@@ -23,6 +23,7 @@ CUSTOMER_FEATURES = {
 }
 
 _HASHED_CATEGORIES = 512
+_MAX_PASSES = 25
 
 
 def feature_columns(features: dict[str, str]) -> list[str]:
@@ -38,12 +39,13 @@ def fit_classifier(examples: DataFrame, numeric: Sequence[str], categorical: Seq
     """
     ordinary = [*(f"0D AS {name}" for name in numeric), *(f"string(NULL) AS {name}" for name in categorical)]
     prior = examples.sparkSession.sql(f"SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight, {', '.join(ordinary)}")
-    hashers = [FeatureHasher(inputCols=[name], outputCol=f"{name}_hash", numFeatures=_HASHED_CATEGORIES) for name in categorical]
-    assembler = VectorAssembler(inputCols=[*numeric, *(hasher.getOutputCol() for hasher in hashers)], outputCol="features")
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1e-3, standardization=False, tol=1e-5, rawPredictionCol="", predictionCol=""
-    )
-    return Pipeline(stages=[*hashers, assembler, estimator]).fit(examples.selectExpr(*prior.columns).union(prior))
+    hashed = {name: f"{name}_hash" for name in categorical}
+    stages = [
+        *(FeatureHasher(inputCols=[name], outputCol=hashed[name], numFeatures=_HASHED_CATEGORIES) for name in hashed),
+        VectorAssembler(inputCols=[*numeric, *hashed.values()], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=_MAX_PASSES, tol=1e-5),
+    ]
+    return Pipeline(stages=stages).fit(examples.selectExpr(*prior.columns).union(prior))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -29,18 +29,38 @@ def product_recommendations(
     products = tables["dim_product"].selectExpr("product_id", "category")
     owned = materialize(lookup(sales, products, "product_id").distinct())
 
-    # Every product stands on two shelves: that of its category, and the null one of the whole catalogue.
+    offers = _offers(owned, count)
+    marked = offers.unionByName(owned.drop("category").selectExpr("*", "true AS owned"), allowMissingColumns=True)
+    # A customer has at most three rows per product of the catalogue, so one shuffle can serve both steps.
+    candidates = marked.repartition("customer_id").groupBy("customer_id", "product_id").agg(
+        expr("max(weight) AS weight"), expr("max(purchases) AS purchases"), expr("any(owned) AS owned")
+    )
+    ranked = candidates.where("owned IS NULL").selectExpr(
+        "customer_id",
+        "row_number() OVER (PARTITION BY customer_id ORDER BY weight DESC, product_id) AS item_rank",
+        "product_id",
+        f"weight / (max(purchases) OVER (PARTITION BY customer_id) + {_PRIOR_PURCHASES}) AS score",
+    )
+    return ranked.where(f"item_rank <= {count}")
+
+
+def _offers(owned: DataFrame, count: int) -> DataFrame:
+    """Enough of each shelf's best sellers to hold ``count`` that the customer doesn't own, with weights.
+
+    Every product stands on two shelves: that of its category, and the null one of the whole catalogue.
+    """
     shelved = owned.selectExpr("customer_id", "product_id", "explode(array(category, NULL)) AS shelf")
+    rank = "bigint(row_number() OVER (PARTITION BY shelf ORDER BY buyers DESC, product_id))"
     places = materialize(
         shelved.groupBy("shelf", "product_id")
         .agg(expr("count(*) AS buyers"))
+        .withColumn("all_buyers", owned.selectExpr("count(*)").scalar())
         .selectExpr(
-            "struct(shelf, bigint(row_number() OVER (PARTITION BY shelf ORDER BY buyers DESC, product_id)) AS rank) AS place",
+            f"struct(shelf, {rank} AS rank) AS place",
             "product_id",
             "buyers / sum(buyers) OVER (PARTITION BY shelf) AS shelf_share",
-            "buyers",
+            "buyers / all_buyers AS shop_share",
         )
-        .withColumn("shop_share", expr("buyers") / owned.selectExpr("count(*)").scalar())
     )
     wanted = (
         shelved.groupBy("customer_id", "shelf")
@@ -48,20 +68,9 @@ def product_recommendations(
         .selectExpr("*", f"explode(sequence(1, owns + {count})) AS rank")
         .selectExpr("customer_id", "owns", "struct(shelf, rank) AS place")
     )
-    offers = lookup(wanted, places, "place").selectExpr(
+    return lookup(wanted, places, "place").selectExpr(
         "customer_id",
         "product_id",
         f"IF(place.shelf IS NULL, 0, owns * shelf_share) + {_PRIOR_PURCHASES} * shop_share AS weight",
         "IF(place.shelf IS NULL, owns, NULL) AS purchases",
     )
-    marked = offers.unionByName(owned.selectExpr("customer_id", "product_id", "true AS owned"), allowMissingColumns=True)
-    candidates = marked.groupBy("customer_id", "product_id").agg(
-        expr("max(weight) AS weight"), expr("max(purchases) AS purchases"), expr("any(owned) AS owned")
-    )
-    ranked = candidates.where("owned IS NULL").selectExpr(
-        "customer_id",
-        "row_number() OVER (PARTITION BY customer_id ORDER BY weight DESC, product_id) AS item_rank",
-        "product_id",
-        f"weight / (max(purchases) OVER (PARTITION BY customer_id) + {_PRIOR_PURCHASES}) AS score",
-    )
-    return ranked.where(f"item_rank <= {count}")

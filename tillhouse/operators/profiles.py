@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from tillhouse.feeds import CHURN
 from tillhouse.functions.text import parse
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.validation import invalid_rows, is_valid, set_aside, typed
+from tillhouse.operators.validation import invalid_rows, set_aside, typed, valid_text
 
 _ATTRIBUTES = ", ".join(column for column in CHURN.columns if column != "customer_id")
 
@@ -16,7 +16,7 @@ def newest_versions(staged: DataFrame) -> DataFrame:
 
     ``conflict`` marks customers with differing rows at that moment; they have no usable profile.
     """
-    versions = staged.where(is_valid(CHURN)).selectExpr(
+    versions = valid_text(staged, CHURN).selectExpr(
         *(f"{parse(column, 'string')} AS {column}" for column in CHURN.columns), "loaded_at", "false AS conflict"
     )
     return merge_versions(versions)
@@ -58,5 +58,5 @@ def unused_churn_rows(staged: DataFrame, versions: DataFrame, customers: DataFra
     reason = """CASE WHEN loaded_at < newest THEN 'superseded'
                      WHEN conflict THEN 'conflicting'
                      WHEN admitted IS NULL THEN 'undatable' END"""
-    judged = set_aside(lookup(staged.where(is_valid(CHURN)), newest, "customer_id"), staged.columns, reason)
+    judged = set_aside(lookup(valid_text(staged, CHURN), newest, "customer_id"), staged.columns, reason)
     return invalid_rows(staged, CHURN).unionByName(judged.where("reason IS NOT NULL"))

@@ -1,82 +1,146 @@
-"""Which staged rows may be loaded, what they hold once typed, and why the others may not."""
+"""Which staged rows may be loaded, what they hold once typed, and why the others may not.
+
+A row is valid if all its required values are there, and every checked value that is there has the right
+form and range. Widths play no part in that; they are checked when a file is staged.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import Feed, Field
 from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.text import is_missing, one_of, parse
+from tillhouse.sources.scratch import materialize
 
 FAULT_KINDS = ("length", "not_null", "type", "check", "foreign_key")
 
 
-def _has_form(field: Field) -> bool:
-    return field.type not in ("string", "boolean")
+@dataclass(frozen=True)
+class ScreenedBatch:
+    """The :func:`valid_rows` and :func:`invalid_rows` of one batch."""
 
+    valid: DataFrame
+    invalid: DataFrame
 
-def _ranges(field: Field) -> dict[str, str]:
-    """The conditions on a field's typed value, by kind of constraint. They are null without a value."""
-    value, ranges = parse(field.name, field.type), {}
-    if field.minimum is not None:
-        ranges["check"] = f"({value} >= {field.minimum})"
-    elif field.allowed:
-        ranges["check"] = one_of(value, field.allowed)
-    if field.in_calendar:
-        ranges["foreign_key"] = in_calendar(value)
-    return ranges
+    def where(self, condition: str) -> "ScreenedBatch":
+        return ScreenedBatch(self.valid.where(condition), self.invalid.where(condition))
 
 
-def _passes(field: Field) -> str:
-    usable = " AND ".join(_ranges(field).values()) or f"{parse(field.name, field.type)} IS NOT NULL"
-    usable = f"coalesce({usable}, false)"
-    return usable if field.required else f"({is_missing(field.name)} OR {usable})"
+def typed(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the feed's text columns by their typed values. Other columns pass through."""
+    return _parsed(staged, feed).selectExpr(*_typed_columns(staged, feed))
 
 
-def _checked_fields(feed: Feed) -> list[Field]:
-    return [field for field in feed.fields if field.required or field.allowed or _has_form(field)]
+def with_validity(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Every row, typed, and whether it is ``valid``."""
+    return _parsed(staged, feed).selectExpr(*_typed_columns(staged, feed), f"{_is_valid(feed)} AS valid")
 
 
-def is_valid(feed: Feed) -> str:
-    """SQL that is true if all required values are there and all checked ones have form and range."""
-    return f"({' AND '.join(map(_passes, _checked_fields(feed)))})"
+def valid_rows(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that may be loaded, typed, repeats included."""
+    return _keep(_parsed(staged, feed), _is_valid(feed)).selectExpr(*_typed_columns(staged, feed))
 
 
-def has_fault(feed: Feed, kind: str) -> str:
-    """SQL that is true if a row breaks a constraint of one of the ``FAULT_KINDS``."""
-    faults = []
+def valid_text(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that may be loaded, as they were staged."""
+    return _keep(_parsed(staged, feed), _is_valid(feed)).selectExpr(*staged.columns)
+
+
+def invalid_rows(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The other rows, unchanged, with a ``reason`` and all their ``failed_columns`` in feed order."""
+    failing = _keep(_parsed(staged, feed), f"NOT {_is_valid(feed)}")
+    return set_aside(failing, staged.columns, "'invalid'", _failed_columns(feed))
+
+
+def screen(staged: DataFrame, feed: Feed) -> ScreenedBatch:
+    """Parse a batch once and store the outcome, for jobs that draw on it several times."""
+    stored = materialize(
+        _parsed(staged, feed).selectExpr(
+            *_typed_columns(staged, feed),
+            f"{_failed_columns(feed)} AS failed_columns",
+            f"IF({_is_valid(feed)}, NULL, struct({', '.join(staged.columns)})) AS as_staged",
+        )
+    )
+    as_staged = [f"as_staged.{column}" if column in feed.columns else column for column in staged.columns]
+    return ScreenedBatch(
+        valid=stored.where("failed_columns = ''").selectExpr(*staged.columns),
+        invalid=set_aside(stored.where("failed_columns > ''"), as_staged, "'invalid'", "failed_columns"),
+    )
+
+
+def set_aside(rows: DataFrame, columns: Sequence[str], reason: str, failed_columns: str = "NULL") -> DataFrame:
+    """Rows in the shape of a quarantine table. ``reason`` and ``failed_columns`` are SQL."""
+    return rows.selectExpr(*columns, f"{reason} AS reason", f"string({failed_columns}) AS failed_columns")
+
+
+def fault_flags(staged: DataFrame, feed: Feed) -> DataFrame:
+    """For every row, one column per kind in ``FAULT_KINDS``: whether it breaks such a constraint."""
+    faults = {kind: ["false"] for kind in FAULT_KINDS}
     for field in feed.fields:
-        missing = is_missing(field.name)
-        by_kind = {name: f"NOT {condition}" for name, condition in _ranges(field).items()}
-        by_kind["length"] = f"length({field.name}) > {field.width}"
+        faults["length"].append(f"length({field.name}) > {field.width}")
         if field.required:
-            by_kind["not_null"] = missing
+            faults["not_null"].append(is_missing(field.name))
         if _has_form(field):
-            by_kind["type"] = f"(NOT {missing} AND {parse(field.name, field.type)} IS NULL)"
-        if kind in by_kind:
-            faults.append(by_kind[kind])
-    return f"coalesce({' OR '.join(faults) or 'false'}, false)"
+            faults["type"].append(f"NOT {is_missing(field.name)} AND {_value(field)} IS NULL")
+        for kind, condition in _ranges(field).items():
+            faults[kind].append(f"NOT {condition}")
+    flags = (f"coalesce({' OR '.join(conditions)}, false) AS {kind}" for kind, conditions in faults.items())
+    return _parsed(staged, feed).selectExpr(*flags)
 
 
-def typed(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Replace the feed's text columns by their typed values. Other columns pass through."""
-    values = {field.name: f"{parse(field.name, field.type)} AS {field.name}" for field in feed.fields}
-    return staged.selectExpr(*(values.get(column, column) for column in staged.columns))
+def _value(field: Field) -> str:
+    return f"typed_{field.name}"
 
 
-def valid_rows(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that may be loaded, typed, repeats included."""
-    return typed(staged.where(is_valid(feed)), feed)
+def _parsed(staged: DataFrame, feed: Feed) -> DataFrame:
+    return staged.selectExpr("*", *(f"{parse(field.name, field.type)} AS {_value(field)}" for field in feed.fields))
 
 
-def invalid_rows(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The other rows, unchanged, with a ``reason`` and all their ``failed_columns`` in feed order."""
-    names = ", ".join(f"IF({_passes(field)}, NULL, '{field.name}')" for field in _checked_fields(feed))
-    return staged.where(f"NOT {is_valid(feed)}").selectExpr(
-        "*", "'invalid' AS reason", f"concat_ws(',', {names}) AS failed_columns"
-    )
+def _typed_columns(staged: DataFrame, feed: Feed) -> list[str]:
+    values = {field.name: f"{_value(field)} AS {field.name}" for field in feed.fields}
+    return [values.get(column, column) for column in staged.columns]
+
+
+def _keep(parsed: DataFrame, condition: str) -> DataFrame:
+    """Filter by emitting each row once or not at all.
+
+    The optimizer would move a plain ``where`` below the parsing, and every value would be parsed twice.
+    """
+    return parsed.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS kept")
+
+
+def _has_form(field: Field) -> bool:
+    return field.type not in ("string", "boolean")
+
+
+def _ranges(field: Field) -> dict[str, str]:
+    """The conditions on a field's typed value, by kind of constraint. They are null without a value."""
+    ranges = {}
+    if field.minimum is not None:
+        ranges["check"] = f"({_value(field)} >= {field.minimum})"
+    elif field.allowed:
+        ranges["check"] = one_of(_value(field), field.allowed)
+    if field.in_calendar:
+        ranges["foreign_key"] = in_calendar(_value(field))
+    return ranges
+
+
+def _tests(feed: Feed) -> dict[str, str]:
+    """For each checked column, SQL that is true if it passes and false otherwise."""
+    tests = {}
+    for field in feed.fields:
+        if field.required or field.allowed or _has_form(field):
+            usable = " AND ".join([f"{_value(field)} IS NOT NULL", *_ranges(field).values()])
+            tests[field.name] = f"({usable})" if field.required else f"({is_missing(field.name)} OR {usable})"
+    return tests
+
+
+def _is_valid(feed: Feed) -> str:
+    return f"({' AND '.join(_tests(feed).values())})"
 
 
-def set_aside(staged: DataFrame, columns: Sequence[str], reason: str) -> DataFrame:
-    """Valid rows that can't be used, in the shape of :func:`invalid_rows`. ``reason`` is SQL."""
-    return staged.selectExpr(*columns, f"{reason} AS reason", "string(NULL) AS failed_columns")
+def _failed_columns(feed: Feed) -> str:
+    names = ", ".join(f"IF({passes}, NULL, '{column}')" for column, passes in _tests(feed).items())
+    return f"concat_ws(',', {names})"

@@ -17,7 +17,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.feeds import SALES
 from tillhouse.functions.numbers import money, total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.validation import valid_rows
+from tillhouse.operators.validation import ScreenedBatch, screen
 from tillhouse.plans.loader import Loader
 from tillhouse.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.literals import empty_table
@@ -56,15 +56,15 @@ def backfill_steps(spark: SparkSession, source: Source, target: Folder) -> Itera
     # History is summed once per run; each batch then adds its own rows to the totals.
     history = store.read("fact_sales").selectExpr("count(*) AS fact_rows_after", f"{total('revenue')} AS revenue_after")
     totals = history.first()
+    pending = screen(tables[SALES.table].where(f"loaded_at >= TIMESTAMP_NTZ '{months[0]}'"), SALES)
 
     for position, month in enumerate(months):
         start = f"TIMESTAMP_NTZ '{month}'"
-        staged = tables[SALES.table].where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH")
-        sales = valid_rows(staged, SALES)
-        written = _write_dimensions(loader, sales)
+        batch = pending.where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH")
+        written = _write_dimensions(loader, batch.valid)
         yield Progress(month, position, len(months), published=False)
 
-        written |= _write_facts(loader, staged, sales)
+        written |= _write_facts(loader, batch)
         totals = store.append(LOAD_LOG, _log_line(month, written, totals)).first()
         store.publish()
         yield Progress(month, position, len(months), published=True)
@@ -108,12 +108,12 @@ def _write_dimensions(loader: Loader, sales: DataFrame) -> dict[str, DataFrame]:
         "product": lambda: loader.add_products(sales),
         "channel": lambda: loader.add_channels(sales),
     }
-    return dict(zip(steps, run_together(sales.sparkSession, steps.values())))
+    return dict(zip(steps, run_together(loader.store.spark, steps.values())))
 
 
-def _write_facts(loader: Loader, staged: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
-    steps = {"fact": lambda: loader.append_sales(sales), "reject": lambda: loader.quarantine_sales(staged)}
-    return dict(zip(steps, run_together(sales.sparkSession, steps.values())))
+def _write_facts(loader: Loader, batch: ScreenedBatch) -> dict[str, DataFrame]:
+    steps = {"fact": lambda: loader.append_sales(batch.valid), "reject": lambda: loader.quarantine_sales(batch.invalid)}
+    return dict(zip(steps, run_together(loader.store.spark, steps.values())))
 
 
 def _log_line(month: date, written: dict[str, DataFrame], before: Row) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.operators import dimensions, facts
 from tillhouse.operators.identity import highest_id
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiles import unused_churn_rows
-from tillhouse.operators.validation import invalid_rows, is_valid, set_aside
+from tillhouse.operators.validation import invalid_rows, set_aside, valid_text
 from tillhouse.schema import DIM_CHANNEL, DIM_DATE, DIM_EXPERIMENT, FACT_AB_TEST, FACT_SALES, Table
 from tillhouse.sources.literals import calendar, standard_channels
 from tillhouse.sources.store import TableStore
@@ -67,15 +67,15 @@ class Loader:
         rows = facts.exposure_facts(exposures, experiments, customers, self._last_id(FACT_AB_TEST))
         return self.store.append("fact_ab_test", rows)
 
-    def quarantine_sales(self, staged: DataFrame) -> DataFrame:
-        return self.store.append(SALES.quarantine, invalid_rows(staged, SALES))
+    def quarantine_sales(self, invalid: DataFrame) -> DataFrame:
+        return self.store.append(SALES.quarantine, invalid)
 
     def quarantine_churn(self, staged: DataFrame, versions: DataFrame, customers: DataFrame | None) -> DataFrame:
         return self.store.append(CHURN.quarantine, unused_churn_rows(staged, versions, customers))
 
     def quarantine_exposures(self, staged: DataFrame) -> DataFrame:
         customers = facts.user_ids(self.store.read("dim_customer"))
-        strangers = lookup(staged.where(is_valid(AB_TEST)), customers, "user_id", "anti")
+        strangers = lookup(valid_text(staged, AB_TEST), customers, "user_id", "anti")
         unknown = set_aside(strangers, staged.columns, "'unknown_user'")
         return self.store.append(AB_TEST.quarantine, invalid_rows(staged, AB_TEST).unionByName(unknown))
 

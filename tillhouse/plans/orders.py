@@ -8,7 +8,7 @@ from tillhouse.feeds import SALES
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.merge import DEFAULT_BUCKETS, merge_into, with_bucket
-from tillhouse.operators.validation import invalid_rows, is_valid, set_aside, valid_rows
+from tillhouse.operators.validation import screen, set_aside, valid_text
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, open_tables
 
@@ -35,10 +35,11 @@ def merge_sales_by_order_id(
     """
     staged, store = open_tables(spark, source)[SALES.table], TableStore(spark, target)
     if store.claim(ORDERS, fingerprint(staged)):
-        keyed = valid_rows(staged, SALES).where("order_id IS NOT NULL").selectExpr("order_id", *_PRECEDENCE)
+        sales = screen(staged, SALES)
+        keyed = sales.valid.where("order_id IS NOT NULL").selectExpr("order_id", *_PRECEDENCE)
         versions = with_bucket(store, ORDERS, keyed, "order_id", buckets)
-        unkeyed = staged.where(f"{is_missing('order_id')} AND {is_valid(SALES)}")
-        rejected = invalid_rows(staged, SALES).unionByName(set_aside(unkeyed, staged.columns, "'no_order_id'"))
+        unkeyed = valid_text(staged.where(is_missing("order_id")), SALES)
+        rejected = sales.invalid.unionByName(set_aside(unkeyed, staged.columns, "'no_order_id'"))
         run_together(
             spark,
             [

@@ -14,7 +14,7 @@ from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiles import newest_versions, usable_profiles
-from tillhouse.operators.validation import valid_rows
+from tillhouse.operators.validation import screen, valid_rows
 from tillhouse.plans.loader import Loader
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.literals import standard_channels
@@ -110,9 +110,9 @@ def load_fact_sales(spark: SparkSession, source: Source, target: Folder | None =
     tables, store, loader = _begin(spark, source, target, "dim_channel", "fact_sales")
     staged = tables[SALES.table]
     if store.claim("fact_sales", fingerprint(staged)):
-        sales = valid_rows(staged, SALES)
-        run_together(spark, [lambda: loader.add_channels(sales), lambda: loader.quarantine_sales(staged)])
-        added = loader.append_sales(sales)
+        sales = screen(staged, SALES)
+        run_together(spark, [lambda: loader.add_channels(sales.valid), lambda: loader.quarantine_sales(sales.invalid)])
+        added = loader.append_sales(sales.valid)
         store.publish()
     else:
         added = store.read("fact_sales").limit(0)

@@ -17,7 +17,7 @@ from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.profiles import newest_versions, usable_profiles
-from tillhouse.operators.validation import valid_rows
+from tillhouse.operators.validation import screen, valid_rows
 from tillhouse.plans.loader import Loader
 from tillhouse.quality.checks import integrity_checks, require
 from tillhouse.schema import DIM_DATE, DIMENSIONS, FACTS, MONEY_TOTAL, WAREHOUSE
@@ -89,10 +89,8 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
         return usable_profiles(versions).limit(0)
 
     # Several tables draw on these two, so their text is parsed once.
-    sales, versions = run_together(
-        spark, [partial(materialize, valid_rows(staged[SALES], SALES)), partial(materialize, versions)]
-    )
-    profiles, exposures = usable_profiles(versions), valid_rows(staged[AB_TEST], AB_TEST)
+    screened, versions = run_together(spark, [partial(screen, staged[SALES], SALES), partial(materialize, versions)])
+    sales, profiles, exposures = screened.valid, usable_profiles(versions), valid_rows(staged[AB_TEST], AB_TEST)
     loader = Loader(store)
     run_together(
         spark,
@@ -109,7 +107,7 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
     steps = {"fact_churn": lambda: _merge_churn(store, profiles.join(customers, "customer_id", "semi"))}
     if store.claim("fact_sales", batch[SALES]):
         steps["fact_sales"] = lambda: loader.append_sales(sales)
-        steps[SALES.quarantine] = lambda: loader.quarantine_sales(staged[SALES])
+        steps[SALES.quarantine] = lambda: loader.quarantine_sales(screened.invalid)
     if store.claim("fact_ab_test", batch[AB_TEST]):
         steps["fact_ab_test"] = lambda: loader.append_exposures(exposures)
         steps[AB_TEST.quarantine] = lambda: loader.quarantine_exposures(staged[AB_TEST])

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from tillhouse.feeds import AB_TEST, CHURN, FEEDS, SALES, Feed
-from tillhouse.functions.text import digest, one_of
+from tillhouse.functions.text import digest, one_of, quoted
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.validation import FAULT_KINDS, has_fault, invalid_rows, valid_rows
+from tillhouse.operators.validation import FAULT_KINDS, fault_flags, invalid_rows, valid_rows
 from tillhouse.sources.csv_files import fault_counts, records_in_text
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
@@ -60,16 +60,15 @@ def staging_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     Each table is read once and reduced to counts per distinct value; all figures follow from those.
     """
     tables = open_tables(spark, source)
-    cells = []
+    profiles = []
     for feed in FEEDS:
-        pairs = ", ".join(f"'{column}', {column}" for column in feed.columns)
-        # A row of no weight keeps the columns of an empty table in the result.
-        weighted = tables[feed.table].selectExpr(*feed.columns, "1 AS weight")
-        padded = weighted.unionByName(spark.sql("SELECT 0 AS weight"), allowMissingColumns=True)
-        stacked = f"stack({len(feed.columns)}, {pairs}) AS (column_name, value)"
-        cells.append(padded.selectExpr(f"'{feed.table}' AS table_name", stacked, "weight"))
-    values = union_all(cells).groupBy("table_name", "column_name", "value").agg(expr("sum(weight) AS copies"))
-    return values.groupBy("table_name", "column_name").agg(
+        cells = tables[feed.table].selectExpr(f"posexplode(array({', '.join(feed.columns)})) AS (position, value)")
+        counts = cells.groupBy("position", "value").agg(expr("count(*) AS copies"))
+        # A count of nothing per column keeps an empty table in the result.
+        nothing = spark.sql(f"SELECT explode(sequence(0, {len(feed.columns) - 1})), string(NULL), 0L")
+        name = f"array({quoted(feed.columns)})[position] AS column_name"
+        profiles.append(counts.union(nothing).selectExpr(f"'{feed.table}' AS table_name", name, "value", "copies"))
+    return union_all(profiles).groupBy("table_name", "column_name").agg(
         expr("sum(copies) AS row_count"),
         expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
         expr("sum(IF(value = '', copies, 0)) AS empty_count"),
@@ -120,8 +119,9 @@ def quarantine_staged_sales(spark: SparkSession, source: Source, target: Folder
 
 
 def _row_violations(staged: DataFrame, feed: Feed) -> DataFrame:
-    counts = ", ".join(f"('{kind}' AS kind, count_if({has_fault(feed, kind)}) AS violations)" for kind in FAULT_KINDS)
-    return staged.selectExpr(f"array({counts}) AS kinds").selectExpr(f"'{feed.table}' AS table_name", "inline(kinds)")
+    counts = ", ".join(f"('{kind}' AS kind, count_if({kind}) AS violations)" for kind in FAULT_KINDS)
+    kinds = fault_flags(staged, feed).selectExpr(f"array({counts}) AS kinds")
+    return kinds.selectExpr(f"'{feed.table}' AS table_name", "inline(kinds)")
 
 
 def constraint_violations(tables: Tables) -> DataFrame:

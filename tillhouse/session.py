@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Micro-batches are cached; this lets Spark size their partitions like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One load compiles several hundred classes, and the next batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

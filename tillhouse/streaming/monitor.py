@@ -7,10 +7,9 @@ from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import AB_TEST, SALES, Feed
-from tillhouse.functions.text import parse
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import merge_into
-from tillhouse.operators.validation import is_valid
+from tillhouse.operators.validation import with_validity
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.streaming.runner import greatest_totals, start_job
 
@@ -50,9 +49,9 @@ def feed_quality(spark: SparkSession, target: Folder) -> DataFrame:
 
 
 def _judged(staged: DataFrame, feed: Feed) -> DataFrame:
-    return staged.selectExpr(
+    return with_validity(staged, feed).selectExpr(
         f"'{feed.table}' AS table_name",
         "date(loaded_at) AS load_date",
-        f"{is_valid(feed)} AS valid",
-        f"{parse(_EVENT_DAY[feed], 'date') if feed in _EVENT_DAY else 'date(NULL)'} AS event_day",
+        "valid",
+        f"{_EVENT_DAY.get(feed, 'date(NULL)')} AS event_day",
     )

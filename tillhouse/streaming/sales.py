@@ -14,6 +14,7 @@ from tillhouse.operators.joins import unseen
 from tillhouse.operators.merge import merge_into, partition_values, stored_partitions
 from tillhouse.operators.validation import invalid_rows, valid_rows
 from tillhouse.sources.csv_files import refused_files, stream_records
+from tillhouse.sources.literals import empty_table
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.streaming.runner import greatest_totals, start_job
 
@@ -34,23 +35,10 @@ def start_sales_ingestion(
         refused = store.append(SALES.refusals, refused_files(records))
         # A batch has at most `files_per_batch` files, which bounds the broadcast.
         admitted = records.join(broadcast(refused), "file_name", "anti").selectExpr("file_name", *SALES.columns)
-        sales = valid_rows(admitted, SALES).selectExpr(
-            "file_name",
-            "order_id",
-            "customer_id",
-            "product_id",
-            "product_name",
-            "channel",
-            f"{key_of('order_date')} AS date_key",
-            "quantity",
-            "revenue",
-            "cost AS cogs",
-            "gross_profit",
-        )
         run_together(
             store.spark,
             [
-                lambda: store.append(INGESTED_SALES, sales),
+                lambda: store.append(INGESTED_SALES, _typed_sales(admitted)),
                 lambda: store.append(SALES.quarantine, invalid_rows(admitted, SALES)),
             ],
         )
@@ -60,8 +48,27 @@ def start_sales_ingestion(
 
 
 def ingested_sales(spark: SparkSession, target: Folder) -> DataFrame:
-    """The table that :func:`start_sales_ingestion` fills."""
-    return TableStore(spark, target).read(INGESTED_SALES)
+    """The table that :func:`start_sales_ingestion` fills; empty until the first file arrives."""
+    store = TableStore(spark, target)
+    if INGESTED_SALES in store:
+        return store.read(INGESTED_SALES)
+    return _typed_sales(empty_table(spark, f"file_name string, {SALES.text_ddl}"))
+
+
+def _typed_sales(records: DataFrame) -> DataFrame:
+    return valid_rows(records, SALES).selectExpr(
+        "file_name",
+        "order_id",
+        "customer_id",
+        "product_id",
+        "product_name",
+        "channel",
+        f"{key_of('order_date')} AS date_key",
+        "quantity",
+        "revenue",
+        "cost AS cogs",
+        "gross_profit",
+    )
 
 
 def start_sales_deduplication(sales: DataFrame, target: Folder, every: str | None = None) -> StreamingQuery:
