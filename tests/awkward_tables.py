@@ -9,8 +9,9 @@ from tests.csv_model import csv_text
 from tillhouse.feeds import AB_TEST, CHURN, SALES
 
 CUSTOMERS = ["C1", "c1", "C1 ", "Ç😀", "O'Hara", "walk-in", *(f"K{number}" for number in range(24))]
-PRODUCTS = ["P1", "p1", "P|2", "😀", "￿", *(f"S{number}" for number in range(18))]
-REGIONS = ["Harrowmere", "harrowmere", "Upper Tarn", "Île", "Île", " ", 'a,"b"\nc\\']
+PRODUCTS = ["P1", "p1", "P|2", "😀", "\uffff", *(f"S{number}" for number in range(18))]
+EXPERIMENTS = ["banner", "Banner", "😀", "\uffff", "flat", "single", "stray", "unused"]
+REGIONS = ["Harrowmere", "harrowmere", "Upper Tarn", "Île", "I\u0302le", " ", 'a,"b"\nc\\']
 DATE_KEYS = [20200101, 20231231, 20240101, 20240131, 20240201, 20240229, 20240630, 20240701, 20241231, 20250101]
 BAD_DATE_KEYS = [0, -20240101, 20230230, 20240431, 20241301, 20240100, 20191231, 20310101, 2147483647]
 MOMENTS = [datetime(2025, 1, 31, 23, 59, 59, 999999), datetime(2025, 2, 1), datetime(2025, 2, 1, 0, 0, 0, 1)]
@@ -41,10 +42,12 @@ def _money(chance: random.Random) -> Decimal:
 def _dimensions(chance: random.Random) -> dict[str, list[dict]]:
     pick = chance.choice
     return {
-        "dim_channel": [{"channel_id": key, "channel_name": name} for key, name in [(1, "online"), (9, "Store"), (4, "")]],
+        "dim_channel": [
+            {"channel_id": key, "channel_name": name} for key, name in [(1, "online"), (9, "Store"), (4, "")]
+        ],
         "dim_experiment": [
             {"experiment_id": key, "experiment_name": name, "description": pick([None, "text"])}
-            for key, name in enumerate(["banner", "Banner", "😀", "￿", "flat", "single", "stray", "unused"], start=1)
+            for key, name in enumerate(EXPERIMENTS, start=1)
         ],
         "dim_product": [
             make.product(key, category=pick(["Pantry", "pantry", "Décor", ""]), product_name=pick(["Tea", key, key]))
@@ -176,8 +179,9 @@ def _landing_files(chance: random.Random, staging: dict[str, list[dict]]) -> lis
     for feed in (SALES, CHURN, AB_TEST):
         records = [[row[column] for column in feed.columns] for row in staging[feed.table]]
         texts = [csv_text(feed, records[start : start + 12], chance) for start in range(0, len(records), 12)]
-        texts += [texts[0], texts[0], "", "﻿\r\n", csv_text(feed, [], chance)]
-        texts += [csv_text(feed, [records[0], fields], chance) for fields in (records[1][:-1], [*records[1], ""], [" "])]
+        texts += [texts[0], texts[0], "", "\ufeff\r\n", csv_text(feed, [], chance)]
+        misshapen = [records[1][:-1], [*records[1], ""], [" "]]
+        texts += [csv_text(feed, [records[0], fields], chance) for fields in misshapen]
         patterns = ["{}.csv", "_{}.csv", ".{} +%41é", "a/{}:[1]*.gz"]
         files += [(patterns[n % 4].format(f"{feed.name}{n}"), feed.name, text) for n, text in enumerate(texts)]
     return [

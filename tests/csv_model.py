@@ -20,7 +20,7 @@ def csv_text(feed: Feed, records: Sequence[Sequence[str | None]], chance: random
         return "".join(chance.choices(["\n", "\r\n"], k=chance.choice(counts)))
 
     header = [column.replace("ab_group", "group") for column in feed.columns]
-    text = chance.choice(["", "﻿"]) + line_ends(0, 0, 2) + ",".join(map(field, header))
+    text = chance.choice(["", "\ufeff"]) + line_ends(0, 0, 2) + ",".join(map(field, header))
     for record in records:
         text += line_ends(1, 1, 1, 3) + ",".join(map(field, record))
     return text + line_ends(0, 1, 2)
@@ -28,7 +28,7 @@ def csv_text(feed: Feed, records: Sequence[Sequence[str | None]], chance: random
 
 def data_records(text: str) -> list[list[str | None]]:
     """The records after the header, with null for empty fields."""
-    records = [record for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if record]
+    records = [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record]
     return [[value or None for value in record] for record in records[1:]]
 
 

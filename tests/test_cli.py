@@ -22,7 +22,11 @@ def run(tmp_path, *arguments):
 @pytest.fixture
 def landing(tmp_path):
     deliveries = {
-        SALES: [make.staged_sale(), make.staged_sale(customer_id="C2", channel="store"), make.staged_sale(quantity="0")],
+        SALES: [
+            make.staged_sale(),
+            make.staged_sale(customer_id="C2", channel="store"),
+            make.staged_sale(quantity="0"),
+        ],
         CHURN: [make.staged_profile(churn_flag="1"), make.staged_profile(customer_id="C2", churn_date="2025-01-01")],
         AB_TEST: [make.staged_exposure(converted="1", revenue="2.50")],
     }
@@ -52,6 +56,8 @@ def test_files_become_a_checked_warehouse_that_reports_can_read(spark, landing,
     assert [row["tenure_months"] for row in tenures] == [13, 13]
     cards = run(tmp_path, "measure", "revenue", "churn_rate", *source, "--by", "region", "--memberships", "Premium")
     assert cards == [{"region": "South", "revenue": 20, "churn_rate": 0.5}]
+    query = "SELECT day_name, count(*) AS sales FROM Fact_Sales JOIN dim_date USING (date_key) GROUP BY day_name"
+    assert run(tmp_path, "sql", query, *source) == [{"day_name": "Thursday", "sales": 2}]
 
 
 def test_a_failed_step_stops_the_run(spark, landing, tmp_path, monkeypatch):
@@ -64,9 +70,12 @@ def test_a_failed_step_stops_the_run(spark, landing, tmp_path, monkeypatch):
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["staging"]
 
 
-def test_a_stream_works_off_its_inbox(spark, tmp_path):
+def test_a_stream_works_off_its_inbox_and_its_table_can_be_compacted(spark, tmp_path, capsys):
     make.write_table(tmp_path / "inbox/sales/1.parquet", SALES.table, [make.staged_sale()] * 2)
     main(["stream", "order_dedup", str(tmp_path / "inbox"), str(tmp_path / "out")])
+    main(["store", str(tmp_path / "out"), "--compact", "distinct_sales"])
+    described = json.loads(capsys.readouterr().out)
+    assert (described["release"], list(described["tables"]), len(described["unused"])) == (2, ["distinct_sales"], 1)
     assert values(TableStore(spark, tmp_path / "out").read("distinct_sales"), "order_id") == ["O1"]
 
 

@@ -60,7 +60,8 @@ def test_heavy_hitters_are_all_found_and_closely_counted(spark, everywhere):
         sales = sum(truth.values()) / 2
         found = {row[:2]: row[2] for row in sketches.approx_heavy_hitters(spark, folder).collect()}
         assert {key for key, rows in truth.items() if rows >= 0.01 * sales} <= found.keys()
-        assert all(truth[key] >= 0.005 * sales and abs(rows - truth[key]) <= 0.002 * sales for key, rows in found.items())
+        for key, rows in found.items():
+            assert truth[key] >= 0.005 * sales and abs(rows - truth[key]) <= 0.002 * sales
 
     everywhere(check)
 
@@ -100,4 +101,5 @@ def test_bootstrap_bounds_agree_with_plain_resampling(spark, on_all_tables):
 
 def test_bootstrap_bounds_do_not_depend_on_row_order(spark, small):
     shuffled = {"fact_ab_test": open_tables(spark, small)["fact_ab_test"].repartition(5, "revenue")}
-    assert sorted(ab_bootstrap_revenue(spark, [shuffled, small]).collect()) == sorted(ab_bootstrap_revenue(spark, small).collect())
+    first, second = (sorted(ab_bootstrap_revenue(spark, source).collect()) for source in (small, [shuffled, small]))
+    assert first == second

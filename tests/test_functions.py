@@ -52,7 +52,7 @@ def test_only_real_calendar_days_have_a_key(evaluate):
 
 
 def test_month_boundaries_ignore_the_day(evaluate):
-    spans = [(date(2024, 12, 31), date(2025, 1, 1)), (date(2025, 1, 1), date(2025, 1, 31)), (date(2025, 3, 1), date(2025, 1, 31))]
+    spans = [(start, date(2025, 1, 1)) for start in (date(2024, 12, 31), date(2025, 1, 31), date(2025, 3, 1))]
     assert evaluate(month_boundaries("a", "b"), "a date, b date", spans) == [1, 0, -2]
 
 

@@ -29,7 +29,8 @@ def untidy_files():
         if records and number % 5 == 0:
             records[0][0] = "😀" * chance.choice([20, 21, 50_000])
         text = csv_text(feed, records, chance) if number else ""
-        files.append({"file_name": f"f {number}+%41.csv", "feed": feed.name, "arrived_at": make.MARCH, "csv_text": text})
+        name = f"f {number}+%41.csv"
+        files.append({"file_name": name, "feed": feed.name, "arrived_at": make.MARCH, "csv_text": text})
     return files
 
 
@@ -48,7 +49,8 @@ def audit(files):
         copies = [other for other in files if (other["feed"], other["csv_text"]) == (file["feed"], file["csv_text"])]
         first = min(copies, key=lambda other: (other["arrived_at"], other["file_name"]))
         status = "empty" if not records else "refused" if any(found) else "accepted"
-        rows.append((file["file_name"], file["feed"], len(records), *found, status, None if first is file else first["file_name"]))
+        copy_of = None if first is file else first["file_name"]
+        rows.append((file["file_name"], file["feed"], len(records), *found, status, copy_of))
     return rows
 
 
@@ -91,7 +93,8 @@ def test_staging_replaces_earlier_rows_and_falls_back_on_modification_times(spar
         ("stg_churn", 0, 0),
         ("stg_ab_test", 1, 1),
     }
-    assert values(TableStore(spark, tmp_path / "staging").read("stg_ab_test"), "loaded_at") == [datetime(2025, 7, 1, 12)]
+    staged = TableStore(spark, tmp_path / "staging").read("stg_ab_test")
+    assert values(staged, "loaded_at") == [datetime(2025, 7, 1, 12)]
 
 
 def test_a_mistyped_landing_folder_does_not_empty_staging(spark, tmp_path):

@@ -14,7 +14,8 @@ from tests.comparison import ask, assert_same_rows, values
 from tillhouse import TableStore, open_tables
 from tillhouse.models.churn_risk import churn_driver_regression, churn_prediction, saved_churn_model
 from tillhouse.models.clusters import customer_clusters
-from tillhouse.models.forecasts import customer_value_prediction, revenue_forecast
+from tillhouse.models.customer_value import customer_value_prediction
+from tillhouse.models.forecast import revenue_forecast
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.models.segments import churn_top_segments
 from tillhouse.models.uplift import conversion_uplift
@@ -52,7 +53,8 @@ def test_churn_model_beats_engagement_alone_without_seeing_test_labels(spark, me
     error = ((test.churn_probability - test.churn_flag) ** 2).mean()
     assert area > area_under_roc(test.churn_flag, -test.customer_id.map(engagement))
     assert error < ((train.churn_flag.mean() - test.churn_flag) ** 2).mean()
-    assert tuple(TableStore(spark, tmp_path).read("churn_model_metrics").first()) == pytest.approx((len(test), area, error))
+    metrics = TableStore(spark, tmp_path).read("churn_model_metrics").first()
+    assert tuple(metrics) == pytest.approx((len(test), area, error))
     assert saved_churn_model(spark, tmp_path).stages[-1].numClasses == 2
 
     flipped = altered(spark, medium, "fact_churn", churn_flag=f"churn_flag <> ({HELD_OUT.format('customer_id')})")
@@ -139,7 +141,7 @@ def test_clusters_do_not_depend_on_partitioning(spark, small):
 
 @pytest.mark.parametrize("amounts", [[1] * 30 + [2, 3, 4, 5], [1, 1, 1, 9]])
 def test_few_distinct_buyers_each_get_their_own_cluster(spark, tmp_path, amounts):
-    sales = [make.sale(number, customer_id=f"C{number}", revenue=Decimal(amount)) for number, amount in enumerate(amounts)]
+    sales = [make.sale(n, customer_id=f"C{n}", revenue=Decimal(amount)) for n, amount in enumerate(amounts)]
     pairs = set(values(customer_clusters(spark, make.write_tables(tmp_path, fact_sales=sales)), "monetary", "cluster"))
     assert len(pairs) == len({cluster for _, cluster in pairs}) == len(set(amounts))
 
@@ -150,7 +152,8 @@ def test_top_segments_are_disjoint_exact_and_beat_every_large_single_level(spark
     def is_member(customer, segment):
         listed = all(allowed is None or value in allowed for value, allowed in zip(customer, segment[1:4]))
         ranges = zip(customer[3:5], segment[4:8:2], segment[5:8:2])
-        return listed and all((low is None or low < value) and (high is None or value <= high) for value, low, high in ranges)
+        inside = all((low is None or low < value) and (high is None or value <= high) for value, low, high in ranges)
+        return listed and inside
 
     def check(folder):
         customers, segments = ask(folder, f"SELECT {columns} {PROFILED}"), churn_top_segments(spark, folder).collect()
@@ -162,11 +165,12 @@ def test_top_segments_are_disjoint_exact_and_beat_every_large_single_level(spark
         for customer in customers:
             for level in enumerate(customer[:3]):
                 levels[level].append(customer[-1])
+        large_levels = [flags for flags in levels.values() if 10 * len(flags) >= len(customers)]
         for segment in segments:
             flags = [customer[-1] for customer in customers if is_member(customer, segment)]
             assert segment[8:] == (len(flags), sum(flags), sum(flags) / len(flags))
             assert len(flags) >= 0.02 * len(customers) and segment.churn_rate > np.mean([row[-1] for row in customers])
-            assert all(segment.churn_rate >= np.mean(level) for level in levels.values() if 10 * len(level) >= len(customers))
+            assert all(segment.churn_rate >= np.mean(level) for level in large_levels)
 
     on_all_tables(check)
 
@@ -181,7 +185,8 @@ def purchases(folder, period):
 
 def test_recommendations_are_the_exact_top_ten_of_all_candidates(spark, on_all_tables):
     def check(folder):
-        owned, category = purchases(folder, "date_key < 20241001"), dict(ask(folder, "SELECT product_id, category FROM dim_product"))
+        owned = purchases(folder, "date_key < 20241001")
+        category = dict(ask(folder, "SELECT product_id, category FROM dim_product"))
         buyers = Counter(product for products in owned.values() for product in products)
         shelves, everything = Counter(category[product] for product in buyers.elements()), buyers.total()
         offered = defaultdict(list)
@@ -190,8 +195,9 @@ def test_recommendations_are_the_exact_top_ten_of_all_candidates(spark, on_all_t
         assert offered.keys() <= owned.keys()
         for customer, products in owned.items():
             taste = Counter(category[product] for product in products)
+            appeal = {shelf: taste[shelf] / size + 2 / everything for shelf, size in shelves.items()}
             scores = {
-                product: count * (taste[category[product]] / shelves[category[product]] + 2 / everything) / (len(products) + 2)
+                product: count * appeal[category[product]] / (len(products) + 2)
                 for product, count in buyers.items()
                 if product not in products
             }
@@ -217,39 +223,41 @@ def test_recommendations_beat_the_bestseller_list(spark, medium):
     assert len(hits) > 1.2 * len(baseline)
 
 
-def test_forecast_beats_the_recent_mean_without_seeing_the_future(spark, large):
+@pytest.mark.parametrize(("size", "allowed_error"), [("medium", 1.0), ("large", 0.8)])
+def test_forecast_beats_the_recent_mean_without_seeing_the_future(spark, request, size, allowed_error):
+    folder = request.getfixturevalue(size)
     daily = "SELECT category, full_date, sum(revenue) FROM dated_sales JOIN dim_product USING (product_id) GROUP BY ALL"
-    revenue = {(category, day): amount for category, day, amount in ask(large, daily, ["dated_sales"])}
+    revenue = {(category, day): amount for category, day, amount in ask(folder, daily, ["dated_sales"])}
     recent = Counter()
     for (category, day), amount in revenue.items():
         recent[category] += amount / 28 if date(2024, 11, 6) <= day < date(2024, 12, 4) else 0
-    result = revenue_forecast(spark, large)
+    result = revenue_forecast(spark, folder)
     rows = result.collect()
     assert len({row[:2] for row in rows}) == len(rows) == 28 * len(recent)
     assert all(row.actual_revenue == revenue.get(row[:2], 0) for row in rows)
     error = sum(abs(row.forecast_revenue - float(row.actual_revenue)) for row in rows)
-    assert error < 0.8 * float(sum(abs(recent[row.category] - row.actual_revenue) for row in rows))
+    assert error < allowed_error * float(sum(abs(recent[row.category] - row.actual_revenue) for row in rows))
 
-    blind = revenue_forecast(spark, without_sales_from(spark, large, 20241204))
+    blind = revenue_forecast(spark, without_sales_from(spark, folder, 20241204))
     assert_same_rows(blind.drop("actual_revenue").collect(), result.drop("actual_revenue").collect())
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
 def test_value_prediction_ranks_and_sizes_customers_without_seeing_the_future(spark, request, size):
     folder = request.getfixturevalue(size)
-    halves = """SELECT customer_id, sum(IF(year = 2024 AND month <= 6, revenue, 0)), sum(IF(year = 2024 AND month > 6, revenue, 0))
+    halves = """SELECT customer_id, sum(IF(year = 2024 AND month <= 6, revenue, 0)),
+                       sum(IF(year = 2024 AND month > 6, revenue, 0))
                 FROM dated_sales GROUP BY customer_id HAVING min(date_key) < 20240701"""
     result = customer_value_prediction(spark, folder)
     assert_same_rows(result.drop("predicted_revenue").collect(), ask(folder, halves, ["dated_sales"]))
     amounts = frame(result).drop(columns="customer_id").astype(float)
     agreement = amounts.rank().corr().actual_revenue
     assert agreement.predicted_revenue >= agreement.previous_revenue - 0.03
-    error, flat_error = (
-        (guess - amounts.actual_revenue).abs().mean() for guess in (amounts.predicted_revenue, amounts.previous_revenue.mean())
-    )
-    assert error < 0.8 * flat_error
+    error = (amounts.predicted_revenue - amounts.actual_revenue).abs().mean()
+    assert error < 0.8 * (amounts.previous_revenue.mean() - amounts.actual_revenue).abs().mean()
 
-    blind, columns = customer_value_prediction(spark, without_sales_from(spark, folder, 20240701)), ("customer_id", "predicted_revenue")
+    blind = customer_value_prediction(spark, without_sales_from(spark, folder, 20240701))
+    columns = ("customer_id", "predicted_revenue")
     assert values(blind, *columns) == values(result, *columns)
 
 
@@ -259,3 +267,11 @@ def test_predicted_revenue_is_always_a_plain_amount(spark, on_all_tables, model)
         assert all(0 <= row[-1] < np.inf for row in model(spark, folder).collect())
 
     on_all_tables(check)
+
+
+def test_value_prediction_copes_with_identical_customers(spark, tmp_path):
+    days = [20230105, 20230805, 20240205]
+    sales = [make.sale(number, customer_id=f"C{number // 3}", date_key=days[number % 3]) for number in range(6)]
+    predictions = customer_value_prediction(spark, make.write_tables(tmp_path, fact_sales=sales))
+    (amount,) = set(values(predictions, "predicted_revenue"))
+    assert 0 <= amount < 100

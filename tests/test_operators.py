@@ -70,7 +70,8 @@ def test_conform_applies_defaults_and_insists_on_required_columns(spark):
 
 def test_sums_below_are_exact_within_and_across_bands(spark):
     chance = random.Random(1)
-    cents = {0, 1, -1, 10**21, 10**21 + 1, -(10**21), *range(10**6, 10**6 + 50), *chance.sample(range(-9999, 9999), 200)}
+    cents = {0, 1, -1, 10**21, 10**21 + 1, -(10**21), *range(10**6, 10**6 + 50)}
+    cents.update(chance.sample(range(-9999, 9999), 200))
     rows = [(group, Decimal(value) / 100, chance.randint(1, 9)) for group in "ab" for value in cents]
     histogram = small_table(spark, rows, "part string, value decimal(22,2), n bigint")
     expected = [(*row, sum(n for part, value, n in rows if part == row[0] and value < row[1])) for row in rows]
@@ -94,7 +95,9 @@ def packed(spark, groups):
 
 
 def subsets(groups, sizes, minimum):
-    counts = Counter(subset for items in groups.values() for size in sizes for subset in combinations(sorted(items), size))
+    counts = Counter()
+    for items in groups.values():
+        counts.update(subset for size in sizes for subset in combinations(sorted(items), size))
     return {subset: count for subset, count in counts.items() if count >= minimum}
 
 

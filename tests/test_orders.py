@@ -7,7 +7,7 @@ from tillhouse.plans.orders import merge_sales_by_order_id
 
 BATCHES = {
     "early": [
-        make.staged_sale(order_id="corrected", revenue="99"),
+        make.staged_sale(order_id="corrected", revenue="99", order_date="2024-01-09"),
         make.staged_sale(order_id="tied", revenue="9"),
         make.staged_sale(order_id="spoilt", revenue="3"),
         make.staged_sale(order_id=""),
@@ -22,10 +22,21 @@ BATCHES = {
 
 @pytest.mark.parametrize("order", [("early", "late", "early"), ("late", "early", "late")])
 def test_the_same_versions_win_in_any_order_and_replays_change_nothing(spark, tmp_path, order):
-    for buckets, name in enumerate(order, start=2):
+    for name in order:
         batch = make.write_tables(tmp_path / name, stg_sales=BATCHES[name])
-        orders = merge_sales_by_order_id(spark, batch, tmp_path / "orders", buckets)
+        orders = merge_sales_by_order_id(spark, batch, tmp_path / "orders")
     assert values(orders, "order_id", "revenue") == [("corrected", 1), ("spoilt", 3), ("tied", 10)]
     store = TableStore(spark, tmp_path / "orders")
     assert store.release == 2
     assert values(store.read("quarantine_sales"), "reason") == ["invalid", "no_order_id"]
+
+
+def test_only_the_months_that_gain_or_lose_an_order_are_rewritten(spark, tmp_path):
+    def merge(name, *rows):
+        merge_sales_by_order_id(spark, make.write_tables(tmp_path / name, stg_sales=list(rows)), tmp_path / "orders")
+        return TableStore(spark, tmp_path / "orders").folders("current_orders")
+
+    closed = make.staged_sale(order_id="closed", order_date="2023-05-01")
+    untouched, _ = merge("first", closed, make.staged_sale(order_date="2024-01-09"))
+    kept, moved_to = merge("second", make.staged_sale(order_date="2025-01-09", loaded_at=make.MARCH))
+    assert kept == untouched and moved_to.endswith("order_month=2025-01-01")

@@ -23,7 +23,8 @@ def sound_tables():
 
 
 def test_one_failed_test_withholds_acceptance(spark, tmp_path):
-    for name, changes, verdict in [("sound", {}, (True, 25, 0)), ("flawed", {"fact_ab_test": [make.exposure(1)]}, (False, 25, 1))]:
+    one_arm = {"fact_ab_test": [make.exposure(1)]}
+    for name, changes, verdict in [("sound", {}, (True, 25, 0)), ("flawed", one_arm, (False, 25, 1))]:
         source = make.write_tables(tmp_path / name, **sound_tables() | changes)
         warehouse.warehouse_acceptance_suite(spark, source, tmp_path / "results")
         assert TableStore(spark, tmp_path / "results").read("acceptance_verdict").collect() == [verdict]

@@ -46,7 +46,7 @@ def test_replacing_partitions_keeps_the_other_files_and_a_store_can_be_copied(sp
     store = TableStore(spark, tmp_path / "a store")
     store.replace("numbers", numbers(spark, 8, 12), partition_by="decade")
     before = store.folders("numbers")
-    store.replace_partitions("numbers", numbers(spark, 19, 21), "decade")
+    store.replace_partitions("numbers", numbers(spark, 19, 21), "decade", [1, 2])
     store.publish()
     assert set(before) & set(store.folders("numbers")) == {before[0]}
 
@@ -55,6 +55,20 @@ def test_replacing_partitions_keeps_the_other_files_and_a_store_can_be_copied(sp
     assert values(copy.read("numbers"), "id", "decade") == [(8, 0), (9, 0), (19, 1), (20, 2)]
 
 
+def test_compacting_makes_a_shallow_copy_real_and_lists_what_it_replaced(spark, tmp_path):
+    numbers(spark, 0, 2).write.parquet(str(tmp_path / "elsewhere"))
+    store = TableStore(spark, tmp_path / "store")
+    store.link("numbers", [str(tmp_path / "elsewhere")], "id bigint, decade int")
+    assert store.unused_folders() == []
+    store.append("numbers", numbers(spark, 2, 3))
+    _, appended = store.folders("numbers")
+
+    store.compact("numbers")
+    (folder,) = store.folders("numbers")
+    assert folder.startswith(store.root) and store.unused_folders() == [appended]
+    assert values(store.read("numbers"), "id") == [0, 1, 2]
+
+
 def test_rows_that_do_not_fit_are_not_appended(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.link("numbers", [], "id bigint, decade int")

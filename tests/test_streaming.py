@@ -58,7 +58,7 @@ def crash_at_publishing(monkeypatch, run, published):
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_crash_on_either_side_of_publishing_neither_loses_nor_repeats_rows(spark, inbox, target, monkeypatch, published):
+def test_a_crash_around_publishing_neither_loses_nor_repeats_rows(spark, inbox, target, monkeypatch, published):
     for order_id in "AB":
         inbox.deliver(SALES, make.staged_sale(order_id=order_id))
     crash_at_publishing(monkeypatch, lambda: copy_orders(inbox, target), published)
@@ -124,10 +124,11 @@ def test_churn_state_ignores_stale_rows_and_tracks_conflicts_across_batches(spar
     def profile(customer_id, spend, loaded_at=make.FEBRUARY):
         return make.staged_profile(customer_id=customer_id, total_spend=spend, loaded_at=loaded_at)
 
+    conflicts = [profile(name, spend) for name in ("healed", "stuck") for spend in "12"]
     for rows in (
-        [profile("stale", "1"), profile("torn", "1"), *(profile(name, spend) for name in ("healed", "stuck") for spend in "12")],
-        [profile("stale", "2", make.JANUARY), profile("torn", "2"), profile("healed", "3", make.MARCH), profile("stuck", "2")],
-        [profile("stale", "lots", make.MARCH)],
+        [profile("stale", "1"), profile("torn", "1"), *conflicts],
+        [profile("stale", "2", make.JANUARY), profile("torn", "2"), profile("stuck", "2")],
+        [profile("stale", "lots", make.MARCH), profile("healed", "3", make.MARCH)],
     ):
         inbox.deliver(CHURN, *rows)
         churn.start_churn_upsert(inbox.stream(CHURN), target, buckets=2).awaitTermination()

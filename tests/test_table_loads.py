@@ -26,7 +26,8 @@ def test_loaded_rows_are_right_and_new_ids_are_unused(spark, on_all_tables, load
 
         ((highest,),) = ask(folder, f"SELECT coalesce(max({key}), 0) FROM dim_{member}")
         columns = [f"IF({key} > {highest}, NULL, {key}) AS {key}" if name == key else name for name in result.columns]
-        assert_matches_sql(result.selectExpr(*(name for name in columns if name != fact_id)), folder, DEFINITIONS[definition])
+        comparable = result.selectExpr(*(column for column in columns if column != fact_id))
+        assert_matches_sql(comparable, folder, DEFINITIONS[definition])
         if fact:
             ((last,),) = ask(folder, f"SELECT coalesce(max({fact_id}), 0) FROM {fact}")
             ids = values(result, fact_id)
@@ -43,7 +44,11 @@ def source(tmp_path_factory):
         dim_product=[make.product("P1", product_name="Stored name")],
         fact_sales=[make.sale(41)],
         fact_ab_test=[make.exposure(41)],
-        stg_sales=[make.staged_sale(), make.staged_sale(customer_id="C2", product_id="P2"), make.staged_sale(quantity="0")],
+        stg_sales=[
+            make.staged_sale(),
+            make.staged_sale(customer_id="C2", product_id="P2"),
+            make.staged_sale(quantity="0"),
+        ],
         stg_churn=[
             make.staged_profile(),
             make.staged_profile(loaded_at=make.MARCH),
@@ -52,7 +57,11 @@ def source(tmp_path_factory):
             make.staged_profile(customer_id="wrong", income_band="Rich"),
             *(make.staged_profile(customer_id="torn", churn_flag=flag) for flag in "01"),
         ],
-        stg_ab_test=[make.staged_exposure(), make.staged_exposure(user_id="visitor"), make.staged_exposure(ab_group="B")],
+        stg_ab_test=[
+            make.staged_exposure(),
+            make.staged_exposure(user_id="visitor"),
+            make.staged_exposure(ab_group="B"),
+        ],
     )
 
 
@@ -121,5 +130,6 @@ def test_churn_upsert_needs_no_dimension_row(spark, source, tmp_path):
 def test_exposures_of_unknown_users_are_counted_and_kept_aside(spark, source, tmp_path):
     store = run_twice(spark, table_loads.load_fact_ab_test, source, tmp_path)
     assert values(store.read("fact_ab_test"), "ab_test_id", "revenue") == [(41, None), (42, 0)]
-    assert values(store.read("quarantine_ab_test"), "user_id", "reason") == [("C1", "invalid"), ("visitor", "unknown_user")]
-    assert values(store.read("rejected_exposure_counts"), "reason", "exposures") == [("invalid", 1), ("unknown_user", 1)]
+    rejected, counts = store.read("quarantine_ab_test"), store.read("rejected_exposure_counts")
+    assert values(rejected, "user_id", "reason") == [("C1", "invalid"), ("visitor", "unknown_user")]
+    assert values(counts, "reason", "exposures") == [("invalid", 1), ("unknown_user", 1)]

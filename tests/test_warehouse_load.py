@@ -53,7 +53,8 @@ def next_batch(tmp_path):
 def test_a_rebuild_stores_typed_tables_and_accounts_for_every_row(spark, built):
     store = TableStore(spark, built)
     for name, table in WAREHOUSE.items():
-        assert store.read(name).dtypes[: len(table.columns)] == [(column.name, column.type) for column in table.attributes]
+        declared = [(column.name, column.type) for column in table.attributes]
+        assert store.read(name).dtypes[: len(declared)] == declared
     attributes = ["customer_id", "region", "income_band", "first_seen_date", "last_purchase_date", "is_churned"]
     assert values(store.read("dim_customer"), *attributes) == [
         ("C1", "South", "High", date(2025, 1, 9), date(2025, 1, 9), True),
@@ -66,7 +67,8 @@ def test_a_rebuild_stores_typed_tables_and_accounts_for_every_row(spark, built):
         *[(20250109, 1, 10, 6)] * 2,
     ]
     assert values(store.read("fact_churn"), "customer_id", "date_key") == [("C1", 20250110), ("C3", None)]
-    assert values(store.read("fact_ab_test"), "user_id", "experiment_id", "converted", "revenue") == [("C2", 1, False, 0)]
+    exposures = values(store.read("fact_ab_test"), "user_id", "experiment_id", "converted", "revenue")
+    assert exposures == [("C2", 1, False, 0)]
     reasons = [values(store.read(f"quarantine_{feed}"), "reason") for feed in ("sales", "churn", "ab_test")]
     assert reasons == [["invalid"], ["undatable"], ["unknown_user"]]
 
@@ -85,8 +87,8 @@ def test_a_later_batch_is_merged_once(spark, warehouse, next_batch):
     assert store.folders("fact_sales")[:-1] == history
     assert values(store.read("fact_sales"), "sale_id", "channel_id") == [(1, 4), (2, 1), (3, 1), (4, 5)]
     moved = store.read("dim_customer").where("customer_id = 'C1'").first()
-    assert (moved.region, moved.first_seen_date, moved.last_purchase_date) == ("West", date(2025, 1, 9), date(2025, 3, 1))
-    assert moved.created_at < moved.updated_at and not moved.is_churned
+    assert (moved.first_seen_date, moved.last_purchase_date) == (date(2025, 1, 9), date(2025, 3, 1))
+    assert moved.region == "West" and moved.created_at < moved.updated_at and not moved.is_churned
 
     assert set(values(incremental_warehouse_load(spark, next_batch, warehouse), "inserted", "updated")) == {(0, 0)}
     assert TableStore(spark, warehouse).release == store.release

@@ -17,6 +17,9 @@ from tillhouse.sources.tables import Source, open_tables
 # The chi-square value, at one degree of freedom, that a fair split exceeds once in a thousand times.
 UNEVEN_SPLIT_CHI_SQUARE = 10.828
 
+# The standard normal quantile with 80% below it.
+_Z_POWER_80 = 0.8416
+
 # The means are subtracted as decimals, so arms with equal means differ by exactly 0.
 _REVENUE_DIFFERENCE = "double(treatment.revenue / treatment.users - control.revenue / control.users)"
 
@@ -85,7 +88,8 @@ def ab_significance(spark: SparkSession, source: Source) -> DataFrame:
     """
     exposures = named_exposures(open_tables(spark, source)).where(IN_PROPER_ARM)
     users = exposures.groupBy("experiment_name", "user_id").agg(
-        expr(f"CASE {' '.join(f'WHEN every(group_name = {arm!r}) THEN {arm!r}' for arm in ARMS)} END AS arm"),
+        expr("""CASE WHEN every(group_name = 'control') THEN 'control'
+                     WHEN every(group_name = 'treatment') THEN 'treatment' END AS arm"""),
         expr("any(converted) AS converted"),
         expr(f"{total('revenue')} AS revenue"),
     )
@@ -112,6 +116,24 @@ def ab_significance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ab_detectable_lift(spark: SparkSession, source: Source) -> DataFrame:
+    """The smallest change in the share of converting users that each experiment could have shown.
+
+    This is at 80% power and the 5% level. A result that isn't significant says little about smaller ones.
+    """
+    users = participants(named_exposures(open_tables(spark, source)), "experiment_name")
+    arms = users.groupBy("experiment_name").agg(
+        *(expr(f"count_if({arm}_rows > 0) AS {arm}_users") for arm in ARMS),
+        expr(f"{ratio('count_if(control_conversions > 0)', 'count_if(control_rows > 0)')} AS baseline_rate"),
+    )
+    variance = "nullif(baseline_rate * (1 - baseline_rate), 0) * (1 / control_users + 1 / treatment_users)"
+    return arms.where("control_users > 0 AND treatment_users > 0").selectExpr(
+        "*",
+        f"({Z_95} + {_Z_POWER_80}) * sqrt({variance}) AS detectable_lift",
+        f"{ratio('detectable_lift', 'baseline_rate')} AS detectable_relative_lift",
+    )
+
+
 def ab_bootstrap_revenue(spark: SparkSession, source: Source, resamples: int = 2000) -> DataFrame:
     """A 95% bootstrap interval for the change in revenue per user in each experiment.
 
@@ -164,9 +186,8 @@ def _resample(histogram: DataFrame, resamples: int) -> DataFrame:
                 figures = {"resample": np.arange(resamples), "users": users, "cents": cents}
                 yield pd.DataFrame({**dict(zip(keys, arm)), **figures})
 
-    seeded = histogram.selectExpr(
-        *ARM, "users", "bigint(amount * 100) AS cents", f"shiftrightunsigned(xxhash64({', '.join(ARM)}, amount), 1) AS seed"
-    )
+    seed = "shiftrightunsigned(xxhash64(experiment_name, group_name, amount), 1)"
+    seeded = histogram.selectExpr(*ARM, "users", "bigint(amount * 100) AS cents", f"{seed} AS seed")
     # The input is small for the work it causes, so it is spread over all cores. Ranges keep an arm in
     # few tasks while still splitting a large one.
     spread = seeded.repartitionByRange(histogram.sparkSession.sparkContext.defaultParallelism, *ARM, "seed")

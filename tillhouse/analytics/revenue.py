@@ -37,6 +37,12 @@ def daily_totals(tables: Tables, *keys: str) -> DataFrame:
     return dated(sales_totals(tables["fact_sales"], "date_key", *keys))
 
 
+def daily_category_totals(tables: Tables) -> DataFrame:
+    """:func:`sales_totals` of known products per calendar ``full_date`` and ``category``."""
+    sales = lookup(tables["fact_sales"], tables["dim_product"].select("product_id", "category"), "product_id")
+    return dated(sales_totals(sales, "date_key", "category"))
+
+
 def monthly_channel_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, revenue, profit and average order value for each month and known channel."""
     tables = open_tables(spark, source)
@@ -98,9 +104,7 @@ def retail_kpi_growth(spark: SparkSession, source: Source) -> DataFrame:
 
     Months without sales are filled in, so that growth always compares true neighbours.
     """
-    tables = open_tables(spark, source)
-    sales = lookup(tables["fact_sales"], tables["dim_product"].select("product_id", "category"), "product_id")
-    daily = dated(sales_totals(sales, "date_key", "category"))
+    daily = daily_category_totals(open_tables(spark, source))
     monthly = materialize(roll_up(daily, "category", "trunc(full_date, 'MM') AS sale_month"))
 
     months = monthly.selectExpr("sequence(min(sale_month), max(sale_month), INTERVAL 1 MONTH)").scalar()

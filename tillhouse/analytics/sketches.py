@@ -62,9 +62,10 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, min_share: float =
     sales = open_tables(spark, source)["fact_sales"]
     # Tasks merge their counters in shards, so that no single task has to merge those of all others.
     shards = sales.selectExpr(*columns, f"pmod(spark_partition_id(), {_SHARDS}) AS shard").groupBy("shard")
-    tops = shards.agg(*(expr(f"approx_top_k({name}, {_REPORTED_PER_SHARD}, {_COUNTERS}) AS {name}") for name in columns))
+    tops = [expr(f"approx_top_k({name}, {_REPORTED_PER_SHARD}, {_COUNTERS}) AS {name}") for name in columns]
     estimates = (
-        tops.unpivot([], list(columns), "column_name", "top")
+        shards.agg(*tops)
+        .unpivot([], list(columns), "column_name", "top")
         .selectExpr("column_name", "inline(top) AS (key_value, seen)")
         .groupBy("column_name", "key_value")
         .agg(expr("sum(seen) AS approx_rows"))

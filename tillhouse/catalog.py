@@ -12,9 +12,9 @@ from tillhouse.analytics import (
     revenue,
     sketches,
 )
-from tillhouse.models import churn_risk, clusters, forecasts, recommendations, segments, uplift
+from tillhouse.models import churn_risk, clusters, customer_value, forecast, recommendations, segments, uplift
 from tillhouse.plans import backfill, dashboard, orders, publishing, table_loads, warehouse_load
-from tillhouse.quality import reconciliation, staging, warehouse
+from tillhouse.quality import reconciliation, staging, timeliness, warehouse
 
 SUBJECTS = {
     "Loading": [
@@ -60,6 +60,8 @@ SUBJECTS = {
         reconciliation.churn_spend_reconciliation,
         reconciliation.repeated_sales,
         reconciliation.churn_state_reconciliation,
+        timeliness.sales_delivery_lag,
+        timeliness.unusual_sales_days,
     ],
     "Revenue": [
         revenue.monthly_channel_revenue,
@@ -98,6 +100,7 @@ SUBJECTS = {
         experiment_validity.ab_assignment_audit,
         experiment_validity.experiment_overlap,
         experiment_validity.ab_significance,
+        experiment_validity.ab_detectable_lift,
         experiment_validity.ab_bootstrap_revenue,
         experiment_impact.ab_churn_guardrail,
         experiment_impact.ab_sales_attribution,
@@ -125,8 +128,8 @@ SUBJECTS = {
         clusters.customer_clusters,
         segments.churn_top_segments,
         recommendations.product_recommendations,
-        forecasts.revenue_forecast,
-        forecasts.customer_value_prediction,
+        forecast.revenue_forecast,
+        customer_value.customer_value_prediction,
     ],
 }
 

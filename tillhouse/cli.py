@@ -7,10 +7,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.adhoc import run_sql
 from tillhouse.analytics.measures import MEASURES, Selection, sliced, summarize
 from tillhouse.catalog import JOBS, SUBJECTS
 from tillhouse.feeds import AB_TEST, CHURN, FEEDS, SALES, Feed
@@ -19,6 +21,7 @@ from tillhouse.plans.end_to_end import files_to_reports_run
 from tillhouse.plans.staging import stage_csv_files
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import open_tables
 from tillhouse.streaming import churn, experiments, monitor, sales
 from tillhouse.streaming.runner import stream_feed
@@ -26,22 +29,15 @@ from tillhouse.streaming.runner import stream_feed
 _SETTING_TYPES = {int: int, float: float, date: date.fromisoformat}
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# How to start each stream, given the session, the options and a way to open a feed in the inbox.
-_STREAMS = {
-    "sales_files": lambda spark, o, feed: sales.start_sales_ingestion(spark, f"{o.inbox}/sales", o.target, o.every),
-    "order_dedup": lambda spark, o, feed: sales.start_sales_deduplication(feed(SALES), o.target, o.every),
-    "daily_revenue": lambda spark, o, feed: sales.start_daily_channel_revenue(feed(SALES), o.target, o.every),
-    "churn_upsert": lambda spark, o, feed: churn.start_churn_upsert(feed(CHURN), o.target, o.every),
-    "scoreboard": lambda spark, o, feed: experiments.start_experiment_scoreboard(
-        feed(AB_TEST), open_tables(spark, o.source)["dim_customer"], o.target, o.every
-    ),
-    "conversion_match": lambda spark, o, feed: experiments.start_conversion_matching(
-        feed(AB_TEST), feed(SALES), o.target, o.every
-    ),
-    "quality_monitor": lambda spark, o, feed: monitor.start_quality_monitor(
-        {each: feed(each) for each in FEEDS}, o.target, o.every
-    ),
-}
+_STREAMS = (
+    "sales_files",
+    "order_dedup",
+    "daily_revenue",
+    "churn_upsert",
+    "scoreboard",
+    "conversion_match",
+    "quality_monitor",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -106,6 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     for slicer in ("--first-day", "--last-day"):
         measure.add_argument(slicer, type=date.fromisoformat)
 
+    sql = command("sql", lambda spark, o: run_sql(spark, o.source, o.query), "run Spark SQL over any stored tables")
+    sql.add_argument("query")
+    sql.add_argument("--source", required=True, **source)
+
     copy = command("import-database", _import_database, "copy the warehouse out of a relational database")
     copy.add_argument("url", help="a JDBC URL")
     copy.add_argument("target")
@@ -119,6 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target")
     stream.add_argument("--source", default=[], **source)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    store = commands.add_parser("store", help="show where a store's tables are and which folders it no longer uses")
+    store.set_defaults(action=_describe_store)
+    store.add_argument("store")
+    store.add_argument("--compact", nargs="+", default=[], metavar="TABLE", help="first rewrite these in large files")
     return parser
 
 
@@ -131,7 +136,8 @@ def _list_jobs() -> None:
 
 def _job_settings(job: Callable, assignments: Sequence[str], target: str | None) -> dict[str, object]:
     parameters = inspect.signature(job).parameters
-    readers = {name: _SETTING_TYPES[type(p.default)] for name, p in parameters.items() if type(p.default) in _SETTING_TYPES}
+    types = {name: type(parameter.default) for name, parameter in parameters.items()}
+    readers = {name: _SETTING_TYPES[kind] for name, kind in types.items() if kind in _SETTING_TYPES}
     if target and "target" not in parameters:
         raise ValueError(f"{job.__name__} publishes nothing; use --output to save its result")
     settings = {"target": target} if target else {}
@@ -153,7 +159,33 @@ def _import_database(spark: SparkSession, options: argparse.Namespace) -> DataFr
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    def open_feed(feed: Feed) -> DataFrame:
+    def rows(feed: Feed) -> DataFrame:
         return stream_feed(spark, f"{options.inbox}/{feed.name}", feed)
 
-    _STREAMS[options.job](spark, options, open_feed).awaitTermination()
+    match options.job:
+        case "sales_files":
+            start = partial(sales.start_sales_ingestion, spark, f"{options.inbox}/{SALES.name}")
+        case "order_dedup":
+            start = partial(sales.start_sales_deduplication, rows(SALES))
+        case "daily_revenue":
+            start = partial(sales.start_daily_channel_revenue, rows(SALES))
+        case "churn_upsert":
+            start = partial(churn.start_churn_upsert, rows(CHURN))
+        case "scoreboard":
+            customers = open_tables(spark, options.source)["dim_customer"]
+            start = partial(experiments.start_experiment_scoreboard, rows(AB_TEST), customers)
+        case "conversion_match":
+            start = partial(experiments.start_conversion_matching, rows(AB_TEST), rows(SALES))
+        case "quality_monitor":
+            start = partial(monitor.start_quality_monitor, {feed: rows(feed) for feed in FEEDS})
+    start(options.target, options.every).awaitTermination()
+
+
+def _describe_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = TableStore(spark, options.store)
+    for name in options.compact:
+        store.compact(name)
+    if options.compact:
+        store.publish()
+    tables = {name: store.folders(name) for name in store.table_names}
+    print(json.dumps({"release": store.release, "tables": tables, "unused": store.unused_folders()}, indent=2))

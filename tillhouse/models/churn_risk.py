@@ -101,16 +101,20 @@ def churn_driver_regression(spark: SparkSession, source: Source) -> DataFrame:
     """
     scored = profiled_customers(open_tables(spark, source)).where("engagement_score IS NOT NULL")
     examples = materialize(scored.selectExpr("double(churn_flag) AS label", *feature_columns(_TERMS)))
-    products = ", ".join(f"sum({left} * {right})" for left in _TERMS for right in _TERMS)
-    customers, both_labels, gram = examples.selectExpr("count(*)", "min(label) < max(label)", f"array({products})").first()
-
-    identifiable = both_labels and np.linalg.matrix_rank(np.reshape(gram, (len(_TERMS), -1))) == len(_TERMS)
-    coefficients = _maximum_likelihood(examples) if identifiable else {}
+    customers, determined = _inspect(examples)
+    coefficients = _maximum_likelihood(examples) if determined else {}
     rows = [(term, customers, coefficients.get(term)) for term in _TERMS]
     terms = small_table(spark, rows, "term string, customers bigint, coefficient double")
     return terms.selectExpr("term", "customers", "exp(coefficient) AS odds_ratio")
 
 
+def _inspect(examples: DataFrame) -> tuple[int, bool]:
+    """The number of examples, and whether both labels occur and no term follows from the others."""
+    products = ", ".join(f"sum({left} * {right})" for left in _TERMS for right in _TERMS)
+    size, both_labels, gram = examples.selectExpr("count(*)", "min(label) < max(label)", f"array({products})").first()
+    return size, bool(both_labels) and np.linalg.matrix_rank(np.reshape(gram, (len(_TERMS), -1))) == len(_TERMS)
+
+
 def _maximum_likelihood(examples: DataFrame) -> dict[str, float]:
     """The coefficients by term; none if they keep growing because some terms separate the labels."""
     assembler = VectorAssembler(inputCols=list(_TERMS)[1:], outputCol="features")

@@ -2,78 +2,98 @@
 
 MLlib's k-means starts from random points that depend on the partitioning, so its segments would change
 with the size of the cluster. This one starts from the tightest of the three RFM score groupings. It is
-therefore repeatable, and never looser than fifths by any single measure. Each step is one aggregation.
+therefore repeatable, and never looser than the fifths of any single score. Each step is one aggregation.
 """
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.functions import expr
 
 from tillhouse.analytics.customers import REPORTING_DAY, RFM_MERITS, RFM_SCORES, rfm_segments
+from tillhouse.operators.frames import by_attribute
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source
 
 CLUSTERS = RFM_SCORES
 
-_MEASURES = {"recency": "recency_days", "frequency": "frequency", "monetary": "greatest(monetary, 0)"}
-_AXES = ("x", "y", "z")
+_MEASURES = {
+    "recency": "log1p(recency_days)",
+    "frequency": "log1p(frequency)",
+    "monetary": "log1p(greatest(monetary, 0))",
+}
+_AXES = [f"scaled_{name}" for name in _MEASURES]
+
+# Sums of doubles differ in their last digits with the order of the rows, so means are cut short of those.
 _MEAN = f"array({', '.join(f'round(avg({axis}), 12)' for axis in _AXES)})"
+_SAME_POINT = 1e-20
 
 # Steps end when no more than this share of customers would still change cluster.
 _SETTLED_SHARE = 0.01
 _MAX_STEPS = 200
 
-Centres = list[list[float]]
+Point = list[float]
 
 
 def customer_clusters(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
     """Group buyers into five clusters by the logarithms of their RFM measures, scaled to equal spread."""
-    measures = (f"log1p({measure}) AS {name}" for name, measure in _MEASURES.items())
+    measures = [f"{definition} AS {name}" for name, definition in _MEASURES.items()]
     buyers = materialize(rfm_segments(spark, source, as_of).selectExpr("customer_id", *measures, *RFM_MERITS))
-    spreads = buyers.selectExpr(*(f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in _MEASURES)).first()
-    scales = [float(np.float32(1 / spread)) if spread else 0.0 for spread in spreads]
-    points = buyers.selectExpr("*", *(f"{name} * {scale}D AS {axis}" for name, scale, axis in zip(_MEASURES, scales, _AXES)))
-    centres = _settle(points, _tightest_fifths(points)) if any(scales) else [[0.0] * len(_AXES)]
-    return points.selectExpr("customer_id", *_MEASURES, f"{_nearest(centres)} AS cluster")
+    scales = _scales(buyers)
+    axes = [f"{name} * {scale}D AS {axis}" for name, scale, axis in zip(_MEASURES, scales, _AXES)]
+    points = buyers.selectExpr("*", *axes)
+    cluster = _nearest(_settle(points, _tightest_fifths(points))) if any(scales) else "0"
+    return points.selectExpr("customer_id", *_MEASURES, f"{cluster} AS cluster")
+
+
+def _scales(buyers: DataFrame) -> Row:
+    """One over each measure's standard deviation; 0 for a constant measure, which is thus ignored."""
+    scales = [f"float(IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0))" for name in _MEASURES]
+    return buyers.selectExpr(*scales).first()
 
 
-def _distances(centres: Centres) -> str:
-    squares = (" + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+def _distances(centres: list[Point]) -> str:
+    squares = [" + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
     return f"array({', '.join(squares)})"
 
 
-def _nearest(centres: Centres) -> str:
+def _nearest(centres: list[Point]) -> str:
     return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
 
 
-def _tightest_fifths(points: DataFrame) -> Centres:
-    pairs = ", ".join(f"'{score}', {score}" for score in RFM_MERITS)
-    groups = points.selectExpr(*_AXES, f"stack({len(RFM_MERITS)}, {pairs}) AS (scoring, score)").groupBy("scoring", "score")
+def _tightest_fifths(points: DataFrame) -> list[Point]:
+    """The means of the score groups, for the score whose groups scatter least."""
     scatter = f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in _AXES)})"
+    groups = by_attribute(points, list(RFM_MERITS)).groupBy("attribute", "segment")
     fifths = groups.agg(expr(f"{_MEAN} AS mean"), expr(f"{scatter} AS scatter")).collect()
-    best = min(RFM_MERITS, key=lambda scoring: round(sum(row.scatter for row in fifths if row.scoring == scoring), 6))
-    return sorted(row.mean for row in fifths if row.scoring == best)
+    by_score = [[fifth for fifth in fifths if fifth.attribute == score] for score in RFM_MERITS]
+    tightest = min(by_score, key=lambda grouping: round(sum(fifth.scatter for fifth in grouping), 6))
+    return sorted(fifth.mean for fifth in tightest)
 
 
-def _settle(points: DataFrame, centres: Centres) -> Centres:
+def _settle(points: DataFrame, centres: list[Point]) -> list[Point]:
     """Lloyd's steps. Returns centres whose clusters hardly change when centred on their own means."""
     previous = None
     for _ in range(_MAX_STEPS):
-        moved = f"count_if(cluster <> {_nearest(previous)})" if previous else "count(*)"
-        assigned = points.selectExpr(*_AXES, f"{_nearest(centres)} AS cluster").groupBy("cluster")
-        clusters = sorted(assigned.agg(expr("count(*) AS size"), expr(f"{moved} AS moved"), expr(f"{_MEAN} AS mean")).collect())
-        if sum(row.moved for row in clusters) <= _SETTLED_SHARE * sum(row.size for row in clusters):
+        clusters = _assign(points, centres, previous)
+        if sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
             return previous
-        previous, centres = centres, [row.mean for row in clusters]
+        previous, centres = centres, [cluster.mean for cluster in clusters]
         if len(centres) < CLUSTERS and (outlier := _farthest_point(points, centres)):
             previous, centres = None, [*centres, outlier]
     return centres
 
 
-def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
+def _assign(points: DataFrame, centres: list[Point], previous: list[Point] | None) -> list[Row]:
+    """Per cluster in use: its size, its mean, and how many members the previous centres put elsewhere."""
+    moved = f"count_if(cluster <> {_nearest(previous)})" if previous else "count(*)"
+    clusters = points.selectExpr(*_AXES, f"{_nearest(centres)} AS cluster").groupBy("cluster")
+    summary = clusters.agg(expr("count(*) AS size"), expr(f"{_MEAN} AS mean"), expr(f"{moved} AS moved"))
+    return sorted(summary.collect())
+
+
+def _farthest_point(points: DataFrame, centres: list[Point]) -> Point | None:
     """A seed for an empty cluster; None if every point already sits on a centre."""
     gap = f"array_min({_distances(centres)})"
     distance, *point = points.selectExpr(f"max(array({gap}, {', '.join(_AXES)}))").first()[0]
-    return point if distance > 1e-20 else None
+    return point if distance > _SAME_POINT else None

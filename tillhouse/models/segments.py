@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.functions import col, expr, lit
 
 from tillhouse.analytics.churn import profiled_customers
+from tillhouse.analytics.experiments import Z_95
 from tillhouse.schema import SEGMENT_ATTRIBUTES
 from tillhouse.sources.literals import small_table
 from tillhouse.sources.scratch import materialize
@@ -31,29 +32,26 @@ def churn_top_segments(spark: SparkSession, source: Source, count: int = 5, min_
     band with a tenth of the customers; otherwise it would add nothing to the standard charts. Null
     conditions allow anything. A range excludes its ``above`` bound and includes its ``upto`` bound.
     """
-    known = profiled_customers(open_tables(spark, source))
-    customers = known.selectExpr(*SEGMENT_ATTRIBUTES, "churn_flag", *(f"{value} AS {name}" for name, value in _RANGES.items()))
-    shares = ", ".join(str(step / _BINS) for step in range(1, _BINS))
-    everyone, churned, *quantiles = customers.selectExpr(
-        "count(*)", "count_if(churn_flag)", *(f"percentile_approx({name}, array({shares}))" for name in _RANGES)
-    ).first()
-    cuts = {name: sorted({_readable(value) for value in values or []}) for name, values in zip(_RANGES, quantiles)}
-
-    candidates = materialize(
-        _all_segments(customers, cuts, fewest=(min_percent * everyone + 99) // 100)
-        .selectExpr("*", "churned / customers AS rate")
-        .where(f"rate > try_divide({churned}, {everyone})")
-    )
-    bar = candidates.where(f"{_is_single_level(cuts)} AND 10 * customers >= {everyone}").selectExpr("max(rate)").first()[0]
-    remaining, chosen = candidates.where(col("rate") >= (bar or 0.0)), []
-    # The lower confidence bound prefers a large segment to a small one that is barely, and by luck, worse.
-    merit = expr("rate - 1.96 * sqrt((rate * (1 - rate) + 1 / customers) / customers)").desc()
-    while len(chosen) < count and (best := remaining.orderBy(merit, *candidates.columns).first()):
-        chosen.append(best)
-        remaining = remaining.where(_apart_from(best))
+    ranges = [f"{definition} AS {name}" for name, definition in _RANGES.items()]
+    customers = profiled_customers(open_tables(spark, source)).selectExpr(*SEGMENT_ATTRIBUTES, "churn_flag", *ranges)
+    everyone, overall_rate, cuts = _overview(customers)
+    fewest = (min_percent * everyone + 99) // 100
+    candidates = materialize(_all_segments(customers, cuts, fewest).where(col("rate") > lit(overall_rate)))
 
-    chosen.sort(key=lambda segment: -segment.rate)
-    return small_table(spark, [_described(rank, segment, cuts) for rank, segment in enumerate(chosen, start=1)], _RESULT)
+    large_levels = candidates.where(f"{_is_single_level(cuts)} AND 10 * customers >= {everyone}")
+    bar = large_levels.selectExpr("coalesce(max(rate), 0)").first()[0]
+    chosen = _best_disjoint(candidates.where(col("rate") >= bar), count)
+    ranked = enumerate(sorted(chosen, key=lambda segment: -segment.rate), start=1)
+    return small_table(spark, [_described(rank, segment, cuts) for rank, segment in ranked], _RESULT)
+
+
+def _overview(customers: DataFrame) -> tuple[int, float | None, Cuts]:
+    """The number of customers, their churn rate, and where to cut each range into bins of similar size."""
+    shares = ", ".join(str(step / _BINS) for step in range(1, _BINS))
+    quantiles = [f"percentile_approx({name}, array({shares})) AS {name}" for name in _RANGES]
+    whole = customers.selectExpr("count(*) AS customers", "avg(int(churn_flag)) AS rate", *quantiles).first()
+    cuts = {name: sorted({_readable(value) for value in whole[name] or []}) for name in _RANGES}
+    return whole.customers, whole.rate, cuts
 
 
 def _readable(value: float) -> float:
@@ -61,35 +59,47 @@ def _readable(value: float) -> float:
     return float(round(float(f"{value:.2g}")))
 
 
+def _add_up(cells: DataFrame, keys: list[str]) -> DataFrame:
+    return cells.groupBy(*keys).agg(expr("sum(customers) AS customers"), expr("sum(churned) AS churned"))
+
+
 def _all_segments(customers: DataFrame, cuts: Cuts, fewest: int) -> DataFrame:
-    """Counts for every segment of ``fewest`` customers or more; ranges are in bin numbers.
+    """Counts and ``rate`` of every segment of ``fewest`` customers or more; ranges are in bin numbers.
 
     A part of something too small is too small, so attribute choices are pruned before ranges multiply
-    them. At most 8 * 100 / min_percent choices remain, however many regions there are.
+    them. With a minimum of 2%, at most 400 choices remain, however many regions there are.
     """
-    bins = [expr(f"{' + '.join(['0', *(f'int({name} > {cut})' for cut in cuts[name])])} AS {name}") for name in cuts]
-    counts = [expr("sum(customers) AS customers"), expr("sum(churned) AS churned")]
-    cells = customers.groupBy(*SEGMENT_ATTRIBUTES, *bins).agg(
-        expr("count(*) AS customers"), expr("count_if(churn_flag) AS churned")
-    )
+    bins = {name: " + ".join(f"int({name} > {cut}D)" for cut in cuts[name]) or "0" for name in cuts}
+    binned = customers.withColumns({name: expr(number) for name, number in bins.items()})
+    keys = [*SEGMENT_ATTRIBUTES, *cuts]
+    cells = _add_up(binned.selectExpr(*keys, "1 AS customers", "int(churn_flag) AS churned"), keys)
+
     for attribute in SEGMENT_ATTRIBUTES:
         cells = cells.withColumn(attribute, expr(f"explode(array({attribute}, NULL))"))
-    cells = cells.groupBy(*SEGMENT_ATTRIBUTES, *cuts).agg(*counts)
-    whole_choice = f"sum(customers) OVER (PARTITION BY {', '.join(SEGMENT_ATTRIBUTES)})"
-    cells = cells.selectExpr("*", f"{whole_choice} >= {fewest} AS viable").where("viable")
+    choice_size = f"sum(customers) OVER (PARTITION BY {', '.join(SEGMENT_ATTRIBUTES)})"
+    cells = _add_up(cells, keys).selectExpr("*", f"{choice_size} >= {fewest} AS viable").where("viable")
 
-    keys = [*SEGMENT_ATTRIBUTES, *cuts]
     for name in cuts:
         keys = [*(key for key in keys if key != name), f"{name}_from", f"{name}_to"]
-        cells = cells.selectExpr("*", f"explode(sequence(0, {name})) AS {name}_from")
-        cells = cells.selectExpr("*", f"explode(sequence({name}, {len(cuts[name])})) AS {name}_to")
-        cells = cells.groupBy(*keys).agg(*counts)
-    return cells.where(f"customers >= {fewest}")
+        starts = cells.selectExpr("*", f"explode(sequence(0, {name})) AS {name}_from")
+        cells = _add_up(starts.selectExpr("*", f"explode(sequence({name}, {len(cuts[name])})) AS {name}_to"), keys)
+    return cells.where(f"customers >= {fewest}").selectExpr("*", "churned / customers AS rate")
 
 
 def _is_single_level(cuts: Cuts) -> str:
     fixed = " + ".join(f"int({attribute} IS NOT NULL)" for attribute in SEGMENT_ATTRIBUTES)
-    return " AND ".join([f"{fixed} = 1", *(f"{name}_from = 0 AND {name}_to = {len(cuts[name])}" for name in cuts)])
+    unbounded = [f"{name}_from = 0 AND {name}_to = {len(cuts[name])}" for name in cuts]
+    return " AND ".join([f"{fixed} = 1", *unbounded])
+
+
+def _best_disjoint(candidates: DataFrame, count: int) -> list[Row]:
+    """Greedily by the lower confidence bound of the rate, so a small segment can't win by luck alone."""
+    merit = expr(f"rate - {Z_95} * sqrt((rate * (1 - rate) + 1 / customers) / customers)")
+    chosen = []
+    while len(chosen) < count and (best := candidates.orderBy(merit.desc(), *candidates.columns).first()):
+        chosen.append(best)
+        candidates = candidates.where(_apart_from(best))
+    return chosen
 
 
 def _apart_from(segment: Row) -> Column:
@@ -97,7 +107,7 @@ def _apart_from(segment: Row) -> Column:
     for attribute in SEGMENT_ATTRIBUTES:
         apart |= col(attribute) != lit(segment[attribute])
     for name in _RANGES:
-        apart |= expr(f"{name}_to < {segment[f'{name}_from']} OR {name}_from > {segment[f'{name}_to']}")
+        apart |= (col(f"{name}_to") < segment[f"{name}_from"]) | (col(f"{name}_from") > segment[f"{name}_to"])
     return apart
 
 

@@ -27,7 +27,8 @@ def conversion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     described = tables["dim_customer"].join(tables["fact_churn"], "customer_id", "left")
-    customers = materialize(described.selectExpr("customer_id", f"{SPLIT} AS split", *feature_columns(CUSTOMER_FEATURES)))
+    features = feature_columns(CUSTOMER_FEATURES)
+    customers = materialize(described.selectExpr("customer_id", f"{SPLIT} AS split", *features))
 
     arms = tables["fact_ab_test"].where(IN_PROPER_ARM).groupBy(expr("user_id AS customer_id"), "group_name")
     outcomes = arms.agg(expr("avg(int(converted)) AS rate"), expr(f"least(count(*), {_MAX_ACCOUNT_WEIGHT}) AS mass"))

@@ -7,8 +7,6 @@ from pyspark.sql.functions import col
 
 from tillhouse.sources.store import TableStore
 
-DEFAULT_BUCKETS = 8
-
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, overwrite: Collection[str]) -> DataFrame:
     """Insert the new keys of ``changes`` and, for known keys, replace the ``overwrite`` columns.
@@ -40,19 +38,24 @@ def stored_partitions(store: TableStore, name: str, like: DataFrame, partition_b
 
 
 def merge_into(
-    store: TableStore, name: str, changes: DataFrame, partition_by: str, fold: Callable[[DataFrame], DataFrame]
+    store: TableStore,
+    name: str,
+    changes: DataFrame,
+    partition_by: str,
+    fold: Callable[[DataFrame], DataFrame],
+    moving_key: str | None = None,
 ) -> None:
     """Rewrite the partitions that ``changes`` touch, and no others.
 
-    ``fold`` receives their stored rows stacked with the changes, and returns their new content.
+    ``fold`` receives their stored rows stacked with the changes, and returns their new content. If a
+    change can move a row to another partition, ``moving_key`` names the column by which to find the
+    partition it leaves; only that column of the other partitions is read.
     """
-    touched = partition_values(changes, partition_by)
+    places = changes.select(partition_by)
+    if moving_key and name in store:
+        earlier = store.read(name).join(changes.select(moving_key).distinct(), moving_key, "semi")
+        places = places.union(earlier.select(partition_by))
+    touched = partition_values(places, partition_by)
     if touched or name not in store:
         stored = stored_partitions(store, name, changes, partition_by, touched)
-        store.replace_partitions(name, fold(stored.unionByName(changes)), partition_by)
-
-
-def with_bucket(store: TableStore, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the hash ``bucket`` of each key. A table keeps the number of buckets it was created with."""
-    buckets = store.properties.setdefault("buckets", {}).setdefault(name, buckets)
-    return rows.selectExpr("*", f"int(pmod(xxhash64({key}), {buckets})) AS bucket")
+        store.replace_partitions(name, fold(stored.unionByName(changes)), partition_by, touched)

@@ -7,7 +7,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.feeds import SALES
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.identity import fingerprint
-from tillhouse.operators.merge import DEFAULT_BUCKETS, merge_into, with_bucket
+from tillhouse.operators.merge import merge_into
 from tillhouse.operators.validation import screen, set_aside, valid_text
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, open_tables
@@ -17,33 +17,31 @@ ORDERS = "current_orders"
 # Of two versions of an order, the greater in the first of these columns that differs wins. They cover
 # the whole row, so the winner doesn't depend on how or in which order the versions arrive.
 _PRECEDENCE = ("loaded_at", "revenue", "quantity", "order_date", "customer_id", "product_id")
+_MONTH = "trunc(order_date, 'MM') AS order_month"
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each order. As an aggregate, it folds copies before the shuffle."""
-    orders = versions.groupBy("order_id", "bucket").agg(expr(f"max(struct({', '.join(_PRECEDENCE)})) AS winner"))
-    return orders.selectExpr("order_id", "winner.*", "bucket")
+    orders = versions.groupBy("order_id").agg(expr(f"max(struct({', '.join(_PRECEDENCE)})) AS winner"))
+    return orders.selectExpr("order_id", "winner.*").selectExpr("*", _MONTH)
 
 
-def merge_sales_by_order_id(
-    spark: SparkSession, source: Source, target: Folder | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_sales_by_order_id(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Merge one batch of staged sales into ``current_orders`` and return that table.
 
-    The table is laid out in hash ``buckets`` of the order id, and only those that the batch touches are
-    rewritten. Invalid rows and rows without an order id are quarantined. A replay changes nothing.
+    The table is laid out by order month, and only the months that gain or lose a version are rewritten.
+    Invalid rows and rows without an order id are quarantined. A replay changes nothing.
     """
     staged, store = open_tables(spark, source)[SALES.table], TableStore(spark, target)
     if store.claim(ORDERS, fingerprint(staged)):
         sales = screen(staged, SALES)
-        keyed = sales.valid.where("order_id IS NOT NULL").selectExpr("order_id", *_PRECEDENCE)
-        versions = with_bucket(store, ORDERS, keyed, "order_id", buckets)
+        versions = sales.valid.where("order_id IS NOT NULL").selectExpr("order_id", *_PRECEDENCE, _MONTH)
         unkeyed = valid_text(staged.where(is_missing("order_id")), SALES)
         rejected = sales.invalid.unionByName(set_aside(unkeyed, staged.columns, "'no_order_id'"))
         run_together(
             spark,
             [
-                lambda: merge_into(store, ORDERS, versions, "bucket", current_versions),
+                lambda: merge_into(store, ORDERS, versions, "order_month", current_versions, moving_key="order_id"),
                 lambda: store.append(SALES.quarantine, rejected),
             ],
         )

@@ -152,9 +152,8 @@ def load_fact_ab_test(spark: SparkSession, source: Source, target: Folder | None
             spark, [lambda: loader.add_experiments(exposures), lambda: loader.quarantine_exposures(staged)]
         )
         counts = rejected.groupBy(expr(f"'{batch}' AS batch"), "reason").agg(expr("count(*) AS exposures"))
-        added, _ = run_together(
-            spark, [lambda: loader.append_exposures(exposures), lambda: store.append("rejected_exposure_counts", counts)]
-        )
+        store.append("rejected_exposure_counts", counts)
+        added = loader.append_exposures(exposures)
         store.publish()
     else:
         added = store.read("fact_ab_test").limit(0)

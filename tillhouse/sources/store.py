@@ -12,7 +12,7 @@ file: a job that dies earlier leaves the previous release in force, and nothing
 import json
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -98,12 +98,30 @@ class TableStore:
         self._tables[name] = StoredTable(added.ddl, earlier + added.folders, partition_by)
         return self._read(name, added.folders)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that occur in ``rows`` and keep the files of all others."""
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
+        """Put ``rows`` in place of the partitions with these ``values``, and keep the files of all others."""
+        replaced = {f"{partition_by}={value}" for value in values}
         earlier = self._compatible_folders(name, rows, partition_by)
+        kept = [folder for folder in earlier if folder.rpartition("/")[2] not in replaced]
         added = self._write(name, rows, partition_by)
-        by_partition = {folder.rpartition("/")[2]: folder for folder in earlier + added.folders}
-        self._tables[name] = StoredTable(added.ddl, list(by_partition.values()), partition_by)
+        self._tables[name] = StoredTable(added.ddl, kept + added.folders, partition_by)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table into files of good size. A shallow copy becomes a real one."""
+        rows, partition_by = self.read(name), self._tables[name].partition_by
+        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+
+    def unused_folders(self) -> list[str]:
+        """What earlier releases and failed runs wrote for the current tables, and this release doesn't use.
+
+        The store never deletes them. Housekeeping may, once no job is writing or reading an older release.
+        """
+        unused = []
+        for name, table in sorted(self._tables.items()):
+            used = {"/".join(folder.split("/")[:2]) for folder in table.folders}
+            writes = self._files.names(self._resolve(name)) if self._files.exists(self._resolve(name)) else []
+            unused += [self._resolve(f"{name}/{write}") for write in writes if f"{name}/{write}" not in used]
+        return unused
 
     def link(self, name: str, folders: list[str], ddl: str) -> None:
         """Start a table as a shallow copy of Parquet data elsewhere, which is read but never changed."""

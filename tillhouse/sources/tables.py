@@ -79,7 +79,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return Tables(spark, [_store_finder(source)])
     if isinstance(source, str | os.PathLike):
         store = TableStore(spark, source)
-        return Tables(spark, [_store_finder(store) if store.release else _folder_finder(spark, store.root)])
+        return Tables(spark, [_store_finder(store), _folder_finder(spark, store.root)])
     return Tables(spark, [open_tables(spark, part)._find for part in source])
 
 

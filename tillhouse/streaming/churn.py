@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import CHURN
-from tillhouse.operators.merge import DEFAULT_BUCKETS, merge_into, with_bucket
+from tillhouse.operators.merge import merge_into
 from tillhouse.operators.profiles import merge_versions, newest_versions
 from tillhouse.operators.validation import invalid_rows, typed
 from tillhouse.sources.store import Folder, TableStore
@@ -15,16 +15,16 @@ CHURN_STATE = "churn_state"
 _SHOWN = ("membership_status", "churn_flag", "churn_date", "total_spend", "engagement_score")
 
 
-def start_churn_upsert(
-    churn: DataFrame, target: Folder, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def start_churn_upsert(churn: DataFrame, target: Folder, every: str | None = None, buckets: int = 8) -> StreamingQuery:
     """Upsert each batch's profiles into the hash ``buckets`` they touch, and quarantine invalid rows.
 
     The table keeps the text of the newest row, so a contradiction shows even if it comes much later.
+    It also keeps the number of buckets that it was created with.
     """
 
     def upsert(store: TableStore, staged: DataFrame) -> None:
-        versions = with_bucket(store, CHURN_STATE, newest_versions(staged), "customer_id", buckets)
+        layout = store.properties.setdefault("churn_state_buckets", buckets)
+        versions = newest_versions(staged).selectExpr("*", f"int(pmod(xxhash64(customer_id), {layout})) AS bucket")
         run_together(
             store.spark,
             [

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import AB_TEST, SALES
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.facts import user_ids
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import unseen
-from tillhouse.operators.merge import merge_into, partition_values, stored_partitions
+from tillhouse.operators.merge import partition_values, stored_partitions
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.streaming.runner import start_job
@@ -71,7 +72,8 @@ def start_conversion_matching(
     """Keep, for each reported conversion, its customer's sales of that day and the seven after it.
 
     Either side may be arbitrarily late, which rules out a stream-stream outer join. Sales are instead
-    kept as totals per customer and day, and each batch matches anew only the months that it can affect.
+    appended as totals per customer and day. Each batch joins its new sales to the stored conversions and
+    its new conversions to all sales, within the months that it can affect.
     """
     conversions = valid_rows(exposures, AB_TEST).where("converted AND conversion_date IS NOT NULL")
     events = conversions.selectExpr("user_id", "conversion_date AS day", "experiment_name").unionByName(
@@ -86,31 +88,36 @@ def conversion_matches(spark: SparkSession, target: Folder) -> DataFrame:
     return TableStore(spark, target).read(MATCHES).drop("month")
 
 
-def _daily_sales(sales: DataFrame) -> DataFrame:
-    days = sales.groupBy("user_id", "day", "month")
-    return days.agg(expr("sum(sales) AS sales"), expr(f"{total('revenue')} AS revenue"))
-
-
 def _match_batch(store: TableStore, events: DataFrame) -> None:
-    sold = events.where("experiment_name IS NULL").selectExpr("user_id", "day", "month", "1L AS sales", "revenue")
-    merge_into(store, CUSTOMER_DAYS, sold, "month", _daily_sales)
+    sold = events.where("experiment_name IS NULL").groupBy("user_id", "day", "month")
+    daily = sold.agg(expr("count(*) AS sales"), expr("sum(revenue) AS revenue"))
+    new_sales = store.append(CUSTOMER_DAYS, daily, partition_by="month")
 
     # A sale also bears on the conversions of the days before it, which may lie in the month before.
     reach = f"array(month, IF(experiment_name IS NULL, trunc(date_sub(day, {MATCH_DAYS}), 'MM'), month))"
     months = partition_values(events.selectExpr(f"explode({reach}) AS affected"), "affected")
     following = [(month + timedelta(days=31)).replace(day=1) for month in months]
+    all_sales = stored_partitions(store, CUSTOMER_DAYS, daily, "month", sorted({*months, *following}))
 
     reported = events.where("experiment_name IS NOT NULL").withColumnRenamed("day", "conversion_date")
-    earlier = stored_partitions(store, MATCHES, reported, "month", months)
-    conversions = earlier.selectExpr(*_CONVERSION).union(reported.selectExpr(*_CONVERSION)).distinct()
-    sales = stored_partitions(store, CUSTOMER_DAYS, sold, "month", sorted({*months, *following})).drop("month")
-
-    # With the day in the join key, each conversion meets at most eight rows, however busy its account.
-    days = conversions.selectExpr("*", f"explode(sequence(conversion_date, conversion_date + {MATCH_DAYS})) AS day")
-    matched = days.join(sales, ["user_id", "day"], "left").groupBy(*_CONVERSION)
-    matches = matched.agg(
-        expr("coalesce(sum(sales), 0) AS matched_sales"),
-        expr(f"{total('revenue')} AS matched_revenue"),
-        expr("min(IF(sales IS NULL, NULL, day)) AS first_sale_date"),
+    unmatched = ["0L AS matched_sales", "0 AS matched_revenue", "date(NULL) AS first_sale_date"]
+    conversions = reported.selectExpr(*_CONVERSION, *unmatched).distinct()
+    earlier = stored_partitions(store, MATCHES, conversions, "month", months)
+    fresh = unseen(conversions, earlier, _CONVERSION)
+
+    parts = union_all([earlier, _matches(earlier, new_sales), fresh, _matches(fresh, all_sales)])
+    totals = parts.groupBy(*_CONVERSION).agg(
+        expr("sum(matched_sales) AS matched_sales"),
+        expr(f"{total('matched_revenue')} AS matched_revenue"),
+        expr("min(first_sale_date) AS first_sale_date"),
+    )
+    store.replace_partitions(MATCHES, totals, "month", months)
+
+
+def _matches(conversions: DataFrame, sales: DataFrame) -> DataFrame:
+    """With the day in the join key, a conversion meets only eight days' totals, however busy its account."""
+    days = f"explode(sequence(conversion_date, conversion_date + {MATCH_DAYS})) AS day"
+    found = conversions.selectExpr(*_CONVERSION, days).join(sales.drop("month"), ["user_id", "day"])
+    return found.selectExpr(
+        *_CONVERSION, "sales AS matched_sales", "revenue AS matched_revenue", "day AS first_sale_date"
     )
-    store.replace_partitions(MATCHES, matches, "month")
