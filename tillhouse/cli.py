@@ -24,7 +24,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import open_tables
 from tillhouse.streaming import churn, experiments, monitor, sales
-from tillhouse.streaming.runner import stream_feed
+from tillhouse.streaming.runner import small_state_session, stream_feed
 
 _SETTING_TYPES = {int: int, float: float, date: date.fromisoformat}
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -159,6 +159,9 @@ def _import_database(spark: SparkSession, options: argparse.Namespace) -> DataFr
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.job in ("daily_revenue", "quality_monitor"):
+        spark = small_state_session(spark)
+
     def rows(feed: Feed) -> DataFrame:
         return stream_feed(spark, f"{options.inbox}/{feed.name}", feed)
 

@@ -16,6 +16,17 @@ class CheckpointMismatch(RuntimeError):
     """The target was filled under another checkpoint, so its batch numbers mean something else."""
 
 
+def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A session in which to read the streams of jobs that keep only a few thousand running totals.
+
+    Spark opens a state store per shuffle partition and checkpoints each one after every batch. With a
+    cluster's usual number of partitions, that would cost far more than such a job's real work.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def stream_feed(spark: SparkSession, folder: Folder, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
     """The staged rows of a feed as their Parquet files appear in ``folder``."""
     reader = spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", files_per_batch)
