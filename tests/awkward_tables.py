@@ -168,6 +168,7 @@ def _staging(chance: random.Random) -> dict[str, list[dict]]:
         tables[feed.table] = [*rows, *chance.sample(rows, 25), a_row(**dict.fromkeys(feed.columns))]
     tables[SALES.table] += [a_sale(unit_price=price, quantity="2147483647") for price in AMOUNTS]
     tables[CHURN.table] += [
+        make.staged_profile(customer_id="twin0", last_order_date=""),
         *(make.staged_profile(customer_id="agrees", churn_date=missing) for missing in (None, "")),
         *(make.staged_profile(customer_id="differs", total_spend=spend) for spend in ("1.0", "1.00")),
     ]

@@ -79,6 +79,15 @@ def test_a_stream_works_off_its_inbox_and_its_table_can_be_compacted(spark, tmp_
     assert values(TableStore(spark, tmp_path / "out").read("distinct_sales"), "order_id") == ["O1"]
 
 
+def test_findings_and_missing_tables_can_stop_a_schedule(spark, awkward, empty, tmp_path):
+    command = ["run", "business_rules", "--fail-if", "issues > 0", "--source"]
+    main([*command, str(empty)])
+    with pytest.raises(SystemExit, match="rows where issues > 0"):
+        main([*command, str(awkward)])
+    with pytest.raises(SystemExit, match="no table fact_sales"):
+        main([*command, str(tmp_path)])
+
+
 def test_the_list_names_every_job(capsys):
     main(["list"])
     assert set(capsys.readouterr().out.split()) >= JOBS.keys()

@@ -91,7 +91,7 @@ def groups():
 @pytest.fixture(scope="module")
 def packed(spark, groups):
     rows = [(*group, item) for group, items in groups.items() for item in items]
-    return pack_groups(small_table(spark, rows + rows[:40], "owner string, slot int, item int"), narrow_items=3)
+    return pack_groups(small_table(spark, rows, "owner string, slot int, item int"), narrow_items=3)
 
 
 def subsets(groups, sizes, minimum):

@@ -7,6 +7,7 @@ from tests.comparison import values
 from tillhouse import TableStore, open_tables
 from tillhouse.sources.scratch import materialize, shared_folder
 from tillhouse.sources.store import ConcurrentPublish
+from tillhouse.sources.tables import MissingTable
 
 
 def numbers(spark, start, end):
@@ -80,7 +81,7 @@ def test_the_first_source_that_has_a_table_supplies_it(spark, small):
     tables = open_tables(spark, [{"dim_channel": numbers(spark, 0, 1)}, small])
     assert tables["dim_channel"].columns == ["id", "decade"]
     assert tables["fact_sales"].columns[0] == "sale_id"
-    with pytest.raises(KeyError, match="no table fact_returns"):
+    with pytest.raises(MissingTable, match="no table fact_returns"):
         tables["fact_returns"]
 
 

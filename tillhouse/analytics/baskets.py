@@ -10,7 +10,8 @@ from tillhouse.sources.tables import Source, Tables, open_tables
 
 def _baskets(tables: Tables) -> DataFrame:
     sales = dated(tables["fact_sales"])
-    return pack_groups(sales.selectExpr("customer_id AS owner", "unix_date(full_date) AS slot", "product_id AS item"))
+    bought = sales.selectExpr("customer_id AS owner", "unix_date(full_date) AS slot", "product_id AS item")
+    return pack_groups(bought.distinct())
 
 
 def product_affinity(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -19,10 +20,11 @@ from tillhouse.feeds import AB_TEST, CHURN, FEEDS, SALES, Feed
 from tillhouse.plans.database_import import import_database_tables
 from tillhouse.plans.end_to_end import files_to_reports_run
 from tillhouse.plans.staging import stage_csv_files
+from tillhouse.quality.checks import ConstraintViolation
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import open_tables
+from tillhouse.sources.store import ConcurrentPublish, TableStore
+from tillhouse.sources.tables import MissingTable, open_tables
 from tillhouse.streaming import churn, experiments, monitor, sales
 from tillhouse.streaming.runner import small_state_session, stream_feed
 
@@ -54,13 +56,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = options.action(build_session(), options)
-    if result is None:
-        return
+    try:
+        result = options.action(build_session(), options)
+    except (MissingTable, ConstraintViolation, ConcurrentPublish) as error:
+        sys.exit(f"tillhouse: {error}")
+    if result is not None:
+        _deliver(result, options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.options(**(_CSV_OPTIONS if options.format == "csv" else {})).save(options.output, options.format)
     else:
         result.show(options.show, truncate=False)
+    if options.fail_if and not result.where(options.fail_if).isEmpty():
+        sys.exit(f"tillhouse: the result has rows where {options.fail_if}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
         added.add_argument("--output", help="write the whole result to this new folder instead of printing")
         added.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        added.add_argument("--fail-if", metavar="CONDITION", help="exit with status 1 if any result row meets it")
         return added
 
     source = {"action": "append", "metavar": "FOLDER", "help": "a folder of tables; repeat it to combine several"}

@@ -7,7 +7,10 @@ from tillhouse.schema import ARMS, INCOME_BANDS, MEMBERSHIPS, MONEY, SCORE
 
 @dataclass(frozen=True)
 class Field:
-    """One text column of a feed. ``type`` is what the text becomes when it is loaded."""
+    """One text column of a feed.
+
+    ``type`` is what the text becomes when it is loaded. ``sent_as`` is its name in files, if that differs.
+    """
 
     name: str
     width: int
@@ -16,6 +19,7 @@ class Field:
     minimum: int | None = None
     allowed: tuple[str, ...] = ()
     in_calendar: bool = False
+    sent_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ AB_TEST = Feed(
     (
         Field("user_id", 20, required=True),
         Field("experiment_name", 100, required=True),
-        Field("ab_group", 20, required=True, allowed=ARMS),
+        Field("ab_group", 20, required=True, allowed=ARMS, sent_as="group"),
         Field("converted", 10, "boolean"),
         Field("conversion_date", 20, "date", in_calendar=True),
         Field("revenue", 20, MONEY),

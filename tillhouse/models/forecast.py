@@ -15,6 +15,9 @@ _LEVEL_WEEKS, _YEAR_WEEKS = 4, 52
 # A seasonal pattern seen in this many sales is given half its measured strength.
 _HALF_TRUST_SALES = 300
 
+# The most by which the season may raise or lower the recent level.
+_MAX_STEP = 2
+
 
 def revenue_forecast(spark: SparkSession, source: Source, as_of: date = date(2024, 12, 4), weeks: int = 4) -> DataFrame:
     """Forecast each category's daily revenue for ``weeks`` weeks from ``as_of``, using earlier sales only.
@@ -54,6 +57,9 @@ def _seasonal_factors(history: DataFrame, weeks: int) -> DataFrame:
     last_year = f"week >= -{_YEAR_WEEKS}"
     before = f"week + {_YEAR_WEEKS} BETWEEN -{_LEVEL_WEEKS} AND -1"
     after = f"week + {_YEAR_WEEKS} BETWEEN 0 AND {weeks - 1}"
-    step = trusted(ratio(f"median(IF({after}, sales, NULL))", f"median(IF({before}, sales, NULL))"), before)
-    factors = (trusted(f"median(IF({last_year}, 7 * day{day} / sales, NULL))", last_year) for day in weekdays)
-    return weekly.selectExpr(f"array({', '.join(f'{factor} * least({step}, 2)' for factor in factors)})")
+    change = ratio(f"median(IF({after}, sales, NULL))", f"median(IF({before}, sales, NULL))")
+    # A shop that had only just opened a year ago was growing, which says nothing about the season.
+    established = f"min(week) < -{_YEAR_WEEKS + _LEVEL_WEEKS}"
+    step = f"IF({established}, least(greatest({trusted(change, before)}, 1 / {_MAX_STEP}), {_MAX_STEP}), 1)"
+    factors = [trusted(f"median(IF({last_year}, 7 * day{day} / sales, NULL))", last_year) for day in weekdays]
+    return weekly.selectExpr(f"array({', '.join(f'{factor} * {step}' for factor in factors)})")

@@ -17,12 +17,12 @@ _TILE_ITEMS = 256
 
 
 def pack_groups(memberships: DataFrame, narrow_items: int = NARROW_ITEMS) -> DataFrame:
-    """Store (owner, slot, item) rows as sorted arrays of at most ``narrow_items`` distinct items.
+    """Store distinct (owner, slot, item) rows as sorted arrays of at most ``narrow_items`` items.
 
     A narrow group is a single row. A ``wide`` one takes several, numbered by ``chunk`` from 0.
     """
     group = "PARTITION BY owner, slot"
-    numbered = memberships.distinct().selectExpr(
+    numbered = memberships.selectExpr(
         "*",
         f"(row_number() OVER ({group} ORDER BY item) - 1) DIV {narrow_items} AS chunk",
         f"lead(true, {narrow_items}) OVER ({group} ORDER BY item) AS continues",

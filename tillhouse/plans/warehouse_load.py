@@ -81,7 +81,7 @@ def _sizes(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
     """Write, verify and publish one batch. Returns the profiles that it applied."""
-    spark = store.spark
+    spark, loader = store.spark, Loader(store)
     staged = {feed: staging[feed.table] for feed in FEEDS}
     batch = dict(zip(FEEDS, run_together(spark, [partial(fingerprint, rows) for rows in staged.values()])))
     versions = newest_versions(staged[CHURN])
@@ -89,30 +89,22 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
         return usable_profiles(versions).limit(0)
 
     # Several tables draw on these two, so their text is parsed once.
-    screened, versions = run_together(spark, [partial(screen, staged[SALES], SALES), partial(materialize, versions)])
-    sales, profiles, exposures = screened.valid, usable_profiles(versions), valid_rows(staged[AB_TEST], AB_TEST)
-    loader = Loader(store)
-    run_together(
-        spark,
-        [
-            lambda: _merge_customers(store, profiles, sales),
-            lambda: loader.add_products(sales),
-            lambda: loader.add_channels(sales),
-            lambda: loader.add_experiments(exposures),
-        ],
-    )
+    sales, versions = run_together(spark, [partial(screen, staged[SALES], SALES), partial(materialize, versions)])
+    exposures = valid_rows(staged[AB_TEST], AB_TEST)
+    _write_dimensions(loader, usable_profiles(versions), sales.valid, exposures)
 
-    # A feed may be unchanged since an earlier batch; its rows are then not appended again.
     customers = store.read("dim_customer")
-    steps = {"fact_churn": lambda: _merge_churn(store, profiles.join(customers, "customer_id", "semi"))}
+    profiles = usable_profiles(versions).join(customers, "customer_id", "semi")
+    steps = {"fact_churn": partial(_merge_churn, store, profiles)}
+    # A feed may be unchanged since an earlier batch; its rows are then not appended again.
     if store.claim("fact_sales", batch[SALES]):
-        steps["fact_sales"] = lambda: loader.append_sales(sales)
-        steps[SALES.quarantine] = lambda: loader.quarantine_sales(screened.invalid)
+        steps["fact_sales"] = partial(loader.append_sales, sales.valid)
+        steps[SALES.quarantine] = partial(loader.quarantine_sales, sales.invalid)
     if store.claim("fact_ab_test", batch[AB_TEST]):
-        steps["fact_ab_test"] = lambda: loader.append_exposures(exposures)
-        steps[AB_TEST.quarantine] = lambda: loader.quarantine_exposures(staged[AB_TEST])
+        steps["fact_ab_test"] = partial(loader.append_exposures, exposures)
+        steps[AB_TEST.quarantine] = partial(loader.quarantine_exposures, staged[AB_TEST])
     if store.claim(CHURN.quarantine, batch[CHURN]):
-        steps[CHURN.quarantine] = lambda: loader.quarantine_churn(staged[CHURN], versions, customers)
+        steps[CHURN.quarantine] = partial(loader.quarantine_churn, staged[CHURN], versions, customers)
     written = dict(zip(steps, run_together(spark, steps.values())))
 
     _verify(store, written)
@@ -120,6 +112,16 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
     return profiles
 
 
+def _write_dimensions(loader: Loader, profiles: DataFrame, sales: DataFrame, exposures: DataFrame) -> None:
+    steps = [
+        partial(_merge_customers, loader.store, profiles, sales),
+        partial(loader.add_products, sales),
+        partial(loader.add_channels, sales),
+        partial(loader.add_experiments, exposures),
+    ]
+    run_together(loader.store.spark, steps)
+
+
 def _merge_customers(store: TableStore, profiles: DataFrame, sales: DataFrame) -> None:
     standing = store.read("dim_customer")
     profiled = upsert_customers(standing, profiles, sales).drop("action")

@@ -19,6 +19,7 @@ _MALFORMED = "malformed_record"
 
 # Left to itself the parser fixes on a file's first line end, and files may mix both kinds. Records
 # therefore end at LF, an empty CRLF line is skipped as a comment, and `_checked` drops a final CR.
+# Spark logs a harmless header warning for CRLF files because of this.
 _DIALECT = {
     "multiLine": "true",
     "lineSep": "\n",
@@ -79,8 +80,12 @@ def refused_files(records: DataFrame) -> DataFrame:
     )
 
 
+def _header(feed: Feed) -> list[str]:
+    return [f"`{field.sent_as or field.name}`" for field in feed.fields]
+
+
 def _schema(feed: Feed) -> str:
-    return f"{feed.text_ddl}, {_MALFORMED} string"
+    return ", ".join(f"{column} string" for column in [*_header(feed), _MALFORMED])
 
 
 def _with_file(records: DataFrame, feed: Feed) -> DataFrame:
@@ -94,11 +99,11 @@ def _with_file(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _checked(records: DataFrame, feed: Feed) -> DataFrame:
-    values = {column: column for column in feed.columns}
-    values[feed.columns[-1]] = f"trim(TRAILING char(13) FROM {feed.columns[-1]})"
+    *values, last = _header(feed)
+    values.append(f"trim(TRAILING char(13) FROM {last})")
     too_long = " OR ".join(f"length({field.name}) > {field.width}" for field in feed.fields)
     return records.selectExpr(
-        f"* EXCEPT ({', '.join(feed.columns)}, {_MALFORMED})",
-        *(f"{parse(value, 'string')} AS {column}" for column, value in values.items()),
+        f"* EXCEPT ({', '.join(_header(feed))}, {_MALFORMED})",
+        *(f"{parse(value, 'string')} AS {column}" for column, value in zip(feed.columns, values)),
         f"{_MALFORMED} IS NOT NULL AS wrong_field_count",
     ).selectExpr("*", f"NOT wrong_field_count AND coalesce({too_long}, false) AS too_long")

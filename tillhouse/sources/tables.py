@@ -22,6 +22,10 @@ SCHEMAS = {
 Source = Union[Folder, TableStore, Mapping[str, DataFrame], "Tables", Sequence["Source"]]
 
 
+class MissingTable(LookupError):
+    """A job needs a table that its source doesn't have."""
+
+
 @dataclass(frozen=True)
 class _Found:
     rows: DataFrame
@@ -48,7 +52,7 @@ class Tables:
             return found.rows
         if name == DIM_DATE.name:
             return calendar(self.spark)
-        raise KeyError(f"The source has no table {name}")
+        raise MissingTable(f"The source has no table {name}")
 
     def folders(self, name: str) -> list[str] | None:
         """Where the table is stored, or None if it is only a DataFrame."""
