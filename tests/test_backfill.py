@@ -1,11 +1,10 @@
-from datetime import date
-
-import pytest
+from datetime import date, datetime
 
 from tests import builders as make
 from tests.comparison import values
 from tillhouse import TableStore
-from tillhouse.plans.backfill import BatchChanged, backfill_sales, backfill_steps
+from tillhouse.plans.backfill import backfill_sales, backfill_steps
+from tillhouse.plans.table_loads import load_fact_sales
 
 STAGED = [
     make.staged_sale(),
@@ -36,6 +35,7 @@ def test_a_stopped_backfill_hides_its_half_batch_and_resumes_from_stored_state(s
     assert values(resumed.read("quarantine_sales"), "failed_columns") == ["quantity", "revenue"]
     assert list(backfill_steps(spark, source, target)) == []
 
-    grown = make.write_tables(tmp_path / "grown", stg_sales=[*STAGED, make.staged_sale()])
-    with pytest.raises(BatchChanged, match="2025-01-01"):
-        backfill_sales(spark, grown, target)
+    straggler = make.staged_sale(loaded_at=datetime(2025, 1, 31))
+    grown = make.write_tables(tmp_path / "grown", stg_sales=[*STAGED, straggler])
+    assert values(load_fact_sales(spark, grown, target), "sale_id") == [10]
+    assert list(backfill_steps(spark, grown, target)) == []

@@ -1,5 +1,6 @@
 """Auditing and staging CSV files, against Python's own CSV parser. All files are made up."""
 
+import gzip
 import os
 import random
 from datetime import UTC, datetime
@@ -14,6 +15,7 @@ from tillhouse import TableStore
 from tillhouse.feeds import AB_TEST, FEEDS, SALES
 from tillhouse.plans.staging import stage_csv_files
 from tillhouse.quality.staging import landing_file_audit
+from tillhouse.sources.csv_files import read_records, refused_files
 from tillhouse.sources.literals import small_table
 
 CHARACTERS = ["a", " ", ",", '"', "\n", "\r\n", "\\", "#", "é", "😀", "\t", "'", "\0"]
@@ -97,6 +99,44 @@ def test_staging_replaces_earlier_rows_and_falls_back_on_modification_times(spar
     assert values(staged, "loaded_at") == [datetime(2025, 7, 1, 12)]
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    """Cuts whatever is read into about 40 blocks, which here is less than two records each."""
+    settings = {"spark.sql.files.minPartitionNum": 40, "spark.sql.files.openCostInBytes": 1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_file_split_into_blocks_gives_the_same_records_as_one_read_whole(spark, untidy_files, tiny_blocks, tmp_path):
+    tall = "\ufeff\r\n" + '"a\n\nheader",b\n' + 'u,"' + "line\n\n" * 16 + '",c,d,e,f,g,"x\ny"\r\n'
+    files = [*untidy_files[:45], {"feed": AB_TEST.name, "file_name": "tall.csv", "csv_text": tall}]
+    folder = str(land(tmp_path, [file for file in files if len(file["csv_text"]) < 2000]) / AB_TEST.name)
+    whole, split = (
+        [
+            (row.file_name, "malformed") if row.wrong_field_count else (row.file_name, "sound", *row)
+            for row in read_records(spark, folder, AB_TEST, large_file_bytes=limit).collect()
+        ]
+        for limit in (10**9, 100)
+    )
+    assert any("line\n\n" * 16 in row for row in whole) and any("malformed" in row for row in whole)
+    assert_same_rows(split, whole)
+
+
+def test_an_unclosed_quote_refuses_a_large_file_without_gathering_the_rest_of_it(spark, tmp_path):
+    (tmp_path / "runaway.csv").write_text('header\na,b,c,d,e,f,g,"h\n' + "a,b,c,d,e,f,g,h\n" * 5000)
+    records = read_records(spark, str(tmp_path), AB_TEST, large_file_bytes=100)
+    assert values(refused_files(records), "file_name", "reason") == [("runaway.csv", "too_long")]
+    assert max(values(records, "length(time_on_site_secs)")) < 5000
+
+
+def test_a_compressed_file_is_never_split(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'header\n"a\nb",b,c,d,e,f,g,h\n'))
+    assert values(read_records(spark, str(tmp_path), AB_TEST, large_file_bytes=1), "user_id") == ["a\nb"]
+
+
 def test_a_mistyped_landing_folder_does_not_empty_staging(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stage_csv_files(spark, tmp_path / "nowhere", tmp_path / "staging")

@@ -29,11 +29,11 @@ def test_changes_show_only_once_published_and_earlier_readers_keep_their_state(s
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
-    assert first.claim("table", "batch") and second.claim("table", "batch")
+    first.properties["writer"], second.properties["writer"] = "first", "second"
     first.publish()
     with pytest.raises(ConcurrentPublish):
         second.publish()
-    assert not TableStore(spark, tmp_path).claim("table", "batch")
+    assert TableStore(spark, tmp_path).properties == {"writer": "first"}
 
 
 def test_the_latest_release_is_found(spark, tmp_path):

@@ -28,6 +28,11 @@ def is_missing(text: str) -> str:
     return f"({text} IS NULL OR {text} = '')"
 
 
+def without_byte_order_mark(text: str) -> str:
+    """``text`` without the mark that some programs put at the start of a file."""
+    return rf"IF(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
+
+
 def quoted(names: Iterable[str]) -> str:
     """Constants, which must not hold quotes themselves, as a list of SQL strings."""
     return ", ".join(f"'{name}'" for name in names)

@@ -1,4 +1,6 @@
-"""Surrogate ids for rows, and content fingerprints for whole batches."""
+"""Surrogate ids for rows, and checksums of their content."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +19,13 @@ def with_new_ids(rows: DataFrame, id_column: str, above: int | None) -> DataFram
     return rows.selectExpr(f"monotonically_increasing_id() + {max(above or 0, 0) + 1}L AS {id_column}", "*")
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A name for a table's content that ignores row order and file layout, but counts repeats."""
+def checksum(columns: Iterable[str]) -> str:
+    """An SQL aggregate of the rows' content that ignores their order and layout, but counts repeats."""
     # The hash skips nulls, so their positions are hashed as well.
-    values = ", ".join(f"{column}, {column} IS NULL" for column in sorted(rows.columns))
-    count, checksum = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(28,0)))").first()
-    return f"{count}:{checksum or 0}"
+    values = ", ".join(f"{column}, {column} IS NULL" for column in sorted(columns))
+    return f"sum(CAST(xxhash64({values}) AS decimal(28,0)))"
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """The size and :func:`checksum` of a whole table, for comparing it with another."""
+    return tuple(rows.selectExpr("count(*)", checksum(rows.columns)).first())

@@ -2,7 +2,8 @@
 
 A batch is one calendar month of ``loaded_at``. Its dimension rows, facts, quarantine and line in
 ``load_log`` are published in one release. Whatever an interrupted batch had written is in no release:
-readers never see it, and the next run does that batch afresh.
+readers never see it, and the next run does that batch afresh. Deliveries that reach staging after their
+month was loaded form a further batch of that month.
 """
 
 import logging
@@ -11,16 +12,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.functions import expr
 
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import SALES
 from tillhouse.functions.numbers import money, total
+from tillhouse.operators.deliveries import delivery_log, new_deliveries, rows_of
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.merge import partition_values
 from tillhouse.operators.validation import ScreenedBatch, screen
 from tillhouse.plans.loader import Loader
 from tillhouse.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.literals import empty_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, open_tables
 
@@ -31,10 +34,6 @@ _LOG_DDL = """batch_month date, staged_rows bigint, rejected_rows bigint, new_cu
               new_channels bigint, fact_rows_after bigint, revenue_after decimal(22,2)"""
 
 
-class BatchChanged(ValueError):
-    """Staging holds other rows for a month than it did when that month was loaded."""
-
-
 @dataclass(frozen=True)
 class Progress:
     """Where a backfill stands: after a batch's dimensions, or after the batch was ``published``."""
@@ -46,9 +45,10 @@ class Progress:
 
 
 def backfill_steps(spark: SparkSession, source: Source, target: Folder) -> Iterator[Progress]:
-    """Load the months that ``load_log`` lacks, oldest first. The caller may stop at any step."""
+    """Load the deliveries that the target lacks, oldest month first. The caller may stop at any step."""
     tables, store = open_tables(spark, source), TableStore(spark, target)
-    months = _pending_months(tables[SALES.table], _load_log(store))
+    deliveries = materialize(new_deliveries(store, FACT_SALES.name, tables[SALES.table]))
+    months = sorted(partition_values(deliveries.selectExpr("trunc(date(loaded_at), 'MM') AS month"), "month"))
     if not months:
         return
     loader = Loader(store)
@@ -56,15 +56,16 @@ def backfill_steps(spark: SparkSession, source: Source, target: Folder) -> Itera
     # History is summed once per run; each batch then adds its own rows to the totals.
     history = store.read("fact_sales").selectExpr("count(*) AS fact_rows_after", f"{total('revenue')} AS revenue_after")
     totals = history.first()
-    pending = screen(tables[SALES.table].where(f"loaded_at >= TIMESTAMP_NTZ '{months[0]}'"), SALES)
+    pending = screen(rows_of(deliveries, tables[SALES.table]), SALES)
 
     for position, month in enumerate(months):
         start = f"TIMESTAMP_NTZ '{month}'"
-        batch = pending.where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH")
+        in_month = f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH"
+        batch = pending.where(in_month)
         written = _write_dimensions(loader, batch.valid)
         yield Progress(month, position, len(months), published=False)
 
-        written |= _write_facts(loader, batch)
+        written |= _write_facts(loader, batch, deliveries.where(in_month))
         totals = store.append(LOAD_LOG, _log_line(month, written, totals)).first()
         store.publish()
         yield Progress(month, position, len(months), published=True)
@@ -94,14 +95,6 @@ def _load_log(store: TableStore) -> DataFrame:
     return store.read(LOAD_LOG) if LOAD_LOG in store else empty_table(store.spark, _LOG_DDL)
 
 
-def _pending_months(staged: DataFrame, load_log: DataFrame) -> list[date]:
-    staged_rows = dict(staged.groupBy(expr("trunc(date(loaded_at), 'MM')")).count().collect())
-    loaded_rows = dict(load_log.selectExpr("batch_month", "staged_rows").collect())
-    if changed := [month for month, rows in staged_rows.items() if loaded_rows.get(month, rows) != rows]:
-        raise BatchChanged(f"Staged rows changed after they were loaded: {', '.join(map(str, sorted(changed)))}")
-    return sorted(staged_rows.keys() - loaded_rows.keys())
-
-
 def _write_dimensions(loader: Loader, sales: DataFrame) -> dict[str, DataFrame]:
     steps = {
         "customer": lambda: loader.add_placeholder_customers(sales),
@@ -111,9 +104,14 @@ def _write_dimensions(loader: Loader, sales: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(steps, run_together(loader.store.spark, steps.values())))
 
 
-def _write_facts(loader: Loader, batch: ScreenedBatch) -> dict[str, DataFrame]:
-    steps = {"fact": lambda: loader.append_sales(batch.valid), "reject": lambda: loader.quarantine_sales(batch.invalid)}
-    return dict(zip(steps, run_together(loader.store.spark, steps.values())))
+def _write_facts(loader: Loader, batch: ScreenedBatch, deliveries: DataFrame) -> dict[str, DataFrame]:
+    steps = [
+        lambda: loader.append_sales(batch.valid),
+        lambda: loader.quarantine_sales(batch.invalid),
+        lambda: loader.store.append(delivery_log(FACT_SALES.name), deliveries),
+    ]
+    facts, rejects, _ = run_together(loader.store.spark, steps)
+    return {"fact": facts, "reject": rejects}
 
 
 def _log_line(month: date, written: dict[str, DataFrame], before: Row) -> DataFrame:

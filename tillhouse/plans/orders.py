@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import SALES
 from tillhouse.functions.text import is_missing
-from tillhouse.operators.identity import fingerprint
+from tillhouse.operators.deliveries import take_new_rows
 from tillhouse.operators.merge import merge_into
 from tillhouse.operators.validation import screen, set_aside, valid_text
 from tillhouse.sources.store import Folder, TableStore
@@ -32,8 +32,9 @@ def merge_sales_by_order_id(spark: SparkSession, source: Source, target: Folder
     The table is laid out by order month, and only the months that gain or lose a version are rewritten.
     Invalid rows and rows without an order id are quarantined. A replay changes nothing.
     """
-    staged, store = open_tables(spark, source)[SALES.table], TableStore(spark, target)
-    if store.claim(ORDERS, fingerprint(staged)):
+    store = TableStore(spark, target)
+    staged = take_new_rows(store, ORDERS, open_tables(spark, source)[SALES.table])
+    if staged is not None:
         sales = screen(staged, SALES)
         versions = sales.valid.where("order_id IS NOT NULL").selectExpr("order_id", *_PRECEDENCE, _MONTH)
         unkeyed = valid_text(staged.where(is_missing("order_id")), SALES)

@@ -10,8 +10,8 @@ from tillhouse.analytics.revenue import daily_totals, monthly_channel_revenue, r
 from tillhouse.feeds import SALES
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import money
+from tillhouse.operators.deliveries import take_new_rows
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.merge import merge_into
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.scratch import materialize
@@ -76,7 +76,7 @@ def restate_monthly_revenue(spark: SparkSession, source: Source, target: Folder
     """Add staged sales, however late, to a stored monthly summary, and show which months change.
 
     The summary is computed from the sales fact only if ``target`` has none yet. After that, only months
-    that gain sales are rewritten, and a batch that was applied before changes nothing.
+    that gain sales are rewritten, and deliveries that were applied before change nothing.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
     if MONTHLY_SUMMARY not in store:
@@ -85,8 +85,8 @@ def restate_monthly_revenue(spark: SparkSession, source: Source, target: Folder
         store.publish()
     before = store.read(MONTHLY_SUMMARY).selectExpr("sale_month", "sales_count AS orders", "total_revenue AS revenue")
 
-    staged = tables[SALES.table]
-    if store.claim(MONTHLY_SUMMARY, fingerprint(staged)):
+    staged = take_new_rows(store, MONTHLY_SUMMARY, tables[SALES.table])
+    if staged is not None:
         sales = valid_rows(staged, SALES).withColumn("sale_month", expr("trunc(order_date, 'MM')"))
         gains = materialize(sales_totals(sales, "sale_month"))
         merge_into(store, MONTHLY_SUMMARY, gains, "sale_month", lambda rows: roll_up(rows, "sale_month"))

@@ -9,9 +9,9 @@ from pyspark.sql.functions import expr
 
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import AB_TEST, CHURN, SALES
+from tillhouse.operators.deliveries import take_new_rows
 from tillhouse.operators.dimensions import sold_products, upsert_customers
 from tillhouse.operators.facts import upsert_churn
-from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiles import newest_versions, usable_profiles
 from tillhouse.operators.validation import screen, valid_rows
@@ -52,8 +52,9 @@ def upsert_dim_customer(spark: SparkSession, source: Source, target: Folder | No
     sales = valid_rows(tables[SALES.table], SALES)
     merged = upsert_customers(store.read("dim_customer"), usable_profiles(versions), sales)
     customers = store.replace("dim_customer", merged.drop("action"))
-    if store.claim(CHURN.quarantine, fingerprint(staged)):
-        loader.quarantine_churn(staged, versions, customers)
+    new = take_new_rows(store, CHURN.quarantine, staged)
+    if new is not None:
+        loader.quarantine_churn(new, versions, customers)
     store.publish()
     return merged.drop("created_at", "updated_at")
 
@@ -108,8 +109,8 @@ def load_dim_experiment(spark: SparkSession, source: Source, target: Folder | No
 def load_fact_sales(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Append every valid staged sale, after registering unknown channels. Returns the appended facts."""
     tables, store, loader = _begin(spark, source, target, "dim_channel", "fact_sales")
-    staged = tables[SALES.table]
-    if store.claim("fact_sales", fingerprint(staged)):
+    staged = take_new_rows(store, "fact_sales", tables[SALES.table])
+    if staged is not None:
         sales = screen(staged, SALES)
         run_together(spark, [lambda: loader.add_channels(sales.valid), lambda: loader.quarantine_sales(sales.invalid)])
         added = loader.append_sales(sales.valid)
@@ -131,8 +132,9 @@ def upsert_fact_churn(spark: SparkSession, source: Source, target: Folder | None
     versions = materialize(newest_versions(staged))
     merged = upsert_churn(store.read("fact_churn"), usable_profiles(versions))
     store.replace("fact_churn", merged.drop("action"))
-    if store.claim(CHURN.quarantine, fingerprint(staged)):
-        loader.quarantine_churn(staged, versions, customers=None)
+    new = take_new_rows(store, CHURN.quarantine, staged)
+    if new is not None:
+        loader.quarantine_churn(new, versions, customers=None)
     store.publish()
     return merged
 
@@ -141,17 +143,16 @@ def load_fact_ab_test(spark: SparkSession, source: Source, target: Folder | None
     """Append the valid exposures of known customers, after registering unknown experiments.
 
     Invalid rows and those of unknown users are quarantined, and ``rejected_exposure_counts`` says how
-    many of each the batch had. Returns the appended facts.
+    many of each a delivery had. Returns the appended facts.
     """
     tables, store, loader = _begin(spark, source, target, "dim_customer", "dim_experiment", "fact_ab_test")
-    staged = tables[AB_TEST.table]
-    batch = fingerprint(staged)
-    if store.claim("fact_ab_test", batch):
+    staged = take_new_rows(store, "fact_ab_test", tables[AB_TEST.table])
+    if staged is not None:
         exposures = valid_rows(staged, AB_TEST)
         _, rejected = run_together(
             spark, [lambda: loader.add_experiments(exposures), lambda: loader.quarantine_exposures(staged)]
         )
-        counts = rejected.groupBy(expr(f"'{batch}' AS batch"), "reason").agg(expr("count(*) AS exposures"))
+        counts = rejected.groupBy("loaded_at", "reason").agg(expr("count(*) AS exposures"))
         store.append("rejected_exposure_counts", counts)
         added = loader.append_exposures(exposures)
         store.publish()

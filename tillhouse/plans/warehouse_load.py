@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from tillhouse.concurrency import run_together
-from tillhouse.feeds import AB_TEST, CHURN, FEEDS, SALES
+from tillhouse.feeds import AB_TEST, CHURN, SALES
 from tillhouse.functions.numbers import total
+from tillhouse.operators.deliveries import take_new_rows
 from tillhouse.operators.dimensions import placeholder_customers, upsert_customers
 from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.identity import fingerprint
 from tillhouse.operators.profiles import newest_versions, usable_profiles
 from tillhouse.operators.validation import screen, valid_rows
 from tillhouse.plans.loader import Loader
 from tillhouse.quality.checks import integrity_checks, require
-from tillhouse.schema import DIM_DATE, DIMENSIONS, FACTS, MONEY_TOTAL, WAREHOUSE
+from tillhouse.schema import DIM_DATE, MONEY_TOTAL, WAREHOUSE
+from tillhouse.sources.literals import empty_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, Tables, open_tables
 
+_FED_TABLES = {SALES: "fact_sales", CHURN: "fact_churn", AB_TEST: "fact_ab_test"}
 _AMOUNTS = {"fact_sales": "revenue", "fact_churn": "total_spend", "fact_ab_test": "revenue"}
 _UPSERTED = ("dim_customer", "fact_churn")
 
@@ -44,8 +46,8 @@ def rebuild_warehouse(spark: SparkSession, source: Source, target: Folder | None
 def incremental_warehouse_load(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Merge the staged batch into the warehouse: upsert customers and churn, and append to the rest.
 
-    Tables that ``target`` doesn't hold yet start as shallow copies of those in ``source``. A batch that
-    was loaded before is recognised by its content and changes nothing. Returns what each table gained.
+    Tables that ``target`` doesn't hold yet start as shallow copies of those in ``source``. Deliveries that
+    were loaded before are recognised by their content and skipped. Returns what each table gained.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
     Loader(store).start_from(tables, WAREHOUSE.values())
@@ -82,11 +84,12 @@ def _sizes(tables: dict[str, DataFrame]) -> DataFrame:
 def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
     """Write, verify and publish one batch. Returns the profiles that it applied."""
     spark, loader = store.spark, Loader(store)
-    staged = {feed: staging[feed.table] for feed in FEEDS}
-    batch = dict(zip(FEEDS, run_together(spark, [partial(fingerprint, rows) for rows in staged.values()])))
+    takers = [partial(take_new_rows, store, table, staging[feed.table]) for feed, table in _FED_TABLES.items()]
+    new = dict(zip(_FED_TABLES, run_together(spark, takers)))
+    staged = {feed: empty_table(spark, feed.ddl) if rows is None else rows for feed, rows in new.items()}
     versions = newest_versions(staged[CHURN])
-    if not store.claim("warehouse", "/".join(batch.values())):
-        return usable_profiles(versions).limit(0)
+    if all(rows is None for rows in new.values()):
+        return usable_profiles(versions)
 
     # Several tables draw on these two, so their text is parsed once.
     sales, versions = run_together(spark, [partial(screen, staged[SALES], SALES), partial(materialize, versions)])
@@ -95,19 +98,19 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
 
     customers = store.read("dim_customer")
     profiles = usable_profiles(versions).join(customers, "customer_id", "semi")
-    steps = {"fact_churn": partial(_merge_churn, store, profiles)}
-    # A feed may be unchanged since an earlier batch; its rows are then not appended again.
-    if store.claim("fact_sales", batch[SALES]):
-        steps["fact_sales"] = partial(loader.append_sales, sales.valid)
-        steps[SALES.quarantine] = partial(loader.quarantine_sales, sales.invalid)
-    if store.claim("fact_ab_test", batch[AB_TEST]):
-        steps["fact_ab_test"] = partial(loader.append_exposures, exposures)
-        steps[AB_TEST.quarantine] = partial(loader.quarantine_exposures, staged[AB_TEST])
-    if store.claim(CHURN.quarantine, batch[CHURN]):
-        steps[CHURN.quarantine] = partial(loader.quarantine_churn, staged[CHURN], versions, customers)
+    steps = {
+        "fact_sales": partial(loader.append_sales, sales.valid),
+        "fact_churn": partial(_merge_churn, store, profiles),
+        "fact_ab_test": partial(loader.append_exposures, exposures),
+        SALES.quarantine: partial(loader.quarantine_sales, sales.invalid),
+        CHURN.quarantine: partial(loader.quarantine_churn, staged[CHURN], versions, customers),
+        AB_TEST.quarantine: partial(loader.quarantine_exposures, staged[AB_TEST]),
+    }
     written = dict(zip(steps, run_together(spark, steps.values())))
 
-    _verify(store, written)
+    # Whole dimensions are checked, but only this batch's facts: flaws of earlier loads don't block it.
+    checks = [check for table in WAREHOUSE.values() for check in integrity_checks(table)]
+    require(open_tables(spark, [written, store]), checks)
     store.publish()
     return profiles
 
@@ -132,10 +135,3 @@ def _merge_churn(store: TableStore, profiles: DataFrame) -> DataFrame:
     """Returns the written rows that the profiles changed."""
     merged = store.replace("fact_churn", upsert_churn(store.read("fact_churn"), profiles).drop("action"))
     return merged.join(profiles, "customer_id", "semi")
-
-
-def _verify(store: TableStore, written: dict[str, DataFrame]) -> None:
-    """Check whole dimensions but only this batch's facts: flaws of earlier loads don't block it."""
-    verified = [*DIMENSIONS, *(fact for fact in FACTS if fact.name in written)]
-    checks = [check for table in verified for check in integrity_checks(table)]
-    require(open_tables(store.spark, [written, store]), checks)

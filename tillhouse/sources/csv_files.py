@@ -2,18 +2,22 @@
 
 Files are comma separated with LF or CRLF line ends. Double-quoted fields may hold commas, line breaks
 and doubled quotes, and a backslash is a plain character. Byte order marks, empty lines and the header
-are skipped. Nothing is trimmed or typed; empty fields become null.
-
-Because a line break may lie inside quotes, a file can't be split: each is streamed by one task, and the
-work spreads over files. Names that start with ``_`` or ``.`` are unfinished uploads and are not read.
+are skipped. Nothing is trimmed or typed; empty fields become null. Names that start with ``_`` or ``.``
+are unfinished uploads and are not read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr, from_csv
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.text import parse
+from tillhouse.functions.text import parse, without_byte_order_mark
 from tillhouse.sources.files import ANY_FILE_AGE, Files
+from tillhouse.sources.large_csv import record_texts
+
+# Spark's reader gives each file to one task when fields may hold line breaks. Splitting a file takes
+# several times the work, so it is done only where that one task would hold up the whole job.
+LARGE_FILE_BYTES = 2 * 1024**3
+_COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 _MALFORMED = "malformed_record"
 
@@ -33,30 +37,45 @@ _DIALECT = {
 # One non-empty record: quoted stretches, and anything else up to the next line end.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 
+_FILE_COLUMNS = [
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "_metadata.file_path AS file_path",
+    "convert_timezone('UTC', to_timestamp_ntz(_metadata.file_modification_time)) AS modified_at",
+]
+
 
-def read_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, feed: Feed, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The data records of all files in ``folder``, each with its file and its two fault flags.
 
     A folder that doesn't exist is a feed that delivered nothing.
     """
-    reader = spark.read.schema(_schema(feed)).options(header="true", **_DIALECT)
-    return _with_file(reader.csv([folder] if Files(spark, folder).exists(folder) else []), feed)
+    paths = [folder] if Files(spark, folder).exists(folder) else []
+    # Spark applies conditions on file metadata to the listing, so each reader opens only its own files.
+    large = f"_metadata.file_size > {large_file_bytes} AND _metadata.file_name NOT RLIKE '{_COMPRESSED}'"
+    whole = spark.read.schema(_schema(feed)).options(header="true", **_DIALECT).csv(paths).where(f"NOT ({large})")
+    records = _checked(whole.selectExpr("*", *_FILE_COLUMNS), feed)
+
+    text = spark.read.text(paths, lineSep="\n").where(large)
+    if text.isEmpty():
+        return records
+    file = f"struct({', '.join(_FILE_COLUMNS)})"
+    lines = text.selectExpr(f"{file} AS file", "_metadata.file_block_start AS block", "value AS line")
+    texts = record_texts(lines, max_lines=sum(field.width for field in feed.fields) + 1)
+    return records.unionByName(_parsed(texts.selectExpr("file.*", "text"), feed))
 
 
 def stream_records(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_records`, for files as they appear. A file is never split between batches."""
+    """Like :func:`read_records`, for files as they appear. Each file is read by one task, in one batch."""
     reader = spark.readStream.schema(_schema(feed)).options(header="true", **_DIALECT)
-    return _with_file(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).csv(folder), feed)
+    records = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).csv(folder)
+    return _checked(records.selectExpr("*", *_FILE_COLUMNS), feed)
 
 
 def records_in_text(files: DataFrame, feed: Feed) -> DataFrame:
     """The data records of files that are held in a table as ``file_name`` and ``csv_text``."""
-    text = r"regexp_replace(csv_text, r'\A\x{FEFF}', '')"
-    lines = files.selectExpr(
-        "file_name", f"posexplode(regexp_extract_all({text}, r'{_RECORD}', 0)) AS (position, line)"
-    )
-    parsed = lines.where("position > 0").withColumn("record", from_csv("line", _schema(feed), _DIALECT))
-    return _checked(parsed.selectExpr("file_name", "inline(array(record))"), feed)
+    texts = f"regexp_extract_all({without_byte_order_mark('csv_text')}, r'{_RECORD}', 0)"
+    numbered = files.selectExpr("file_name", f"posexplode({texts}) AS (position, text)")
+    return _parsed(numbered.where("position > 0").drop("position"), feed)
 
 
 def fault_counts(records: DataFrame, *file_columns: str) -> DataFrame:
@@ -88,14 +107,10 @@ def _schema(feed: Feed) -> str:
     return ", ".join(f"{column} string" for column in [*_header(feed), _MALFORMED])
 
 
-def _with_file(records: DataFrame, feed: Feed) -> DataFrame:
-    located = records.selectExpr(
-        "*",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_path AS file_path",
-        "convert_timezone('UTC', to_timestamp_ntz(_metadata.file_modification_time)) AS modified_at",
-    )
-    return _checked(located, feed)
+def _parsed(texts: DataFrame, feed: Feed) -> DataFrame:
+    records = texts.withColumn("record", from_csv("text", _schema(feed), _DIALECT))
+    # Expanding the record through a generator keeps filters from parsing it again, field by field.
+    return _checked(records.selectExpr("* EXCEPT (text, record)", "inline(array(record))"), feed)
 
 
 def _checked(records: DataFrame, feed: Feed) -> DataFrame:

@@ -131,14 +131,6 @@ class TableStore:
         """Let the next release hold only what is written from here on."""
         self._tables, self.properties = {}, {}
 
-    def claim(self, subject: str, batch: str) -> bool:
-        """Note that ``batch`` is applied to ``subject``; false if a release already says so."""
-        applied = self.properties.setdefault("applied", {}).setdefault(subject, [])
-        if batch in applied:
-            return False
-        applied.append(batch)
-        return True
-
     def publish(self) -> None:
         """Show all changes to readers in one step."""
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
