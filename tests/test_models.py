@@ -1,4 +1,4 @@
-"""Models are judged on held-out data against simple baselines, and must not see what is held out."""
+"""Models are measured on held-out data against simple baselines, and must not see what is held out."""
 
 from collections import Counter, defaultdict
 from datetime import date

@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, values
 from tillhouse.operators.cooccurrence import frequent_sets, group_count, item_counts, pack_groups, pair_counts
 from tillhouse.operators.frames import conform
 from tillhouse.operators.identity import fingerprint
-from tillhouse.operators.joins import fits_in_broadcast, hot_keys, salted_join, unseen
+from tillhouse.operators.joins import already_seen, fits_in_broadcast, hot_keys, salted_join, unseen
 from tillhouse.operators.ranking import with_sums_below
 from tillhouse.schema import FACT_CHURN
 from tillhouse.sources.literals import small_table
@@ -48,8 +48,9 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
     assert not fits_in_broadcast(spark.range(10**9))
 
 
-def test_unseen_keeps_new_keys(spark):
+def test_a_batch_divides_into_seen_and_unseen_keys(spark):
     assert values(unseen(spark.range(8, 12), spark.range(10), ["id"]), "id") == [10, 11]
+    assert values(already_seen(spark.range(8, 12), spark.range(10), ["id"]), "id") == [8, 9]
 
 
 def test_fingerprint_ignores_order_but_not_repeats_or_null_positions(spark):

@@ -50,13 +50,20 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, whose keys are not in a long ``history``.
+    """The ``rows``, already reduced to few per key, whose keys are not in a long ``history``."""
+    return rows.join(_keys_in_reach(rows, history, list(keys)), list(keys), "anti")
 
-    An anti join can't broadcast its left side. A small batch therefore picks its keys out of the
-    history first, so that the history is scanned but not shuffled.
+
+def already_seen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that are not :func:`unseen`."""
+    return rows.join(_keys_in_reach(rows, history, list(keys)), list(keys), "semi")
+
+
+def _keys_in_reach(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """The history's keys, cut down to those of the batch if that is small enough to broadcast.
+
+    Semi and anti joins can't broadcast their left side, so they would otherwise shuffle the whole history
+    for every little batch.
     """
-    keys = list(keys)
     seen, batch_keys = history.select(*keys), rows.select(*keys)
-    if fits_in_broadcast(batch_keys):
-        seen = seen.join(broadcast(batch_keys), keys, "semi")
-    return rows.join(seen, keys, "anti")
+    return seen.join(broadcast(batch_keys), keys, "semi") if fits_in_broadcast(batch_keys) else seen

@@ -58,5 +58,5 @@ def unused_churn_rows(staged: DataFrame, versions: DataFrame, customers: DataFra
     reason = """CASE WHEN loaded_at < newest THEN 'superseded'
                      WHEN conflict THEN 'conflicting'
                      WHEN admitted IS NULL THEN 'undatable' END"""
-    judged = set_aside(lookup(valid_text(staged, CHURN), newest, "customer_id"), staged.columns, reason)
-    return invalid_rows(staged, CHURN).unionByName(judged.where("reason IS NOT NULL"))
+    explained = set_aside(lookup(valid_text(staged, CHURN), newest, "customer_id"), staged.columns, reason)
+    return invalid_rows(staged, CHURN).unionByName(explained.where("reason IS NOT NULL"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from tillhouse.functions.text import without_byte_order_mark
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 _EMPTY_LINES = "('', char(13))"
@@ -32,7 +31,7 @@ def record_texts(scan: DataFrame, max_lines: int) -> DataFrame:
     )
     notes = _headers(lines).unionByName(_continued_lines(lines, max_lines), allowMissingColumns=True)
     notes = notes.groupBy("position").agg(expr("any(is_header) AS is_header"), expr("max(record) AS record"))
-    noted = lookup(lines, materialize(notes), "position", "left")
+    noted = lines.join(materialize(notes), "position", "left")
 
     single = noted.where(f"record IS NULL AND is_header IS NULL AND line NOT IN {_EMPTY_LINES}")
     parts = noted.where("record IS NOT NULL").groupBy("file", "record")

@@ -10,7 +10,7 @@ from tillhouse.feeds import AB_TEST, SALES
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.facts import user_ids
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import unseen
+from tillhouse.operators.joins import already_seen, unseen
 from tillhouse.operators.merge import partition_values, stored_partitions
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.store import Folder, TableStore
@@ -41,7 +41,7 @@ def start_experiment_scoreboard(
             expr("count_if(converted) AS conversions"),
             expr("sum(revenue) AS total_revenue"),
         )
-        known = per_user.join(user_ids(customers), "user_id", "semi")
+        known = already_seen(per_user, user_ids(customers), ["user_id"])
         users = known.selectExpr(*_ARM, "user_id")
         counted = store.read(ARM_USERS) if ARM_USERS in store else users.limit(0)
         newcomers = store.append(ARM_USERS, unseen(users, counted, users.columns))

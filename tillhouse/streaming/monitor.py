@@ -25,7 +25,7 @@ _EVENT_DAY = {SALES: "order_date", AB_TEST: "conversion_date"}
 def start_quality_monitor(feeds: Mapping[Feed, DataFrame], target: Folder, every: str | None = None) -> StreamingQuery:
     """Count all, invalid and late rows per feed and load day, and fail days with too many invalid."""
     keys = ["table_name", "load_date"]
-    days = union_all(_judged(staged, feed) for feed, staged in feeds.items()).groupBy(*keys)
+    days = union_all(_screened(staged, feed) for feed, staged in feeds.items()).groupBy(*keys)
     counts = days.agg(
         expr("count(*) AS total_rows"),
         expr("count_if(NOT valid) AS invalid_rows"),
@@ -48,7 +48,7 @@ def feed_quality(spark: SparkSession, target: Folder) -> DataFrame:
     return TableStore(spark, target).read(FEED_QUALITY).drop("load_year")
 
 
-def _judged(staged: DataFrame, feed: Feed) -> DataFrame:
+def _screened(staged: DataFrame, feed: Feed) -> DataFrame:
     return with_validity(staged, feed).selectExpr(
         f"'{feed.table}' AS table_name",
         "date(loaded_at) AS load_date",
