@@ -12,7 +12,7 @@ from pyspark.sql.functions import expr
 from tests import builders as make
 from tests.comparison import ask, assert_same_rows, values
 from tillhouse import TableStore, open_tables
-from tillhouse.models.churn_risk import churn_driver_regression, churn_prediction, saved_churn_model
+from tillhouse.models.churn_risk import churn_driver_regression, churn_prediction, score_churn
 from tillhouse.models.clusters import customer_clusters
 from tillhouse.models.customer_value import customer_value_prediction
 from tillhouse.models.forecast import revenue_forecast
@@ -55,7 +55,7 @@ def test_churn_model_beats_engagement_alone_without_seeing_test_labels(spark, me
     assert error < ((train.churn_flag.mean() - test.churn_flag) ** 2).mean()
     metrics = TableStore(spark, tmp_path).read("churn_model_metrics").first()
     assert tuple(metrics) == pytest.approx((len(test), area, error))
-    assert saved_churn_model(spark, tmp_path).stages[-1].numClasses == 2
+    assert_same_rows(score_churn(spark, medium, tmp_path).collect(), result.collect())
 
     flipped = altered(spark, medium, "fact_churn", churn_flag=f"churn_flag <> ({HELD_OUT.format('customer_id')})")
     columns = ("customer_id", "churn_probability")

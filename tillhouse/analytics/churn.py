@@ -21,6 +21,7 @@ CARD_MEASURES = ("total_customers", "churned_customers", "active_customers", "ch
 # Where spend and engagement are cut into levels; a value on a cut belongs to the higher level.
 INFLUENCER_CUTS = {"total_spend": (100, 500, 2000), "engagement_score": (25, 50, 75)}
 
+# The views that the dashboard opens with: no filter, each slicer alone, and all of them together.
 _SLICERS = {
     "region": {"regions": ("Harrowmere", "Upper Tarn")},
     "membership": {"memberships": ("Standard",)},

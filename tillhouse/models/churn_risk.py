@@ -19,7 +19,7 @@ from tillhouse.operators.ranking import with_sums_below
 from tillhouse.sources.literals import small_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
-from tillhouse.sources.tables import Source, open_tables
+from tillhouse.sources.tables import Source, Tables, open_tables
 
 _TERMS = {
     "intercept": "1",
@@ -52,28 +52,33 @@ def churn_prediction(
     """Train a churn model on four fifths of the customers, save it, and score everyone with the saved copy.
 
     Publishes ``churn_scores`` and the held-out ``churn_model_metrics`` together with the model, which
-    :func:`saved_churn_model` loads. No column that records the outcome is a feature.
+    :func:`score_churn` can apply to later data. No column that records the outcome is a feature.
     """
-    features = _risk_features(as_of)
-    known = profiled_customers(open_tables(spark, source))
-    customers = materialize(
-        known.selectExpr("customer_id", "churn_flag", f"{SPLIT} AS split", "region", *feature_columns(features))
-    )
+    customers = materialize(_described(open_tables(spark, source), as_of))
     examples = customers.where("split = 'train'").selectExpr("*", "double(churn_flag) AS label", "1D AS weight")
 
     store = TableStore(spark, target)
     store.properties["churn_model"] = f"churn_model/{uuid4().hex}"
-    fit_classifier(examples, list(features), ["region"]).save(_model_path(store))
-    scored = with_probability(PipelineModel.load(_model_path(store)), customers, "churn_probability")
-    scores = store.replace("churn_scores", scored.selectExpr("customer_id", "churn_flag", "split", "churn_probability"))
+    fit_classifier(examples, list(_risk_features(as_of)), ["region"]).save(_model_path(store))
+    scores = store.replace("churn_scores", _scores(store, customers))
     store.replace("churn_model_metrics", _test_metrics(scores))
     store.publish()
     return scores
 
 
-def saved_churn_model(spark: SparkSession, target: Folder) -> PipelineModel:
-    """The model behind the scores that ``target`` currently holds."""
-    return PipelineModel.load(_model_path(TableStore(spark, target)))
+def score_churn(spark: SparkSession, source: Source, model: Folder, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Score customers, without training, by the model that :func:`churn_prediction` published to ``model``."""
+    return _scores(TableStore(spark, model), _described(open_tables(spark, source), as_of))
+
+
+def _described(tables: Tables, as_of: date) -> DataFrame:
+    features = feature_columns(_risk_features(as_of))
+    return profiled_customers(tables).selectExpr("customer_id", "churn_flag", f"{SPLIT} AS split", "region", *features)
+
+
+def _scores(store: TableStore, customers: DataFrame) -> DataFrame:
+    scored = with_probability(PipelineModel.load(_model_path(store)), customers, "churn_probability")
+    return scored.selectExpr("customer_id", "churn_flag", "split", "churn_probability")
 
 
 def _model_path(store: TableStore) -> str:

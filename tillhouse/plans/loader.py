@@ -19,7 +19,8 @@ from tillhouse.sources.tables import Tables
 class Loader:
     """Writes dimensions, facts and quarantines into a store. The caller decides when to publish.
 
-    Steps that write different tables may run at the same time.
+    ``sales`` and ``exposures`` are valid, typed rows. Every step returns the rows that it wrote, and steps
+    that write different tables may run at the same time.
     """
 
     def __init__(self, store: TableStore):
@@ -46,34 +47,43 @@ class Loader:
                 store.link(table.name, [], table.ddl)
 
     def add_placeholder_customers(self, sales: DataFrame, *also_known: DataFrame) -> DataFrame:
+        """Add the buyers who are neither in the dimension nor in any of the ``also_known`` tables."""
         placeholders = dimensions.placeholder_customers(sales, self.store.read("dim_customer"), *also_known)
         return self.store.append("dim_customer", placeholders)
 
     def add_products(self, sales: DataFrame) -> DataFrame:
+        """Add the products that are sold for the first time."""
         return self.store.append("dim_product", dimensions.new_products(self.store.read("dim_product"), sales))
 
     def add_channels(self, sales: DataFrame) -> DataFrame:
+        """Add the channels that are used for the first time, under fresh ids."""
         return self._add_members(DIM_CHANNEL, sales.selectExpr("channel AS channel_name"))
 
     def add_experiments(self, exposures: DataFrame) -> DataFrame:
+        """Add the experiments that are seen for the first time, under fresh ids."""
         return self._add_members(DIM_EXPERIMENT, exposures.selectExpr("experiment_name"))
 
     def append_sales(self, sales: DataFrame) -> DataFrame:
+        """Append a fact per sale. Their channels must have been added first."""
         rows = facts.sales_facts(sales, self.store.read("dim_channel"), self._last_id(FACT_SALES))
         return self.store.append("fact_sales", rows)
 
     def append_exposures(self, exposures: DataFrame) -> DataFrame:
+        """Append a fact per exposure of a known customer. Their experiments must have been added first."""
         experiments, customers = self.store.read("dim_experiment"), self.store.read("dim_customer")
         rows = facts.exposure_facts(exposures, experiments, customers, self._last_id(FACT_AB_TEST))
         return self.store.append("fact_ab_test", rows)
 
     def quarantine_sales(self, invalid: DataFrame) -> DataFrame:
+        """Keep the sales that failed validation."""
         return self.store.append(SALES.quarantine, invalid)
 
     def quarantine_churn(self, staged: DataFrame, versions: DataFrame, customers: DataFrame | None) -> DataFrame:
+        """Keep the staged churn rows that didn't become a customer's profile."""
         return self.store.append(CHURN.quarantine, unused_churn_rows(staged, versions, customers))
 
     def quarantine_exposures(self, staged: DataFrame) -> DataFrame:
+        """Keep the staged exposures that are invalid or belong to no known customer."""
         customers = facts.user_ids(self.store.read("dim_customer"))
         strangers = lookup(valid_text(staged, AB_TEST), customers, "user_id", "anti")
         unknown = set_aside(strangers, staged.columns, "'unknown_user'")
