@@ -79,6 +79,26 @@ def test_a_stream_works_off_its_inbox_and_its_table_can_be_compacted(spark, tmp_
     assert values(TableStore(spark, tmp_path / "out").read("distinct_sales"), "order_id") == ["O1"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("sales_files", "ingested_sales", 2),
+        ("daily_revenue", "daily_channel_revenue", 1),
+        ("churn_upsert", "churn_state", 1),
+        ("scoreboard", "experiment_scoreboard", 1),
+        ("conversion_match", "conversion_matches", 1),
+        ("quality_monitor", "feed_quality", 3),
+    ],
+)
+def test_each_other_stream_can_be_started(spark, awkward, landing, tmp_path, job, table, rows):
+    conversion = make.staged_exposure(converted="1", conversion_date="2025-01-09")
+    for feed, row in [(SALES, make.staged_sale()), (CHURN, make.staged_profile()), (AB_TEST, conversion)]:
+        make.write_table(tmp_path / "inbox" / feed.name / "1.parquet", feed.table, [row])
+    inbox = landing if job == "sales_files" else tmp_path / "inbox"
+    main(["stream", job, str(inbox), str(tmp_path / "out"), "--source", str(awkward)])
+    assert TableStore(spark, tmp_path / "out").read(table).count() == rows
+
+
 def test_findings_and_missing_tables_can_stop_a_schedule(spark, awkward, empty, tmp_path):
     command = ["run", "business_rules", "--fail-if", "issues > 0", "--source"]
     main([*command, str(empty)])
