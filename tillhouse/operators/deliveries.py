@@ -1,7 +1,8 @@
 """Remembering which deliveries were loaded, so that repeated and overlapping batches add nothing twice.
 
 A delivery is the staged rows that share a ``loaded_at``. It counts as loaded only if its moment and its
-whole content agree with a logged one. The log is published in the same release as the rows themselves.
+whole content agree with a logged one, so one that is altered afterwards is loaded again in full. The log is
+published in the same release as the rows themselves.
 """
 
 from pyspark.sql import DataFrame
