@@ -51,3 +51,9 @@ class Files:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    def release(self, folder: str) -> None:
+        """Remove a :meth:`transient_folder` of this application early. Any other path is refused."""
+        if not self._system.cancelDeleteOnExit(self._path(folder)):
+            raise ValueError(f"{folder} is not a transient folder of this application")
+        self._system.delete(self._path(folder), True)
