@@ -6,6 +6,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,10 +17,10 @@ from tillhouse.sources.files import Files
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_CHARS = 64 << 20
 
-# The remembered words of one worker, each counted as its bytes and ids plus Python's overhead.
-_MEMORY_BYTES = 80 << 20
-_ENTRY_OVERHEAD = 130
-_WORDS_PER_CALL = 512
+# A worker remembers this much of words and their ids, and finds them through this many hash slots.
+_MEMORY_BYTES = 48 << 20
+_SLOTS = 1 << 22
+_BYTES_PER_CALL = 8192
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -58,8 +59,7 @@ class Vocabulary:
         self._marks = "".join(set(string.punctuation).difference(*added.values())).encode()
         self._spellings = _spellings(self._tokenizer.get_vocab(with_added_tokens=False), added)
         self._widths = Texts.of(self._spellings).sizes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     @classmethod
     def of(cls, shared: Broadcast) -> "Vocabulary":
@@ -93,11 +93,10 @@ class Vocabulary:
         may_cut[texts.offsets] = True
         cuts = np.flatnonzero(may_cut)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = Texts.of(words.dictionary).to_list()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        self._forget_surplus()
-        ids = Texts.of(encoded.take(words.indices))
+        entries = self._entries(words.dictionary)
+        ids = Texts.of(self._ids.take(entries).take(words.indices))
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
         return lists(ids.data.view(np.int32), np.diff(ids.offsets[np.searchsorted(cuts, texts.offsets)]) // 4)
 
     def _may_cut(self, texts: Texts) -> np.ndarray:
@@ -111,24 +110,29 @@ class Vocabulary:
         flags[at] = np.where(here <= 0x20, after_non_space, after_letter)
         return flags
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` is remembered, after encoding those that were not."""
+        spelt = Texts.of(words)
+        slots = spelt.fingerprints(spelt.offsets[:-1], spelt.offsets[1:]) % _SLOTS
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        entries[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, Texts.of(new).slices(_BYTES_PER_CALL))])
+        return entries
+
+    def _encode_words(self, words: Texts) -> pa.Array:
         """Encode many words in one call, run together where that is safe, and part the ids by what they spell."""
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            joined = Texts.of(pa.array(some, pa.large_binary()))
-            breaks = np.union1d(joined.offsets[~self._may_cut(joined)[joined.offsets]], [0])
-            pieces = [piece.decode() for piece in Texts(joined.data, breaks).to_list()]
-            [encoding] = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            id_offsets = np.searchsorted(offsets_of(self._widths[ids]), joined.offsets)
-            self._known.update(zip(some, Texts(ids.view(np.uint8), 4 * id_offsets).to_list()))
-            self._known_bytes += len(joined.data) + ids.nbytes + _ENTRY_OVERHEAD * len(some)
-
-    def _forget_surplus(self) -> None:
-        """Common words turn up early, so the newest go first."""
-        while self._known_bytes > _MEMORY_BYTES:
-            word, ids = self._known.popitem()
-            self._known_bytes -= len(word) + len(ids) + _ENTRY_OVERHEAD
+        breaks = np.union1d(words.offsets[~self._may_cut(words)[words.offsets]], [0])
+        pieces = [piece.decode() for piece in Texts(words.data, breaks).to_list()]
+        [encoding] = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return Texts(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._widths[ids]), words.offsets)).to_arrow()
+
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._slots = np.zeros(_SLOTS, np.int32)
 
 
 def _spellings(tokens: dict[str, int], added: dict[int, str]) -> pa.Array:
