@@ -77,6 +77,11 @@ class Texts(NamedTuple):
         """The text in which each of the ascending ``positions`` lies."""
         return np.repeat(np.arange(self.rows), self.tally(positions))
 
+    def excerpts(self, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+        """Copies of ranges of bytes, which may overlap."""
+        ranges = pa.LargeListViewArray.from_arrays(starts, sizes, pa.array(self.data))
+        return Texts(ranges.flatten().to_numpy(), offsets_of(sizes)).to_arrow().cast(pa.binary())
+
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each non-empty range of bytes."""
         chunks = (ends - starts + 7) >> 3

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast
@@ -57,10 +58,11 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, at_most: float) -> DataFrame:
     """Broadcast fixed-width ``rows`` if their known bound ``at_most`` is small. Else the join shuffles."""
     return broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def even_groups(spark: SparkSession, size: int, group_size: int) -> int:
+    """How many groups keep each within ``group_size``. They shrink, to an eighth at most, to give all cores work."""
+    return max(ceil(size / group_size), min(ceil(8 * size / group_size), 4 * spark.sparkContext.defaultParallelism), 1)
