@@ -6,8 +6,11 @@ These results are small enough to keep for every run, and two runs agree exactly
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, chat, token_files
+from tillhouse.llm import bpe, chat, decontamination, pii, repeats, sharding, token_files, top_k
 from tillhouse.llm.corpus import read_table
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.pii.patterns import KINDS
+from tillhouse.llm.quality import OrdinalModel, grades_from_labels
 from tillhouse.sources.scratch import transient_folder
 
 
@@ -54,3 +57,67 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "formatted_chars",
         "n_escaped",
     )
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes of an earlier one, and the digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that lie in ten-word windows of the benchmark, and the items they come from."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark, window=10).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS long) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies: four-word shingles with a Jaccard similarity of 0.85 or more."""
+    return JaccardJoin(width=4, threshold=0.85).components(read_table(spark, folder, "documents"))
+
+
+def ordinal_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the grades toxic, poor and good on ``labels``, and say of every document whether it is likely good."""
+    docs = read_table(spark, folder, "documents")
+    model = OrdinalModel.fit(docs, grades_from_labels(read_table(spark, folder, "labels")))
+    return model.grade(docs).select("doc_id", "keep", "tail_probability", "expected_grade", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and digest of what the patterns find, and all spans, those of the model included."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_table(spark, folder, "documents")
+    return pii.find_personal_data(docs, pii.train_tagger(docs)).selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(spans, span -> span.kind = '{kind}')) AS long) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(f'filter(spans, span -> span.kind IN {KINDS})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Each document's place among shards of equal row counts that keep equal texts together."""
+    return sharding.shard_documents(read_table(spark, folder, "documents"), shards).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, the ``k`` others of highest inner product."""
+    vectors = top_k.quantize(read_table(spark, folder, "embeddings"))
+    return top_k.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
