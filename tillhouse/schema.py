@@ -165,3 +165,6 @@ FACT_AB_TEST = Table(
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, DIM_CHANNEL, DIM_EXPERIMENT)
 FACTS = (FACT_SALES, FACT_CHURN, FACT_AB_TEST)
 WAREHOUSE = {table.name: table for table in DIMENSIONS + FACTS}
+
+# The column by whose sum each fact is accounted for.
+AMOUNTS = {"fact_sales": "revenue", "fact_churn": "total_spend", "fact_ab_test": "revenue"}

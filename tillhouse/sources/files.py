@@ -14,6 +14,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -22,8 +23,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        entries = self._system.listStatus(self._path(folder), self._glob(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -1,6 +1,9 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("transient folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
@@ -32,16 +37,33 @@ def fresh_folder(spark: SparkSession) -> str:
 def transient_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
     parent = shared_folder(spark)
-    return Files(spark, parent).transient_folder(parent)
+    folder = Files(spark, parent).transient_folder(parent)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the transient folders that this thread makes in the block as it ends, for a job that runs for ever."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            Files(spark, folder).release(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet on shared storage, and continue from there.
 
     This cuts the lineage like a checkpoint, but later steps read only the columns they use and know
-    the true size when they plan joins. The files last until the application ends.
+    the true size when they plan joins. A filter on ``partition_by`` opens only the matching files. They last
+    until the application ends.
     """
     spark = rows.sparkSession
     folder = f"{transient_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored

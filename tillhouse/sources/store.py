@@ -14,6 +14,7 @@ import logging
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 Folder = str | os.PathLike
 
+_MONTH = "month_key"
+
 
 class ConcurrentPublish(RuntimeError):
     """Another job published to the same store first. Run this one again."""
@@ -76,14 +79,22 @@ class TableStore:
         return self._read(name, self._tables[name].folders)
 
     def read_newest(self, name: str) -> DataFrame:
-        """Only the folder that was added to the table last."""
-        return self._read(name, self._tables[name].folders[-1:])
+        """Only the rows that were added to the table last."""
+        folders = self._tables[name].folders
+        writes = [folder.partition(f"/{_MONTH}=")[0] for folder in folders]
+        return self._read(name, [folder for folder, write in zip(folders, writes) if write == writes[-1]])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
         self._tables[name] = self._write(name, rows, partition_by)
         return self.read(name)
 
+    def replace_noting(self, name: str, rows: DataFrame, note: str) -> DataFrame:
+        """Make ``rows`` without their ``note`` column the whole table. Returns them as written, with it."""
+        written = self.replace(name, rows)
+        self._tables[name].ddl = ", ".join(_columns(rows.drop(note)))
+        return written
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
         run_together(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
@@ -98,6 +109,18 @@ class TableStore:
         self._tables[name] = StoredTable(added.ddl, earlier + added.folders, partition_by)
         return self._read(name, added.folders)
 
+    def append_by_month(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, with a folder for each month of ``date_key``, which readers of other months skip.
+
+        The month is no column of the table, so these folders can stand beside any others.
+        """
+        earlier = self._compatible_folders(name, rows, None)
+        folder = _new_folder(name)
+        rows.selectExpr("*", f"date_key DIV 100 AS {_MONTH}").write.parquet(self._resolve(folder), partitionBy=_MONTH)
+        added = [f"{folder}/{month}" for month in self._files.names(self._resolve(folder), f"{_MONTH}=*")]
+        self._tables[name] = StoredTable(", ".join(_columns(rows)), earlier + added)
+        return self._read(name, added)
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
         """Put ``rows`` in place of the partitions with these ``values``, and keep the files of all others."""
         replaced = {f"{partition_by}={value}" for value in values}
@@ -109,7 +132,12 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table into files of good size. A shallow copy becomes a real one."""
         rows, partition_by = self.read(name), self._tables[name].partition_by
-        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+        if any(f"/{_MONTH}=" in folder for folder in self._tables[name].folders):
+            self.drop(name)
+            by_month = rows.selectExpr("*", f"date_key DIV 100 AS {_MONTH}").hint("rebalance", _MONTH)
+            self.append_by_month(name, by_month.drop(_MONTH))
+        else:
+            self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
     def unused_folders(self) -> list[str]:
         """What earlier releases and failed runs wrote for the current tables, and this release doesn't use.
@@ -127,6 +155,11 @@ class TableStore:
         """Start a table as a shallow copy of Parquet data elsewhere, which is read but never changed."""
         self._tables[name] = StoredTable(ddl, list(folders))
 
+    def drop(self, *names: str) -> None:
+        """Leave these tables out of the next release. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def start_over(self) -> None:
         """Let the next release hold only what is written from here on."""
         self._tables, self.properties = {}, {}
@@ -167,14 +200,14 @@ class TableStore:
         return table.folders
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
-        folder = f"{name}/write=w{uuid4().hex}"
+        folder = _new_folder(name)
         path, ddl = self._resolve(folder), ", ".join(_columns(rows))
         if partition_by is None:
             rows.write.parquet(path)
             return StoredTable(ddl, [folder])
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        partitions = [entry for entry in self._files.names(path) if entry.startswith(f"{partition_by}=")]
+        partitions = self._files.names(path, f"{partition_by}=*")
         return StoredTable(ddl, [f"{folder}/{partition}" for partition in partitions], partition_by)
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
@@ -188,5 +221,16 @@ class TableStore:
         return reader.option("basePath", self._resolve(name)).parquet(*paths).selectExpr(*columns)
 
 
+def may_hold_days(folder: str, first: date, last: date) -> bool:
+    """False only for a folder of :meth:`TableStore.append_by_month` whose month lies outside these days."""
+    month = folder.rpartition("/")[2].removeprefix(f"{_MONTH}=")
+    by_month = f"/{_MONTH}=" in folder and month.isdigit()
+    return not by_month or (first.year, first.month) <= divmod(int(month), 100) <= (last.year, last.month)
+
+
+def _new_folder(name: str) -> str:
+    return f"{name}/write=w{uuid4().hex}"
+
+
 def _columns(rows: DataFrame) -> list[str]:
     return [f"{name} {data_type}" for name, data_type in rows.dtypes]

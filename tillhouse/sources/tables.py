@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillhouse.feeds import FEEDS
 from tillhouse.schema import DIM_DATE, WAREHOUSE
 from tillhouse.sources.files import Files
 from tillhouse.sources.literals import calendar
-from tillhouse.sources.store import Folder, TableStore
+from tillhouse.sources.store import Folder, TableStore, may_hold_days
 
 SCHEMAS = {
     "landing_files": "file_name string, feed string, arrived_at timestamp_ntz, csv_text string",
@@ -59,6 +60,20 @@ class Tables:
         found = self._find(name)
         return found.folders if found else None
 
+    def around(self, name: str, first: date, last: date) -> DataFrame:
+        """A fact without the month folders that lie outside these days. Its rows still have to be filtered."""
+        rows, folders = self[name], self.folders(name) or []
+        wanted = [folder for folder in folders if may_hold_days(folder, first, last)]
+        return rows if wanted == folders else self.spark.read.schema(rows.schema).parquet(*wanted)
+
+    def copy_into(self, store: TableStore, name: str, new_name: str | None = None) -> None:
+        """Give ``store`` this table: as a shallow copy if it is stored, and else by writing it."""
+        rows, folders = self[name], self.folders(name)
+        if folders is None:
+            store.replace(new_name or name, rows)
+        else:
+            store.link(new_name or name, folders, ", ".join(map(" ".join, rows.dtypes)))
+
     def _find(self, name: str) -> _Found | None:
         if name not in self._opened:
             self._opened[name] = next(filter(None, (find(name) for find in self._finders)), None)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
 from tillhouse.sources.files import ANY_FILE_AGE
+from tillhouse.sources.scratch import short_lived
 from tillhouse.sources.store import Folder, TableStore
 
 
@@ -59,7 +60,8 @@ def start_job(
             return
         batch.persist()
         try:
-            apply_batch(store, batch)
+            with short_lived(batch.sparkSession):
+                apply_batch(store, batch)
         finally:
             batch.unpersist()
         progress["batch"] = number
