@@ -9,11 +9,12 @@ from tillhouse.feeds import Feed
 
 
 def csv_text(feed: Feed, records: Sequence[Sequence[str | None]], chance: random.Random) -> str:
-    """A file with random line ends, empty lines, needless quotes and perhaps a byte order mark."""
+    """A file with random line ends, empty lines, needless and stray quotes, and perhaps a byte order mark."""
 
     def field(value: str | None) -> str:
         value = value or ""
-        needs_quotes = any(character in value for character in ',"\r\n') or chance.random() < 0.1
+        needs_quotes = any(character in value for character in ",\r\n") or value.startswith('"')
+        needs_quotes = needs_quotes or chance.random() < (0.5 if '"' in value else 0.1)
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
     def line_ends(*counts: int) -> str:

@@ -15,10 +15,11 @@ from tillhouse import TableStore
 from tillhouse.feeds import AB_TEST, FEEDS, SALES
 from tillhouse.plans.staging import stage_csv_files
 from tillhouse.quality.staging import landing_file_audit
-from tillhouse.sources.csv_files import read_records, refused_files
+from tillhouse.sources.csv_files import fault_counts, read_records, refused_files
 from tillhouse.sources.literals import small_table
+from tillhouse.streaming.sales import ingested_sales, start_sales_ingestion
 
-CHARACTERS = ["a", " ", ",", '"', "\n", "\r\n", "\\", "#", "é", "😀", "\t", "'", "\0"]
+CHARACTERS = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "é", "😀", "\t", "'", "\0"]
 
 
 @pytest.fixture(scope="module")
@@ -128,8 +129,65 @@ def test_a_file_split_into_blocks_gives_the_same_records_as_one_read_whole(spark
 def test_an_unclosed_quote_refuses_a_large_file_without_gathering_the_rest_of_it(spark, tmp_path):
     (tmp_path / "runaway.csv").write_text('header\na,b,c,d,e,f,g,"h\n' + "a,b,c,d,e,f,g,h\n" * 5000)
     records = read_records(spark, str(tmp_path), AB_TEST, large_file_bytes=100)
-    assert values(refused_files(records), "file_name", "reason") == [("runaway.csv", "too_long")]
-    assert max(values(records, "length(time_on_site_secs)")) < 5000
+    assert values(refused_files(records), "file_name", "reason") == [("runaway.csv", "wrong_field_count")]
+    assert values(records, "time_on_site_secs") == [None]
+
+
+def test_all_readers_agree_on_stray_quotes_carriage_returns_and_endless_lines(spark, tiny_blocks, tmp_path):
+    def file(name, *changes):
+        rows = [make.staged_sale(**change) for change in ({}, *changes, {})]
+        lines = ["header", *(",".join(row[column] for column in SALES.columns) for row in rows)]
+        return {"file_name": name, "feed": SALES.name, "arrived_at": make.MARCH, "csv_text": "\r\n".join(lines)}
+
+    inches = {"product_name": '27" screen'}
+    files = [
+        file("one quote", inches),
+        file("two quotes", inches, {}, inches),
+        file("after the quote", {"product_name": '"a\nb"c"d'}),
+        file("leading return", {"order_id": "\rO2"}),
+        file("quoted return", {"gross_profit": '"4\r"'}),
+        file("wide", {"region": "," * 21_000}),
+        file("tall", {"region": '"' + "x,\n" * 2000 + '"'}),
+        file("unclosed", {"gross_profit": '"4'}),
+    ]
+    expected = [
+        ("after the quote", 3, 0, 0),
+        ("leading return", 3, 0, 0),
+        ("one quote", 3, 0, 0),
+        ("quoted return", 3, 0, 0),
+        ("tall", 3, 0, 1),
+        ("two quotes", 5, 0, 0),
+        ("unclosed", 2, 1, 0),
+        ("wide", 3, 1, 0),
+    ]
+    figures = ["file_name", "records", "wrong_field_count", "too_long"]
+    audited = landing_file_audit(spark, make.write_tables(tmp_path / "table", landing_files=files))
+    assert values(audited, *figures) == expected
+
+    folder = str(land(tmp_path, files) / SALES.name)
+    for limit in (10**9, 1):
+        records = read_records(spark, folder, SALES, large_file_bytes=limit)
+        assert values(fault_counts(records, "file_name"), *figures) == expected
+        sound = records.where("NOT (wrong_field_count OR too_long)")
+        assert set(values(sound, "order_id", "product_name", "gross_profit")) == {
+            *(("O1", name, "4.00") for name in ("Tea", '27" screen', 'a\nbc"d')),
+            ("\rO2", "Tea", "4.00"),
+            ("O1", "Tea", "4\r"),
+        }
+
+    start_sales_ingestion(spark, folder, tmp_path / "live").awaitTermination()
+    live = TableStore(spark, tmp_path / "live")
+    assert values(live.read(SALES.refusals), "file_name") == ["tall", "unclosed", "wide"]
+    assert values(live.read(SALES.quarantine), "gross_profit") == ["4\r"]
+    assert ingested_sales(spark, tmp_path / "live").count() == 16
+
+
+def test_unfinished_uploads_are_listed_beside_the_refused_files(spark, tmp_path):
+    names = [".hidden.csv", "_upload.csv"]
+    landing = land(tmp_path / "landing", [{"feed": "sales", "file_name": name, "csv_text": "h\nx"} for name in names])
+    stage_csv_files(spark, landing, tmp_path / "staging")
+    listed = TableStore(spark, tmp_path / "staging").read(SALES.refusals)
+    assert values(listed, "file_name", "reason") == [(name, "unfinished") for name in names]
 
 
 def test_a_compressed_file_is_never_split(spark, tmp_path):

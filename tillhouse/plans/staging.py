@@ -1,6 +1,7 @@
 """From a landing folder of CSV deliveries to the three staging tables."""
 
 import os
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.staging import staging_preview
-from tillhouse.sources.csv_files import read_records, refused_files
+from tillhouse.sources.csv_files import file_paths, read_records, refused_files, skipped_files
 from tillhouse.sources.files import Files
 from tillhouse.sources.literals import empty_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 
 
@@ -23,32 +25,73 @@ def stage_csv_files(
     """Load the files in ``<landing>/sales``, ``churn`` and ``ab_test`` as text, replacing earlier staging.
 
     One record with the wrong number of fields or an over-long field refuses its whole file. Such files
-    stay where they are and are listed with the reason in ``refused_<feed>_files``. Rows are stamped with
-    their file's ``arrived_at`` from ``arrivals`` (feed, file_name, arrived_at) or else its modification
-    time. ``staging_preview`` shows three rows of each table.
+    stay where they are and are listed with the reason in ``refused_<feed>_files``, as are unfinished
+    uploads. Rows are stamped with their file's ``arrived_at`` from ``arrivals`` (feed, file_name,
+    arrived_at) or else its modification time. ``staging_preview`` shows three rows of each table.
 
     Returns rows, nulls and characters per staged column, to set against the sender's control totals.
     """
-    landing = os.fspath(landing)
-    if not Files(spark, landing).exists(landing):
-        raise FileNotFoundError(landing)
-    store = TableStore(spark, target)
-    run_together(spark, [partial(_stage_feed, store, f"{landing}/{feed.name}", feed, arrivals) for feed in FEEDS])
+    landing, store = _existing(spark, landing), TableStore(spark, target)
+
+    def stage(feed: Feed) -> None:
+        store.drop(feed.table, feed.refusals, _file_log(feed))
+        _append_files(store, f"{landing}/{feed.name}", feed, arrivals)
+
+    run_together(spark, [partial(stage, feed) for feed in FEEDS])
     store.replace("staging_preview", staging_preview(spark, store))
     store.publish()
     return union_all(_control_totals(store.read(feed.table), feed) for feed in FEEDS)
 
 
-def _stage_feed(store: TableStore, folder: str, feed: Feed, arrivals: DataFrame | None) -> None:
-    records = read_records(store.spark, folder, feed)
-    refused = store.replace(feed.refusals, refused_files(records))
+def stage_new_files(store: TableStore, landing: Folder, arrivals: DataFrame | None = None) -> None:
+    """Append the files that this function hasn't put into ``store`` before, and publish. No other file is opened."""
+    spark, landing = store.spark, _existing(store.spark, landing)
+
+    def stage(feed: Feed) -> None:
+        folder, log = f"{landing}/{feed.name}", _file_log(feed)
+        listed = file_paths(spark, folder)
+        new = store.append(log, listed.join(store.read(log), "file_path", "anti") if log in store else listed)
+        # These paths are part of the folder's listing, which Spark holds in one place anyway.
+        paths = [row.file_path for row in new.collect()]
+        if paths or feed.table not in store:
+            _append_files(store, folder, feed, arrivals, paths)
+
+    run_together(spark, [partial(stage, feed) for feed in FEEDS])
+    store.publish()
+
+
+def refuse(store: TableStore, folder: str, feed: Feed, records: DataFrame) -> DataFrame:
+    """List the files with faulty ``records``, and the folder's unfinished ones that aren't listed yet."""
+    skipped = skipped_files(store.spark, folder)
+    if feed.refusals in store:
+        skipped = skipped.join(store.read(feed.refusals), "file_path", "anti")
+    return store.append(feed.refusals, refused_files(records).unionByName(skipped))
+
+
+def _existing(spark: SparkSession, landing: Folder) -> str:
+    landing = os.fspath(landing)
+    if not Files(spark, landing).exists(landing):
+        raise FileNotFoundError(landing)
+    return landing
+
+
+def _file_log(feed: Feed) -> str:
+    return f"staged_{feed.name}_files"
+
+
+def _append_files(
+    store: TableStore, folder: str, feed: Feed, arrivals: DataFrame | None, only: Collection[str] | None = None
+) -> None:
+    # The text is parsed once. Finding the refusals then reads only file names and flags.
+    records = materialize(read_records(store.spark, folder, feed, only=only))
+    refused = refuse(store, folder, feed, records)
     if arrivals is None:
         arrivals = empty_table(store.spark, "feed string, file_name string, arrived_at timestamp_ntz")
     stamps = arrivals.where(f"feed = '{feed.name}'").selectExpr("file_name", "arrived_at")
     notes = stamps.unionByName(refused.selectExpr("file_name", "true AS refused"), allowMissingColumns=True)
     files = notes.groupBy("file_name").agg(expr("max(arrived_at) AS arrived_at"), expr("any(refused) AS refused"))
     admitted = lookup(records, files, "file_name", "left").where("refused IS NULL")
-    store.replace(feed.table, admitted.selectExpr(*feed.columns, "coalesce(arrived_at, modified_at) AS loaded_at"))
+    store.append(feed.table, admitted.selectExpr(*feed.columns, "coalesce(arrived_at, modified_at) AS loaded_at"))
 
 
 def _control_totals(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -1,41 +1,29 @@
 """Delivered CSV files, read by position into a feed's text columns.
 
-Files are comma separated with LF or CRLF line ends. Double-quoted fields may hold commas, line breaks
-and doubled quotes, and a backslash is a plain character. Byte order marks, empty lines and the header
-are skipped. Nothing is trimmed or typed; empty fields become null. Names that start with ``_`` or ``.``
-are unfinished uploads and are not read.
+Files of any size, streams and texts in a table all follow :mod:`tillhouse.sources.csv_grammar`, and no content can
+fail a job. Byte order marks, empty lines and the header are skipped. Nothing is trimmed or typed; empty fields
+become null. Unfinished uploads are not read, but :func:`skipped_files` lists them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr, from_csv
+from pyspark.sql.functions import col, expr, lit
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.text import parse, without_byte_order_mark
+from tillhouse.sources.csv_grammar import ends_in_quotes, fields_of, records_of, value_of
 from tillhouse.sources.files import ANY_FILE_AGE, Files
 from tillhouse.sources.large_csv import record_texts
+from tillhouse.sources.literals import small_table
 
-# Spark's reader gives each file to one task when fields may hold line breaks. Splitting a file takes
-# several times the work, so it is done only where that one task would hold up the whole job.
-LARGE_FILE_BYTES = 2 * 1024**3
+# A smaller file is cut into records by one task, in memory. Larger and compressed ones are read line by line,
+# which gives the same records but takes a shuffle.
+LARGE_FILE_BYTES = 64 * 1024**2
 _COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
-_MALFORMED = "malformed_record"
-
-# Left to itself the parser fixes on a file's first line end, and files may mix both kinds. Records
-# therefore end at LF, an empty CRLF line is skipped as a comment, and `_checked` drops a final CR.
-# Spark logs a harmless header warning for CRLF files because of this.
-_DIALECT = {
-    "multiLine": "true",
-    "lineSep": "\n",
-    "comment": "\r",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
-
-# One non-empty record: quoted stretches, and anything else up to the next line end.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
+# The names that Spark's readers pass over.
+_UNFINISHED = "{_*,.*,*._COPYING_}"
+_REFUSALS = "file_name string, file_path string, reason string, faulty_records bigint"
 
 _FILE_COLUMNS = [
     "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
@@ -44,37 +32,51 @@ _FILE_COLUMNS = [
 ]
 
 
-def read_records(spark: SparkSession, folder: str, feed: Feed, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The data records of all files in ``folder``, each with its file and its two fault flags.
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """The data records of the files in ``folder``, each with its file and its two fault flags.
 
-    A folder that doesn't exist is a feed that delivered nothing.
+    ``only`` narrows the files to some of :func:`file_paths`. A folder that doesn't exist delivered nothing.
     """
     paths = [folder] if Files(spark, folder).exists(folder) else []
     # Spark applies conditions on file metadata to the listing, so each reader opens only its own files.
-    large = f"_metadata.file_size > {large_file_bytes} AND _metadata.file_name NOT RLIKE '{_COMPRESSED}'"
-    whole = spark.read.schema(_schema(feed)).options(header="true", **_DIALECT).csv(paths).where(f"NOT ({large})")
-    records = _checked(whole.selectExpr("*", *_FILE_COLUMNS), feed)
+    wanted = lit(True) if only is None else col("_metadata.file_path").isin(list(only))
+    large = expr(f"_metadata.file_size > {large_file_bytes} OR _metadata.file_name RLIKE '{_COMPRESSED}'")
+    whole = spark.read.text(paths, wholetext=True).where(wanted & ~large)
+    records = records_in_text(whole.selectExpr(*_FILE_COLUMNS, "value AS csv_text"), feed)
 
-    text = spark.read.text(paths, lineSep="\n").where(large)
-    if text.isEmpty():
-        return records
-    file = f"struct({', '.join(_FILE_COLUMNS)})"
-    lines = text.selectExpr(f"{file} AS file", "_metadata.file_block_start AS block", "value AS line")
-    texts = record_texts(lines, max_lines=sum(field.width for field in feed.fields) + 1)
-    return records.unionByName(_parsed(texts.selectExpr("file.*", "text"), feed))
+    text = spark.read.text(paths, lineSep="\n").where(wanted & large)
+    return records if text.isEmpty() else records.unionByName(records_in_lines(_lines(text), feed))
+
+
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of every finished, non-empty file in ``folder``. No file is opened."""
+    paths = [folder] if Files(spark, folder).exists(folder) else []
+    return spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_path")
 
 
-def stream_records(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_records`, for files as they appear. Each file is read by one task, in one batch."""
-    reader = spark.readStream.schema(_schema(feed)).options(header="true", **_DIALECT)
-    records = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).csv(folder)
-    return _checked(records.selectExpr("*", *_FILE_COLUMNS), feed)
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of files as they appear, for :func:`records_in_lines`. A batch holds whole files."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _lines(reader.text(folder, lineSep="\n"))
+
+
+def records_in_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data records of files that were read line by line."""
+    # At worst every character of a field is a doubled quote, with two more around it and a comma after.
+    longest = sum(2 * field.width + 3 for field in feed.fields)
+    return _parsed(record_texts(lines, longest).selectExpr("file.*", "text", "field_count"), feed)
 
 
 def records_in_text(files: DataFrame, feed: Feed) -> DataFrame:
-    """The data records of files that are held in a table as ``file_name`` and ``csv_text``."""
-    texts = f"regexp_extract_all({without_byte_order_mark('csv_text')}, r'{_RECORD}', 0)"
-    numbered = files.selectExpr("file_name", f"posexplode({texts}) AS (position, text)")
+    """The data records of files that are held in a table as ``csv_text``, each with the file's other columns."""
+    texts = f"posexplode({records_of('csv_text')}) AS (position, text)"
+    numbered = files.selectExpr("* EXCEPT (csv_text)", texts, "bigint(NULL) AS field_count")
     return _parsed(numbered.where("position > 0").drop("position"), feed)
 
 
@@ -99,26 +101,25 @@ def refused_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _header(feed: Feed) -> list[str]:
-    return [f"`{field.sent_as or field.name}`" for field in feed.fields]
-
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """In the shape of :func:`refused_files`, those whose names mark them as unfinished uploads."""
+    names = Files(spark, folder).names(folder, _UNFINISHED) if Files(spark, folder).exists(folder) else []
+    return small_table(spark, [(name, f"{folder}/{name}", "unfinished", 0) for name in names], _REFUSALS)
 
-def _schema(feed: Feed) -> str:
-    return ", ".join(f"{column} string" for column in [*_header(feed), _MALFORMED])
 
+def _lines(text: DataFrame) -> DataFrame:
+    file = f"struct({', '.join(_FILE_COLUMNS)}) AS file"
+    return text.selectExpr(file, "_metadata.file_block_start AS block", "make_valid_utf8(value) AS line")
 
-def _parsed(texts: DataFrame, feed: Feed) -> DataFrame:
-    records = texts.withColumn("record", from_csv("text", _schema(feed), _DIALECT))
-    # Expanding the record through a generator keeps filters from parsing it again, field by field.
-    return _checked(records.selectExpr("* EXCEPT (text, record)", "inline(array(record))"), feed)
 
-
-def _checked(records: DataFrame, feed: Feed) -> DataFrame:
-    *values, last = _header(feed)
-    values.append(f"trim(TRAILING char(13) FROM {last})")
+def _parsed(records: DataFrame, feed: Feed) -> DataFrame:
+    # Taking the fields from a generator keeps later steps from splitting the text again for each of them.
+    split = records.selectExpr("*", f"explode(array({fields_of('text')})) AS fields")
+    count = f"coalesce(field_count, IF({ends_in_quotes('text')}, 0, size(fields)))"
     too_long = " OR ".join(f"length({field.name}) > {field.width}" for field in feed.fields)
-    return records.selectExpr(
-        f"* EXCEPT ({', '.join(_header(feed))}, {_MALFORMED})",
-        *(f"{parse(value, 'string')} AS {column}" for column, value in zip(feed.columns, values)),
-        f"{_MALFORMED} IS NOT NULL AS wrong_field_count",
-    ).selectExpr("*", f"NOT wrong_field_count AND coalesce({too_long}, false) AS too_long")
+    return split.selectExpr(
+        "* EXCEPT (text, field_count, fields)",
+        *(f"{value_of(f'get(fields, {place})')} AS {column}" for place, column in enumerate(feed.columns)),
+        f"{count} <> {len(feed.fields)} AS wrong_field_count",
+        f"NOT wrong_field_count AND coalesce(text IS NULL OR {too_long}, false) AS too_long",
+    )

@@ -1,67 +1,86 @@
 """Cutting very large CSV files into records with many tasks, although fields may hold line breaks.
 
-A line break lies inside a quoted field exactly if an odd number of quotes precedes it in the file. So the
-lines with an odd number of quotes come in pairs: the first opens a record of several lines, and the second
-closes it. Counting those lines per block, and adding up the counts along the file, tells every block how it
-begins. Only the records of several lines are shuffled, to be put together again.
+Whether a line ends inside a quoted field depends only on the line and on whether it begins inside one. So each
+block of a file is worked out both ways, and one pass over the blocks' summaries tells which way is true.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from tillhouse.functions.text import without_byte_order_mark
+from tillhouse.sources.csv_grammar import continued, ends_in_quotes, fields_of
 from tillhouse.sources.scratch import materialize
 
-_EMPTY_LINES = "('', char(13))"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WITHIN_BLOCK = "PARTITION BY path, block ORDER BY position"
+_ALONG_FILE = "PARTITION BY path ORDER BY block"
 
 
-def record_texts(scan: DataFrame, max_lines: int) -> DataFrame:
-    """The ``file`` and ``text`` of each data record, given ``file``, ``block`` and ``line`` straight from a scan.
+def record_texts(scan: DataFrame, longest: int) -> DataFrame:
+    """The ``file``, ``text`` and ``field_count`` of each data record, given a scan's ``file``, ``block`` and ``line``.
 
-    A record of more than ``max_lines`` lines, such as a stray quote leaves, can't be valid. It is ended
-    there, still faulty, so that the rest of its file is never gathered in one task.
+    No record of more than ``longest`` characters is sound, and a runaway quote can make one of a whole file. If
+    such a record has several lines, its fields are counted line by line and its text is null. Otherwise the count
+    is null and follows from the text.
     """
-    # Stored first, so that every later step sees the same blocks and positions.
-    lines = materialize(
-        scan.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS position",
-            """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS odd""",
-        )
-    )
-    notes = _headers(lines).unionByName(_continued_lines(lines, max_lines), allowMissingColumns=True)
-    notes = notes.groupBy("position").agg(expr("any(is_header) AS is_header"), expr("max(record) AS record"))
-    noted = lines.join(materialize(notes), "position", "left")
+    lines = _placed(scan).where("record > 1")
+    content = r"IF(NOT ends_inside AND endswith(line, '\r'), left(line, length(line) - 1), line)"
+    single = lines.where("begins AND NOT ends_inside").selectExpr("file", f"{content} AS text", "NULL AS field_count")
 
-    single = noted.where(f"record IS NULL AND is_header IS NULL AND line NOT IN {_EMPTY_LINES}")
-    parts = noted.where("record IS NOT NULL").groupBy("file", "record")
-    joined = parts.agg(
-        expr("array_join(sort_array(collect_list(struct(block, position, line))).line, char(10)) AS text"),
-        expr("any(is_header) AS is_header"),
+    parts = lines.where("inside OR ends_inside").withColumn("line", expr(content))
+    commas = f"size({fields_of(f'IF(inside, {continued('line')}, line)')}) - 1"
+    sizes = parts.groupBy("file", "record").agg(
+        expr(f"sum(length(line) + 1) - 1 > {longest} AS oversized"),
+        expr(f"IF(every(ends_inside), 0, sum({commas}) + 1) AS field_count"),
     )
-    return single.selectExpr("file", "line AS text").union(joined.where("is_header IS NULL").select("file", "text"))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    filled = lines.where(f"block = 0 AND {without_byte_order_mark('line')} NOT IN {_EMPTY_LINES}")
-    return filled.groupBy("file").agg(expr("min(position) AS position")).selectExpr("position", "true AS is_header")
+    gathered = parts.join(sizes.where("NOT oversized"), ["file", "record"], "semi").groupBy("file", "record")
+    joined = gathered.agg(expr(r"array_join(sort_array(collect_list((block, position, line))).line, '\n') AS text"))
+    oversized = sizes.where("oversized").selectExpr("file", "NULL", "field_count")
+    return single.union(joined.selectExpr("file", "text", "NULL")).union(oversized)
 
 
-def _continued_lines(lines: DataFrame, max_lines: int) -> DataFrame:
-    """The ``position`` of each line that shares a record with others, and that ``record``'s number in its file."""
-    blocks = lines.groupBy(expr("file.file_path AS path"), "block").agg(
-        expr("min(position) AS position"), expr("max(position) AS block_end"), expr("sum(odd) AS odd_lines")
+def _placed(scan: DataFrame) -> DataFrame:
+    """Each line with its ``record`` number, whether it ``begins`` it, is ``inside`` quotes, and ``ends_inside``."""
+    lines = scan.selectExpr("*", "file.file_path AS path", "monotonically_increasing_id() AS position").selectExpr(
+        "*", f"{ends_in_quotes('line')} AS opens", f"{ends_in_quotes(continued('line'))} AS stays"
     )
-    # A block's start stands in for all the odd lines of the blocks before it.
-    earlier = "sum(odd_lines) OVER (PARTITION BY path ORDER BY block) - odd_lines"
-    starts = blocks.selectExpr("path", "block", "position", f"{earlier} AS odd", "block_end")
-    odd_lines = lines.where("odd = 1").selectExpr("file.file_path", "block", "position", "odd", "NULL")
+    begun = rf"count_if(NOT {{}} AND line NOT IN ('', '\r')) OVER ({_WITHIN_BLOCK} {_SO_FAR})"
+    both_ways = _with_states(lines, _WITHIN_BLOCK).selectExpr(
+        "*", f"{begun.format('if_outside')} AS begun_outside", f"{begun.format('if_inside')} AS begun_inside"
+    )
+    # Stored, so that the summaries and the lines agree on blocks and positions.
+    both_ways = materialize(both_ways)
 
-    in_order = "OVER (PARTITION BY path, block ORDER BY position, block_end NULLS LAST)"
-    stretches = starts.union(odd_lines).selectExpr(
+    summaries = both_ways.groupBy("path", "block").agg(
+        expr("max_by(IF(if_outside, stays, opens), position) AS opens"),
+        expr("max_by(IF(if_inside, stays, opens), position) AS stays"),
+        expr("max(begun_outside) AS begun_outside"),
+        expr("max(begun_inside) AS begun_inside"),
+    )
+    earlier = f"coalesce(sum(IF(if_outside, begun_inside, begun_outside)) OVER ({_ALONG_FILE} {_EARLIER}), 0)"
+    blocks = _with_states(summaries, _ALONG_FILE).selectExpr("path", "block", "if_outside AS entered", f"{earlier} AS base")
+    return both_ways.join(blocks, ["path", "block"]).selectExpr(
+        "file",
+        "block",
         "position",
-        f"sum(odd) {in_order} AS odd_so_far",
-        f"least(lead(position) {in_order}, max(block_end) {in_order}, position + {max_lines}) AS stretch_end",
+        "line",
+        "base + IF(entered, begun_inside, begun_outside) AS record",
+        "IF(entered, if_inside, if_outside) AS inside",
+        r"NOT inside AND line NOT IN ('', '\r') AS begins",
+        "IF(inside, stays, opens) AS ends_inside",
+    )
+
+
+def _with_states(steps: DataFrame, order: str) -> DataFrame:
+    """Whether each step begins inside quotes, ``if_outside`` and ``if_inside`` at the first step.
+
+    A step ends inside if it ``opens`` from outside or ``stays`` from inside. So it keeps the state, flips it, or
+    sets it whatever it was, and the state is the one last set plus the flips since.
+    """
+    flips = f"count_if(opens AND NOT stays) OVER ({order} {_EARLIER}) AS flips"
+    last_set = f"last(IF(opens = stays, int(opens) + flips, NULL), true) OVER ({order} {_EARLIER}) AS last_set"
+    return steps.selectExpr("*", flips).selectExpr("*", last_set).selectExpr(
+        *steps.columns,
+        "(coalesce(last_set, 0) + flips) % 2 = 1 AS if_outside",
+        "(coalesce(last_set, 1) + flips) % 2 = 1 AS if_inside",
     )
-    inside_quotes = stretches.where("odd_so_far % 2 = 1")
-    return inside_quotes.selectExpr("explode(sequence(position, stretch_end)) AS position", "odd_so_far AS record")

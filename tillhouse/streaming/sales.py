@@ -13,8 +13,10 @@ from tillhouse.functions.text import digest, parse
 from tillhouse.operators.joins import unseen
 from tillhouse.operators.merge import merge_into, partition_values, stored_partitions
 from tillhouse.operators.validation import invalid_rows, valid_rows
-from tillhouse.sources.csv_files import refused_files, stream_records
+from tillhouse.plans.staging import refuse
+from tillhouse.sources.csv_files import records_in_lines, stream_lines
 from tillhouse.sources.literals import empty_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.streaming.runner import greatest_totals, start_job
 
@@ -28,11 +30,12 @@ def start_sales_ingestion(
 ) -> StreamingQuery:
     """Watch ``folder`` for sales CSV files and append their valid records, typed, exactly once.
 
-    Refused files are listed in ``refused_sales_files``, and invalid records go to ``quarantine_sales``.
+    Refused and unfinished files are listed in ``refused_sales_files``; invalid records go to ``quarantine_sales``.
     """
 
-    def ingest(store: TableStore, records: DataFrame) -> None:
-        refused = store.append(SALES.refusals, refused_files(records))
+    def ingest(store: TableStore, lines: DataFrame) -> None:
+        records = materialize(records_in_lines(lines, SALES))
+        refused = refuse(store, os.fspath(folder), SALES, records).where("faulty_records > 0")
         # A batch has at most `files_per_batch` files, which bounds the broadcast.
         admitted = records.join(broadcast(refused), "file_name", "anti").selectExpr("file_name", *SALES.columns)
         run_together(
@@ -43,8 +46,7 @@ def start_sales_ingestion(
             ],
         )
 
-    records = stream_records(spark, os.fspath(folder), SALES, files_per_batch)
-    return start_job(records, target, INGESTED_SALES, ingest, every)
+    return start_job(stream_lines(spark, os.fspath(folder), files_per_batch), target, INGESTED_SALES, ingest, every)
 
 
 def ingested_sales(spark: SparkSession, target: Folder) -> DataFrame:
