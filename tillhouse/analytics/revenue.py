@@ -39,7 +39,8 @@ def daily_totals(tables: Tables, *keys: str) -> DataFrame:
 
 def daily_category_totals(tables: Tables) -> DataFrame:
     """:func:`sales_totals` of known products per calendar ``full_date`` and ``category``."""
-    sales = lookup(tables["fact_sales"], tables["dim_product"].select("product_id", "category"), "product_id")
+    in_range = tables["fact_sales"].where(key_between("date_key"))
+    sales = lookup(in_range, tables["dim_product"].select("product_id", "category"), "product_id")
     return dated(sales_totals(sales, "date_key", "category"))
 
 

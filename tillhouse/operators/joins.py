@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
+from tillhouse.sources.scratch import materialize
+
 # A key is split so that no share of it exceeds 1 / MAX_SHARES of all rows, or MIN_SHARE_ROWS if that
 # is more. Fewer than MAX_SHARES keys can be that large, which bounds the list that is broadcast.
 MAX_SHARES = 20_000
@@ -17,28 +19,38 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``; ``how`` is inner, left, semi or anti.
 
     A dimension that passes the size check is broadcast and ``rows`` never move. A larger one is joined
-    by a shuffle in which hot keys are split.
+    by a shuffle in which hot keys are split, as :func:`salted_join` describes.
     """
     if fits_in_broadcast(dimension):
         return rows.join(broadcast(dimension), key, how)
-    return salted_join(rows, dimension, key, how)
+    return salted_join(rows, dimension, key, how, spread_by)
+
 
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """A shuffle join that deals each hot key's rows out over several copies of its dimension row.
 
-def salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A shuffle join that deals each hot key's rows out over several copies of its dimension row."""
-    hot = broadcast(hot_keys(rows, key))
-    # The task number also separates exact copies, and is the same again when a task is retried.
-    spread = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
-    shares = f"IF({key} IS NULL, {MAX_SHARES}, coalesce(shares, 1))"
-    left = rows.join(hot, key, "left").selectExpr("* EXCEPT (shares)", f"pmod({spread}, {shares}) AS salt")
-    right = dimension.join(hot, key, "left").selectExpr(
+    The keys are counted once, now. Rows are dealt by the task that read them, which needs no other column and
+    separates exact copies, but keeps later filters from reaching the scan; so filter first. Where that can't
+    be done, ``spread_by`` names a column of many values to deal them by, and filters pass.
+    """
+    hot = materialize(hot_keys(rows, key))
+    if hot.isEmpty():
+        return rows.join(dimension, key, how)
+    salt = f"pmod(xxhash64({spread_by or 'spark_partition_id()'}), coalesce(shares, 1)) AS salt"
+    # A null key can be hot too, and finds its shares only by a null-safe comparison.
+    sized = rows.join(broadcast(hot.toDF("hot_key", "shares")), expr(f"{key} <=> hot_key"), "left")
+    right = dimension.join(broadcast(hot), key, "left").selectExpr(
         "* EXCEPT (shares)", "explode(sequence(0, coalesce(shares, 1) - 1)) AS salt"
     )
-    return left.join(right, [key, "salt"], how).drop("salt")
+    return sized.selectExpr("* EXCEPT (hot_key, shares)", salt).join(right, [key, "salt"], how).drop("salt")
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
