@@ -19,3 +19,6 @@ def test_only_deliveries_with_a_new_moment_or_new_content_are_taken(spark, tmp_p
     assert take(first, second, first, publish=False) == ["B"]
     assert take(first, second, first) == ["B"]
     assert take(second, same_moment) == ["C"]
+    assert take(first, first, second, same_moment) is None
+    assert take(same_moment) is None
+    assert take(first, first, first, same_moment, ("D", make.JANUARY), ("E", make.FEBRUARY)) == ["A", "D", "E"]

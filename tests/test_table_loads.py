@@ -1,11 +1,15 @@
 """Single-table loads: new ids, what they store and set aside, and what a second run does."""
 
+from datetime import date
+
 import pytest
 
 from tests import builders as make
 from tests.comparison import DEFINITIONS, ask, assert_matches_sql, assert_same_rows, values
-from tillhouse import TableStore
+from tillhouse import TableStore, open_tables
+from tillhouse.analytics.measures import Selection, sliced
 from tillhouse.plans import table_loads
+from tillhouse.plans.publishing import restate_monthly_revenue
 
 
 @pytest.mark.parametrize(
@@ -133,3 +137,29 @@ def test_exposures_of_unknown_users_are_counted_and_kept_aside(spark, source, tm
     rejected, counts = store.read("quarantine_ab_test"), store.read("rejected_exposure_counts")
     assert values(rejected, "user_id", "reason") == [("C1", "invalid"), ("visitor", "unknown_user")]
     assert values(counts, "reason", "exposures") == [("invalid", 1), ("unknown_user", 1)]
+
+
+def test_neither_a_new_target_nor_a_grown_delivery_doubles_a_sale(spark, tmp_path):
+    def batch(orders):
+        return make.write_tables(tmp_path / orders, stg_sales=[make.staged_sale(order_id=order) for order in orders])
+
+    first, second = tmp_path / "first", tmp_path / "second"
+    table_loads.load_fact_sales(spark, batch("AB"), first)
+    assert table_loads.load_fact_sales(spark, [first, batch("AB")], second).collect() == []
+    assert values(table_loads.load_fact_sales(spark, [first, batch("ABBC")], second), "order_id") == ["B", "C"]
+    assert values(TableStore(spark, second).read("fact_sales"), "order_id") == list("ABBC")
+    restated = restate_monthly_revenue(spark, [second, batch("ABBCD")], tmp_path / "summary")
+    assert values(restated, "orders_before", "orders_added") == [(4, 1)]
+
+
+def test_a_selection_of_days_opens_only_the_folders_of_their_months(spark, tmp_path):
+    sales = [make.staged_sale(order_date=f"2025-0{month}-09") for month in (1, 2, 3)]
+    staged = open_tables(spark, make.write_tables(tmp_path / "staged", stg_sales=sales))["stg_sales"]
+    table_loads.load_fact_sales(spark, {"stg_sales": staged}, tmp_path / "store")
+    store = TableStore(spark, tmp_path / "store")
+    february = Selection(first_day=date(2025, 2, 1), last_day=date(2025, 2, 28))
+    for _ in range(2):
+        selected = sliced(spark, store, february)["fact_sales"]
+        assert len(selected.inputFiles()) == 1 and values(selected, "date_key") == [20250209]
+        store.compact("fact_sales")
+    assert sliced(spark, store, Selection(first_day=date(2026, 1, 1)))["fact_sales"].collect() == []

@@ -10,8 +10,10 @@ from tests import builders as make
 from tests.comparison import values
 from tillhouse import TableStore
 from tillhouse.plans.loader import Loader
+from tillhouse.plans.table_loads import load_fact_sales
 from tillhouse.plans.warehouse_load import incremental_warehouse_load, rebuild_warehouse
 from tillhouse.quality.checks import ConstraintViolation
+from tillhouse.quality.warehouse import orphan_checks
 from tillhouse.schema import WAREHOUSE
 
 
@@ -94,6 +96,27 @@ def test_a_later_batch_is_merged_once(spark, warehouse, next_batch):
     assert TableStore(spark, warehouse).release == store.release
 
 
+def test_a_late_older_profile_staged_beside_a_newer_one_changes_nothing(spark, tmp_path):
+    newer, older = make.staged_profile(region="West", churn_flag="1", loaded_at=make.MARCH), make.staged_profile()
+    for name, profiles in (("first", [newer]), ("second", [newer, older])):
+        batch = make.write_tables(tmp_path / name, stg_sales=[make.staged_sale()], stg_churn=profiles)
+        incremental_warehouse_load(spark, batch, tmp_path / "warehouse")
+    store = TableStore(spark, tmp_path / "warehouse")
+    customers = values(store.read("dim_customer"), "region", "is_churned", "last_purchase_date")
+    assert customers == [("West", True, date(2025, 1, 9))]
+    assert values(store.read("fact_churn"), "churn_flag") == [True] and store.read("fact_sales").count() == 1
+    assert values(store.read("quarantine_churn"), "reason") == ["superseded"]
+
+
+def test_sales_that_were_loaded_alone_get_their_dimension_rows_from_the_next_merge(spark, warehouse, tmp_path):
+    sale = make.staged_sale(customer_id="C9", product_id="P9", loaded_at=make.MARCH)
+    batch = make.write_tables(tmp_path / "batch", stg_sales=[sale])
+    load_fact_sales(spark, batch, warehouse)
+    incremental_warehouse_load(spark, batch, warehouse)
+    assert set(values(orphan_checks(spark, warehouse), "status")) == {"PASS"}
+    assert TableStore(spark, warehouse).read("fact_sales").count() == 4
+
+
 def test_a_rebuild_replaces_everything_or_nothing(spark, warehouse, next_batch, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(Loader, "add_products", lambda loader, sales: None)

@@ -1,44 +1,85 @@
-"""Remembering which deliveries were loaded, so that repeated and overlapping batches add nothing twice.
+"""Remembering what was loaded, so that repeated, overlapping and grown batches add nothing twice.
 
-A delivery is the staged rows that share a ``loaded_at``. It counts as loaded only if its moment and its
-whole content agree with a logged one, so one that is altered afterwards is loaded again in full. The log is
-published in the same release as the rows themselves.
+A delivery is the staged rows that share a ``loaded_at``. One log has the size and checksum of what each delivery
+has brought so far, which settles the usual cases: a delivery is new, or is there again unchanged. A second log has
+a hash of every row, and is read only for a delivery that has changed. Of that, just the surplus is new: the rows
+that occur more often than they were logged. Both logs are published in the same release as the rows themselves.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from tillhouse.operators.identity import checksum
+from tillhouse.operators.identity import checksum_of, row_hash
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
+from tillhouse.sources.tables import Tables
 
 
-def delivery_log(table: str) -> str:
-    """The name of the log of what went into ``table``."""
-    return f"{table}_deliveries"
+def _logs(table: str) -> tuple[str, str]:
+    return f"{table}_deliveries", f"{table}_delivered_rows"
 
 
-def new_deliveries(store: TableStore, table: str, staged: DataFrame) -> DataFrame:
-    """The log rows of the staged deliveries that ``table`` hasn't had."""
-    log = delivery_log(table)
-    deliveries = staged.groupBy("loaded_at").agg(
-        expr("count(*) AS staged_rows"), expr(f"{checksum(staged.columns)} AS checksum")
-    )
-    return deliveries.join(store.read(log), deliveries.columns, "anti") if log in store else deliveries
+def with_row_hash(staged: DataFrame) -> DataFrame:
+    """The staged rows with the ``row_hash`` under which they are logged."""
+    return staged.selectExpr("*", f"{row_hash(staged.columns)} AS row_hash")
 
 
-def rows_of(deliveries: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged rows of the given deliveries."""
-    return lookup(staged, deliveries.select("loaded_at"), "loaded_at", "semi").selectExpr(*staged.columns)
+def new_rows(store: TableStore, table: str, staged: DataFrame) -> DataFrame | None:
+    """The staged rows that ``table`` hasn't had; None if it has had deliveries before and there are no such rows."""
+    deliveries, logged_rows = _logs(table)
+    if deliveries not in store:
+        return staged
+    logged = store.read(deliveries).groupBy("loaded_at")
+    had = logged.agg(expr("sum(staged_rows) AS had_rows"), expr("sum(checksum) AS had_checksum"))
+    compared = _totals(with_row_hash(staged)).join(had, "loaded_at", "left")
+    pending = materialize(compared.where("had_rows IS NULL OR had_rows <> staged_rows OR had_checksum <> checksum"))
+    unseen, changed = pending.selectExpr("count_if(had_rows IS NULL)", "count(had_rows)").first()
+    rows = _rows_of(pending.where("had_rows IS NULL"), staged)
+    if not changed:
+        return rows if unseen else None
+    again = pending.where("had_rows IS NOT NULL")
+    surplus = materialize(_surplus(_rows_of(again, staged), _rows_of(again, store.read(logged_rows))))
+    return rows.unionByName(surplus) if unseen or not surplus.isEmpty() else None
+
+
+def log_rows(store: TableStore, table: str, hashed: DataFrame) -> None:
+    """Note that ``table`` has had these rows of :func:`with_row_hash`."""
+    deliveries, logged_rows = _logs(table)
+    store.append(deliveries, _totals(store.append(logged_rows, hashed.select("loaded_at", "row_hash"))))
 
 
 def take_new_rows(store: TableStore, table: str, staged: DataFrame) -> DataFrame | None:
-    """Log the deliveries that ``table`` hasn't had, and return their rows for the caller to load.
+    """Log the :func:`new_rows`, and return them for the caller to load."""
+    rows = new_rows(store, table, staged)
+    if rows is not None:
+        log_rows(store, table, with_row_hash(rows))
+    return rows
 
-    Returns None if the table has had deliveries before and this batch brings no new one.
-    """
-    is_first_batch = delivery_log(table) not in store
-    taken = store.append(delivery_log(table), new_deliveries(store, table, staged))
-    if is_first_batch:
-        return staged
-    return None if taken.isEmpty() else rows_of(taken, staged)
+
+def inherit_log(store: TableStore, table: str, standing: Tables, made_from: str) -> None:
+    """Let a new ``table`` count as having had whatever went into the standing table that it is made from."""
+    for own, theirs in zip(_logs(table), _logs(made_from)):
+        if theirs in standing:
+            standing.copy_into(store, theirs, own)
+
+
+def _totals(hashed: DataFrame) -> DataFrame:
+    figures = expr("count(*) AS staged_rows"), expr(f"{checksum_of('row_hash')} AS checksum")
+    return hashed.groupBy("loaded_at").agg(*figures)
+
+
+def _rows_of(deliveries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the given deliveries. The range of their moments lets Parquet skip the older files."""
+    first, last = deliveries.selectExpr("min(loaded_at)", "max(loaded_at)").first()
+    if first is None:
+        return rows.limit(0)
+    in_range = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{first}' AND loaded_at <= TIMESTAMP_NTZ '{last}'")
+    return lookup(in_range, deliveries.select("loaded_at"), "loaded_at", "semi").selectExpr(*rows.columns)
+
+
+def _surplus(staged: DataFrame, logged: DataFrame) -> DataFrame:
+    had = logged.groupBy("loaded_at", "row_hash").agg(expr("count(*) AS had"))
+    offered = with_row_hash(staged).groupBy(*staged.columns, "row_hash").agg(expr("count(*) AS copies"))
+    extra = offered.join(had, ["loaded_at", "row_hash"], "left").fillna(0, "had").where("copies > had")
+    return extra.selectExpr("*", "explode(sequence(had + 1, copies)) AS copy").selectExpr(*staged.columns)

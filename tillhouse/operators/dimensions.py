@@ -20,13 +20,14 @@ def buyers(sales: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(customers: DataFrame, profiles: DataFrame, sales: DataFrame) -> DataFrame:
+def upsert_customers(customers: DataFrame, profiles: DataFrame, bought: DataFrame) -> DataFrame:
     """The customer dimension with the profiles applied, and the ``action`` taken on each row.
 
     A profile overwrites the attributes but never the name, first-seen date or creation time. A new
     customer is first seen at their earliest sale, else their last reported order, else is left out.
+    ``bought`` is the batch's :func:`buyers`.
     """
-    changes = profiles.join(buyers(sales), "customer_id", "left").selectExpr(
+    changes = profiles.join(bought, "customer_id", "left").selectExpr(
         "*",
         "coalesce(first_sale, last_order_date) AS first_seen_date",
         "last_sale AS last_purchase_date",
@@ -36,9 +37,9 @@ def upsert_customers(customers: DataFrame, profiles: DataFrame, sales: DataFrame
     return merged.where("action <> 'inserted' OR first_seen_date IS NOT NULL")
 
 
-def placeholder_customers(sales: DataFrame, *known: DataFrame) -> DataFrame:
-    """Dimension rows for the buyers who are in none of the ``known`` tables, so their sales can load."""
-    strangers = buyers(sales)
+def placeholder_customers(bought: DataFrame, *known: DataFrame) -> DataFrame:
+    """Dimension rows for the :func:`buyers` who are in none of the ``known`` tables, so their sales can load."""
+    strangers = bought
     for table in known:
         strangers = strangers.join(table.select("customer_id"), "customer_id", "anti")
     placeholders = strangers.selectExpr(

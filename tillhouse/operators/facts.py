@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from tillhouse.feeds import AB_TEST
 from tillhouse.functions.dates import key_of
 from tillhouse.operators.frames import conform
 from tillhouse.operators.identity import with_new_ids
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.validation import ScreenedBatch, as_staged, parse_once, set_aside
 from tillhouse.schema import FACT_AB_TEST, FACT_CHURN, FACT_SALES
 
 
@@ -38,11 +40,23 @@ def sales_facts(sales: DataFrame, channels: DataFrame, last_id: int | None) -> D
     return conform(numbered, FACT_SALES, keep=["order_id"])
 
 
-def exposure_facts(
-    exposures: DataFrame, experiments: DataFrame, customers: DataFrame, last_id: int | None
-) -> DataFrame:
-    """One fact per exposure of a known customer, numbered above ``last_id``. Missing revenue is 0."""
-    renamed = exposures.selectExpr(
+def screen_exposures(staged: DataFrame, customers: DataFrame) -> ScreenedBatch:
+    """Parse exposures and look their users up, once. Valid rows say whether the user is ``known``.
+
+    The rows to set aside are the invalid ones and those of unknown users.
+    """
+    marked = lookup(staged, user_ids(customers).distinct().selectExpr("*", "true AS known"), "user_id", "left")
+    stored = parse_once(marked, AB_TEST, keep_text="known IS NULL")
+    reason, failed = "IF(failed_columns > '', 'invalid', 'unknown_user')", "nullif(failed_columns, '')"
+    return ScreenedBatch(
+        valid=stored.where("failed_columns = ''").selectExpr(*staged.columns, "known"),
+        invalid=set_aside(stored.where("as_staged IS NOT NULL"), as_staged(staged, AB_TEST), reason, failed),
+    )
+
+
+def exposure_facts(exposures: DataFrame, experiments: DataFrame, last_id: int | None) -> DataFrame:
+    """One fact per exposure of a ``known`` customer, numbered above ``last_id``. Missing revenue is 0."""
+    known = exposures.where("known").selectExpr(
         "user_id",
         "experiment_name",
         "ab_group AS group_name",
@@ -50,7 +64,6 @@ def exposure_facts(
         f"{key_of('conversion_date')} AS date_key",
         "coalesce(revenue, 0) AS revenue",
     )
-    known = lookup(renamed, user_ids(customers), "user_id", "semi")
     facts = lookup(known, ids_by_name(experiments, "experiment_name", "experiment_id"), "experiment_name")
     numbered = with_new_ids(facts.sortWithinPartitions("experiment_id"), FACT_AB_TEST.key, last_id)
     return conform(numbered, FACT_AB_TEST)

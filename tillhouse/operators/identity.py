@@ -19,13 +19,17 @@ def with_new_ids(rows: DataFrame, id_column: str, above: int | None) -> DataFram
     return rows.selectExpr(f"monotonically_increasing_id() + {max(above or 0, 0) + 1}L AS {id_column}", "*")
 
 
-def checksum(columns: Iterable[str]) -> str:
-    """An SQL aggregate of the rows' content that ignores their order and layout, but counts repeats."""
+def row_hash(columns: Iterable[str]) -> str:
+    """An SQL hash of a row's content that ignores the order of its columns."""
     # The hash skips nulls, so their positions are hashed as well.
-    values = ", ".join(f"{column}, {column} IS NULL" for column in sorted(columns))
-    return f"sum(CAST(xxhash64({values}) AS decimal(28,0)))"
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in sorted(columns))})"
+
+
+def checksum_of(hashes: str) -> str:
+    """An SQL aggregate of row hashes that ignores their order, but counts repeats."""
+    return f"sum(CAST({hashes} AS decimal(28,0)))"
 
 
 def fingerprint(rows: DataFrame) -> tuple:
-    """The size and :func:`checksum` of a whole table, for comparing it with another."""
-    return tuple(rows.selectExpr("count(*)", checksum(rows.columns)).first())
+    """The size and checksum of a whole table, for comparing it with another."""
+    return tuple(rows.selectExpr("count(*)", checksum_of(row_hash(rows.columns))).first())

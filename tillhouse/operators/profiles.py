@@ -22,20 +22,20 @@ def newest_versions(staged: DataFrame) -> DataFrame:
     return merge_versions(versions)
 
 
-def merge_versions(versions: DataFrame, *keep: str) -> DataFrame:
+def merge_versions(versions: DataFrame) -> DataFrame:
     """Reduce stacked results of :func:`newest_versions` to one row per customer.
 
     The rows of the last moment all agree exactly when the least equals the greatest. Both are plain
     aggregates, so a customer with very many rows is reduced before the shuffle, and batches can be
-    merged in any order and any number of times. ``keep`` names columns that follow from the customer id.
+    merged in any order and any number of times.
     """
     age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at"
-    ends = versions.groupBy("customer_id", *keep).agg(
+    ends = versions.groupBy("customer_id").agg(
         expr(f"max(struct(loaded_at, conflict, struct({_ATTRIBUTES}) AS text)) AS high"),
         expr(f"min(struct({age} AS age, struct({_ATTRIBUTES}) AS text)) AS low"),
     )
     return ends.selectExpr(
-        "customer_id", "high.text.*", "high.loaded_at", "high.conflict OR high.text <> low.text AS conflict", *keep
+        "customer_id", "high.text.*", "high.loaded_at", "high.conflict OR high.text <> low.text AS conflict"
     )
 
 

@@ -54,20 +54,28 @@ def invalid_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     return set_aside(failing, staged.columns, "'invalid'", _failed_columns(feed))
 
 
-def screen(staged: DataFrame, feed: Feed) -> ScreenedBatch:
+def screen(staged: DataFrame, feed: Feed, partition_by: str | None = None) -> ScreenedBatch:
     """Parse a batch once and store the outcome, for jobs that draw on it several times."""
-    stored = materialize(
-        _parsed(staged, feed).selectExpr(
-            *_typed_columns(staged, feed),
-            f"{_failed_columns(feed)} AS failed_columns",
-            f"IF({_is_valid(feed)}, NULL, struct({', '.join(staged.columns)})) AS as_staged",
-        )
-    )
-    as_staged = [f"as_staged.{column}" if column in feed.columns else column for column in staged.columns]
+    stored = parse_once(staged, feed, partition_by=partition_by)
     return ScreenedBatch(
         valid=stored.where("failed_columns = ''").selectExpr(*staged.columns),
-        invalid=set_aside(stored.where("failed_columns > ''"), as_staged, "'invalid'", "failed_columns"),
+        invalid=set_aside(stored.where("failed_columns > ''"), as_staged(staged, feed), "'invalid'", "failed_columns"),
+    )
+
+
+def parse_once(staged: DataFrame, feed: Feed, keep_text: str = "false", partition_by: str | None = None) -> DataFrame:
+    """Store every row typed, with its ``failed_columns``. Invalid rows, and those to ``keep_text``, retain that too."""
+    parsed = _parsed(staged, feed).selectExpr(
+        *_typed_columns(staged, feed),
+        f"{_failed_columns(feed)} AS failed_columns",
+        f"IF({_is_valid(feed)} AND NOT ({keep_text}), NULL, struct({', '.join(feed.columns)})) AS as_staged",
     )
+    return materialize(parsed, partition_by)
+
+
+def as_staged(staged: DataFrame, feed: Feed) -> list[str]:
+    """The columns that give back the retained text of a :func:`parse_once` row."""
+    return [f"as_staged.{column}" if column in feed.columns else column for column in staged.columns]
 
 
 def set_aside(rows: DataFrame, columns: Sequence[str], reason: str, failed_columns: str = "NULL") -> DataFrame:

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import SALES
 from tillhouse.functions.numbers import money, total
-from tillhouse.operators.deliveries import delivery_log, new_deliveries, rows_of
+from tillhouse.operators.deliveries import log_rows, new_rows, with_row_hash
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import partition_values
 from tillhouse.operators.validation import ScreenedBatch, screen
 from tillhouse.plans.loader import Loader
 from tillhouse.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.literals import empty_table
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, open_tables
 
@@ -47,25 +46,25 @@ class Progress:
 def backfill_steps(spark: SparkSession, source: Source, target: Folder) -> Iterator[Progress]:
     """Load the deliveries that the target lacks, oldest month first. The caller may stop at any step."""
     tables, store = open_tables(spark, source), TableStore(spark, target)
-    deliveries = materialize(new_deliveries(store, FACT_SALES.name, tables[SALES.table]))
-    months = sorted(partition_values(deliveries.selectExpr("trunc(date(loaded_at), 'MM') AS month"), "month"))
-    if not months:
-        return
     loader = Loader(store)
     loader.start_from(tables, [DIM_CUSTOMER, DIM_PRODUCT, DIM_CHANNEL, FACT_SALES])
+    backlog = new_rows(store, FACT_SALES.name, tables[SALES.table])
+    if backlog is None:
+        return
+    # The backlog is parsed once into a folder per month, so that each batch reads only its own files.
+    dated = with_row_hash(backlog).selectExpr("*", "trunc(date(loaded_at), 'MM') AS batch_month")
+    pending = screen(dated, SALES, partition_by="batch_month")
+    months = sorted(partition_values(dated, "batch_month"))
     # History is summed once per run; each batch then adds its own rows to the totals.
     history = store.read("fact_sales").selectExpr("count(*) AS fact_rows_after", f"{total('revenue')} AS revenue_after")
     totals = history.first()
-    pending = screen(rows_of(deliveries, tables[SALES.table]), SALES)
 
     for position, month in enumerate(months):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        in_month = f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 MONTH"
-        batch = pending.where(in_month)
+        batch = pending.where(f"batch_month = DATE '{month}'")
         written = _write_dimensions(loader, batch.valid)
         yield Progress(month, position, len(months), published=False)
 
-        written |= _write_facts(loader, batch, deliveries.where(in_month))
+        written |= _write_facts(loader, batch)
         totals = store.append(LOAD_LOG, _log_line(month, written, totals)).first()
         store.publish()
         yield Progress(month, position, len(months), published=True)
@@ -104,11 +103,12 @@ def _write_dimensions(loader: Loader, sales: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(steps, run_together(loader.store.spark, steps.values())))
 
 
-def _write_facts(loader: Loader, batch: ScreenedBatch, deliveries: DataFrame) -> dict[str, DataFrame]:
+def _write_facts(loader: Loader, batch: ScreenedBatch) -> dict[str, DataFrame]:
+    hashes = union_all(rows.select("loaded_at", "row_hash") for rows in (batch.valid, batch.invalid))
     steps = [
         lambda: loader.append_sales(batch.valid),
-        lambda: loader.quarantine_sales(batch.invalid),
-        lambda: loader.store.append(delivery_log(FACT_SALES.name), deliveries),
+        lambda: loader.quarantine_sales(batch.invalid.drop("row_hash", "batch_month")),
+        lambda: log_rows(loader.store, FACT_SALES.name, hashes),
     ]
     facts, rejects, _ = run_together(loader.store.spark, steps)
     return {"fact": facts, "reject": rejects}

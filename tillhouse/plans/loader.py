@@ -4,17 +4,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import run_together
 from tillhouse.feeds import AB_TEST, CHURN, SALES
 from tillhouse.operators import dimensions, facts
+from tillhouse.operators.deliveries import inherit_log
 from tillhouse.operators.identity import highest_id
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiles import unused_churn_rows
-from tillhouse.operators.validation import invalid_rows, set_aside, valid_text
 from tillhouse.schema import DIM_CHANNEL, DIM_DATE, DIM_EXPERIMENT, FACT_AB_TEST, FACT_SALES, Table
 from tillhouse.sources.literals import calendar, standard_channels
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import Tables
 
+# A store property: the dimensions have been given the customers and products of every logged sale.
+DIMENSIONS_COMPLETE = "dimensions_complete"
+
 
 class Loader:
     """Writes dimensions, facts and quarantines into a store. The caller decides when to publish.
@@ -30,17 +33,16 @@ class Loader:
         """Give the store each of the ``tables`` that it doesn't hold yet.
 
         A table that ``standing`` has stored becomes a shallow copy: the store lists its files and adds
-        its own, so history is neither rewritten nor changed. A table that ``standing`` lacks starts as
-        in a new warehouse.
+        its own, so history is neither rewritten nor changed. Its log of deliveries comes along. A table
+        that ``standing`` lacks starts as in a new warehouse.
         """
         store, seeds = self.store, {DIM_DATE: calendar, DIM_CHANNEL: standard_channels}
         for table in tables:
             if table.name in store:
                 continue
-            if (folders := standing.folders(table.name)) is not None:
-                store.link(table.name, folders, table.ddl)
-            elif table.name in standing:
-                store.replace(table.name, standing[table.name])
+            if table.name in standing:
+                standing.copy_into(store, table.name)
+                inherit_log(store, table.name, standing, made_from=table.name)
             elif table in seeds:
                 store.replace(table.name, seeds[table](store.spark))
             else:
@@ -48,8 +50,8 @@ class Loader:
 
     def add_placeholder_customers(self, sales: DataFrame, *also_known: DataFrame) -> DataFrame:
         """Add the buyers who are neither in the dimension nor in any of the ``also_known`` tables."""
-        placeholders = dimensions.placeholder_customers(sales, self.store.read("dim_customer"), *also_known)
-        return self.store.append("dim_customer", placeholders)
+        known = [self.store.read("dim_customer"), *also_known]
+        return self.store.append("dim_customer", dimensions.placeholder_customers(dimensions.buyers(sales), *known))
 
     def add_products(self, sales: DataFrame) -> DataFrame:
         """Add the products that are sold for the first time."""
@@ -66,13 +68,19 @@ class Loader:
     def append_sales(self, sales: DataFrame) -> DataFrame:
         """Append a fact per sale. Their channels must have been added first."""
         rows = facts.sales_facts(sales, self.store.read("dim_channel"), self._last_id(FACT_SALES))
-        return self.store.append("fact_sales", rows)
+        return self.store.append_by_month("fact_sales", rows)
+
+    def load_exposures(self, staged: DataFrame) -> DataFrame:
+        """Register the experiments, append a fact per valid exposure of a known customer, and quarantine the rest."""
+        store = self.store
+        exposures = facts.screen_exposures(staged, store.read("dim_customer"))
 
-    def append_exposures(self, exposures: DataFrame) -> DataFrame:
-        """Append a fact per exposure of a known customer. Their experiments must have been added first."""
-        experiments, customers = self.store.read("dim_experiment"), self.store.read("dim_customer")
-        rows = facts.exposure_facts(exposures, experiments, customers, self._last_id(FACT_AB_TEST))
-        return self.store.append("fact_ab_test", rows)
+        def append() -> DataFrame:
+            self.add_experiments(exposures.valid)
+            rows = facts.exposure_facts(exposures.valid, store.read("dim_experiment"), self._last_id(FACT_AB_TEST))
+            return store.append("fact_ab_test", rows)
+
+        return run_together(store.spark, [append, lambda: store.append(AB_TEST.quarantine, exposures.invalid)])[0]
 
     def quarantine_sales(self, invalid: DataFrame) -> DataFrame:
         """Keep the sales that failed validation."""
@@ -82,13 +90,6 @@ class Loader:
         """Keep the staged churn rows that didn't become a customer's profile."""
         return self.store.append(CHURN.quarantine, unused_churn_rows(staged, versions, customers))
 
-    def quarantine_exposures(self, staged: DataFrame) -> DataFrame:
-        """Keep the staged exposures that are invalid or belong to no known customer."""
-        customers = facts.user_ids(self.store.read("dim_customer"))
-        strangers = lookup(valid_text(staged, AB_TEST), customers, "user_id", "anti")
-        unknown = set_aside(strangers, staged.columns, "'unknown_user'")
-        return self.store.append(AB_TEST.quarantine, invalid_rows(staged, AB_TEST).unionByName(unknown))
-
     def _add_members(self, table: Table, names: DataFrame) -> DataFrame:
         return self.store.append(table.name, dimensions.new_members(self.store.read(table.name), table, names))
 

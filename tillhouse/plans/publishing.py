@@ -10,7 +10,7 @@ from tillhouse.analytics.revenue import daily_totals, monthly_channel_revenue, r
 from tillhouse.feeds import SALES
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import money
-from tillhouse.operators.deliveries import take_new_rows
+from tillhouse.operators.deliveries import inherit_log, take_new_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import merge_into
 from tillhouse.operators.validation import valid_rows
@@ -76,12 +76,13 @@ def restate_monthly_revenue(spark: SparkSession, source: Source, target: Folder
     """Add staged sales, however late, to a stored monthly summary, and show which months change.
 
     The summary is computed from the sales fact only if ``target`` has none yet. After that, only months
-    that gain sales are rewritten, and deliveries that were applied before change nothing.
+    that gain sales are rewritten, and rows that it or the fact has had before change nothing.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
     if MONTHLY_SUMMARY not in store:
         summary = roll_up(daily_totals(tables), "trunc(full_date, 'MM') AS sale_month")
         store.replace(MONTHLY_SUMMARY, summary, partition_by="sale_month")
+        inherit_log(store, MONTHLY_SUMMARY, tables, made_from="fact_sales")
         store.publish()
     before = store.read(MONTHLY_SUMMARY).selectExpr("sale_month", "sales_count AS orders", "total_revenue AS revenue")
 

@@ -9,13 +9,13 @@ from pyspark.sql.functions import expr
 
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import AB_TEST, CHURN, SALES
-from tillhouse.operators.deliveries import take_new_rows
-from tillhouse.operators.dimensions import sold_products, upsert_customers
+from tillhouse.operators.deliveries import log_rows, new_rows, take_new_rows, with_row_hash
+from tillhouse.operators.dimensions import buyers, sold_products, upsert_customers
 from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiles import newest_versions, usable_profiles
 from tillhouse.operators.validation import screen, valid_rows
-from tillhouse.plans.loader import Loader
+from tillhouse.plans.loader import DIMENSIONS_COMPLETE, Loader
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.literals import standard_channels
 from tillhouse.sources.scratch import materialize
@@ -50,13 +50,13 @@ def upsert_dim_customer(spark: SparkSession, source: Source, target: Folder | No
     staged = tables[CHURN.table]
     versions = materialize(newest_versions(staged))
     sales = valid_rows(tables[SALES.table], SALES)
-    merged = upsert_customers(store.read("dim_customer"), usable_profiles(versions), sales)
-    customers = store.replace("dim_customer", merged.drop("action"))
+    merged = upsert_customers(store.read("dim_customer"), usable_profiles(versions), buyers(sales))
+    customers = store.replace_noting("dim_customer", merged, "action")
     new = take_new_rows(store, CHURN.quarantine, staged)
     if new is not None:
         loader.quarantine_churn(new, versions, customers)
     store.publish()
-    return merged.drop("created_at", "updated_at")
+    return customers.drop("created_at", "updated_at")
 
 
 def infer_sales_only_customers(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -109,11 +109,13 @@ def load_dim_experiment(spark: SparkSession, source: Source, target: Folder | No
 def load_fact_sales(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Append every valid staged sale, after registering unknown channels. Returns the appended facts."""
     tables, store, loader = _begin(spark, source, target, "dim_channel", "fact_sales")
-    staged = take_new_rows(store, "fact_sales", tables[SALES.table])
+    staged = new_rows(store, "fact_sales", tables[SALES.table])
     if staged is not None:
-        sales = screen(staged, SALES)
+        steps = [lambda: screen(staged, SALES), lambda: log_rows(store, "fact_sales", with_row_hash(staged))]
+        sales, _ = run_together(spark, steps)
         run_together(spark, [lambda: loader.add_channels(sales.valid), lambda: loader.quarantine_sales(sales.invalid)])
         added = loader.append_sales(sales.valid)
+        store.properties[DIMENSIONS_COMPLETE] = False
         store.publish()
     else:
         added = store.read("fact_sales").limit(0)
@@ -131,12 +133,12 @@ def upsert_fact_churn(spark: SparkSession, source: Source, target: Folder | None
     staged = tables[CHURN.table]
     versions = materialize(newest_versions(staged))
     merged = upsert_churn(store.read("fact_churn"), usable_profiles(versions))
-    store.replace("fact_churn", merged.drop("action"))
+    written = store.replace_noting("fact_churn", merged, "action")
     new = take_new_rows(store, CHURN.quarantine, staged)
     if new is not None:
         loader.quarantine_churn(new, versions, customers=None)
     store.publish()
-    return merged
+    return written
 
 
 def load_fact_ab_test(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -148,13 +150,9 @@ def load_fact_ab_test(spark: SparkSession, source: Source, target: Folder | None
     tables, store, loader = _begin(spark, source, target, "dim_customer", "dim_experiment", "fact_ab_test")
     staged = take_new_rows(store, "fact_ab_test", tables[AB_TEST.table])
     if staged is not None:
-        exposures = valid_rows(staged, AB_TEST)
-        _, rejected = run_together(
-            spark, [lambda: loader.add_experiments(exposures), lambda: loader.quarantine_exposures(staged)]
-        )
-        counts = rejected.groupBy("loaded_at", "reason").agg(expr("count(*) AS exposures"))
-        store.append("rejected_exposure_counts", counts)
-        added = loader.append_exposures(exposures)
+        added = loader.load_exposures(staged)
+        rejected = store.read_newest(AB_TEST.quarantine).groupBy("loaded_at", "reason")
+        store.append("rejected_exposure_counts", rejected.agg(expr("count(*) AS exposures")))
         store.publish()
     else:
         added = store.read("fact_ab_test").limit(0)

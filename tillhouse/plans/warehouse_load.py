@@ -12,22 +12,21 @@ from pyspark.sql.functions import expr
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import AB_TEST, CHURN, SALES
 from tillhouse.functions.numbers import total
-from tillhouse.operators.deliveries import take_new_rows
-from tillhouse.operators.dimensions import placeholder_customers, upsert_customers
+from tillhouse.operators.deliveries import log_rows, new_rows, with_row_hash
+from tillhouse.operators.dimensions import buyers, placeholder_customers, upsert_customers
 from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.profiles import newest_versions, usable_profiles
-from tillhouse.operators.validation import screen, valid_rows
-from tillhouse.plans.loader import Loader
+from tillhouse.operators.validation import screen
+from tillhouse.plans.loader import DIMENSIONS_COMPLETE, Loader
 from tillhouse.quality.checks import integrity_checks, require
-from tillhouse.schema import DIM_DATE, MONEY_TOTAL, WAREHOUSE
+from tillhouse.schema import AMOUNTS, DIM_DATE, MONEY_TOTAL, WAREHOUSE
 from tillhouse.sources.literals import empty_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
 from tillhouse.sources.tables import Source, Tables, open_tables
 
 _FED_TABLES = {SALES: "fact_sales", CHURN: "fact_churn", AB_TEST: "fact_ab_test"}
-_AMOUNTS = {"fact_sales": "revenue", "fact_churn": "total_spend", "fact_ab_test": "revenue"}
 _UPSERTED = ("dim_customer", "fact_churn")
 
 
@@ -46,8 +45,9 @@ def rebuild_warehouse(spark: SparkSession, source: Source, target: Folder | None
 def incremental_warehouse_load(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Merge the staged batch into the warehouse: upsert customers and churn, and append to the rest.
 
-    Tables that ``target`` doesn't hold yet start as shallow copies of those in ``source``. Deliveries that
-    were loaded before are recognised by their content and skipped. Returns what each table gained.
+    Tables that ``target`` doesn't hold yet start as shallow copies of those in ``source``. Rows that were
+    loaded before are not appended again, but still count towards profiles and purchase dates. Returns what
+    each table gained.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
     Loader(store).start_from(tables, WAREHOUSE.values())
@@ -75,60 +75,61 @@ def _sizes(tables: dict[str, DataFrame]) -> DataFrame:
         rows.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
-            f"CAST({total(_AMOUNTS[name]) if name in _AMOUNTS else 'NULL'} AS {MONEY_TOTAL}) AS total_amount",
+            f"CAST({total(AMOUNTS[name]) if name in AMOUNTS else 'NULL'} AS {MONEY_TOTAL}) AS total_amount",
         )
         for name, rows in tables.items()
     )
 
 
 def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
-    """Write, verify and publish one batch. Returns the profiles that it applied."""
+    """Write, verify and publish one batch. Returns the profiles that it applied.
+
+    Dimensions and profiles draw on the whole batch. The log decides only which rows are appended.
+    """
     spark, loader = store.spark, Loader(store)
-    takers = [partial(take_new_rows, store, table, staging[feed.table]) for feed, table in _FED_TABLES.items()]
-    new = dict(zip(_FED_TABLES, run_together(spark, takers)))
-    staged = {feed: empty_table(spark, feed.ddl) if rows is None else rows for feed, rows in new.items()}
-    versions = newest_versions(staged[CHURN])
-    if all(rows is None for rows in new.values()):
-        return usable_profiles(versions)
-
-    # Several tables draw on these two, so their text is parsed once.
-    sales, versions = run_together(spark, [partial(screen, staged[SALES], SALES), partial(materialize, versions)])
-    exposures = valid_rows(staged[AB_TEST], AB_TEST)
-    _write_dimensions(loader, usable_profiles(versions), sales.valid, exposures)
-
-    customers = store.read("dim_customer")
-    profiles = usable_profiles(versions).join(customers, "customer_id", "semi")
-    steps = {
-        "fact_sales": partial(loader.append_sales, sales.valid),
-        "fact_churn": partial(_merge_churn, store, profiles),
-        "fact_ab_test": partial(loader.append_exposures, exposures),
-        SALES.quarantine: partial(loader.quarantine_sales, sales.invalid),
-        CHURN.quarantine: partial(loader.quarantine_churn, staged[CHURN], versions, customers),
-        AB_TEST.quarantine: partial(loader.quarantine_exposures, staged[AB_TEST]),
-    }
-    written = dict(zip(steps, run_together(spark, steps.values())))
+    staged = {feed: staging[feed.table] for feed in _FED_TABLES}
+    found = run_together(spark, [partial(new_rows, store, table, staged[feed]) for feed, table in _FED_TABLES.items()])
+    new = {feed: empty_table(spark, feed.ddl) if rows is None else rows for feed, rows in zip(_FED_TABLES, found)}
+    if all(rows is None for rows in found) and store.properties.get(DIMENSIONS_COMPLETE):
+        return usable_profiles(newest_versions(new[CHURN]))
+
+    # Several tables draw on the first two, so their text is parsed once.
+    preparations = [partial(screen, staged[SALES], SALES), lambda: materialize(newest_versions(staged[CHURN]))]
+    logs = [partial(log_rows, store, table, with_row_hash(new[feed])) for feed, table in _FED_TABLES.items()]
+    sales, versions, *_ = run_together(spark, [*preparations, *logs])
+
+    def load_sales() -> dict[str, DataFrame]:
+        appended = sales if new[SALES] is staged[SALES] else screen(new[SALES], SALES)
+        steps = [partial(loader.add_channels, sales.valid), partial(loader.quarantine_sales, appended.invalid)]
+        run_together(spark, [*steps, partial(loader.add_products, sales.valid)])
+        return {"fact_sales": loader.append_sales(appended.valid)}
+
+    def applied_profiles() -> DataFrame:
+        return usable_profiles(versions).join(store.read("dim_customer"), "customer_id", "semi")
+
+    def load_customers() -> dict[str, DataFrame]:
+        _merge_customers(store, usable_profiles(versions), materialize(buyers(sales.valid)))
+        steps = {
+            "fact_ab_test": lambda: loader.load_exposures(new[AB_TEST]),
+            "fact_churn": lambda: _merge_churn(store, applied_profiles()),
+            CHURN.quarantine: lambda: loader.quarantine_churn(new[CHURN], versions, store.read("dim_customer")),
+        }
+        return dict(zip(steps, run_together(spark, steps.values())))
+
+    written = run_together(spark, [load_customers, load_sales])
 
     # Whole dimensions are checked, but only this batch's facts: flaws of earlier loads don't block it.
     checks = [check for table in WAREHOUSE.values() for check in integrity_checks(table)]
-    require(open_tables(spark, [written, store]), checks)
+    require(open_tables(spark, [*written, store]), checks)
+    store.properties[DIMENSIONS_COMPLETE] = True
     store.publish()
-    return profiles
-
-
-def _write_dimensions(loader: Loader, profiles: DataFrame, sales: DataFrame, exposures: DataFrame) -> None:
-    steps = [
-        partial(_merge_customers, loader.store, profiles, sales),
-        partial(loader.add_products, sales),
-        partial(loader.add_channels, sales),
-        partial(loader.add_experiments, exposures),
-    ]
-    run_together(loader.store.spark, steps)
+    return applied_profiles()
 
 
-def _merge_customers(store: TableStore, profiles: DataFrame, sales: DataFrame) -> None:
+def _merge_customers(store: TableStore, profiles: DataFrame, bought: DataFrame) -> None:
     standing = store.read("dim_customer")
-    profiled = upsert_customers(standing, profiles, sales).drop("action")
-    store.replace("dim_customer", profiled.unionByName(placeholder_customers(sales, standing, profiles)))
+    profiled = upsert_customers(standing, profiles, bought).drop("action")
+    store.replace("dim_customer", profiled.unionByName(placeholder_customers(bought, standing, profiles)))
 
 
 def _merge_churn(store: TableStore, profiles: DataFrame) -> DataFrame:
