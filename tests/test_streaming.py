@@ -131,12 +131,33 @@ def test_churn_state_ignores_stale_rows_and_tracks_conflicts_across_batches(spar
         [profile("stale", "lots", make.MARCH), profile("healed", "3", make.MARCH)],
     ):
         inbox.deliver(CHURN, *rows)
-        churn.start_churn_upsert(inbox.stream(CHURN), target, buckets=2).awaitTermination()
+        churn.start_churn_upsert(inbox.stream(CHURN), target, compact_every=3).awaitTermination()
     state = values(churn.churn_state(spark, target), "customer_id", "conflict", "total_spend")
     assert state == [("healed", False, 3), ("stale", False, 1), ("stuck", True, None), ("torn", True, None)]
     assert values(TableStore(spark, target).read("quarantine_churn"), "total_spend") == ["lots"]
 
 
+def test_a_churn_batch_leaves_earlier_state_files_in_place(spark, inbox, target):
+    folders = []
+    for moment in (make.JANUARY, make.MARCH):
+        inbox.deliver(CHURN, *(make.staged_profile(customer_id=f"C{n}", loaded_at=moment) for n in range(100)))
+        churn.start_churn_upsert(inbox.stream(CHURN), target).awaitTermination()
+        folders.append(TableStore(spark, target).folders(churn.CHURN_STATE))
+    assert folders[1][:-1] == folders[0]
+    assert values(churn.churn_state(spark, target), "loaded_at") == [make.MARCH] * 100
+
+
+def test_the_scoreboard_reads_only_the_experiments_of_its_batch(spark, inbox, target):
+    customers = spark.sql("SELECT 'C1' AS customer_id")
+    for name in ("ended", "running"):
+        # The files of the ended experiment are deliberately corrupted, so that opening one would fail the batch.
+        for file in target.glob(f"{experiments.ARM_USERS}/**/*.parquet"):
+            file.write_bytes(b"not Parquet")
+        inbox.deliver(AB_TEST, make.staged_exposure(experiment_name=name))
+        experiments.start_experiment_scoreboard(inbox.stream(AB_TEST), customers, target).awaitTermination()
+    assert values(experiments.experiment_scoreboard(spark, target), "test_users") == [1, 1]
+
+
 def test_the_scoreboard_counts_a_returning_user_once(spark, inbox, target):
     customers = spark.sql("SELECT explode(array('C1', 'C2')) AS customer_id")
     for users in (["C1", "C1", "visitor"], ["C1", "C2"]):

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import run_together
 from tillhouse.feeds import CHURN
-from tillhouse.operators.merge import merge_into
 from tillhouse.operators.profiles import merge_versions, newest_versions
 from tillhouse.operators.validation import invalid_rows, typed
 from tillhouse.sources.store import Folder, TableStore
@@ -15,29 +14,32 @@ CHURN_STATE = "churn_state"
 _SHOWN = ("membership_status", "churn_flag", "churn_date", "total_spend", "engagement_score")
 
 
-def start_churn_upsert(churn: DataFrame, target: Folder, every: str | None = None, buckets: int = 8) -> StreamingQuery:
-    """Upsert each batch's profiles into the hash ``buckets`` they touch, and quarantine invalid rows.
+def start_churn_upsert(
+    churn: DataFrame, target: Folder, every: str | None = None, compact_every: int = 100
+) -> StreamingQuery:
+    """Append each batch's newest profiles, and quarantine invalid rows.
 
-    The table keeps the text of the newest row, so a contradiction shows even if it comes much later.
-    It also keeps the number of buckets that it was created with.
+    A batch writes only its own customers. Readers fold the versions of a customer into one, and so does
+    the stream once there are ``compact_every`` batches of them. The table keeps the text of the newest
+    row, so a contradiction shows even if it comes much later.
     """
 
     def upsert(store: TableStore, staged: DataFrame) -> None:
-        layout = store.properties.setdefault("churn_state_buckets", buckets)
-        versions = newest_versions(staged).selectExpr("*", f"int(pmod(xxhash64(customer_id), {layout})) AS bucket")
         run_together(
             store.spark,
             [
-                lambda: merge_into(store, CHURN_STATE, versions, "bucket", lambda rows: merge_versions(rows, "bucket")),
+                lambda: store.append(CHURN_STATE, newest_versions(staged)),
                 lambda: store.append(CHURN.quarantine, invalid_rows(staged, CHURN)),
             ],
         )
+        if len(store.folders(CHURN_STATE)) >= compact_every:
+            store.replace(CHURN_STATE, merge_versions(store.read(CHURN_STATE)))
 
     return start_job(churn, target, CHURN_STATE, upsert, every)
 
 
 def churn_state(spark: SparkSession, target: Folder) -> DataFrame:
     """The typed state that :func:`start_churn_upsert` keeps. It is null while a ``conflict`` stands."""
-    profiles = typed(TableStore(spark, target).read(CHURN_STATE), CHURN)
+    profiles = typed(merge_versions(TableStore(spark, target).read(CHURN_STATE)), CHURN)
     shown = (f"IF(conflict, NULL, {column}) AS {column}" for column in _SHOWN)
     return profiles.selectExpr("customer_id", "loaded_at", "conflict", *shown)

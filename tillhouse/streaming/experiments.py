@@ -23,6 +23,8 @@ MATCHES, CUSTOMER_DAYS = "conversion_matches", "customer_daily_sales"
 MATCH_DAYS = 7
 
 _ARM = ["experiment_name", "group_name"]
+# A name may hold anything, so a folder is named by its hash.
+_EXPERIMENT_FOLDER = "xxhash64(experiment_name) AS experiment"
 _CONVERSION = ["user_id", "experiment_name", "conversion_date", "month"]
 
 
@@ -31,8 +33,8 @@ def start_experiment_scoreboard(
 ) -> StreamingQuery:
     """Keep exposures, exact distinct users, conversions and revenue per arm, for known ``customers``.
 
-    ``arm_users`` remembers who was counted. It is only appended to, and each batch adds just its own
-    figures and its first-time users to the scoreboard.
+    ``arm_users`` remembers who was counted. It is only appended to, in a folder per experiment. A batch reads
+    those of its own experiments, and adds just its own figures and its first-time users to the scoreboard.
     """
 
     def update(store: TableStore, batch: DataFrame) -> None:
@@ -42,9 +44,10 @@ def start_experiment_scoreboard(
             expr("sum(revenue) AS total_revenue"),
         )
         known = already_seen(per_user, user_ids(customers), ["user_id"])
-        users = known.selectExpr(*_ARM, "user_id")
-        counted = store.read(ARM_USERS) if ARM_USERS in store else users.limit(0)
-        newcomers = store.append(ARM_USERS, unseen(users, counted, users.columns))
+        users = known.selectExpr(*_ARM, "user_id", _EXPERIMENT_FOLDER)
+        running = partition_values(batch.selectExpr(_EXPERIMENT_FOLDER), "experiment")
+        counted = stored_partitions(store, ARM_USERS, users, "experiment", running)
+        newcomers = store.append(ARM_USERS, unseen(users, counted, users.columns), partition_by="experiment")
 
         figures = known.unionByName(newcomers.selectExpr(*_ARM, "1L AS test_users"), allowMissingColumns=True)
         if SCOREBOARD in store:
