@@ -275,3 +275,27 @@ def test_value_prediction_copes_with_identical_customers(spark, tmp_path):
     predictions = customer_value_prediction(spark, make.write_tables(tmp_path, fact_sales=sales))
     (amount,) = set(values(predictions, "predicted_revenue"))
     assert 0 <= amount < 100
+
+
+def test_every_repeat_of_an_exposure_is_an_example(spark, tmp_path):
+    names = [f"C{number}" for number in range(40)]
+    ids = spark.sql(f"SELECT explode(array{tuple(names)}) AS id")
+    [(busy,), *others] = ids.where(f"NOT {HELD_OUT.format('id')}").collect()
+    outcomes = [(busy, True)] * 2000 + [(name, False) for (name,) in others[:10] for _ in range(50)]
+    source = make.write_tables(
+        tmp_path,
+        dim_customer=[make.customer(name) for name in names],
+        fact_ab_test=[make.exposure(n, user_id=user, converted=hit) for n, (user, hit) in enumerate(outcomes)],
+    )
+    assert conversion_uplift(spark, source).first().p_control == pytest.approx(0.8, abs=0.02)
+
+
+def test_reaching_an_iteration_limit_is_reported(spark, small, caplog):
+    conversion_uplift(spark, small, max_passes=1)
+    churn_driver_regression(spark, small, max_steps=1)
+    customer_clusters(spark, small, max_steps=1)
+    assert [record.name.rpartition(".")[2] for record in caplog.records if record.levelname == "WARNING"] == [
+        "classification",
+        "churn_risk",
+        "clusters",
+    ]

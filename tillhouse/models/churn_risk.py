@@ -1,5 +1,6 @@
 """Predicting who will churn, and explaining what moves the odds."""
 
+import logging
 import math
 from datetime import date
 from uuid import uuid4
@@ -14,7 +15,14 @@ from pyspark.sql.functions import expr
 from tillhouse.analytics.churn import profiled_customers
 from tillhouse.analytics.customers import REPORTING_DAY
 from tillhouse.functions.numbers import ratio
-from tillhouse.models.classification import CUSTOMER_FEATURES, SPLIT, feature_columns, fit_classifier, with_probability
+from tillhouse.models.classification import (
+    CUSTOMER_FEATURES,
+    MAX_PASSES,
+    SPLIT,
+    feature_columns,
+    fit_classifier,
+    with_probability,
+)
 from tillhouse.operators.ranking import with_sums_below
 from tillhouse.sources.literals import small_table
 from tillhouse.sources.scratch import materialize
@@ -29,7 +37,8 @@ _TERMS = {
     "engagement": "engagement_score / 10",
     "log_spend": "log1p(greatest(total_spend, 0))",
 }
-_MAX_NEWTON_STEPS = 25
+
+log = logging.getLogger(__name__)
 
 
 def _risk_features(as_of: date) -> dict[str, str]:
@@ -47,7 +56,11 @@ def _risk_features(as_of: date) -> dict[str, str]:
 
 
 def churn_prediction(
-    spark: SparkSession, source: Source, target: Folder | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    as_of: date = REPORTING_DAY,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Train a churn model on four fifths of the customers, save it, and score everyone with the saved copy.
 
@@ -59,7 +72,7 @@ def churn_prediction(
 
     store = TableStore(spark, target)
     store.properties["churn_model"] = f"churn_model/{uuid4().hex}"
-    fit_classifier(examples, list(_risk_features(as_of)), ["region"]).save(_model_path(store))
+    fit_classifier(examples, list(_risk_features(as_of)), max_passes, ["region"]).save(_model_path(store))
     scores = store.replace("churn_scores", _scores(store, customers))
     store.replace("churn_model_metrics", _test_metrics(scores))
     store.publish()
@@ -98,16 +111,17 @@ def _test_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
-def churn_driver_regression(spark: SparkSession, source: Source) -> DataFrame:
+def churn_driver_regression(spark: SparkSession, source: Source, max_steps: int = 25) -> DataFrame:
     """How membership, income, engagement and spend each change the odds of churn, the others held fixed.
 
     This is an unpenalised logistic regression over customers with an engagement score. Engagement is in
-    tens of points and spend is logarithmic. Odds ratios are null if the data can't determine them.
+    tens of points and spend is logarithmic. Odds ratios are null if the data can't determine them,
+    or if ``max_steps`` Newton steps don't, which is logged as a warning.
     """
     scored = profiled_customers(open_tables(spark, source)).where("engagement_score IS NOT NULL")
     examples = materialize(scored.selectExpr("double(churn_flag) AS label", *feature_columns(_TERMS)))
     customers, determined = _inspect(examples)
-    coefficients = _maximum_likelihood(examples) if determined else {}
+    coefficients = _maximum_likelihood(examples, max_steps) if determined else {}
     rows = [(term, customers, coefficients.get(term)) for term in _TERMS]
     terms = small_table(spark, rows, "term string, customers bigint, coefficient double")
     return terms.selectExpr("term", "customers", "exp(coefficient) AS odds_ratio")
@@ -120,11 +134,13 @@ def _inspect(examples: DataFrame) -> tuple[int, bool]:
     return size, bool(both_labels) and np.linalg.matrix_rank(np.reshape(gram, (len(_TERMS), -1))) == len(_TERMS)
 
 
-def _maximum_likelihood(examples: DataFrame) -> dict[str, float]:
+def _maximum_likelihood(examples: DataFrame, max_steps: int) -> dict[str, float]:
     """The coefficients by term; none if they keep growing because some terms separate the labels."""
     assembler = VectorAssembler(inputCols=list(_TERMS)[1:], outputCol="features")
-    estimator = GeneralizedLinearRegression(family="binomial", maxIter=_MAX_NEWTON_STEPS, tol=1e-7)
+    estimator = GeneralizedLinearRegression(family="binomial", maxIter=max_steps, tol=1e-7)
     model = estimator.fit(assembler.transform(examples))
     coefficients = [model.intercept, *map(float, model.coefficients)]
-    converged = model.summary.numIterations < _MAX_NEWTON_STEPS and all(map(math.isfinite, coefficients))
+    converged = model.summary.numIterations < max_steps and all(map(math.isfinite, coefficients))
+    if not converged:
+        log.warning("No optimum after %d Newton steps; some terms may separate the labels", max_steps)
     return dict(zip(_TERMS, coefficients)) if converged else {}

@@ -1,5 +1,6 @@
 """What the customer classifiers share: features, the held-out split and the estimator."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +24,9 @@ CUSTOMER_FEATURES = {
 }
 
 _HASHED_CATEGORIES = 512
-_MAX_PASSES = 25
+MAX_PASSES = 100
+
+log = logging.getLogger(__name__)
 
 
 def feature_columns(features: dict[str, str]) -> list[str]:
@@ -31,11 +34,14 @@ def feature_columns(features: dict[str, str]) -> list[str]:
     return [f"double({definition}) AS {name}" for name, definition in features.items()]
 
 
-def fit_classifier(examples: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, numeric: Sequence[str], max_passes: int, categorical: Sequence[str] = ()
+) -> PipelineModel:
     """Fit a lightly penalised logistic model to ``examples`` with a ``label`` and a ``weight``.
 
     Categories are hashed, so no list of their values is ever gathered. Half an ordinary example of each
     label acts as a prior, which keeps the model defined when the data has one label or no rows.
+    A fit that is ended by ``max_passes`` over the data is logged as a warning.
     """
     ordinary = [*(f"0D AS {name}" for name in numeric), *(f"string(NULL) AS {name}" for name in categorical)]
     prior = examples.sparkSession.sql(f"SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight, {', '.join(ordinary)}")
@@ -43,9 +49,12 @@ def fit_classifier(examples: DataFrame, numeric: Sequence[str], categorical: Seq
     stages = [
         *(FeatureHasher(inputCols=[name], outputCol=hashed[name], numFeatures=_HASHED_CATEGORIES) for name in hashed),
         VectorAssembler(inputCols=[*numeric, *hashed.values()], outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=_MAX_PASSES, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=max_passes, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(examples.selectExpr(*prior.columns).union(prior))
+    model = Pipeline(stages=stages).fit(examples.selectExpr(*prior.columns).union(prior))
+    if model.stages[-1].summary.totalIterations >= max_passes:
+        log.warning("The classifier had not converged after %d passes", max_passes)
+    return model
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

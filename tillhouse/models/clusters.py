@@ -5,6 +5,7 @@ with the size of the cluster. This one starts from the tightest of the three RFM
 therefore repeatable, and never looser than the fifths of any single score. Each step is one aggregation.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,19 +31,25 @@ _SAME_POINT = 1e-20
 
 # Steps end when no more than this share of customers would still change cluster.
 _SETTLED_SHARE = 0.01
-_MAX_STEPS = 200
+
+log = logging.getLogger(__name__)
 
 Point = list[float]
 
 
-def customer_clusters(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Group buyers into five clusters by the logarithms of their RFM measures, scaled to equal spread."""
+def customer_clusters(
+    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, max_steps: int = 200
+) -> DataFrame:
+    """Group buyers into five clusters by the logarithms of their RFM measures, scaled to equal spread.
+
+    Clusters that have not settled after ``max_steps`` are returned as they are, and a warning is logged.
+    """
     measures = [f"{definition} AS {name}" for name, definition in _MEASURES.items()]
     buyers = materialize(rfm_segments(spark, source, as_of).selectExpr("customer_id", *measures, *RFM_MERITS))
     scales = _scales(buyers)
     axes = [f"{name} * {scale}D AS {axis}" for name, scale, axis in zip(_MEASURES, scales, _AXES)]
     points = buyers.selectExpr("*", *axes)
-    cluster = _nearest(_settle(points, _tightest_fifths(points))) if any(scales) else "0"
+    cluster = _nearest(_settle(points, _tightest_fifths(points), max_steps)) if any(scales) else "0"
     return points.selectExpr("customer_id", *_MEASURES, f"{cluster} AS cluster")
 
 
@@ -71,16 +78,17 @@ def _tightest_fifths(points: DataFrame) -> list[Point]:
     return sorted(fifth.mean for fifth in tightest)
 
 
-def _settle(points: DataFrame, centres: list[Point]) -> list[Point]:
+def _settle(points: DataFrame, centres: list[Point], max_steps: int) -> list[Point]:
     """Lloyd's steps. Returns centres whose clusters hardly change when centred on their own means."""
     previous = None
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         clusters = _assign(points, centres, previous)
         if sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
             return previous
         previous, centres = centres, [cluster.mean for cluster in clusters]
         if len(centres) < CLUSTERS and (outlier := _farthest_point(points, centres)):
             previous, centres = None, [*centres, outlier]
+    log.warning("The clusters had not settled after %d steps", max_steps)
     return centres
 
 

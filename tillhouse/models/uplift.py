@@ -4,26 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from tillhouse.analytics.experiments import IN_PROPER_ARM
-from tillhouse.models.classification import CUSTOMER_FEATURES, SPLIT, feature_columns, fit_classifier, with_probability
+from tillhouse.models.classification import (
+    CUSTOMER_FEATURES,
+    MAX_PASSES,
+    SPLIT,
+    feature_columns,
+    fit_classifier,
+    with_probability,
+)
 from tillhouse.schema import ARMS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, open_tables
 
-# An account's exposures in one arm together weigh at most this much, so that a shared account with a
-# large part of all rows doesn't become the model.
-_MAX_ACCOUNT_WEIGHT = 50
-
 
 def _effect_features(arm: str) -> dict[str, str]:
     treated = f"double({arm} = 'treatment')"
     return {"treated": treated, **{f"treated_{name}": f"{treated} * {name}" for name in CUSTOMER_FEATURES}}
 
 
-def conversion_uplift(spark: SparkSession, source: Source) -> DataFrame:
+def conversion_uplift(spark: SparkSession, source: Source, max_passes: int = MAX_PASSES) -> DataFrame:
     """Every customer's chance of converting with and without treatment, and the difference.
 
-    One logistic model sees each feature alone and multiplied by the treatment. It learns from the
-    exposures of ``train`` customers only, folded into two weighted rows per customer and arm.
+    One logistic model sees each feature alone and multiplied by the treatment. It learns from all
+    exposures of ``train`` customers, repeats included, folded into two weighted rows per customer and arm.
     """
     tables = open_tables(spark, source)
     described = tables["dim_customer"].join(tables["fact_churn"], "customer_id", "left")
@@ -31,14 +34,14 @@ def conversion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     customers = materialize(described.selectExpr("customer_id", f"{SPLIT} AS split", *features))
 
     arms = tables["fact_ab_test"].where(IN_PROPER_ARM).groupBy(expr("user_id AS customer_id"), "group_name")
-    outcomes = arms.agg(expr("avg(int(converted)) AS rate"), expr(f"least(count(*), {_MAX_ACCOUNT_WEIGHT}) AS mass"))
+    outcomes = arms.agg(expr("avg(int(converted)) AS rate"), expr("count(*) AS mass"))
     effects = _effect_features("group_name")
     examples = outcomes.join(customers.where("split = 'train'"), "customer_id").selectExpr(
         *CUSTOMER_FEATURES,
         *feature_columns(effects),
         "stack(2, 1D, mass * rate, 0D, mass * (1 - rate)) AS (label, weight)",
     )
-    model = fit_classifier(materialize(examples.where("weight > 0")), [*CUSTOMER_FEATURES, *effects])
+    model = fit_classifier(materialize(examples.where("weight > 0")), [*CUSTOMER_FEATURES, *effects], max_passes)
 
     for arm in ARMS:
         supposed = customers.selectExpr("*", *feature_columns(_effect_features(f"'{arm}'")))
