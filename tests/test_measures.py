@@ -1,13 +1,15 @@
+import re
 from datetime import date
 
 import pytest
 
 from tests import builders as make
 from tests.comparison import DEFINITIONS, ask, assert_matches_sql, assert_same_rows, values
-from tillhouse import TableStore
+from tillhouse import TableStore, open_tables
 from tillhouse.analytics.churn import churn_kpis, sliced_churn
 from tillhouse.analytics.experiments import ab_kpis
 from tillhouse.analytics.measures import Selection, sliced, summarize
+from tillhouse.analytics.revenue import daily_category_totals, monthly_revenue
 
 
 def test_measures_of_different_facts_do_not_multiply_each_other(spark, awkward):
@@ -62,3 +64,39 @@ def test_two_ids_with_one_name_are_one_experiment(spark, tmp_path):
         fact_ab_test=[make.exposure(key, experiment_id=key, converted=True) for key in (1, 2)],
     )
     assert_same_rows(ab_kpis(spark, source).collect(), [("banner", 1, 2, 2.0), (None, 1, 2, 2.0)])
+
+
+def test_churned_revenue_by_month_under_channel_and_date_slicers(spark, tmp_path):
+    sales = [("gone", 20240105, 1), ("gone", 20240205, 1), ("gone", 20240206, 2), ("gone", 20230105, 1)]
+    sales = enumerate([*sales, ("C1", 20240207, 1)])
+    source = make.write_tables(
+        tmp_path,
+        dim_channel=[{"channel_id": 1, "channel_name": "online"}, {"channel_id": 2, "channel_name": "store"}],
+        fact_churn=[make.churn_fact("gone", churn_flag=True, date_key=20220101), make.churn_fact("C1")],
+        fact_sales=[make.sale(n, customer_id=who, date_key=day, channel_id=via) for n, (who, day, via) in sales],
+    )
+    online = sliced(spark, source, Selection(channels=["online"], first_day=date(2024, 1, 1)))
+    result = summarize(spark, online, ["revenue", "churned_revenue", "churned_share"], ["month_start"])
+    assert_same_rows(result.collect(), [(date(2024, 1, 1), 10, 10, 1.0), (date(2024, 2, 1), 20, 10, 0.5)])
+
+
+def test_interval_measures_by_day_and_arm_agree_with_the_interval_trend(spark, awkward):
+    by, bounds = ["experiment_name", "group_name", "full_date"], ["ci_margin", "ci_lower", "ci_upper"]
+    result = summarize(spark, awkward, bounds, by).dropna(subset=by)
+    expected = ask(awkward, f"SELECT {', '.join(by + bounds)} FROM ab_interval_trend", ["ab_interval_trend"])
+    assert expected
+    assert_same_rows(result.collect(), expected)
+
+
+def test_salted_star_joins_still_prune_columns_and_push_the_dates_down(spark, large, no_broadcasts, capsys):
+    def sales_scan(rows):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        [scan] = [step for step in plan.split("\n\n") if "fact_sales.parquet" in step]
+        return re.findall(r"(\w+):", scan.partition("ReadSchema:")[2]), "OrEqual(date_key" in scan, "salt" in plan
+
+    assert sales_scan(summarize(spark, large, ["revenue"], ["region"]))[0] == ["customer_id", "revenue"]
+    by_category = sales_scan(daily_category_totals(open_tables(spark, large)))
+    assert by_category == (["product_id", "date_key", "revenue", "gross_profit"], True, True)
+    premium = sales_scan(monthly_revenue(spark, sliced(spark, large, Selection(memberships=["Premium"]))))
+    assert premium == (["sale_id", "customer_id", "date_key", "revenue", "gross_profit"], True, True)

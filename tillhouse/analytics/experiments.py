@@ -116,32 +116,58 @@ def ab_trend(spark: SparkSession, source: Source) -> DataFrame:
 
     Mostly conversions carry a date, so the daily rate stays near 1; the cumulative one shows progress.
     """
-    exposures = named_exposures(open_tables(spark, source))
-    arms = user_rates(exposures, *ARM).selectExpr(*ARM, "test_users AS arm_users")
-    so_far = "sum(conversions) OVER (PARTITION BY experiment_name, group_name ORDER BY full_date)"
-    daily = user_rates(dated(exposures), *ARM, "full_date")
-    return daily.join(arms, list(ARM)).selectExpr(
+    return _daily_rates(open_tables(spark, source)).selectExpr(
         *ARM,
         "full_date",
         "test_users AS dated_users",
         "conversions",
         "conversion_rate",
-        f"{so_far} AS cumulative_conversions",
-        f"{ratio(so_far, 'arm_users')} AS cumulative_rate",
+        "cumulative_conversions",
+        "cumulative_rate",
     )
 
 
+def _daily_rates(tables: Tables) -> DataFrame:
+    exposures = named_exposures(tables)
+    arms = user_rates(exposures, *ARM).selectExpr(*ARM, "test_users AS arm_users", "exposures AS arm_exposures")
+    so_far = "sum(conversions) OVER (PARTITION BY experiment_name, group_name ORDER BY full_date)"
+    daily = user_rates(dated(exposures), *ARM, "full_date").join(arms, list(ARM))
+    return daily.selectExpr(
+        "*", f"{so_far} AS cumulative_conversions", f"{ratio(so_far, 'arm_users')} AS cumulative_rate"
+    )
+
+
+def interval_margin(rate: str, exposures: str) -> str:
+    """Half the width of a 95% binomial interval; null for a rate above 1."""
+    return f"IF({rate} <= 1, {Z_95} * sqrt({rate} * (1 - {rate}) / {exposures}), NULL)"
+
+
+def _interval(prefix: str, rate: str, exposures: str) -> list[str]:
+    margin = interval_margin(rate, exposures)
+    figures = {"margin": margin, "lower": f"{rate} - {margin}", "upper": f"{rate} + {margin}"}
+    return [f"{figure} AS {prefix}_{name}" for name, figure in figures.items()]
+
+
 def ab_confidence_interval(spark: SparkSession, source: Source) -> DataFrame:
     """A 95% binomial interval around each arm's rate. It is not clipped, and null for rates above 1."""
     # The exposure id is the fact's key, so the number of rows is the number of distinct ids.
-    margin = f"IF(conversion_rate <= 1, {Z_95} * sqrt(conversion_rate * (1 - conversion_rate) / exposures), NULL)"
-    return user_rates(named_exposures(open_tables(spark, source)), *ARM).selectExpr(
+    rates = user_rates(named_exposures(open_tables(spark, source)), *ARM)
+    return rates.selectExpr(*ARM, "exposures", "conversion_rate", *_interval("ci", "conversion_rate", "exposures"))
+
+
+def ab_interval_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """The 95% interval around each arm's daily rate, and around its cumulative rate, day by day.
+
+    The cumulative interval rests on all the arm's exposures, dated or not. Neither is clipped.
+    """
+    return _daily_rates(open_tables(spark, source)).selectExpr(
         *ARM,
+        "full_date",
         "exposures",
         "conversion_rate",
-        f"{margin} AS ci_margin",
-        "conversion_rate - ci_margin AS ci_lower",
-        "conversion_rate + ci_margin AS ci_upper",
+        *_interval("ci", "conversion_rate", "exposures"),
+        "cumulative_rate",
+        *_interval("cumulative", "cumulative_rate", "arm_exposures"),
     )
 
 

@@ -4,18 +4,21 @@ Filters flow from a dimension to the facts that point to it, and never the other
 its dimension lacks falls under null when grouped, and drops out once that dimension is filtered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import col, expr, lit
 
-from tillhouse.functions.numbers import ratio, total_or_null
-from tillhouse.operators.frames import by_attribute
+from tillhouse.analytics.experiments import interval_margin
+from tillhouse.functions.dates import FIRST_DAY, LAST_DAY
+from tillhouse.functions.numbers import ratio, total, total_or_null
+from tillhouse.operators.frames import by_attribute, dated
 from tillhouse.operators.joins import lookup
-from tillhouse.schema import FACTS, SEGMENT_ATTRIBUTES, WAREHOUSE
+from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, FACTS, SEGMENT_ATTRIBUTES, WAREHOUSE
 from tillhouse.sources.tables import Source, Tables, open_tables
 
 
@@ -29,15 +32,28 @@ def _mean(column: str) -> str:
 
 
 _LIFT = f"{_arm_rate('treatment')} - {_arm_rate('control')}"
+_RATE = ratio("count_if(converted)", "count(DISTINCT user_id)")
+_MARGIN = interval_margin(_RATE, "count(*)")
+_CHURNED_SALES = {
+    "churned_buyers": "count(DISTINCT IF(churn_flag, customer_id, NULL))",
+    "churned_revenue": total("IF(churn_flag, revenue, NULL)"),
+    "churned_share": ratio(total("IF(churn_flag, revenue, NULL)"), "sum(revenue)"),
+}
+_DATE_PARTS = {"month_start": "trunc(full_date, 'MM')"}
+_ALL_CHURN = "fact_churn_unsliced"
+
+SALES_SUMS = ("quantity", "revenue", "cogs", "gross_profit")
 
 # The churn fact has one row per customer, so counting its rows counts distinct customers.
 MEASURES = {
     "fact_sales": {
-        "num_sales": "count(*)",
+        "num_sales": "coalesce(sum(num_sales), 0)",
+        "buyers": "count(DISTINCT customer_id)",
         "quantity": "sum(quantity)",
         "revenue": total_or_null("revenue"),
         "cogs": total_or_null("cogs"),
         "gross_profit": total_or_null("gross_profit"),
+        **_CHURNED_SALES,
     },
     "fact_churn": {
         "total_customers": "count(*)",
@@ -55,7 +71,10 @@ MEASURES = {
         "exposures": "count(*)",
         "test_users": "count(DISTINCT user_id)",
         "conversions": "count_if(converted)",
-        "conversion_rate": ratio("count_if(converted)", "count(DISTINCT user_id)"),
+        "conversion_rate": _RATE,
+        "ci_margin": _MARGIN,
+        "ci_lower": f"{_RATE} - {_MARGIN}",
+        "ci_upper": f"{_RATE} + {_MARGIN}",
         "control_rate": _arm_rate("control"),
         "treatment_rate": _arm_rate("treatment"),
         "lift": _LIFT,
@@ -68,7 +87,10 @@ _FACT_OF = {name: fact for fact, measures in MEASURES.items() for name in measur
 
 @dataclass(frozen=True)
 class Selection:
-    """The state of the slicers. None leaves one open; the days include both ends."""
+    """The state of the slicers. None leaves one open; the days include both ends.
+
+    ``products`` lists whole names, and ``product_words`` finds the names that contain any of the words.
+    """
 
     regions: Sequence[str] | None = None
     memberships: Sequence[str] | None = None
@@ -76,6 +98,15 @@ class Selection:
     experiments: Sequence[str] | None = None
     first_day: date | None = None
     last_day: date | None = None
+    channels: Sequence[str] | None = None
+    categories: Sequence[str] | None = None
+    products: Sequence[str] | None = None
+    product_words: Sequence[str] | None = None
+
+    @property
+    def days(self) -> tuple[date, date]:
+        """The first and last selected day of the calendar."""
+        return max(self.first_day or FIRST_DAY, FIRST_DAY), min(self.last_day or LAST_DAY, LAST_DAY)
 
     def conditions(self, fact: str) -> dict[str, Column]:
         """A condition per filtered attribute, for the slicers whose dimension ``fact`` points to."""
@@ -84,18 +115,23 @@ class Selection:
             "membership_status": self.memberships,
             "income_band": self.income_bands,
             "experiment_name": self.experiments,
+            "channel_name": self.channels,
+            "category": self.categories,
+            "product_name": self.products,
         }
         conditions = {name: col(name).isin(list(values)) for name, values in listed.items() if values is not None}
+        if self.product_words is not None:
+            found = reduce(or_, map(col("product_name").contains, self.product_words), lit(False))
+            conditions["product_name"] = conditions.get("product_name", lit(True)) & found
         if self.first_day or self.last_day:
-            conditions["full_date"] = expr(
-                f"full_date BETWEEN DATE '{self.first_day or date.min}' AND DATE '{self.last_day or date.max}'"
-            )
+            conditions["full_date"] = col("full_date").between(*self.days)
         reachable = {column for table in WAREHOUSE[fact].foreign_keys.values() for column in table.columns}
         return {name: condition for name, condition in conditions.items() if name in reachable}
 
-    def matches(self, fact: str) -> Column:
-        """Whether a row of :func:`with_attributes` is selected."""
-        return reduce(lambda both, condition: both & condition, self.conditions(fact).values(), lit(True))
+    def matches(self, fact: str, among: Collection[str] | None = None) -> Column:
+        """Whether a row of :func:`with_attributes` is selected, judging all attributes or those ``among`` some."""
+        judged = (condition for name, condition in self.conditions(fact).items() if among is None or name in among)
+        return reduce(and_, judged, lit(True))
 
 
 def measure_columns(*names: str) -> list[Column]:
@@ -104,10 +140,14 @@ def measure_columns(*names: str) -> list[Column]:
 
 
 def with_attributes(tables: Tables, fact: str, attributes: Sequence[str]) -> DataFrame:
-    """Every row of a fact with the given dimension columns. Only dimensions that hold one are joined."""
+    """Every row of a fact with the given dimension columns. Only dimensions that hold one are joined.
+
+    Besides its own columns, the calendar offers ``month_start``.
+    """
     rows, table = tables[fact], WAREHOUSE[fact]
     for key, dimension in table.foreign_keys.items():
-        wanted = [name for name in dimension.columns if name in attributes and name not in rows.columns]
+        offered = {name: name for name in dimension.columns} | (_DATE_PARTS if dimension is DIM_DATE else {})
+        wanted = [f"{offered[name]} AS {name}" for name in offered if name in attributes and name not in rows.columns]
         if wanted:
             members = tables[dimension.name].selectExpr(f"{dimension.key} AS {key}", *wanted)
             # A fact's own key is unique, so that join has no hot keys to look for.
@@ -117,14 +157,44 @@ def with_attributes(tables: Tables, fact: str, attributes: Sequence[str]) -> Dat
     return rows
 
 
+def customer_totals(tables: Tables, sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``sales`` counted and summed per customer and ``by`` columns.
+
+    Customer attributes among them are joined to these sums, so that even a walk-in account is only a few rows.
+    """
+    joined = [name for name in by if name not in sales.columns]
+    keys = dict.fromkeys(["customer_id", *(name for name in by if name in sales.columns)])
+    totals = sales.groupBy(*keys).agg(expr("count(*) AS num_sales"), *measure_columns(*SALES_SUMS))
+    if joined:
+        totals = totals.join(tables["dim_customer"].select("customer_id", *joined), "customer_id", "left")
+    return totals
+
+
+def with_churn_flag(tables: Tables, totals: DataFrame) -> DataFrame:
+    """Mark the rows of the customers who have churned, whenever they did: no slicer narrows these."""
+    churn = tables[_ALL_CHURN if _ALL_CHURN in tables else "fact_churn"]
+    return totals.join(churn.where("churn_flag").select("customer_id", "churn_flag"), "customer_id", "left")
+
+
 def sliced(spark: SparkSession, source: Source, selection: Selection) -> Tables:
-    """The warehouse with only the selected facts. Any report accepts it as its source."""
+    """The warehouse with only the selected facts. Any report accepts it as its source.
+
+    Dimensions are filtered first, and the days reach the facts' folders and Parquet scans.
+    """
     tables, facts = open_tables(spark, source), {}
     for fact in FACTS:
-        if fact.name in tables and (filtered := list(selection.conditions(fact.name))):
-            rows = with_attributes(tables, fact.name, filtered).where(selection.matches(fact.name))
-            facts[fact.name] = rows.selectExpr(*tables[fact.name].columns)
-    return open_tables(spark, [facts, tables])
+        if fact.name not in tables or not (filtered := selection.conditions(fact.name)):
+            continue
+        rows = tables[fact.name]
+        if "full_date" in filtered:
+            rows = dated(tables.around(fact.name, *selection.days), *selection.days)
+        for key, dimension in fact.foreign_keys.items():
+            if dimension is not DIM_DATE and filtered.keys() & dimension.columns:
+                members = tables[dimension.name].where(selection.matches(fact.name, dimension.columns))
+                rows = lookup(rows, members.selectExpr(f"{dimension.key} AS {key}"), key, "semi", spread_by=fact.key)
+        facts[fact.name] = rows.selectExpr(*tables[fact.name].columns)
+    unsliced = {_ALL_CHURN: tables["fact_churn"]} if "fact_churn" in facts else {}
+    return open_tables(spark, [facts, tables, unsliced])
 
 
 def summarize(spark: SparkSession, source: Source, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -138,10 +208,20 @@ def summarize(spark: SparkSession, source: Source, measures: Sequence[str], by:
     tables, parts = open_tables(spark, source), []
     for fact, known in MEASURES.items():
         if names := [name for name in measures if name in known]:
-            parts.append(with_attributes(tables, fact, by).groupBy(*by).agg(*measure_columns(*names)))
+            rows = measurable_sales(tables, names, by) if fact == "fact_sales" else with_attributes(tables, fact, by)
+            parts.append(rows.groupBy(*by).agg(*measure_columns(*names)))
     return side_by_side(parts, by).selectExpr(*by, *measures)
 
 
+def measurable_sales(tables: Tables, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Rows with the ``by`` columns over which these sales ``measures`` can be taken."""
+    of_sale = [name for name in by if name not in DIM_CUSTOMER.columns]
+    sales = with_attributes(tables, "fact_sales", of_sale)
+    if any(name in _CHURNED_SALES for name in measures):
+        return with_churn_flag(tables, customer_totals(tables, sales, by))
+    return sales.selectExpr("*", "1L AS num_sales") if of_sale == list(by) else customer_totals(tables, sales, by)
+
+
 def side_by_side(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """Line up summaries that have one row per ``by`` group. A null group matches a null group."""
     if len(parts) == 1:
@@ -154,8 +234,7 @@ def default_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """The sums and averages of all three facts, side by side for each customer region."""
     tables = open_tables(spark, source)
     # Sums of sums are sums, so the two large facts meet the dimension with one row per customer.
-    sales_sums = ["quantity", "revenue", "cogs", "gross_profit"]
-    sales = tables["fact_sales"].groupBy("customer_id").agg(*measure_columns(*sales_sums))
+    sales = tables["fact_sales"].groupBy("customer_id").agg(*measure_columns(*SALES_SUMS))
     tests = tables["fact_ab_test"].groupBy(expr("user_id AS customer_id")).agg(*measure_columns("revenue"))
 
     def by_region(rows: DataFrame, *measures: str) -> DataFrame:
@@ -163,7 +242,7 @@ def default_summaries(spark: SparkSession, source: Source) -> DataFrame:
         return located.groupBy("region").agg(*measure_columns(*measures))
 
     churn = by_region(tables["fact_churn"], "total_spend", "num_orders", "avg_engagement", "avg_satisfaction")
-    summary = side_by_side([by_region(sales, *sales_sums), churn, by_region(tests, "test_revenue")], ["region"])
+    summary = side_by_side([by_region(sales, *SALES_SUMS), churn, by_region(tests, "test_revenue")], ["region"])
     return summary.withColumnsRenamed({"avg_engagement": "engagement_score", "avg_satisfaction": "satisfaction_score"})
 
 
