@@ -1,13 +1,15 @@
 """What the quality jobs store, and flaws that the sample tables don't have."""
 
 import json
+from datetime import date, timedelta
 from decimal import Decimal
 
 from tests import builders as make
 from tests.comparison import ask, assert_same_rows, values
-from tillhouse import TableStore
+from tillhouse import TableStore, open_tables
 from tillhouse.feeds import SALES
-from tillhouse.quality import staging, warehouse
+from tillhouse.plans.repair import repair_warehouse
+from tillhouse.quality import reconciliation, staging, timeliness, warehouse
 
 
 def sound_tables():
@@ -71,3 +73,69 @@ def test_the_preview_shows_real_rows_up_to_the_limit(spark, tmp_path):
     preview = values(staging.staging_preview(spark, source), "table_name", "record")
     assert [name for name, _ in preview] == ["stg_churn", *["stg_sales"] * 3]
     assert json.loads(preview[-1][1]) | {"loaded_at": make.JANUARY} == make.staged_sale(cost=None)
+
+
+def test_sales_of_different_orders_are_not_copies(spark, tmp_path):
+    sales = open_tables(spark, make.write_tables(tmp_path, fact_sales=[make.sale(n) for n in range(6)]))["fact_sales"]
+    ordered = sales.selectExpr("*", "array('A', 'B', 'B', NULL, NULL, NULL)[int(sale_id)] AS order_id")
+    found = reconciliation.repeated_sales(spark, {"fact_sales": ordered})
+    assert values(found, "first_sale_id", "order_id", "copies", "surplus_revenue", "finding") == [
+        (1, "B", 2, 10, "confirmed"),
+        (3, None, 3, 20, "suspected"),
+    ]
+
+
+def test_each_customer_whose_churn_states_differ_is_named(spark, tmp_path):
+    in_dimension = {"agreed": True, "calm": False, "left": False, "returned": True, "unreported": True}
+    in_fact = {"agreed": True, "left": True, "returned": False, "stranger": False}
+    source = make.write_tables(
+        tmp_path,
+        dim_customer=[make.customer(name, is_churned=state) for name, state in in_dimension.items()],
+        fact_churn=[make.churn_fact(name, churn_flag=state) for name, state in in_fact.items()],
+    )
+    assert values(reconciliation.churn_state_reconciliation(spark, source), "customer_id", "finding") == [
+        ("left", "churned_in_fact_only"),
+        ("returned", "churned_in_dimension_only"),
+        ("stranger", "not_in_dimension"),
+        ("unreported", "not_in_fact"),
+    ]
+
+
+def test_lost_doubled_and_latest_missing_days_stand_out(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(days) for days in range(60)]
+    sizes = dict.fromkeys(days, 30) | {date(2024, 1, 20): 0, date(2024, 2, 2): 60}
+    keys = [int(f"{day:%Y%m%d}") for day, size in sizes.items() for _ in range(size)]
+    source = make.write_tables(tmp_path, fact_sales=[make.sale(n, date_key=key) for n, key in enumerate(keys)])
+    assert values(timeliness.unusual_sales_days(spark, source, date(2024, 3, 11)), "full_date", "finding") == [
+        (date(2024, 1, 20), "missing"),
+        (date(2024, 2, 2), "high"),
+        *((date(2024, 3, day), "missing") for day in range(1, 11)),
+    ]
+
+
+def test_a_repair_explains_every_row_it_sets_aside_and_leaves_nothing_to_repair(spark, tmp_path):
+    tables = sound_tables()
+    tables["dim_customer"] += [make.customer("gold", membership_status="Gold"), make.customer("far", region="x" * 51)]
+    tables["dim_channel"] += [{"channel_id": 4, "channel_name": "b"}]
+    tables["fact_sales"] += [make.sale(2, customer_id="new")]
+    tables["fact_sales"] += [make.sale(3, customer_id="lost", channel_id=4, quantity=0)]
+    tables["fact_churn"] += [make.churn_fact("new", churn_date=date(2024, 1, 1)), make.churn_fact("far")]
+    tables["fact_ab_test"] += [make.exposure(3, user_id="new", experiment_id=None), make.exposure(4, user_id="lost")]
+    repair_warehouse(spark, make.write_tables(tmp_path / "broken", **tables), tmp_path / "sound")
+
+    store = TableStore(spark, tmp_path / "sound")
+    assert values(store.read("dim_customer"), "customer_id", "region", "membership_status")[2:] == [
+        ("gold", "North", "Standard"),
+        ("new", "Unknown", "Standard"),
+    ]
+    assert {name: values(store.read(f"quarantine_{name}"), "reasons") for name in tables} == {
+        "dim_customer": ["region too long"],
+        "dim_product": [],
+        "dim_channel": ["duplicate channel_name"] * 2,
+        "dim_experiment": [],
+        "fact_sales": ["orphan channel_id; quantity not permitted"],
+        "fact_churn": ["churn_date set but churn_flag=false", "orphan customer_id"],
+        "fact_ab_test": ["orphan user_id"],
+    }
+    again = repair_warehouse(spark, tmp_path / "sound", tmp_path / "again")
+    assert set(values(again, "corrected", "inserted", "quarantined")) == {(0, 0, 0)}

@@ -11,9 +11,10 @@ from tillhouse.analytics import (
     measures,
     revenue,
     sketches,
+    slices,
 )
 from tillhouse.models import churn_risk, clusters, customer_value, forecast, recommendations, segments, uplift
-from tillhouse.plans import backfill, dashboard, orders, publishing, table_loads, warehouse_load
+from tillhouse.plans import backfill, dashboard, history, orders, publishing, repair, table_loads, warehouse_load
 from tillhouse.quality import reconciliation, staging, timeliness, warehouse
 
 SUBJECTS = {
@@ -31,6 +32,8 @@ SUBJECTS = {
         table_loads.load_fact_sales,
         table_loads.upsert_fact_churn,
         table_loads.load_fact_ab_test,
+        history.customer_profile_history,
+        repair.repair_warehouse,
     ],
     "Publishing": [
         publishing.publish_analytics_reports,
@@ -72,6 +75,7 @@ SUBJECTS = {
         revenue.retail_kpi_growth,
         measures.default_summaries,
         measures.slicer_values,
+        slices.sliced_sales,
     ],
     "Churn": [
         churn.churn_kpis,
@@ -85,6 +89,7 @@ SUBJECTS = {
         churn.churn_trend,
         churn.churn_seasonality,
         churn.churned_revenue,
+        slices.churned_revenue_breakdown,
         churn.churn_influencers,
         churn.churn_survival,
     ],
@@ -96,6 +101,7 @@ SUBJECTS = {
         experiments.ab_matrix,
         experiments.ab_trend,
         experiments.ab_confidence_interval,
+        experiments.ab_interval_trend,
         experiments.ab_lift_by_segment,
         experiment_validity.ab_assignment_audit,
         experiment_validity.experiment_overlap,

@@ -19,6 +19,7 @@ from tillhouse.catalog import JOBS, SUBJECTS
 from tillhouse.feeds import AB_TEST, CHURN, FEEDS, SALES, Feed
 from tillhouse.plans.database_import import import_database_tables
 from tillhouse.plans.end_to_end import files_to_reports_run
+from tillhouse.plans.refresh import scheduled_refresh_run
 from tillhouse.plans.staging import stage_csv_files
 from tillhouse.quality.checks import ConstraintViolation
 from tillhouse.session import build_session
@@ -28,7 +29,7 @@ from tillhouse.sources.tables import MissingTable, open_tables
 from tillhouse.streaming import churn, experiments, monitor, sales
 from tillhouse.streaming.runner import small_state_session, stream_feed
 
-_SETTING_TYPES = {int: int, float: float, date: date.fromisoformat}
+_SETTING_TYPES = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _STREAMS = (
@@ -104,14 +105,18 @@ def _parser() -> argparse.ArgumentParser:
         from_files.add_argument("landing", help="a folder with sales/, churn/ and ab_test/")
         from_files.add_argument("target")
 
+    refresh = command("refresh", _refresh, "stage new files, merge them, check the result and refresh the dashboard")
+    refresh.add_argument("landing", help="a folder with sales/, churn/ and ab_test/")
+    refresh.add_argument("target")
+    refresh.add_argument("--source", default=[], **source)
+
     measure = command("measure", _measure, "compute dashboard measures for any grouping and selection")
     measure.add_argument("measures", nargs="+", choices=[name for known in MEASURES.values() for name in known])
     measure.add_argument("--source", required=True, **source)
     measure.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
-    for slicer in ("--regions", "--memberships", "--income-bands", "--experiments"):
-        measure.add_argument(slicer, nargs="+")
-    for slicer in ("--first-day", "--last-day"):
-        measure.add_argument(slicer, type=date.fromisoformat)
+    for slicer in fields(Selection):
+        kind = {"type": _SETTING_TYPES[slicer.type]} if slicer.type in _SETTING_TYPES else {"nargs": "+"}
+        measure.add_argument(f"--{slicer.name.replace('_', '-')}", **kind)
 
     sql = command("sql", lambda spark, o: run_sql(spark, o.source, o.query), "run Spark SQL over any stored tables")
     sql.add_argument("query")
@@ -147,7 +152,7 @@ def _list_jobs() -> None:
 
 def _job_settings(job: Callable, assignments: Sequence[str], target: str | None) -> dict[str, object]:
     parameters = inspect.signature(job).parameters
-    types = {name: type(parameter.default) for name, parameter in parameters.items()}
+    types = {name: parameter.annotation for name, parameter in parameters.items()}
     readers = {name: _SETTING_TYPES[kind] for name, kind in types.items() if kind in _SETTING_TYPES}
     if target and "target" not in parameters:
         raise ValueError(f"{job.__name__} publishes nothing; use --output to save its result")
@@ -164,6 +169,10 @@ def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return summarize(spark, sliced(spark, options.source, selection), options.measures, options.by)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return scheduled_refresh_run(spark, options.landing, options.target, options.source)
+
+
 def _import_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     return import_database_tables(spark, Database(options.url, options.schema, properties), options.target)

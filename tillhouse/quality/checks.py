@@ -1,7 +1,7 @@
 """Warehouse checks as data, and one function that evaluates any set of them together."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,9 @@ from tillhouse.functions.dates import CALENDAR_DAYS
 from tillhouse.functions.numbers import money, total
 from tillhouse.functions.text import one_of
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import ARMS, FACTS, INCOME_BANDS, STANDARD_CHANNELS, WAREHOUSE, Attribute, Table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 
 
@@ -186,6 +188,37 @@ def constraint_checks(table: Table) -> list[Check]:
     return checks
 
 
+def with_faults(rows: DataFrame, table: Table, dimensions: Tables, unchecked: Collection[str] = ()) -> DataFrame:
+    """Add ``reasons``: which of :func:`constraint_checks` and the business rules each row breaks; empty if none.
+
+    Foreign keys are looked up in ``dimensions``, except the ``unchecked`` ones.
+    """
+    judged, faults = rows, {}
+
+    def mark(column: str, values: DataFrame, name: str) -> DataFrame:
+        return lookup(judged, values.toDF(column).selectExpr("*", f"true AS {name}"), column, "left")
+
+    for column in table.attributes:
+        name = column.name
+        if not column.nullable:
+            faults[f"NULL {name}"] = f"{name} IS NULL"
+        if column.width:
+            faults[f"{name} too long"] = f"length({name}) > {column.width}"
+        if permitted := _permitted(column):
+            faults[f"{name} not permitted"] = f"NOT ({permitted})"
+        else:
+            faults |= {rule.finding: rule.broken_when for rule in RULES if (rule.table, rule.column) == (table.name, name)}
+        if column.unique or name == table.key:
+            repeated = materialize(rows.groupBy(name).count().where("count > 1").select(name))
+            judged = mark(name, repeated, f"repeated_{name}")
+            faults[f"duplicate {name}"] = f"repeated_{name}"
+        if column.refers_to and name not in unchecked:
+            judged = mark(name, dimensions[column.refers_to].select(WAREHOUSE[column.refers_to].key), f"known_{name}")
+            faults[f"orphan {name}"] = f"{name} IS NOT NULL AND known_{name} IS NULL"
+    reasons = ", ".join(f"IF({broken}, '{finding}', NULL)" for finding, broken in faults.items())
+    return judged.selectExpr(*rows.columns, f"concat_ws('; ', {reasons}) AS reasons")
+
+
 def _permitted(column: Attribute) -> str:
     limits = {">=": column.minimum, "<=": column.maximum}
     conditions = [f"{column.name} {relation} {limit}" for relation, limit in limits.items() if limit is not None]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from tillhouse.feeds import SALES
-from tillhouse.functions.numbers import money, total
+from tillhouse.functions.numbers import money
 from tillhouse.functions.text import parse
 from tillhouse.operators.validation import valid_rows
 from tillhouse.schema import FACT_SALES, MONEY, MONEY_TOTAL
@@ -54,30 +54,43 @@ def churn_spend_reconciliation(spark: SparkSession, source: Source) -> DataFrame
 def repeated_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales that agree in everything but their id, as a file loaded twice leaves them.
 
-    One row per set of copies, with the id loaded first and the revenue that the others add.
+    One row per set of copies, with the id loaded first and the revenue that the others add. Sales of different
+    orders are never copies. Where the fact has no ``order_id`` to tell, a customer may simply have bought the same
+    twice in a day, so the ``finding`` is only ``suspected`` instead of ``confirmed``.
     """
-    content = [column for column in FACT_SALES.columns if column != FACT_SALES.key]
-    copies = open_tables(spark, source)["fact_sales"].groupBy(*content)
+    sales = open_tables(spark, source)["fact_sales"]
+    if "order_id" not in sales.columns:
+        sales = sales.selectExpr("*", "string(NULL) AS order_id")
+    copies = sales.groupBy("order_id", *(column for column in FACT_SALES.columns if column != FACT_SALES.key))
     repeated = copies.agg(expr("min(sale_id) AS first_sale_id"), expr("count(*) AS copies")).where("copies > 1")
     return repeated.selectExpr(
         "first_sale_id",
+        "order_id",
         "customer_id",
         "product_id",
         "date_key",
         "copies",
         f"{money('revenue * (copies - 1)')} AS surplus_revenue",
+        "IF(order_id IS NULL, 'suspected', 'confirmed') AS finding",
     )
 
 
 def churn_state_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers by their churn state in the dimension and in the fact; null where a table lacks them.
+    """Each customer whose churn state differs between the dimension and the fact, with the ``finding``.
 
-    Loads set both from the same flag, so any row that is not ``consistent`` shows a missed update.
+    Loads set both from the same flag, so every row shows a missed update. A customer without a fact row counts as
+    not churned there.
     """
     tables = open_tables(spark, source)
     states = tables["dim_customer"].join(tables["fact_churn"], "customer_id", "full")
-    return states.groupBy("is_churned", "churn_flag").agg(
-        expr("is_churned <=> coalesce(churn_flag, false) AS consistent"),
-        expr("count(*) AS customers"),
-        expr(f"{total('total_spend')} AS total_spend"),
+    return states.where("NOT is_churned <=> coalesce(churn_flag, false)").selectExpr(
+        "customer_id",
+        "is_churned",
+        "churn_flag",
+        "churn_date",
+        "total_spend",
+        """CASE WHEN is_churned IS NULL THEN 'not_in_dimension'
+                WHEN churn_flag IS NULL THEN 'not_in_fact'
+                WHEN churn_flag THEN 'churned_in_fact_only'
+                ELSE 'churned_in_dimension_only' END AS finding""",
     )

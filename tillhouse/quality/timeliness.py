@@ -1,5 +1,7 @@
 """Did the sales arrive in time, and did they all arrive once?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -30,10 +32,12 @@ def sales_delivery_lag(spark: SparkSession, source: Source) -> DataFrame:
     return lags.selectExpr("*", f"{ratio(so_far, 'sum(num_sales) OVER (PARTITION BY channel)')} AS share_arrived")
 
 
-def unusual_sales_days(spark: SparkSession, source: Source) -> DataFrame:
+def unusual_sales_days(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Days with far fewer or more sales than usual, as a lost or doubled delivery leaves them.
 
-    A day's norm is the median of its weekday over the four weeks on each side and itself.
+    A day's norm is the median of its weekday over the four weeks on each side and itself. Days run to
+    the last sale or, given ``as_of``, on to the day before that. Those after the last sale have the norm of the
+    weeks before it, so that a feed which has stopped stays ``missing`` however long ago that was.
     """
     sold = materialize(daily_totals(open_tables(spark, source)).selectExpr("full_date", "sales_count AS num_sales"))
     days = date_spine(sold, "full_date", "DAY").join(sold, "full_date", "left").fillna(0)
@@ -45,5 +49,18 @@ def unusual_sales_days(spark: SparkSession, source: Source) -> DataFrame:
         "(around[int((size(around) - 1) DIV 2)] + around[int(size(around) DIV 2)]) / 2 AS usual_sales",
         "CASE WHEN num_sales = 0 THEN 'missing' WHEN num_sales < usual_sales THEN 'low' ELSE 'high' END AS finding",
     )
+    if as_of:
+        compared = compared.unionByName(_silent_days(compared, as_of)).where(f"full_date < DATE '{as_of}'")
     tolerance = f"greatest({_UNUSUAL_DEVIATIONS} * sqrt(usual_sales + 1), {_UNUSUAL_SHARE} * usual_sales)"
     return compared.where(f"abs(num_sales - usual_sales) > {tolerance}")
+
+
+def _silent_days(compared: DataFrame, as_of: date) -> DataFrame:
+    """The days after the last sale, each with the last norm of its weekday."""
+    latest = compared.groupBy(expr("weekday(full_date)")).agg(expr("max(struct(full_date, usual_sales)) AS last"))
+    return latest.where(f"last.full_date + 7 < DATE '{as_of}'").selectExpr(
+        f"explode(sequence(last.full_date + 7, DATE '{as_of}', INTERVAL 7 DAYS)) AS full_date",
+        "0L AS num_sales",
+        "last.usual_sales",
+        "'missing' AS finding",
+    )
