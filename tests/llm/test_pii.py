@@ -37,10 +37,13 @@ def plain_spans(text):
         luhn = sum(sum(map(int, str(digit * (1 + place % 2)))) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def tagged(tagger, text):
@@ -53,8 +56,8 @@ def tagger(spark, small):
 
 
 def test_pattern_spans_always_stay(tagger):
-    pieces = ["a", "é🙂", "@", "b.c", ".", "_", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.3.4", "\n", "Dr. X"]
-    pieces += ["4111 1111-1111 1111", "+1 (974) 555-3436", "x@y.z", "”"]
+    pieces = ["a", "é🙂", "@", "b.c", ".", "_", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.3.4", "\n"]
+    pieces += ["Dr. X", "4111 1111-1111 1111", "+1 (974) 555-3436", "x@y.z", "”"]
     texts = ["".join(random.Random(seed).choices(pieces, k=seed % 25)) for seed in range(4000)]
     found = tagger.spans(Texts.of(pa.array(texts)))
     assert [[span for span in spans if span.kind in KINDS] for spans in found] == list(map(plain_spans, texts))
@@ -96,7 +99,8 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
     for skips, tolerance in (([(0, 3)], 1e-5), ([(0, 3), (2, 4)], 0.02)):
         exact = np.zeros((3, 5))
         for labels in product(range(3), repeat=5):
-            pairs = [table[labels[a], labels[b]] for table, edges in zip(crf.pairwise, (chain, skips)) for a, b in edges]
+            tables = zip(crf.pairwise, (chain, skips))
+            pairs = [table[labels[a], labels[b]] for table, edges in tables for a, b in edges]
             exact[labels, range(5)] += np.exp(crf.unary[labels, range(5)].sum() + sum(pairs))
         graph = Graph(np.arange(5)[None], np.array(chain).T, np.array(skips).T)
         assert np.abs(crf.marginals(graph) - exact / exact.sum(axis=0)).max() < tolerance

@@ -47,7 +47,8 @@ def test_empty_tables_give_no_rows(spark):
 
 def test_only_finite_embeddings_are_quantized(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [])]
-    assert bag(quantize(small_table(spark, rows, "vec_id long, embedding array<float>"))) == bag([(1, [128, -1]), (6, [])])
+    embeddings = small_table(spark, rows, "vec_id long, embedding array<float>")
+    assert bag(quantize(embeddings)) == bag([(1, [128, -1]), (6, [])])
 
 
 def test_neighbours_in_the_sample(spark, small):

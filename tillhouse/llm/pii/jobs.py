@@ -50,8 +50,8 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     @arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
-        found = tagger.spans(Texts.of(texts))
-        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], pa.string())
+        found = zip(texts, tagger.spans(Texts.of(texts)))
+        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
     return docs.withColumn("text", coalesce(changed(expr(TEXT)), col("text")))
 

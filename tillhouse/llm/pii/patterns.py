@@ -20,6 +20,11 @@ def passes_luhn(digits: bytes) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * value, 10)) for value in values[1::2])) % 10 == 0
 
 
+def _is_card(match: bytes) -> bool:
+    digits = digits_of(match)
+    return 12 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _is_address(match: bytes) -> bool:
     parts = [part.lstrip(b"0") for part in match.split(b".")]
     return all(len(part) < 3 or (len(part) == 3 and part <= b"255") for part in parts)
@@ -31,7 +36,7 @@ _NON_DIGITS = bytes(set(range(256)) - set(b"0123456789"))
 _RULES = {
     "email": (rb"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", bool),
     "ip": (rb"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
-    "card": (rb"[0-9](?:[ -]?[0-9])++", lambda match: 12 <= len(digits := digits_of(match)) <= 19 and passes_luhn(digits)),
+    "card": (rb"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": (rb"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits_of(match)) <= 15),
 }
 _COMPILED = [(kind, regex.compile(pattern), accepts) for kind, (pattern, accepts) in _RULES.items()]

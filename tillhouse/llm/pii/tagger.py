@@ -127,7 +127,8 @@ class _Nodes:
         continues = np.zeros(len(labels) + 1, bool)
         continues[chain[1]] = labels[chain[0]] == labels[chain[1]]
         firsts, lasts = (np.flatnonzero((labels > 0) & ~edge) for edge in (continues[:-1], continues[1:]))
-        for row, start, end, label in zip(self._owners[firsts], self._starts[firsts], self._ends[lasts], labels[firsts]):
+        stretches = zip(self._owners[firsts], self._starts[firsts], self._ends[lasts], labels[firsts])
+        for row, start, end, label in stretches:
             base = self._texts.offsets[row]
             start -= LABELS[label] == "phone" and start > base and self._texts.data[start - 1] in b"(+"
             spans.setdefault(row, []).append(Span(ADDED_KINDS[label - 1], start - base, end - base))
@@ -142,7 +143,8 @@ class _Nodes:
             name = token.partition(b"@")[0]
             digits = digits_of(name)
             keys[node] = zlib.crc32(digits[-_SIMILAR_DIGITS:] if len(digits) >= _SIMILAR_DIGITS else name)
-            shapes[node] = 8 * (min(len(digits) // 3, 6) + 1) + 4 * token.islower() + 2 * (b"." in token) + (name != token)
+            traits = 4 * token.islower() + 2 * (b"." in token) + (name != token)
+            shapes[node] = 8 * (min(len(digits) // 3, 6) + 1) + traits
         return keys, shapes
 
     def _chain_edges(self) -> np.ndarray:

@@ -82,7 +82,8 @@ class OrdinalModel:
         """
         tails = self._tails(col("score"))
         tail = tails[-1 if least_grade is None else least_grade]
-        verdicts = {"expected_grade": sum(tails[1:]), "tail_probability": tail, "keep": _passes(tail, least_probability)}
+        keep = _passes(tail, least_probability)
+        verdicts = {"expected_grade": sum(tails[1:]), "tail_probability": tail, "keep": keep}
         return docs.withColumn("score", self._score(docs)).withColumns(verdicts)
 
     def select(self, docs: DataFrame, least_grade: int | None = None, least_probability: float = 0.5) -> DataFrame:

@@ -163,6 +163,7 @@ def _ranked(
     keys = [*within, "band"]
     banded = rows.selectExpr("*", f"{band} AS band")
     groups = f"PARTITION BY {', '.join(within)}" if within else ""
-    offsets = banded.groupBy(*keys).count().selectExpr(*keys, f"sum(count) OVER ({groups} ORDER BY band) - count AS base")
+    sizes = banded.groupBy(*keys).count()
+    offsets = sizes.selectExpr(*keys, f"sum(count) OVER ({groups} ORDER BY band) - count AS base")
     rank = f"base + row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - 1 AS {name}"
     return banded.join(broadcast_if_few(offsets, most_bands), keys).selectExpr(*rows.columns, rank)

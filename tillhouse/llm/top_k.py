@@ -36,7 +36,9 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return embeddings.where(finite).selectExpr("vec_id", vector)
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, bins: int = BINS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int, bins: int = BINS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each query's ``k`` candidates of highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, a query with fewer candidates
@@ -99,12 +101,13 @@ def _score_tile(reduce: Callable, number: type, searches: pa.Table, candidates:
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
     asked, offered = _matrix(searches["vector"], number), _matrix(candidates["vector"], number)
+    state = {name: searches[name].to_numpy() for name in ("query_id", "low", "high", "wanted")}
     depth = min(asked.shape[1], offered.shape[1])
 
     def parts() -> Iterator[pa.Table]:
         step = _SCORES_AT_ONCE // max(len(ids), BINS) + 1
         for first in range(0, max(len(searches), 1), step):
-            some = {name: searches[name][first : first + step].to_numpy() for name in ("query_id", "low", "high", "wanted")}
+            some = {name: column[first : first + step] for name, column in state.items()}
             scores = (asked[first : first + step, :depth] @ offered[:, :depth].T).astype(np.int64)
             in_reach = (scores >= some["low"][:, None]) & (ids != some["query_id"][:, None])
             yield reduce(some, ids, scores, in_reach)
