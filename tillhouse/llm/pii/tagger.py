@@ -46,6 +46,7 @@ _TEMPLATES = (
     np.zeros(len(CUES) + 1, bool),
     np.arange(len(LABELS)) > 0,
     np.tile(_ANNOUNCES, (2, len(_GAP_BYTES) + 1, 1)),
+    np.tile(_ANNOUNCES, (2, len(_GAP_BYTES) + 1, 1)),
     np.tile(_ANNOUNCES, (2, 2, 1)),
 )
 
@@ -108,18 +109,23 @@ class _Nodes:
 
     def graph(self) -> Graph:
         keys, shapes = self._keys_and_shapes()
-        skips, is_later = self._skip_edges(keys)
-        is_word, cues = shapes < 2, self._cues(back=1)
+        chain, is_word, gaps, cues = self._chain_edges(), shapes < 2, self._gaps(), self._cues(back=1)
+        # A family name stands behind the same cue as the given name before it.
+        handed_on = np.zeros((2, len(keys)), np.int64)
+        handed_on[:, chain[1]] = gaps[chain[0]], cues[chain[0]]
+        far_cues = self._cues(back=2)
+        skips, is_later = self._skip_edges(keys, 4 * (self.detected > 0) + 2 * _ANNOUNCES[cues] + _ANNOUNCES[far_cues])
         values = [
             (shapes, is_later),
             (self._cues(back=0),),
             (self.detected,),
-            (is_word, self._gaps(), cues),
-            (is_word, cues == len(CUES), self._cues(back=2)),
+            (is_word, gaps, cues),
+            (is_word, *handed_on),
+            (is_word, cues == len(CUES), far_cues),
         ]
         bases = offsets_of([template.size for template in _TEMPLATES])
         features = [base + np.ravel_multi_index(value, t.shape) for base, value, t in zip(bases, values, _TEMPLATES)]
-        return Graph(np.array(features), self._chain_edges(), skips)
+        return Graph(np.array(features), chain, skips)
 
     def with_spans_of(self, labels: np.ndarray, chain: np.ndarray) -> dict[int, list[Span]]:
         """The patterns' spans by text, and one for each stretch of chained nodes with the same label."""
@@ -154,9 +160,12 @@ class _Nodes:
         left = np.flatnonzero(spaced & ~changes(self._owners)[1:])
         return np.array([left, left + 1])
 
-    def _skip_edges(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join each mention to the previous and the first: two edges at most, yet all are two steps apart."""
-        order = np.lexsort((keys, self._owners))
+    def _skip_edges(self, keys: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join each mention to the previous and the first: it adds two edges at most, yet all are two steps apart.
+
+        Loops amplify what the first mention believes, so the one in the most ``telling`` place counts as first.
+        """
+        order = np.lexsort((-telling, keys, self._owners))
         begins = changes(keys[order]) | changes(self._owners[order])
         later = np.flatnonzero(~begins)
         distant = later[~begins[later - 1]]
