@@ -193,7 +193,7 @@ def with_faults(rows: DataFrame, table: Table, dimensions: Tables, unchecked: Co
 
     Foreign keys are looked up in ``dimensions``, except the ``unchecked`` ones.
     """
-    judged, faults = rows, {}
+    judged, faults, rules = rows, {}, [rule for rule in RULES if rule.table == table.name]
 
     def mark(column: str, values: DataFrame, name: str) -> DataFrame:
         return lookup(judged, values.toDF(column).selectExpr("*", f"true AS {name}"), column, "left")
@@ -207,7 +207,7 @@ def with_faults(rows: DataFrame, table: Table, dimensions: Tables, unchecked: Co
         if permitted := _permitted(column):
             faults[f"{name} not permitted"] = f"NOT ({permitted})"
         else:
-            faults |= {rule.finding: rule.broken_when for rule in RULES if (rule.table, rule.column) == (table.name, name)}
+            faults |= {rule.finding: rule.broken_when for rule in rules if rule.column == name}
         if column.unique or name == table.key:
             repeated = materialize(rows.groupBy(name).count().where("count > 1").select(name))
             judged = mark(name, repeated, f"repeated_{name}")

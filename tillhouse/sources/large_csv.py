@@ -58,7 +58,9 @@ def _placed(scan: DataFrame) -> DataFrame:
         expr("max(begun_inside) AS begun_inside"),
     )
     earlier = f"coalesce(sum(IF(if_outside, begun_inside, begun_outside)) OVER ({_ALONG_FILE} {_EARLIER}), 0)"
-    blocks = _with_states(summaries, _ALONG_FILE).selectExpr("path", "block", "if_outside AS entered", f"{earlier} AS base")
+    blocks = _with_states(summaries, _ALONG_FILE).selectExpr(
+        "path", "block", "if_outside AS entered", f"{earlier} AS base"
+    )
     return both_ways.join(blocks, ["path", "block"]).selectExpr(
         "file",
         "block",
