@@ -1,9 +1,11 @@
-"""The public tokenizer that the tests compare with."""
+"""The public tokenizer that the tests compare with, and a watch on what is sent to the executors."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from tillhouse.llm.vocabulary import DEFAULT_FILE
@@ -17,3 +19,16 @@ def tokenizer_file() -> Path:
 @pytest.fixture(scope="session")
 def tokenizer(tokenizer_file: Path) -> Tokenizer:
     return Tokenizer.from_file(str(tokenizer_file))
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_copy_of_the_library(monkeypatch: pytest.MonkeyPatch) -> None:
+    """The subpackage travels with its tasks, so these must not refer to any other part of the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
+        pickled = dumps(serializer, task)
+        assert not re.findall(rb"tillhouse\.(?!llm)\w+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

@@ -71,7 +71,7 @@ def test_only_clean_rows_stay_when_nothing_may_be_broadcast(spark, monkeypatch,
 
 
 def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path):
-    texts = ["the quick brown fox", "the quick and brown fox", "brown quick fox", "quick a b c d brown fox", "quick"]
+    texts = ["the quick brown fox", "the quick and brown fox", "brown quick fox", "quick a b brown fox", "quick brown"]
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path))
     index = PositionalIndex.open(spark, str(tmp_path))
     queries = small_table(spark, [("q", "Quick, brown fox"), ("none", "")], "query_id string, text string")

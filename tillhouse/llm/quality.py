@@ -91,17 +91,17 @@ class OrdinalModel:
         tail = self._tails(self._score(docs))[-1 if least_grade is None else least_grade]
         return docs.where(_passes(tail, least_probability))
 
-    def scores(self, texts: Texts) -> np.ndarray:
-        features, sizes = hashed_features(texts)
-        known, places = _find(self.features, features)
-        return np.bincount(np.repeat(np.arange(texts.rows), sizes)[known], self.weights[places], texts.rows)
-
     def _score(self, docs: DataFrame) -> Column:
         use_small_batches(docs.sparkSession)
+        # Tasks get just the two arrays, not this class with the job that fits it.
+        weighted, weights = self.features, self.weights
 
         @arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.scores(Texts.of(texts)), pa.float64())
+            features, sizes = hashed_features(Texts.of(texts))
+            known, places = _find(weighted, features)
+            owners = np.repeat(np.arange(len(texts)), sizes)
+            return pa.array(np.bincount(owners[known], weights[places], len(texts)), pa.float64())
 
         return score(expr(TEXT))
 
