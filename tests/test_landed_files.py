@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, values
 from tests.csv_model import csv_text, data_records, faults, staged_rows
 from tillhouse import TableStore
 from tillhouse.feeds import AB_TEST, FEEDS, SALES
-from tillhouse.plans.staging import stage_csv_files
+from tillhouse.plans.staging import stage_csv_files, stage_new_files
 from tillhouse.quality.staging import landing_file_audit
 from tillhouse.sources.csv_files import fault_counts, read_records, refused_files
 from tillhouse.sources.literals import small_table
@@ -182,6 +182,16 @@ def test_all_readers_agree_on_stray_quotes_carriage_returns_and_endless_lines(sp
     assert ingested_sales(spark, tmp_path / "live").count() == 16
 
 
+def test_files_of_a_full_staging_are_not_appended_again(spark, tmp_path):
+    def file(name):
+        return {"feed": AB_TEST.name, "file_name": f"{name} +%.csv", "csv_text": f"header\n{name},b,c,d,e,f,g,h"}
+
+    stage_csv_files(spark, land(tmp_path / "landing", [file("first")]), tmp_path / "staging")
+    store = TableStore(spark, tmp_path / "staging")
+    stage_new_files(store, land(tmp_path / "landing", [file("second")]))
+    assert values(store.read(AB_TEST.table), "user_id") == ["first", "second"]
+
+
 def test_unfinished_uploads_are_listed_beside_the_refused_files(spark, tmp_path):
     names = [".hidden.csv", "_upload.csv"]
     landing = land(tmp_path / "landing", [{"feed": "sales", "file_name": name, "csv_text": "h\nx"} for name in names])

@@ -44,13 +44,13 @@ def stage_csv_files(
 
 
 def stage_new_files(store: TableStore, landing: Folder, arrivals: DataFrame | None = None) -> None:
-    """Append the files that this function hasn't put into ``store`` before, and publish. No other file is opened."""
+    """Append the files whose records ``store`` has neither staged nor refused, and publish. No other is opened."""
     spark, landing = store.spark, _existing(store.spark, landing)
 
     def stage(feed: Feed) -> None:
         folder, log = f"{landing}/{feed.name}", _file_log(feed)
         listed = file_paths(spark, folder)
-        new = store.append(log, listed.join(store.read(log), "file_path", "anti") if log in store else listed)
+        new = listed.join(store.read(log), "file_path", "anti") if log in store else listed
         # These paths are part of the folder's listing, which Spark holds in one place anyway.
         paths = [row.file_path for row in new.collect()]
         if paths or feed.table not in store:
@@ -82,9 +82,10 @@ def _file_log(feed: Feed) -> str:
 def _append_files(
     store: TableStore, folder: str, feed: Feed, arrivals: DataFrame | None, only: Collection[str] | None = None
 ) -> None:
-    # The text is parsed once. Finding the refusals then reads only file names and flags.
+    # The text is parsed once. The refusals and the log then read only file names and flags.
     records = materialize(read_records(store.spark, folder, feed, only=only))
-    refused = refuse(store, folder, feed, records)
+    log_files = partial(store.append, _file_log(feed), records.select("file_path").distinct())
+    refused, _ = run_together(store.spark, [partial(refuse, store, folder, feed, records), log_files])
     if arrivals is None:
         arrivals = empty_table(store.spark, "feed string, file_name string, arrived_at timestamp_ntz")
     stamps = arrivals.where(f"feed = '{feed.name}'").selectExpr("file_name", "arrived_at")
