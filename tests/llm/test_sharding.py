@@ -54,5 +54,12 @@ def test_full_shards_improve_by_swaps(spark, caplog):
     assert "stopped after 0 steps" in caplog.text
 
 
+def test_the_result_does_not_depend_on_broadcasting(spark, monkeypatch, no_broadcasts):
+    docs = documents(spark, [(number, "hot" if number % 3 == 0 else str(number // 2)) for number in range(7000)])
+    broadcasting = bag(shard_documents(docs, 2))
+    monkeypatch.setattr("tillhouse.llm.workspace.MAX_BROADCAST_ROWS", 0)
+    assert bag(shard_documents(docs, 2)) == broadcasting
+
+
 def test_no_rows_give_no_rows(spark):
     assert shard_documents(documents(spark, []), 5).collect() == []

@@ -9,12 +9,14 @@ nothing anywhere, so they count as room, and fill it at the end.
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from tillhouse.llm.corpus import DIGEST, id_and_text
-from tillhouse.llm.workspace import Workspace, broadcast_if_few
+from tillhouse.llm.workspace import Workspace, broadcast_if_few, is_few
+from tillhouse.operators.joins import lookup, salted_join
 
 ID_BYTES = 8
 
@@ -46,8 +48,8 @@ def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None
         layout = _Layout(rows.count(), shards, work)
         band = f"pmod(xxhash64(doc_id, digest), {layout.bands})"
         nodes = work.keep(_ranked(rows, "node", [], band, "doc_id, digest", layout.bands))
-        placed = layout.propagate(_equal_texts(nodes) if links is None else _between_nodes(links, nodes), max_steps)
-        filled = layout.fill(nodes.drop("digest"), placed)
+        pairs = _equal_texts(nodes, work) if links is None else _between_nodes(links, nodes)
+        filled = layout.fill(nodes.drop("digest"), layout.propagate(pairs, max_steps))
         band = f"pmod(xxhash64(node), {layout.bands})"
         slotted = _ranked(work.keep(filled), "slot", ["shard"], band, "node", shards * layout.bands)
         return work.result(slotted.selectExpr("doc_id", "size", "text_crc32", "CAST(shard AS int) AS shard", "slot"))
@@ -62,70 +64,68 @@ class _Layout:
         self._capacity = f"{size // shards}L + IF(shard < {size % shards}, 1, 0)"
 
     def propagate(self, links: DataFrame, max_steps: int) -> DataFrame:
-        """The ``shard`` of each ``node`` that has a link."""
+        """The ``shard`` of each ``node`` that has a link, once no quota admits another move."""
         # A node also hears from itself, which tells it its own shard without another join.
         both_ways = "stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)"
         edges = self.work.keep(links.where("a != b").selectExpr(both_ways).distinct())
-        heard = edges.selectExpr("*", f"neighbour % {self.shards} AS shard")
-        cuts = []
-        while True:
-            wishes = self.work.keep(_wishes(heard))
-            cut, wishing = wishes.selectExpr("sum(degree - at_home)", "count(target)").first()
-            cuts.append(cut)
-            # Both orders of precedence get their turn before a standstill counts.
-            if not wishing or cuts[-3:] == [cut] * 3:
+        wishes = self.work.keep(_wishes(edges.selectExpr("*", f"neighbour % {self.shards} AS shard")))
+        for step in count():
+            linked, wishing = wishes.selectExpr("count(*)", "count(target)").first()
+            if not wishing:
                 break
-            if len(cuts) > max_steps:
-                log.warning("Label propagation stopped after %d steps with %d links cut", max_steps, cut // 2)
+            room = broadcast_if_few(self.work.keep(self._room(wishes).toDF("target", "room")), self.shards)
+            movers = self.work.keep(_independent(wishes.join(room, "target"), wishing, edges))
+            quotas = self.work.keep(_quotas(movers))
+            if quotas.isEmpty():
                 break
-            movers = self.work.keep(_independent(wishes, edges, hubs_first=len(cuts) % 2 == 0))
-            moved = wishes.select("node", "shard").join(self._admitted(movers, wishes), "node", "left")
-            heard = edges.join(moved.selectExpr("node AS neighbour", "coalesce(target, shard) AS shard"), "neighbour")
+            if step == max_steps:
+                log.warning("Label propagation stopped after %d steps, before it had settled", max_steps)
+                break
+            moved = _looked_up(wishes.select("node", "shard"), self._admitted(movers, wishing, quotas), wishing, "left")
+            shards = moved.selectExpr("node AS neighbour", "coalesce(target, shard) AS shard")
+            wishes = self.work.keep(_wishes(_looked_up(edges, shards, linked)))
         return wishes.select("node", "shard")
 
     def fill(self, nodes: DataFrame, placed: DataFrame) -> DataFrame:
         """All nodes with a shard. Those not ``placed`` take up the room that is left, shard after shard."""
         ends = self._room(placed).selectExpr("sum(room) OVER (ORDER BY shard) AS room_end")
         bounds = ends.selectExpr("sort_array(collect_list(room_end))").scalar()
-        free = _ranked(nodes.join(placed, "node", "anti"), "turn", [], f"node % {self.bands}", "node", self.bands)
+        known = _looked_up(nodes, placed, placed.count(), "left")
+        free = _ranked(known.where("shard IS NULL"), "turn", [], f"node % {self.bands}", "node", self.bands)
         filling = free.withColumn("bounds", bounds).selectExpr(
             *nodes.columns, "size(filter(bounds, bound -> bound <= turn)) AS shard"
         )
-        return nodes.join(placed, "node").unionByName(filling)
+        return known.where("shard IS NOT NULL").unionByName(filling)
 
     def _room(self, placed: DataFrame) -> DataFrame:
         empty = self.work.spark.range(0, self.shards, 1, 1).selectExpr("id AS shard", "0 AS load")
         loads = placed.selectExpr("shard", "1 AS load").unionByName(empty).groupBy("shard")
         return loads.agg(expr(f"{self._capacity} - sum(load) AS room")).coalesce(1)
 
-    def _admitted(self, movers: DataFrame, placed: DataFrame) -> DataFrame:
-        """The movers within their quota, greatest gain first. The quotas have one row per pair of shards."""
-        pair = "OVER (PARTITION BY least(shard, target), greatest(shard, target))"
-        claimed = "sum(asked - swaps) OVER (PARTITION BY target ORDER BY shard) - (asked - swaps)"
-        room = broadcast_if_few(self._room(placed).withColumnRenamed("shard", "target"), self.shards)
-        quotas = (
-            movers.groupBy("shard", "target")
-            .agg(expr("count(*) AS asked"))
-            .coalesce(1)
-            .selectExpr("*", f"IF(count(*) {pair} = 2, min(asked) {pair}, 0) AS swaps")
-            .join(room, "target")
-            .selectExpr("shard", "target", f"swaps + least(asked - swaps, greatest(room - ({claimed}), 0)) AS quota")
-        )
+    def _admitted(self, movers: DataFrame, at_most: int, quotas: DataFrame) -> DataFrame:
+        """The movers within their quota, greatest gain first."""
         band = f"struct(-floor(log2(gain)), pmod(xxhash64(node), {self.bands}))"
-        queue = _ranked(movers, "turn", ["shard", "target"], band, "gain DESC, node")
+        queue = _ranked(movers, "turn", ["shard", "target"], band, "gain DESC, node", at_most)
         queue = queue.join(broadcast_if_few(quotas, self.shards**2), ["shard", "target"])
         return queue.where("turn < quota").select("node", "target")
 
 
-def _equal_texts(nodes: DataFrame) -> DataFrame:
-    hubs = nodes.groupBy("digest").agg(expr("min(node) AS a"), expr("count(*) AS copies")).where("copies > 1")
-    return nodes.join(hubs, "digest").selectExpr("a", "node AS b")
+def _looked_up(rows: DataFrame, table: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
+    """Join on the table's first column: by broadcast if it has few rows, and else with the hubs salted."""
+    key = table.columns[0]
+    return rows.join(broadcast(table), key, how) if is_few(at_most) else salted_join(rows, table, key, how)
+
+
+def _equal_texts(nodes: DataFrame, work: Workspace) -> DataFrame:
+    groups = nodes.groupBy("digest").agg(expr("min(node) AS a"), expr("count(*) AS copies"))
+    hubs = work.keep(groups.where("copies > 1"))
+    return _looked_up(nodes, hubs, hubs.count()).selectExpr("a", "node AS b")
 
 
 def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     by_id = nodes.groupBy("doc_id").agg(expr("min(node) AS node"))
     left, right = by_id.toDF("left_id", "a"), by_id.toDF("right_id", "b")
-    return links.select("left_id", "right_id").join(left, "left_id").join(right, "right_id").select("a", "b")
+    return lookup(lookup(links.select("left_id", "right_id"), left, "left_id"), right, "right_id").select("a", "b")
 
 
 def _wishes(heard: DataFrame) -> DataFrame:
@@ -144,21 +144,29 @@ def _wishes(heard: DataFrame) -> DataFrame:
     )
 
 
-def _independent(wishes: DataFrame, edges: DataFrame, hubs_first: bool) -> DataFrame:
-    """The nodes that wish to move and have no neighbour that does so with precedence."""
-    wishing = wishes.where("target IS NOT NULL")
-    precedence = f"struct({'-' if hubs_first else ''}degree AS degree, node)"
-    yielding = (
-        edges.join(wishing.selectExpr("node AS neighbour", f"{precedence} AS theirs"), "neighbour")
-        .groupBy("node")
-        .agg(expr("min(theirs).node AS first"))
+def _independent(wishing: DataFrame, at_most: int, edges: DataFrame) -> DataFrame:
+    """The wishing nodes that precede all their wishing neighbours. A wish for room goes first, and a hub last."""
+    wish = "struct(room = 0, degree, node, shard, target, gain, room) AS wish"
+    precedence = wishing.selectExpr("node AS neighbour", wish)
+    first = _looked_up(edges, precedence, at_most).groupBy("node").agg(expr("min(wish) AS wish"))
+    return first.where("wish.node = node").select("node", "wish.shard", "wish.target", "wish.gain", "wish.room")
+
+
+def _quotas(movers: DataFrame) -> DataFrame:
+    """How many may move, for each pair of shards between which any may."""
+    pair = "OVER (PARTITION BY least(shard, target), greatest(shard, target))"
+    claimed = "sum(asked - swaps) OVER (PARTITION BY target ORDER BY shard) - (asked - swaps)"
+    return (
+        movers.groupBy("shard", "target", "room")
+        .agg(expr("count(*) AS asked"))
+        .coalesce(1)
+        .selectExpr("*", f"IF(count(*) {pair} = 2, min(asked) {pair}, 0) AS swaps")
+        .selectExpr("shard", "target", f"swaps + least(asked - swaps, greatest(room - ({claimed}), 0)) AS quota")
+        .where("quota > 0")
     )
-    return wishing.join(yielding.where("first = node"), "node", "semi").select("node", "shard", "target", "gain")
 
 
-def _ranked(
-    rows: DataFrame, name: str, within: Sequence[str], band: str, order: str, most_bands: float = float("inf")
-) -> DataFrame:
+def _ranked(rows: DataFrame, name: str, within: Sequence[str], band: str, order: str, most_bands: int) -> DataFrame:
     """Add a rank from 0 within each group, by ``band`` and then ``order``. Only band totals meet in one task."""
     keys = [*within, "band"]
     banded = rows.selectExpr("*", f"{band} AS band")

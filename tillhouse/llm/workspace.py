@@ -58,9 +58,14 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
 
 
-def broadcast_if_few(rows: DataFrame, at_most: float) -> DataFrame:
+def is_few(rows: int) -> bool:
+    """Whether so many fixed-width rows may be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast fixed-width ``rows`` if their known bound ``at_most`` is small. Else the join shuffles."""
-    return broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return broadcast(rows) if is_few(at_most) else rows
 
 
 def even_groups(spark: SparkSession, size: int, group_size: int) -> int:
