@@ -6,7 +6,7 @@ import corpus_pipeline
 from tests.llm.rows import bag, documents, odd_rows, prose
 from tillhouse.sources.literals import small_table
 
-QUESTION = prose(77, 14)
+QUESTION = prose(7777, 14)
 
 
 def write_inputs(spark, folder, rows, labels, items):
