@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from tillhouse.llm.workspace import Workspace
+from tillhouse.operators.joins import lookup
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
     Roots themselves have no row. Large-star and small-star steps alternate until only stars are left (Kiveris
     et al., "Connected components in MapReduce and beyond", 2014), which takes logarithmically many turns even on
-    a chain. Minima are taken on the map side first, and adaptive execution splits the joins on a hub.
+    a chain. Minima are taken on the map side first, and the joins are salted where they meet a hub.
     """
     edges = work.keep(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _only_stars(edges):
@@ -39,11 +40,11 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its least one."""
-    least = edges.groupBy(expr("node AS via")).agg(expr("min(root) AS least"))
-    return edges.join(least, expr("root = via"), "left").selectExpr("node", "coalesce(least, root) AS root")
+    least = edges.groupBy("node").agg(expr("min(root)")).toDF("root", "least")
+    return lookup(edges, least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node attaches itself and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(expr("min(root) AS least"))
-    return edges.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+    return lookup(edges, least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()

@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import col, expr, min_by, struct, to_json
 
 from tillhouse.llm.arrays import Texts, lists
 from tillhouse.llm.components import connected_components, local_roots
@@ -28,6 +28,7 @@ from tillhouse.llm.corpus import DIGEST
 from tillhouse.llm.frequencies import DistinctTexts, Frequencies
 from tillhouse.llm.shingles import PrefixScheme, Shingles
 from tillhouse.llm.workspace import Workspace
+from tillhouse.operators.joins import lookup
 
 CELL_BYTES = 1 << 20
 
@@ -57,7 +58,7 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links reach, itself included."""
         rows = docs.selectExpr("CAST(doc_id AS long) AS doc_id", f"{DIGEST} AS digest")
-        return rows.join(self._classes(docs), "digest").selectExpr(
+        return lookup(rows, self._classes(docs), "digest").selectExpr(
             "doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, component_id) AS component_id"
         )
 
@@ -66,12 +67,11 @@ class JaccardJoin:
 
         Of rows that agree in id and text, just one stays, even if the text has no words.
         """
-        classes = self._classes(docs).where("leads OR n_shingles = 0")
-        rows = docs.selectExpr("struct(*) AS whole", "doc_id", f"{DIGEST} AS digest")
-        staying = rows.select("doc_id", "digest").join(classes, "digest").where("n_shingles = 0 OR doc_id <=> first_id")
-        keyed = rows.selectExpr("whole", "struct(doc_id, digest) AS key")
-        single = keyed.groupBy("key").agg(expr("min_by(whole, hash(to_json(whole))) AS whole"))
-        return single.join(staying.selectExpr("struct(doc_id, digest) AS key"), "key", "semi").select("whole.*")
+        leaders = self._classes(docs).where("leads").selectExpr("struct(first_id AS id, digest) AS key", "leads")
+        rows = docs.selectExpr("struct(*) AS whole", f"struct(CAST(doc_id AS long) AS id, {DIGEST} AS digest) AS key")
+        single = rows.groupBy("key").agg(min_by("whole", to_json(col("whole").dropFields("text"))).alias("whole"))
+        marked = single.join(leaders, "key", "left")
+        return marked.where(r"leads OR coalesce(whole.text, '') NOT RLIKE r'\S'").select("whole.*")
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Every linked pair of different texts, each named by its least id: ``left_id``, ``right_id``, ``similarity``.
@@ -96,14 +96,14 @@ class JaccardJoin:
             texts = DistinctTexts.of(docs, work)
             index = self._index(texts)
             roots = connected_components(self._search(texts, index, every_link=False), work)
-            members = (
+            members = work.keep(
                 texts.rows.join(index, "text_no")
                 .join(roots.withColumnRenamed("node", "text_no"), "text_no", "left")
                 .selectExpr("digest", "first_id", "n_shingles", "coalesce(root, text_no) AS root")
             )
             leaders = members.groupBy("root").agg(expr("min(struct(first_id IS NULL, first_id, digest)) AS leader"))
             return work.result(
-                members.join(leaders, "root").selectExpr(
+                lookup(members, leaders, "root").selectExpr(
                     "* EXCEPT (root, leader)", "leader.first_id AS component_id", "leader.digest = digest AS leads"
                 )
             )
@@ -131,7 +131,7 @@ class JaccardJoin:
         leaders = postings.groupBy("signature").agg(
             expr("min_by(text_no, merit) AS leader"), expr("min(merit) AS best"), expr("count(*) AS texts")
         )
-        shared = texts.work.keep(postings.drop("merit").join(leaders.where("texts > 1").drop("texts"), "signature"))
+        shared = texts.work.keep(lookup(postings.drop("merit"), leaders.where("texts > 1").drop("texts"), "signature"))
         homes = shared.groupBy("text_no").agg(expr("min_by(leader, best) AS home"))
         homes = texts.work.keep(homes.join(texts.rows.select("text_no", "weight"), "text_no"))
 
@@ -152,7 +152,8 @@ class JaccardJoin:
     def _cells(self, members: DataFrame, *family: str) -> DataFrame:
         """Add ``cell``: the family, and which of its parts the text falls into."""
         parts = f"ceil(sum(greatest(weight / {CELL_BYTES}, 1 / {self.cell_texts}))) AS parts"
-        sized = members.join(members.groupBy(*family).agg(expr(parts)), list(family))
+        members = members.withColumn("family", struct(*family))
+        sized = lookup(members, members.groupBy("family").agg(expr(parts)), "family", spread_by="text_no")
         return sized.withColumn("cell", expr(f"struct({', '.join(family)}, pmod(xxhash64(text_no), parts) AS part)"))
 
     def _verify(self, seats: DataFrame, texts: DistinctTexts, every_link: bool) -> DataFrame:
