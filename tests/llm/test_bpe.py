@@ -52,6 +52,11 @@ def test_every_row_is_encoded_and_decoded(spark, tokenizer):
     assert bag(decoded, "doc_id", "ids", "text") == bag(expected)
 
 
+def test_full_leaves_of_narrow_and_wide_characters(spark, tokenizer):
+    text = "a🙂" * bpe.LEAF_CHARS
+    assert bpe.encode(documents(spark, [(1, text)])).collect() == [(1, tokenizer.encode(text).ids)]
+
+
 def test_broken_unknown_and_null_ids_decode_as_defined(spark, tokenizer):
     broken = tokenizer.encode("🙂日本").ids[1:]
     rows = [(broken,), ([64, 99_999, 50_256],), ([64, None, -1],), (None,), ([],)]

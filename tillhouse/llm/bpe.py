@@ -91,7 +91,8 @@ def as_bytes(ids: str) -> Column:
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     """Each text in a power of two of even pieces, spread over the cluster. Repeated rows are only counted."""
     width = f"ceil(length(text) / pow(2, greatest(ceil(log2(length(text) / {leaf_chars})), 0)))"
-    pieces = f"regexp_extract_all(text, concat('(?s).{{1,', {width}, '}}'), 0)"
+    # Unless it is possessive, Java's matcher recurses at every change between narrow and wide characters.
+    pieces = f"regexp_extract_all(text, concat('(?s).{{1,', {width}, '}}+'), 0)"
     return (
         texts.selectExpr("doc_id", f"{DIGEST} AS digest", "text")
         .selectExpr("doc_id", "digest", f"posexplode({pieces}) AS (leaf, text)")
