@@ -132,3 +132,9 @@ def run_sizes(begins: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive values gathered into Arrow lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from tillhouse.llm.arrays import Texts, changes, lists, run_sizes
+from tillhouse.llm.arrays import Texts, changes, lists, release_memory, run_sizes
 from tillhouse.llm.corpus import DIGEST, id_and_text, use_small_batches
 from tillhouse.llm.workspace import Workspace, even_groups
 
@@ -70,11 +70,14 @@ class DistinctTexts:
                 "keys": lists(prints.astype(np.int32), run_sizes(begins)),
                 "counts": lists(counts.astype(np.int32), run_sizes(begins)),
             }
+            release_memory()
             return pa.table(columns)
 
         def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
             totals = answers.sort_by("bucket")["counts"].combine_chunks().flatten().to_numpy()
-            return process(block.sort_by("text_no"), lambda prints: totals[np.unique(prints, return_inverse=True)[1]])
+            rows = process(block.sort_by("text_no"), lambda prints: totals[np.unique(prints, return_inverse=True)[1]])
+            release_memory()
+            return rows
 
         def blocks() -> DataFrame:
             return self.rows.selectExpr(f"pmod(xxhash64(text_no), {groups}) AS block", "text_no", "first_id", "text")
