@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf, col, expr
 
 from tillhouse.llm.arrays import Texts, lists, offsets_of
 from tillhouse.llm.corpus import DIGEST, id_and_text, use_small_batches
-from tillhouse.llm.vocabulary import Vocabulary, broadcast_vocabulary
+from tillhouse.llm.vocabulary import Spellings, Vocabulary, broadcast_vocabulary, read_definition
 
 LEAF_CHARS = 16_384
 
@@ -68,11 +68,11 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Null ids, null lists and ids outside the vocabulary spell nothing; a broken character reads as U+FFFD.
     """
     use_small_batches(encoded.sparkSession)
-    shared = broadcast_vocabulary(encoded.sparkSession, tokenizer)
+    spellings = Spellings(read_definition(encoded.sparkSession, tokenizer))
 
     @arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        return Vocabulary.of(shared).decode(ids)
+        return spellings.decode(ids)
 
     return encoded.withColumn("text", decoded(col("ids").cast("array<int>")))
 

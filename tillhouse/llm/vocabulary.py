@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,20 +12,26 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Texts, lists, offsets_of
+from tillhouse.llm.arrays import Texts, lists, offsets_of, release_memory
 from tillhouse.sources.files import Files
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_CHARS = 64 << 20
 
 # A worker remembers this much of words and their ids, and finds them through this many hash slots.
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 _SLOTS = 1 << 22
+_SLICE_BYTES = 2 << 20
 _BYTES_PER_CALL = 8192
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors, where :meth:`Vocabulary.of` opens it.
+    """Send a tokenizer file to the executors, where :meth:`Vocabulary.of` opens it."""
+    return spark.sparkContext.broadcast({"definition": read_definition(spark, path)})
+
+
+def read_definition(spark: SparkSession, path: str | None = None) -> str:
+    """The JSON of a tokenizer file, checked for its size and kind.
 
     ``path`` is local to the application or any URL that Spark reads. The default lies in ``TOKENIZER_DIR``.
     Only plain byte-level BPE is accepted, since the joins of partial encodings are exact for that alone.
@@ -44,21 +51,67 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
     )
     if parts["model"].get("type") != "BPE" or not byte_level or alters_text or depends_on_context:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast({"definition": definition})
+    return definition
 
 
-class Vocabulary:
-    """Encodes with the tokenizers library, but asks it only about words it has not met, and decodes as it does."""
+class Spellings:
+    """The bytes that each id stands for, which is all that decoding takes."""
 
     def __init__(self, definition: str):
+        parts = json.loads(definition)
+        self.added = {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
+        # Vocabulary files write the bytes that don't print as the characters from U+0100 on.
+        unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+        to_byte = {0x100 + place: byte for place, byte in enumerate(unprintable)}
+        tokens = parts["model"]["vocab"].items()
+        spelt = {number: token.translate(to_byte).encode("latin-1", "ignore") for token, number in tokens} | self.added
+        # The last entry is for unknown ids.
+        self._bytes = pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
+        self.widths = Texts.of(self._bytes).sizes
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        return Texts.of(self._bytes.take(ids)).data.tobytes()
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list. Null and unknown ids are skipped, and broken characters become U+FFFD."""
+        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._bytes) - 1
+        spelt = Texts.of(self._bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+        texts = Texts(spelt.data, spelt.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_list()], pa.string())
+
+
+class _Shelf:
+    """Byte strings that are only ever appended, in arrays that grow in place. The first is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + 8 * len(self._offsets)
+
+    def extend(self, strings: Texts) -> None:
+        self._offsets.frombytes((strings.offsets[1:] + len(self._data)).tobytes())
+        self._data += strings.data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        stored = Texts(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int64))
+        return stored.to_arrow().take(places)
+
+
+class Vocabulary(Spellings):
+    """Encodes with the tokenizers library, but asks it only about words it has not met."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self.longest_added = max((len(content.encode()) for content in added.values()), default=0)
-        self._marks = "".join(set(string.punctuation).difference(*added.values())).encode()
-        self._spellings = _spellings(self._tokenizer.get_vocab(with_added_tokens=False), added)
-        self._widths = Texts.of(self._spellings).sizes
+        self.longest_added = max(map(len, self.added.values()), default=0)
+        self._marks = bytes(set(string.punctuation.encode()).difference(*self.added.values()))
         self._forget()
 
     @classmethod
@@ -68,26 +121,16 @@ class Vocabulary:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["opened"] = cls(shared.value["definition"])
+            release_memory()
         return shared.value["opened"]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special token added."""
-        return pa.concat_arrays([self._encode_slice(part) for part in Texts.of(texts).slices(4 << 20)])
+        return pa.concat_arrays([self._encode_slice(part) for part in Texts.of(texts).slices(_SLICE_BYTES)])
 
     def encode_one(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.int32)
 
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list. Null and unknown ids are skipped, and broken characters become U+FFFD."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        unknown = len(self._spellings) - 1
-        spelt = Texts.of(self._spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
-        texts = Texts(spelt.data, spelt.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_list()], pa.string())
-
-    def spell(self, ids: np.ndarray) -> bytes:
-        return Texts.of(self._spellings.take(ids)).data.tobytes()
-
     def _encode_slice(self, texts: Texts) -> pa.ListArray:
         may_cut = self._may_cut(texts)
         may_cut[texts.offsets] = True
@@ -118,28 +161,19 @@ class Vocabulary:
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         entries[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, Texts.of(new).slices(_BYTES_PER_CALL))])
+        for some in Texts.of(new).slices(_BYTES_PER_CALL):
+            self._ids.extend(self._encode_words(some))
+            self._words.extend(some)
         return entries
 
-    def _encode_words(self, words: Texts) -> pa.Array:
+    def _encode_words(self, words: Texts) -> Texts:
         """Encode many words in one call, run together where that is safe, and part the ids by what they spell."""
         breaks = np.union1d(words.offsets[~self._may_cut(words)[words.offsets]], [0])
         pieces = [piece.decode() for piece in Texts(words.data, breaks).to_list()]
         [encoding] = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32)
-        return Texts(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._widths[ids]), words.offsets)).to_arrow()
+        return Texts(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self.widths[ids]), words.offsets))
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._words, self._ids = _Shelf(), _Shelf()
         self._slots = np.zeros(_SLOTS, np.int32)
-
-
-def _spellings(tokens: dict[str, int], added: dict[int, str]) -> pa.Array:
-    """The bytes that each id stands for, followed by an empty entry for unknown ids."""
-    # Vocabulary files write the bytes that don't print as the characters from U+0100 on.
-    unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    to_byte = {0x100 + place: byte for place, byte in enumerate(unprintable)}
-    spelt = {number: token.translate(to_byte).encode("latin-1") for token, number in tokens.items()}
-    spelt |= {number: content.encode() for number, content in added.items()}
-    return pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
