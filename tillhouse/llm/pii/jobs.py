@@ -20,7 +20,9 @@ def train_tagger(docs: DataFrame, examples: int = 400, max_example_bytes: int =
     none, a few built-in sentences serve. With annotated texts at hand, use :meth:`Tagger.fit` instead.
     """
     short = docs.selectExpr(f"{TEXT} AS text").where(f"octet_length(text) BETWEEN 1 AND {max_example_bytes}")
-    sample = short.orderBy(expr("xxhash64(text)")).limit(examples)
+    # Thinning by hash first keeps what the tasks offer from growing with their number.
+    offered = short.where(f"xxhash64(text) % {docs.count() // (8 * examples) + 1} = 0").distinct()
+    sample = offered.orderBy(expr("xxhash64(text)")).limit(examples)
     return Tagger.fit(list(planted_examples([row.text for row in sample.collect()], examples)))
 
 
