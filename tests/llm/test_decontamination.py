@@ -9,6 +9,7 @@ from tests.llm.rows import bag, documents, odd_rows, prose
 from tillhouse.llm.decontamination import contamination, decontaminate
 from tillhouse.llm.inverted_index import PositionalIndex
 from tillhouse.llm.queries import benchmark_contamination
+from tillhouse.operators import joins
 from tillhouse.sources.literals import small_table
 
 # A made-up benchmark.
@@ -70,6 +71,24 @@ def test_only_clean_rows_stay_when_nothing_may_be_broadcast(spark, monkeypatch,
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(clean)
 
 
+def test_common_words_and_passages_are_salted_when_the_benchmark_is_large(spark, monkeypatch, no_broadcasts):
+    salted, hot_keys = set(), joins.hot_keys
+
+    def watched(rows, key):
+        hot = hot_keys(rows, key)
+        if not hot.isEmpty():
+            salted.add(key)
+        return hot
+
+    monkeypatch.setattr("tillhouse.llm.workspace.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 10)
+    monkeypatch.setattr(joins, "hot_keys", watched)
+    rows = [(number, f"{prose(100 + number, 5)} {QUESTION if number % 3 == 0 else ''}") for number in range(120)]
+    report = contamination(documents(spark, rows), benchmark(spark, ITEMS))
+    assert bag(report, "doc_id", "n_words", "n_hit", "item_ids") == bag(brute_force(rows, ITEMS, 10))
+    assert salted >= {"term", "number", "phrase"}
+
+
 def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path):
     texts = ["the quick brown fox", "the quick and brown fox", "brown quick fox", "quick a b brown fox", "quick brown"]
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path))

@@ -5,6 +5,7 @@ from pyspark.sql.functions import expr
 
 from tillhouse.llm.inverted_index import DOC_KEY, WORDS, PositionalIndex
 from tillhouse.llm.workspace import Workspace, broadcast_if_few
+from tillhouse.operators.joins import lookup
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -29,7 +30,9 @@ def indexed_contamination(index: PositionalIndex, benchmark: DataFrame, window:
         found = work.keep(index.matches(windows.select("phrase", "terms").distinct(), work))
         covered = found.selectExpr("doc_key", "explode(sequence(start, start + n_words - 1)) AS position")
         hits = covered.groupBy("doc_key").agg(expr("count(DISTINCT position) AS n_hit"))
-        sources = found.select("doc_key", "phrase").distinct().join(windows, "phrase")
+        owners = windows.groupBy("phrase").agg(expr("collect_set(item_id) AS item_ids"))
+        quoted = lookup(found.select("doc_key", "phrase").distinct(), owners, "phrase")
+        sources = quoted.selectExpr("doc_key", "explode(item_ids) AS item_id")
         items = sources.groupBy("doc_key").agg(expr("sort_array(collect_set(item_id)) AS item_ids"))
         report = index.documents
         for figures in (index.lengths(), hits, items):

@@ -3,17 +3,18 @@
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lowered. A *term* is the 64-bit
 hash of a word. The index is partitioned by document, as search engines do it: each task sorts its own postings by
 term and writes them as one segment. Building it needs no shuffle, and the commonest word is as spread out as the
-corpus is.
+corpus is. Where a search has to shuffle by word or by phrase, the common ones are salted.
 """
 
 import string
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from tillhouse.llm.corpus import TEXT
-from tillhouse.llm.workspace import Workspace, broadcast_if_few
+from tillhouse.llm.workspace import Workspace, is_few, looked_up
+from tillhouse.operators.joins import lookup
 
 # Rows that agree in id and text are one document.
 DOC_KEY = f"unhex(md5(concat_ws(':', coalesce(CAST(doc_id AS string), ''), {TEXT})))"
@@ -71,40 +72,46 @@ class PositionalIndex:
         """``phrase``, ``doc_key``, ``start`` and ``n_words`` for each occurrence of a row's ``terms``."""
         phrases = work.keep(phrases.selectExpr("phrase", "terms", "monotonically_increasing_id() AS number"))
         plan = work.keep(self._rarest_first(phrases))
-        steps = plan.count()
 
-        def wanted(condition: str) -> DataFrame:
-            return broadcast_if_few(plan.where(condition).select("number", "term", "offset"), steps)
+        def lists_of(postings: DataFrame, steps: str) -> DataFrame:
+            return _joined(postings, plan.where(steps).select("term").distinct(), "semi")
 
-        def lists_of(postings: DataFrame, condition: str) -> DataFrame:
-            return postings.join(broadcast_if_few(plan.where(condition).select("term"), steps), "term", "semi")
-
-        def confirmed(candidates: DataFrame, postings: DataFrame, condition: str) -> DataFrame:
+        def confirmed(candidates: DataFrame, postings: DataFrame, steps: str) -> DataFrame:
             """The candidates that have each of the chosen terms in its place."""
             places = postings if slack == 0 else _widened(postings, slack)
-            expected = candidates.join(wanted(condition), "number").selectExpr("*", "start + offset AS position")
-            missing = expected.join(lists_of(places, condition), ["doc_key", "position", "term"], "anti")
+            wanted = _joined(candidates, plan.where(steps).select("number", "term", "offset"))
+            expected = wanted.selectExpr("*", "start + offset AS position")
+            missing = expected.join(places, ["doc_key", "position", "term"], "anti")
             return work.keep(candidates.join(missing, ["number", "doc_key", "start"], "anti"))
 
+        leading, others = f"step BETWEEN 2 AND {LEADING_TERMS}", f"step > {LEADING_TERMS}"
         rare = work.keep(lists_of(self.postings, f"step <= {LEADING_TERMS}"))
-        anchored = rare.join(wanted("step = 1"), "term").selectExpr("number", "doc_key", "position - offset AS start")
-        likely = confirmed(anchored, rare, f"step BETWEEN 2 AND {LEADING_TERMS}")
+        anchors = _joined(rare, plan.where("step = 1").select("term", "number", "offset"))
+        anchored = anchors.selectExpr("number", "doc_key", "position - offset AS start")
+        likely = confirmed(anchored, lists_of(rare, leading), leading)
 
-        documents = work.keep(likely.select("doc_key").distinct())
-        nearby = self.postings.join(broadcast_if_few(documents, documents.count()), "doc_key", "semi")
-        found = confirmed(likely, nearby, f"step > {LEADING_TERMS}").distinct()
-        return found.join(phrases, "number").selectExpr("phrase", "doc_key", "start", "size(terms) AS n_words")
+        nearby = _joined(self.postings, work.keep(likely.select("doc_key").distinct()), "semi")
+        found = confirmed(likely, lists_of(nearby, others), others).distinct()
+        named = lookup(found, phrases.selectExpr("number", "phrase", "size(terms) AS n_words"), "number")
+        return named.select("phrase", "doc_key", "start", "n_words")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms with their ``offset``, and their ``step`` in order of corpus frequency."""
         terms = phrases.selectExpr("number", "posexplode(terms) AS (offset, term)")
-        vocabulary = terms.select("term").distinct()
-        postings = self.postings.join(broadcast_if_few(vocabulary, vocabulary.count()), "term", "semi")
+        vocabulary, postings = terms.select("term").distinct(), self.postings
+        # With more terms than a broadcast takes, counting every term shuffles less than picking them out would.
+        if is_few(vocabulary.count()):
+            postings = postings.join(broadcast(vocabulary), "term", "semi")
         frequencies = postings.groupBy("term").agg(expr("count(*) AS frequency"))
         step = "row_number() OVER (PARTITION BY number ORDER BY frequency NULLS FIRST, offset) AS step"
         return terms.join(frequencies, "term", "left").selectExpr("number", "term", "offset", step)
 
 
+def _joined(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Each table is judged by its own size: a million phrases may still have few enough terms to broadcast."""
+    return looked_up(rows, table, table.count(), how)
+
+
 def _widened(postings: DataFrame, slack: int) -> DataFrame:
     reach = f"explode(sequence(position - {slack}, position + {slack})) AS position"
     return postings.selectExpr("term", "doc_key", reach)

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql.functions import expr
 
 from tillhouse.llm.corpus import DIGEST, id_and_text
-from tillhouse.llm.workspace import Workspace, broadcast_if_few, is_few
-from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.llm.workspace import Workspace, broadcast_if_few, looked_up
+from tillhouse.operators.joins import lookup
 
 ID_BYTES = 8
 
@@ -81,16 +81,16 @@ class _Layout:
             if step == max_steps:
                 log.warning("Label propagation stopped after %d steps, before it had settled", max_steps)
                 break
-            moved = _looked_up(wishes.select("node", "shard"), self._admitted(movers, wishing, quotas), wishing, "left")
+            moved = looked_up(wishes.select("node", "shard"), self._admitted(movers, wishing, quotas), wishing, "left")
             shards = moved.selectExpr("node AS neighbour", "coalesce(target, shard) AS shard")
-            wishes = self.work.keep(_wishes(_looked_up(edges, shards, linked)))
+            wishes = self.work.keep(_wishes(looked_up(edges, shards, linked)))
         return wishes.select("node", "shard")
 
     def fill(self, nodes: DataFrame, placed: DataFrame) -> DataFrame:
         """All nodes with a shard. Those not ``placed`` take up the room that is left, shard after shard."""
         ends = self._room(placed).selectExpr("sum(room) OVER (ORDER BY shard) AS room_end")
         bounds = ends.selectExpr("sort_array(collect_list(room_end))").scalar()
-        known = _looked_up(nodes, placed, placed.count(), "left")
+        known = looked_up(nodes, placed, placed.count(), "left")
         free = _ranked(known.where("shard IS NULL"), "turn", [], f"node % {self.bands}", "node", self.bands)
         filling = free.withColumn("bounds", bounds).selectExpr(
             *nodes.columns, "size(filter(bounds, bound -> bound <= turn)) AS shard"
@@ -110,16 +110,10 @@ class _Layout:
         return queue.where("turn < quota").select("node", "target")
 
 
-def _looked_up(rows: DataFrame, table: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
-    """Join on the table's first column: by broadcast if it has few rows, and else with the hubs salted."""
-    key = table.columns[0]
-    return rows.join(broadcast(table), key, how) if is_few(at_most) else salted_join(rows, table, key, how)
-
-
 def _equal_texts(nodes: DataFrame, work: Workspace) -> DataFrame:
     groups = nodes.groupBy("digest").agg(expr("min(node) AS a"), expr("count(*) AS copies"))
     hubs = work.keep(groups.where("copies > 1"))
-    return _looked_up(nodes, hubs, hubs.count()).selectExpr("a", "node AS b")
+    return looked_up(nodes, hubs, hubs.count()).selectExpr("a", "node AS b")
 
 
 def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,7 +142,7 @@ def _independent(wishing: DataFrame, at_most: int, edges: DataFrame) -> DataFram
     """The wishing nodes that precede all their wishing neighbours. A wish for room goes first, and a hub last."""
     wish = "struct(room = 0, degree, node, shard, target, gain, room) AS wish"
     precedence = wishing.selectExpr("node AS neighbour", wish)
-    first = _looked_up(edges, precedence, at_most).groupBy("node").agg(expr("min(wish) AS wish"))
+    first = looked_up(edges, precedence, at_most).groupBy("node").agg(expr("min(wish) AS wish"))
     return first.where("wish.node = node").select("node", "wish.shard", "wish.target", "wish.gain", "wish.room")
 
 

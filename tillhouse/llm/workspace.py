@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast
 
+from tillhouse.operators.joins import salted_join
 from tillhouse.sources.files import Files
 from tillhouse.sources.scratch import materialize, transient_folder
 
@@ -68,6 +69,12 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return broadcast(rows) if is_few(at_most) else rows
 
 
+def looked_up(rows: DataFrame, table: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
+    """Join on the first column of a fixed-width table: by broadcast if it has few rows, else with hot keys salted."""
+    key = table.columns[0]
+    return rows.join(broadcast(table), key, how) if is_few(at_most) else salted_join(rows, table, key, how)
+
+
 def even_groups(spark: SparkSession, size: int, group_size: int) -> int:
     """How many groups keep each within ``group_size``. They shrink, to an eighth at most, to give all cores work."""
     return max(ceil(size / group_size), min(ceil(8 * size / group_size), 4 * spark.sparkContext.defaultParallelism), 1)
