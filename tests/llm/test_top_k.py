@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.rows import bag
 from tillhouse.llm.queries import nearest_vectors
-from tillhouse.llm.top_k import quantize, top_k
+from tillhouse.llm.top_k import BLOCK_COMPONENTS, quantize, tile_grid, top_k
 from tillhouse.sources.literals import small_table
 
 
@@ -40,6 +40,12 @@ def test_fewer_candidates_than_k_and_scores_beyond_floating_point(spark):
         top_k(vectors(spark, [(1, [2**40])]), vectors(spark, [(2, [2**40])]), 1)
 
 
+def test_blocks_grow_with_the_table_and_shrink_with_the_width_of_its_vectors(spark):
+    assert tile_grid(spark, 2**20, 2**30, depth=64) == (2**5, 2**15)
+    assert 2**30 // tile_grid(spark, 1, 2**30, depth=8192)[1] * 8192 == BLOCK_COMPONENTS
+    assert tile_grid(spark, 100, 2**14, depth=64) == (1, 4)
+
+
 def test_empty_tables_give_no_rows(spark):
     assert top_k(vectors(spark, [(1, [1])]), vectors(spark, []), 3).collect() == []
     assert top_k(vectors(spark, []), vectors(spark, [(1, [1])]), 3).collect() == []

@@ -12,12 +12,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from tillhouse.llm.workspace import Workspace
+from tillhouse.llm.workspace import Workspace, even_groups
 
-BLOCK_ROWS = 4096
+# A vector is shuffled once for each block of the other side, so blocks are as large as a task can bear.
+BLOCK_ROWS = 32_768
+BLOCK_COMPONENTS = 4 << 20
 BINS = 1024
 
 _SCORES_AT_ONCE = 1 << 18
@@ -51,8 +53,9 @@ def top_k(
         raise ValueError("k must be 1 or more, and bins 2 or more")
     with Workspace(queries.sparkSession) as work:
         queries, candidates = work.keep(_one_per_id(queries)), work.keep(_one_per_id(candidates))
-        (asking, query_norm), (offered, norm) = (
-            table.selectExpr("count(*)", "coalesce(max(norm), 0)").first() for table in (queries, candidates)
+        (asking, query_norm, query_depth), (offered, norm, depth) = (
+            table.selectExpr("count(*)", "coalesce(max(norm), 0)", "coalesce(max(size(vector)), 0)").first()
+            for table in (queries, candidates)
         )
         if query_norm * norm >= 2**61:
             raise ValueError("The inner products of these vectors may overflow; use a smaller scale")
@@ -60,7 +63,7 @@ def top_k(
         number = np.float64 if query_norm * norm < 2**52 else np.int64
 
         def scan(searches: DataFrame, count: int, reduce: Callable, schema: str) -> DataFrame:
-            blocks = ceil(max(count, 1) / block_rows), ceil(max(offered, 1) / block_rows)
+            blocks = tile_grid(work.spark, count, offered, max(query_depth, depth), block_rows)
             return _over_tiles(searches, candidates, *blocks, partial(_score_tile, reduce, number), schema)
 
         bound = f"(ceil(norm * {norm * 1.000001!r}D) + 1)"
@@ -79,6 +82,14 @@ def top_k(
         return work.result(best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"))
 
 
+def tile_grid(
+    spark: SparkSession, queries: int, candidates: int, depth: int, block_rows: int = BLOCK_ROWS
+) -> tuple[int, int]:
+    """The number of blocks of queries and of candidates, for vectors of up to ``depth`` components."""
+    rows = min(block_rows, ceil(BLOCK_COMPONENTS / max(depth, 1)))
+    return ceil(max(queries, 1) / rows), even_groups(spark, candidates, rows)
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     whole = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     single = whole.groupBy(expr("CAST(vec_id AS long) AS vec_id")).agg(expr("max(vector) AS vector"))
