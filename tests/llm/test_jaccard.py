@@ -96,6 +96,13 @@ def test_components_equal_brute_force(spark):
     assert bag(found) == bag(brute_force(corpus(), 4, 0.85))
 
 
+def test_salting_the_signatures_of_large_groups_changes_nothing(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr("tillhouse.operators.joins.MIN_SHARE_ROWS", 2)
+    rows = list(enumerate(families(3, [60, 120], 40)))
+    found = JaccardJoin(4, 0.85, cell_texts=2).components(documents(spark, rows))
+    assert bag(found) == bag(brute_force(rows, 4, 0.85))
+
+
 def test_no_link_is_lost(spark):
     texts = list(dict.fromkeys(families(9, [10, 60, 100], 20)))
     found = JaccardJoin(3, 0.7, class_limits=(2, 6), cell_texts=5).links(documents(spark, enumerate(texts)))

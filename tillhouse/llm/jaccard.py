@@ -28,7 +28,7 @@ from tillhouse.llm.corpus import DIGEST
 from tillhouse.llm.frequencies import DistinctTexts, Frequencies
 from tillhouse.llm.shingles import PrefixScheme, Shingles
 from tillhouse.llm.workspace import Workspace
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 
 CELL_BYTES = 1 << 20
 
@@ -145,8 +145,9 @@ class JaccardJoin:
         known = homes.join(reached, ["text_no", "home"], "left").withColumn(
             "settled", expr("false" if every_link else "coalesce(reached, text_no = home)")
         )
-        meetings = _meetings(shared, texts.work.keep(self._cells(known, "home", "settled").select("text_no", "cell")))
-        across = self._verify(meetings, texts, every_link)
+        seated = shared.join(self._cells(known, "home", "settled").select("text_no", "cell"), "text_no")
+        entries = texts.work.keep(seated.groupBy("signature", "cell").agg(expr("collect_list(text_no) AS members")))
+        across = self._verify(_meetings(entries), texts, every_link)
         return across if every_link else across.unionByName(at_home)
 
     def _cells(self, members: DataFrame, *family: str) -> DataFrame:
@@ -181,18 +182,20 @@ class JaccardJoin:
         return seated.groupBy("meeting").applyInArrow(verify, "a long, b long, similarity double")
 
 
-def _meetings(postings: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each pair of cells that may hold a new link, the texts that share a signature across it."""
-    entries = (
-        postings.join(cells, "text_no").groupBy("signature", "cell").agg(expr("collect_list(text_no) AS members"))
-    )
+def _meetings(entries: DataFrame) -> DataFrame:
+    """For each pair of cells that may hold a new link, the texts that share a signature across it.
+
+    ``entries`` has the ``members`` of each ``signature`` and ``cell``. The signatures of a huge group are in all of
+    its cells, so both joins are salted.
+    """
     # Cells settled on the same home have nothing to tell each other. Leaving one such home per signature out of
     # one side keeps the join linear in a huge group, where filtering its output would not.
     usual = entries.where("cell.settled").groupBy("signature").agg(expr("mode(cell.home, true) AS usual"))
-    outsiders = entries.join(usual, "signature", "left").where("NOT (cell.settled AND cell.home <=> usual)")
+    placed = lookup(entries, usual, "signature", "left", spread_by="cell")
+    outsiders = placed.where("NOT (cell.settled AND cell.home <=> usual)")
     others = entries.selectExpr("signature", "cell AS other", "members AS other_members")
     return (
-        outsiders.join(others, "signature")
+        salted_join(others, outsiders, "signature", spread_by="other")
         .where("NOT (cell.settled AND other.settled AND cell.home = other.home)")
         .where("cell != other OR size(members) > 1")
         .groupBy(expr("least(cell, other) AS cell"), expr("greatest(cell, other) AS other"))
