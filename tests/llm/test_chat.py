@@ -61,7 +61,7 @@ def test_only_conflicting_content_is_escaped(spark):
 
 def test_an_independent_parser_recovers_every_turn(spark):
     rows, texts = hostile_rows(), defaultdict(str)
-    segments = format_conversations(turns(spark, rows), turns_per_segment=3).orderBy("segment").collect()
+    segments = format_conversations(turns(spark, rows), turns_per_segment=3).orderBy("segment", "piece").collect()
     for row in segments:
         texts[row.conv_id] += row.formatted
     assert sum(row.conv_id == 900 for row in segments) == 234
@@ -71,8 +71,25 @@ def test_an_independent_parser_recovers_every_turn(spark):
         assert texts[conv_id].count("<|im_start|>") == texts[conv_id].count("<|im_end|>") == len(expected)
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_repeated_and_null_turn_numbers_never_pile_up_in_one_row(spark, request, monkeypatch, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr("tillhouse.operators.joins.MIN_SHARE_ROWS", 20)
+    rows = [(1, number % 3, "user", f"tie {number}") for number in range(100)] + [(1, 50, "user", "last")]
+    rows += [(None, None, "assistant", "copy")] * 100 + [(2, 0, "user", "alone")]
+    texts = defaultdict(str)
+    for row in format_conversations(turns(spark, rows), turns_per_segment=7).orderBy("segment", "piece").collect():
+        assert row.formatted.count("<|im_start|>") <= 7
+        texts[row.conv_id] += row.formatted
+    assert texts == {
+        conv_id: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in members)
+        for conv_id, members in by_conversation(rows).items()
+    }
+
+
 def test_digests_are_those_of_the_source(spark):
-    rows, expected = hostile_rows(), []
+    rows, expected = [*hostile_rows(), *((903, 0, "assistant", f"tie {number}") for number in range(600))], []
     for conv_id, members in by_conversation(rows).items():
         lines = "".join(f"{role}\n{text}\n" for role, text in members)
         loss = "".join(text for role, text in members if role == "assistant")

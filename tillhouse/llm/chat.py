@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+
 TURNS_PER_SEGMENT = 256
 
 
@@ -71,10 +74,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment``, ``formatted``, ``loss_spans`` and ``n_escaped`` (turns that needed an escape).
-    A span gives ``start`` and ``end``, in code points of ``formatted``, of one text of the ``trained_roles``.
-    A segment holds ``turns_per_segment`` consecutive turn numbers, so an endless conversation is spread over many
-    rows and tasks. Its segments, put together in order, are the whole conversation.
+    Returns ``conv_id``, ``segment``, ``piece``, ``formatted``, ``loss_spans`` and ``n_escaped`` (turns that needed an
+    escape). A span gives ``start`` and ``end``, in code points of ``formatted``, of one text of the ``trained_roles``.
+    A segment holds ``turns_per_segment`` consecutive turn numbers. If repeated or null numbers give it more turns than
+    that, it comes in several pieces. So no conversation burdens one row or task, and its rows, put together in order
+    of segment and piece, are the whole of it.
 
     A null role or text is empty, and no text is cut. Null turn numbers come first, in a null segment. Rows with
     the same turn number are all kept, ordered by role and text. Rows without a ``conv_id`` are one conversation.
@@ -83,6 +87,7 @@ def format_conversations(
     source = _turn(*(F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text")))
     segment = F.floor(F.col("turn") / turns_per_segment)
     rows = turns.select("conv_id", segment.alias("segment"), "turn", source.alias("source"))
+    rows = _in_pieces(rows, turns_per_segment)
 
     source, escaped = F.col("source"), F.col("escaped")
     attempts = [
@@ -94,13 +99,13 @@ def format_conversations(
     rows = rows.withColumn("escaped", F.when(escaped != source, escaped))
 
     written = F.coalesce(escaped, source)
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "source")
+    in_order = Window.partitionBy("conv_id", "segment", "piece").orderBy("turn", "source")
     turn_end = F.sum(F.length(template.render(written))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     text_end = F.col("turn_end") - len(template.end) - 1
     span = F.struct((text_end - F.length(written["text"])).alias("start"), text_end.alias("end"))
     segments = (
         rows.withColumn("turn_end", turn_end)
-        .groupBy("conv_id", "segment")
+        .groupBy("conv_id", "segment", "piece")
         .agg(
             F.sort_array(F.collect_list(F.struct("turn_end", "source", "escaped"))).alias("turns"),
             F.sort_array(F.collect_list(F.when(source["role"].isin(list(trained_roles)), span))).alias("loss_spans"),
@@ -111,7 +116,7 @@ def format_conversations(
     proven = F.when(template.parse(F.col("formatted")) == F.col("turns.source"), F.col("formatted"))
     failure = F.raise_error(F.format_string("Conversation %s does not parse back to its turns", "conv_id"))
     return segments.withColumn("formatted", F.array_join(rendered, "")).select(
-        "conv_id", "segment", proven.otherwise(failure).alias("formatted"), "loss_spans", "n_escaped"
+        "conv_id", "segment", "piece", proven.otherwise(failure).alias("formatted"), "loss_spans", "n_escaped"
     )
 
 
@@ -124,6 +129,22 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, content), "")
 
 
+def _in_pieces(rows: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``piece``, which is 0 unless a segment has too many turns. The count that tells reads no text."""
+    keyed = rows.withColumn("key", F.struct("conv_id", "segment"))
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > most_turns).select("key"))
+    if crowded.isEmpty():
+        return rows.selectExpr("*", "0L AS piece")
+    # The task that read a row comes last in the order, so that the sort spreads even exact copies.
+    ordered = (
+        lookup(keyed.withColumn("reader", F.spark_partition_id()), crowded, "key", "semi")
+        .orderBy("conv_id", "turn", "source", "reader")
+        .selectExpr(*rows.columns, f"monotonically_increasing_id() DIV {most_turns} AS piece")
+    )
+    others = lookup(keyed, crowded, "key", "anti").selectExpr(*rows.columns, "0L AS piece")
+    return others.unionByName(materialize(ordered))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

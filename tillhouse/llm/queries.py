@@ -41,7 +41,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     template, formatted = chat.Template(), F.col("formatted")
     segments = chat.format_conversations(turns, template).withColumn("turns", template.parse(formatted))
     lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    part = F.struct("segment", lines.alias("lines"), chat.masked_text(formatted, F.col("loss_spans")).alias("loss"))
+    loss = chat.masked_text(formatted, F.col("loss_spans"))
+    part = F.struct("segment", "piece", lines.alias("lines"), loss.alias("loss"))
     conversations = segments.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
