@@ -22,6 +22,7 @@ ITEMS = [
     (3, "É"),
     (4, None),
     (5, "?!"),
+    (6, "Kİ🙂x"),
     (None, "nobody's item"),
 ]
 
@@ -51,6 +52,7 @@ def corpus():
     rows = [(1, f"{prose(5, 30)} {QUESTION}. {prose(6, 30)}"), (2, ",\n".join(words[3:13]).replace("k", "K"))]
     rows += [(3, " ".join(words[3:12])), (4, "a SHORT_item, short item"), (5, "la " * 500), (6, "é"), (7, "É")]
     rows += [(20 + gap, " ".join([*words[:gap], "other", *words[gap + 1 : 10]])) for gap in range(10)]
+    rows += [(40, "kİ🙂X"), (41, "ki🙂x"), (42, "\N{KELVIN SIGN}İ🙂x"), (43, "@[`{\x7f\x80")]
     return [*rows, (8, "Nobody's item"), (None, QUESTION), (1, "clean"), rows[1], *odd_rows()]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from tillhouse.llm.inverted_index import DOC_KEY, WORDS, PositionalIndex
+from tillhouse.llm.inverted_index import DOC_KEY, TERMS, PositionalIndex
 from tillhouse.llm.workspace import Workspace, broadcast_if_few
 from tillhouse.operators.joins import lookup
 
@@ -52,9 +52,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``item_id``, ``terms`` and their digest ``phrase``. Items that share a window share the search for it."""
     if window < 1:
         raise ValueError("A window needs a word at least")
-    items = benchmark.selectExpr(
-        "coalesce(CAST(item_id AS string), '') AS item_id", f"transform({WORDS}, word -> xxhash64(word)) AS terms"
-    )
+    items = benchmark.selectExpr("coalesce(CAST(item_id AS string), '') AS item_id", f"{TERMS} AS terms")
     slices = f"transform(sequence(1, greatest(size(terms) - {window - 1}, 1)), first -> slice(terms, first, {window}))"
     windows = items.where("size(terms) > 0").selectExpr("item_id", f"explode({slices}) AS terms")
     return windows.selectExpr("*", "unhex(md5(CAST(terms AS string))) AS phrase").distinct()

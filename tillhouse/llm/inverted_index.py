@@ -18,10 +18,12 @@ from tillhouse.operators.joins import lookup
 
 # Rows that agree in id and text are one document.
 DOC_KEY = f"unhex(md5(concat_ws(':', coalesce(CAST(doc_id AS string), ''), {TEXT})))"
-WORDS = (
-    f"regexp_extract_all(translate({TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),"
-    r" r'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+', 0)"
-)
+
+_WORDS = rf"regexp_extract_all({TEXT}, r'[a-zA-Z0-9\x80-\x{{10FFFF}}]+', 0)"
+# `lower` is much faster than `translate`, but would change letters beyond ASCII too.
+_TERM = f"""xxhash64(IF(octet_length(word) = length(word), lower(word),
+                        translate(word, '{string.ascii_uppercase}', '{string.ascii_lowercase}')))"""
+TERMS = f"transform({_WORDS}, word -> {_TERM})"
 
 # So many of a phrase's rarest terms are intersected over the whole corpus, the rest only in the documents left.
 LEADING_TERMS = 3
@@ -40,9 +42,9 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
         """Index every word of every text in ``folder``, which must not hold an index yet. Null has no words."""
         words = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text").selectExpr(
-            "doc_key", f"posexplode({WORDS}) AS (position, word)"
+            "doc_key", f"posexplode({_WORDS}) AS (position, word)"
         )
-        postings = words.selectExpr("xxhash64(word) AS term", "doc_key", "position")
+        postings = words.selectExpr(f"{_TERM} AS term", "doc_key", "position")
         postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings", compression="zstd")
         rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "CAST(doc_id AS long) AS doc_id")
         rows.write.parquet(f"{folder}/documents")
@@ -63,7 +65,7 @@ class PositionalIndex:
         With a ``slack``, every word may stand that many places from where the phrase would have it, counted from
         the phrase's rarest word. A query without words occurs nowhere.
         """
-        phrases = queries.selectExpr("query_id AS phrase", f"transform({WORDS}, word -> xxhash64(word)) AS terms")
+        phrases = queries.selectExpr("query_id AS phrase", f"{TERMS} AS terms")
         with Workspace(queries.sparkSession) as work:
             found = self.matches(phrases.distinct(), work, slack).join(self.documents.distinct(), "doc_key")
             return work.result(found.selectExpr("phrase AS query_id", "doc_id", "start", "n_words"))
