@@ -39,6 +39,7 @@ _CHURNED_SALES = {
     "churned_revenue": total("IF(churn_flag, revenue, NULL)"),
     "churned_share": ratio(total("IF(churn_flag, revenue, NULL)"), "sum(revenue)"),
 }
+_EXPOSURE_COUNTS = {"exposures", "conversions"}
 _DATE_PARTS = {"month_start": "trunc(full_date, 'MM')"}
 _ALL_CHURN = "fact_churn_unsliced"
 
@@ -208,11 +209,23 @@ def summarize(spark: SparkSession, source: Source, measures: Sequence[str], by:
     tables, parts = open_tables(spark, source), []
     for fact, known in MEASURES.items():
         if names := [name for name in measures if name in known]:
-            rows = measurable_sales(tables, names, by) if fact == "fact_sales" else with_attributes(tables, fact, by)
-            parts.append(rows.groupBy(*by).agg(*measure_columns(*names)))
+            parts.append(_summary(tables, fact, names, by))
     return side_by_side(parts, by).selectExpr(*by, *measures)
 
 
+def _summary(tables: Tables, fact: str, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    of_customer = [name for name in by if name in DIM_CUSTOMER.columns and name not in tables[fact].columns]
+    if fact == "fact_ab_test" and of_customer and _EXPOSURE_COUNTS.issuperset(measures):
+        # Counts add up, so the dimension meets each user's counts instead of every exposure.
+        own = [name for name in by if name not in of_customer]
+        users = with_attributes(tables, fact, own).groupBy(*dict.fromkeys(["user_id", *own]))
+        customers = tables["dim_customer"].selectExpr("customer_id AS user_id", *of_customer)
+        counts = users.agg(*measure_columns(*dict.fromkeys(measures))).join(customers, "user_id", "left")
+        return counts.groupBy(*by).agg(*(expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+    rows = measurable_sales(tables, measures, by) if fact == "fact_sales" else with_attributes(tables, fact, by)
+    return rows.groupBy(*by).agg(*measure_columns(*measures))
+
+
 def measurable_sales(tables: Tables, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Rows with the ``by`` columns over which these sales ``measures`` can be taken."""
     of_sale = [name for name in by if name not in DIM_CUSTOMER.columns]

@@ -49,12 +49,12 @@ def stage_new_files(store: TableStore, landing: Folder, arrivals: DataFrame | No
 
     def stage(feed: Feed) -> None:
         folder, log = f"{landing}/{feed.name}", _file_log(feed)
-        listed = file_paths(spark, folder)
-        new = listed.join(store.read(log), "file_path", "anti") if log in store else listed
+        listed, any_seen = file_paths(spark, folder), log in store and not store.read(log).isEmpty()
+        new = listed.join(store.read(log), "file_path", "anti") if any_seen else listed
         # These paths are part of the folder's listing, which Spark holds in one place anyway.
         paths = [row.file_path for row in new.collect()]
         if paths or feed.table not in store:
-            _append_files(store, folder, feed, arrivals, paths)
+            _append_files(store, folder, feed, arrivals, paths if any_seen else None)
 
     run_together(spark, [partial(stage, feed) for feed in FEEDS])
     store.publish()

@@ -17,7 +17,7 @@ from tillhouse.operators.dimensions import buyers, placeholder_customers, upsert
 from tillhouse.operators.facts import upsert_churn
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.profiles import newest_versions, usable_profiles
-from tillhouse.operators.validation import screen
+from tillhouse.operators.validation import screen, valid_rows
 from tillhouse.plans.loader import DIMENSIONS_COMPLETE, Loader
 from tillhouse.quality.checks import integrity_checks, require
 from tillhouse.schema import AMOUNTS, DIM_DATE, MONEY_TOTAL, WAREHOUSE
@@ -28,6 +28,7 @@ from tillhouse.sources.tables import Source, Tables, open_tables
 
 _FED_TABLES = {SALES: "fact_sales", CHURN: "fact_churn", AB_TEST: "fact_ab_test"}
 _UPSERTED = ("dim_customer", "fact_churn")
+_FOR_DIMENSIONS = ("customer_id", "order_date", "region", "channel", "product_id", "category", "product_name")
 
 
 def rebuild_warehouse(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -93,22 +94,28 @@ def _load_batch(store: TableStore, staging: Tables) -> DataFrame:
     if all(rows is None for rows in found) and store.properties.get(DIMENSIONS_COMPLETE):
         return usable_profiles(newest_versions(new[CHURN]))
 
-    # Several tables draw on the first two, so their text is parsed once.
-    preparations = [partial(screen, staged[SALES], SALES), lambda: materialize(newest_versions(staged[CHURN]))]
+    def whole_batch() -> DataFrame | None:
+        """If not all sales are new, what the dimensions need of all of them."""
+        if new[SALES] is staged[SALES]:
+            return None
+        return materialize(valid_rows(staged[SALES], SALES).select(*_FOR_DIMENSIONS, "loaded_at"))
+
+    # Several tables draw on each of these, so they are stored once parsed.
+    preparations = [partial(screen, new[SALES], SALES), lambda: materialize(newest_versions(staged[CHURN]))]
     logs = [partial(log_rows, store, table, with_row_hash(new[feed])) for feed, table in _FED_TABLES.items()]
-    sales, versions, *_ = run_together(spark, [*preparations, *logs])
+    whole, appended, versions, *_ = run_together(spark, [whole_batch, *preparations, *logs])
+    sales = appended.valid if whole is None else whole
 
     def load_sales() -> dict[str, DataFrame]:
-        appended = sales if new[SALES] is staged[SALES] else screen(new[SALES], SALES)
-        steps = [partial(loader.add_channels, sales.valid), partial(loader.quarantine_sales, appended.invalid)]
-        run_together(spark, [*steps, partial(loader.add_products, sales.valid)])
+        steps = [partial(loader.add_channels, sales), partial(loader.quarantine_sales, appended.invalid)]
+        run_together(spark, [*steps, partial(loader.add_products, sales)])
         return {"fact_sales": loader.append_sales(appended.valid)}
 
     def applied_profiles() -> DataFrame:
         return usable_profiles(versions).join(store.read("dim_customer"), "customer_id", "semi")
 
     def load_customers() -> dict[str, DataFrame]:
-        _merge_customers(store, usable_profiles(versions), materialize(buyers(sales.valid)))
+        _merge_customers(store, usable_profiles(versions), materialize(buyers(sales)))
         steps = {
             "fact_ab_test": lambda: loader.load_exposures(new[AB_TEST]),
             "fact_churn": lambda: _merge_churn(store, applied_profiles()),

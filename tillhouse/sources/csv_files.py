@@ -5,16 +5,19 @@ fail a job. Byte order marks, empty lines and the header are skipped. Nothing is
 become null. Unfinished uploads are not read, but :func:`skipped_files` lists them.
 """
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import col, expr, lit
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from tillhouse.feeds import Feed
 from tillhouse.sources.csv_grammar import ends_in_quotes, fields_of, records_of, value_of
 from tillhouse.sources.files import ANY_FILE_AGE, Files
 from tillhouse.sources.large_csv import record_texts
 from tillhouse.sources.literals import small_table
+from tillhouse.sources.small_files import scan_small_files
 
 # A smaller file is cut into records by one task, in memory. Larger and compressed ones are read line by line,
 # which gives the same records but takes a shuffle.
@@ -43,21 +46,29 @@ def read_records(
 
     ``only`` narrows the files to some of :func:`file_paths`. A folder that doesn't exist delivered nothing.
     """
-    paths = [folder] if Files(spark, folder).exists(folder) else []
-    # Spark applies conditions on file metadata to the listing, so each reader opens only its own files.
-    wanted = lit(True) if only is None else col("_metadata.file_path").isin(list(only))
-    large = expr(f"_metadata.file_size > {large_file_bytes} OR _metadata.file_name RLIKE '{_COMPRESSED}'")
-    whole = spark.read.text(paths, wholetext=True).where(wanted & ~large)
-    records = records_in_text(whole.selectExpr(*_FILE_COLUMNS, "value AS csv_text"), feed)
+    is_large = expr(f"_metadata.file_size > {large_file_bytes} OR _metadata.file_name RLIKE '{_COMPRESSED}'")
+    # The readers are given the paths. In a filter, the whole list would travel with every task.
+    paths = _if_present(spark, folder) if only is None else _as_patterns(only)
 
-    text = spark.read.text(paths, lineSep="\n").where(wanted & large)
-    return records if text.isEmpty() else records.unionByName(records_in_lines(_lines(text), feed))
+    def whole_files(session: SparkSession) -> DataFrame:
+        # Spark applies conditions on file metadata to the listing, so no large file is opened here.
+        return session.read.text(paths, wholetext=True).where(~is_large).selectExpr(*_FILE_COLUMNS, "value AS csv_text")
 
+    records = records_in_text(scan_small_files(spark, whole_files), feed)
+    large = {row.file_path for row in file_paths(spark, folder, is_large).collect()}
+    if wanted := _as_patterns(large if only is None else large.intersection(only)):
+        return records.unionByName(records_in_lines(_lines(spark.read.text(wanted, lineSep="\n")), feed))
+    return records
 
-def file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every finished, non-empty file in ``folder``. No file is opened."""
-    paths = [folder] if Files(spark, folder).exists(folder) else []
-    return spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_path")
+
+def file_paths(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+    """The ``file_path`` of every finished, non-empty file in ``folder`` that meets ``where``. No file is opened."""
+
+    def listing(session: SparkSession) -> DataFrame:
+        files = session.read.format("binaryFile").load(_if_present(spark, folder))
+        return files.where(where).selectExpr("_metadata.file_path")
+
+    return scan_small_files(spark, listing)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -107,6 +118,15 @@ def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, [(name, f"{folder}/{name}", "unfinished", 0) for name in names], _REFUSALS)
 
 
+def _if_present(spark: SparkSession, folder: str) -> list[str]:
+    return [folder] if Files(spark, folder).exists(folder) else []
+
+
+def _as_patterns(listed: Collection[str]) -> list[str]:
+    """Listed paths are URLs, while readers take patterns. Each of these matches just its own file."""
+    return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(path)) for path in listed]
+
+
 def _lines(text: DataFrame) -> DataFrame:
     file = f"struct({', '.join(_FILE_COLUMNS)}) AS file"
     return text.selectExpr(file, "_metadata.file_block_start AS block", "make_valid_utf8(value) AS line")
