@@ -60,12 +60,15 @@ def stage_new_files(store: TableStore, landing: Folder, arrivals: DataFrame | No
     store.publish()
 
 
-def refuse(store: TableStore, folder: str, feed: Feed, records: DataFrame) -> DataFrame:
-    """List the files with faulty ``records``, and the folder's unfinished ones that aren't listed yet."""
-    skipped = skipped_files(store.spark, folder)
-    if feed.refusals in store:
-        skipped = skipped.join(store.read(feed.refusals), "file_path", "anti")
-    return store.append(feed.refusals, refused_files(records).unionByName(skipped))
+def refuse(store: TableStore, folder: str | None, feed: Feed, records: DataFrame) -> DataFrame:
+    """List the files with faulty ``records`` and, given a ``folder``, its unfinished ones that aren't listed yet."""
+    refused = refused_files(records)
+    if folder is not None:
+        skipped = skipped_files(store.spark, folder)
+        if feed.refusals in store and not skipped.isEmpty():
+            skipped = skipped.join(store.read(feed.refusals), "file_path", "anti")
+        refused = refused.unionByName(skipped)
+    return store.append(feed.refusals, refused)
 
 
 def _existing(spark: SparkSession, landing: Folder) -> str:

@@ -22,6 +22,8 @@ from tillhouse.sources.small_files import scan_small_files
 # A smaller file is cut into records by one task, in memory. Larger and compressed ones are read line by line,
 # which gives the same records but takes a shuffle.
 LARGE_FILE_BYTES = 64 * 1024**2
+# A stream reads every file by lines, and puts those up to this size together again. A task holds many at once.
+GATHERED_FILE_BYTES = 1024**2
 _COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 # The names that Spark's readers pass over.
@@ -46,7 +48,7 @@ def read_records(
 
     ``only`` narrows the files to some of :func:`file_paths`. A folder that doesn't exist delivered nothing.
     """
-    is_large = expr(f"_metadata.file_size > {large_file_bytes} OR _metadata.file_name RLIKE '{_COMPRESSED}'")
+    is_large = expr(_is_large(large_file_bytes))
     # The readers are given the paths. In a filter, the whole list would travel with every task.
     paths = _if_present(spark, folder) if only is None else _as_patterns(only)
 
@@ -72,9 +74,24 @@ def file_paths(spark: SparkSession, folder: str, where: Column | str = "true") -
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of files as they appear, for :func:`records_in_lines`. A batch holds whole files."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _lines(reader.text(folder, lineSep="\n"))
+    """The lines of files as they appear, for :func:`records_in_batch`. A batch holds whole files."""
+
+    def lines(session: SparkSession) -> DataFrame:
+        reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return _lines(reader.text(folder, lineSep="\n"), f"{_is_large(GATHERED_FILE_BYTES)} AS large")
+
+    return scan_small_files(spark, lines)
+
+
+def records_in_batch(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data records of a batch of :func:`stream_lines`."""
+    small = lines.where("NOT large").selectExpr("*", "monotonically_increasing_id() AS position")
+    # Adaptive execution would leave so few bytes to one or two tasks, however long they take to parse.
+    files = small.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file").groupBy("file")
+    # The reader has taken off any byte order mark. An empty first line keeps a second one from being skipped.
+    texts = files.agg(expr(r"concat_ws('\n', '', sort_array(collect_list((block, position, line))).line) AS csv_text"))
+    records, large = records_in_text(texts.selectExpr("file.*", "csv_text"), feed), lines.where("large").drop("large")
+    return records.unionByName(records_in_lines(large, feed)) if large.count() else records
 
 
 def records_in_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -127,9 +144,13 @@ def _as_patterns(listed: Collection[str]) -> list[str]:
     return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(path)) for path in listed]
 
 
-def _lines(text: DataFrame) -> DataFrame:
+def _is_large(limit: int) -> str:
+    return f"(_metadata.file_size > {limit} OR _metadata.file_name RLIKE '{_COMPRESSED}')"
+
+
+def _lines(text: DataFrame, *more: str) -> DataFrame:
     file = f"struct({', '.join(_FILE_COLUMNS)}) AS file"
-    return text.selectExpr(file, "_metadata.file_block_start AS block", "make_valid_utf8(value) AS line")
+    return text.selectExpr(file, "_metadata.file_block_start AS block", "make_valid_utf8(value) AS line", *more)
 
 
 def _parsed(records: DataFrame, feed: Feed) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import unseen
 from tillhouse.operators.merge import merge_into, partition_values, stored_partitions
 from tillhouse.operators.validation import invalid_rows, valid_rows
 from tillhouse.plans.staging import refuse
-from tillhouse.sources.csv_files import records_in_lines, stream_lines
+from tillhouse.sources.csv_files import records_in_batch, stream_lines
 from tillhouse.sources.literals import empty_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Folder, TableStore
@@ -31,11 +31,16 @@ def start_sales_ingestion(
     """Watch ``folder`` for sales CSV files and append their valid records, typed, exactly once.
 
     Refused and unfinished files are listed in ``refused_sales_files``; invalid records go to ``quarantine_sales``.
+    Without ``every``, the job works off the files that are there at its start, and looks for unfinished ones once.
     """
+    to_search = os.fspath(folder)
 
     def ingest(store: TableStore, lines: DataFrame) -> None:
-        records = materialize(records_in_lines(lines, SALES))
-        refused = refuse(store, os.fspath(folder), SALES, records).where("faulty_records > 0")
+        nonlocal to_search
+        records = materialize(records_in_batch(lines, SALES))
+        refused = refuse(store, to_search, SALES, records).where("faulty_records > 0")
+        if not every:
+            to_search = None
         # A batch has at most `files_per_batch` files, which bounds the broadcast.
         admitted = records.join(broadcast(refused), "file_name", "anti").selectExpr("file_name", *SALES.columns)
         run_together(
