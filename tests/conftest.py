@@ -6,7 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_tables
 from tests.builders import write_tables
@@ -85,3 +85,16 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list:
+    """The query execution behind every table that is written."""
+    executions, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        executions.append(writer._df._jdf.queryExecution())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return executions

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql.functions import collect_set
 
 from tests.llm.rows import bag, documents, odd_rows, prose
 from tillhouse.llm.decontamination import contamination, decontaminate
@@ -100,6 +101,24 @@ def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path):
     assert bag(index.search(queries, slack=1), "doc_id") == bag([(0,), (1,), (2,)])
 
 
+def test_building_the_index_neither_sorts_nor_shuffles(spark, writes, tmp_path):
+    PositionalIndex.build(small_table(spark, [(1, QUESTION)], "doc_id long, text string"), str(tmp_path))
+    plans = "".join(write.executedPlan().toString() for write in writes)
+    assert "posexplode" in plans and not re.search("Sort|Aggregate|Exchange", plans)
+
+
+def test_the_index_lists_every_word_of_odd_rows_under_its_term(spark, tmp_path):
+    index = PositionalIndex.build(documents(spark, odd_rows()), str(tmp_path))
+    places = {}
+    for doc_id, text in odd_rows():
+        for position, word in enumerate(words_of(text)):
+            places.setdefault(word, set()).add((doc_id, position))
+    postings = index.postings.join(index.documents, "doc_key").selectExpr("term", "(doc_id, position) AS place")
+    lists = postings.groupBy("term").agg(collect_set("place")).collect()
+    assert {frozenset(map(tuple, found)) for _, found in lists} == set(map(frozenset, places.values()))
+    assert bag(index.documents, "doc_id") == bag(row[:1] for row in odd_rows())
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     report = contamination(documents(spark, [(1, "two words")]), benchmark(spark, []))

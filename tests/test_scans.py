@@ -3,9 +3,6 @@
 import random
 import re
 
-import pytest
-from pyspark.sql import DataFrameWriter
-
 from tests import builders as make
 from tests.csv_model import csv_text
 from tillhouse.feeds import SALES
@@ -14,19 +11,6 @@ from tillhouse.plans.staging import stage_csv_files
 from tillhouse.plans.warehouse_load import rebuild_warehouse
 
 
-@pytest.fixture
-def writes(monkeypatch):
-    """The query execution behind every table that is written."""
-    executions, write = [], DataFrameWriter.parquet
-
-    def noted(writer, *arguments, **options):
-        executions.append(writer._df._jdf.queryExecution())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
-    return executions
-
-
 def scans(writes, kind):
     return [scan for write in writes for scan in re.findall(f"FileScan {kind} .*", write.sparkPlan().toString())]
 

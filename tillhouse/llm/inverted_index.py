benchmark_contamination: stream postings to the index files

Symptom: Building the positional index spilled about 2.5 times the input to disk.
Evidence: On 0.51 GB all 1,302 MB of spill came from the stage that writes 133 million postings; each task held its whole share (up to 369 MB) to sort it by term, an order no search uses, since lists are fetched by joins.
Fix: Write postings as they are produced, so a task holds one document's words and the Parquet buffer however large its split is; the postings and the search are unchanged.
Effect: at 0.6 GB of input CPU 660 -> 493 s, shuffle 0.19 -> 0.19 GB, spill 2.01 -> 0.00 GB, read 2.91 -> 3.59 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 738 -> 175 MB; at 6 GB of input CPU 3952 -> 2370 s, shuffle 2.97 -> 2.68 GB, spill 24.10 -> 0.00 GB, read 58.56 -> 36.05 GB, longest task 65 -> 37 s, peak JVM execution memory of a task 738 -> 236 MB; with hot keys, at 0.6 GB of input CPU 388 -> 349 s, shuffle 0.37 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.02 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 537 -> 172 MB.

@@ -1,9 +1,11 @@
 """A positional inverted index with phrase and proximity search. Only SQL functions run.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lowered. A *term* is the 64-bit
-hash of a word. The index is partitioned by document, as search engines do it: each task sorts its own postings by
-term and writes them as one segment. Building it needs no shuffle, and the commonest word is as spread out as the
-corpus is. Where a search has to shuffle by word or by phrase, the common ones are salted.
+hash of a word. The index is partitioned by document, as search engines do it: each task writes its own postings as
+one segment. Building it needs no shuffle, and the commonest word is as spread out as the corpus is. A search fetches
+the lists of all its terms at once by a join, which needs no order within a segment, so a task writes postings as they
+come instead of holding them all to sort them. Where a search has to shuffle by word or by phrase, the common ones are
+salted.
 """
 
 import string
@@ -45,7 +47,7 @@ class PositionalIndex:
             "doc_key", f"posexplode({_WORDS}) AS (position, word)"
         )
         postings = words.selectExpr(f"{_TERM} AS term", "doc_key", "position")
-        postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings", compression="zstd")
+        postings.write.parquet(f"{folder}/postings", compression="zstd")
         rows = docs.selectExpr(f"{DOC_KEY} AS doc_key", "CAST(doc_id AS long) AS doc_id")
         rows.write.parquet(f"{folder}/documents")
         return cls.open(docs.sparkSession, folder)
