@@ -1,6 +1,7 @@
 """Signatures miss no similar pair, and links and components equal a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -103,6 +104,15 @@ def test_salting_the_signatures_of_large_groups_changes_nothing(spark, monkeypat
     assert bag(found) == bag(brute_force(rows, 4, 0.85))
 
 
+def test_the_whole_corpus_is_read_only_to_count_and_to_sign(spark, writes, no_broadcasts):
+    rows = [(1, prose(1, 200)), (2, prose(1, 201)), (3, prose(2, 200)), *odd_rows()]
+    found = JaccardJoin(4, 0.85).components(documents(spark, rows))
+    assert bag(found) == bag(brute_force(rows, 4, 0.85))
+    plans = "".join(write.sparkPlan().toString() for write in writes)
+    of_text = re.findall(r"FileScan parquet \[[^]]*\btext#.*", plans)
+    assert sum("isnotnull(text#" not in scan for scan in of_text) == 2
+
+
 def test_no_link_is_lost(spark):
     texts = list(dict.fromkeys(families(9, [10, 60, 100], 20)))
     found = JaccardJoin(3, 0.7, class_limits=(2, 6), cell_texts=5).links(documents(spark, enumerate(texts)))

jaccard_components: shuffle the whole text twice, not five times

Symptom: Grouping near copies shuffled about six times the bytes it read.
Evidence: On 0.10 GB, 424 of 596 shuffled MB were the corpus text: to fold copies, to count shingles, to sign them and to fetch candidates, which takes one more such shuffle once the candidates are too many to broadcast.
Fix: Move text only where it must meet something: shingles are counted where the folded texts are stored (repeat removal shares this step), and verification joins only the texts that have a signature; no broadcast is added.
Effect: at 0.6 GB of input CPU 636 -> 602 s, shuffle 3.51 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3388 -> 2969 s, shuffle 38.13 -> 26.33 GB, spill 0.00 -> 0.00 GB, read 34.75 -> 28.28 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 492 -> 470 s, shuffle 1.12 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -3,14 +3,19 @@
 A block counts its own fingerprints first, so even one that a third of all documents share is sent once per block.
 The counts are added up in buckets by fingerprint, and each bucket answers each block in the order it asked.
 Neither way carries a document or a position, which keeps both shuffles to a few bytes per fingerprint.
+
+A block is texts that are stored side by side, so it asks from where it lies and is shuffled only to meet its
+answers. Where a file or a task's share of one ends inside a block, each *run* of its texts asks for itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.functions import expr
 
 from tillhouse.llm.arrays import Texts, changes, lists, release_memory, run_sizes
@@ -19,7 +24,8 @@ from tillhouse.llm.workspace import Workspace, even_groups
 
 BLOCK_BYTES = 3 << 20
 _ROW_BYTES = 64
-_ADDRESS = "bucket long, block long"
+# A run goes by the number of its first text.
+_ADDRESS = "bucket long, text_no long"
 _MOST = np.iinfo(np.int32).max
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
@@ -30,6 +36,7 @@ class DistinctTexts:
     """``rows`` has a ``text_no``, ``digest``, ``first_id`` (its least ``doc_id``) and ``text`` per distinct text."""
 
     rows: DataFrame
+    count: int
     size: int
     work: Workspace
 
@@ -44,7 +51,7 @@ class DistinctTexts:
                 "monotonically_increasing_id() AS text_no", "*", f"octet_length(text) + {_ROW_BYTES} AS weight"
             )
         )
-        return cls(rows, rows.selectExpr("coalesce(sum(weight), 0)").first()[0], work)
+        return cls(rows, *rows.selectExpr("count(*)", "coalesce(sum(weight), 0)").first(), work)
 
     def with_frequencies(
         self,
@@ -59,32 +66,65 @@ class DistinctTexts:
         too high, but it is never too low and is the same in every block.
         """
         groups = even_groups(self.work.spark, self.size, BLOCK_BYTES)
+        # Folding left the texts in order of digest, so equally many of them are about equally large.
+        block_texts = max(ceil(self.count / groups), 1)
 
-        def ask(key: tuple, block: pa.Table) -> pa.Table:
-            prints, counts = np.unique(fingerprints(Texts.of(block.sort_by("text_no")["text"])), return_counts=True)
+        def ask(run: pa.Table) -> pa.RecordBatch:
+            prints, counts = np.unique(fingerprints(Texts.of(run["text"])), return_counts=True)
             bucket = ((prints >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).view(np.int64)
             begins = changes(bucket)
             columns = {
                 "bucket": bucket[begins],
-                "block": np.full(begins.sum(), key[0].as_py()),
+                "text_no": np.full(begins.sum(), run["text_no"][0].as_py()),
                 "keys": lists(prints.astype(np.int32), run_sizes(begins)),
                 "counts": lists(counts.astype(np.int32), run_sizes(begins)),
             }
             release_memory()
-            return pa.table(columns)
+            return pa.record_batch(columns)
 
-        def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def process_run(run: pa.Table, answers: pa.Table) -> pa.Table:
             totals = answers.sort_by("bucket")["counts"].combine_chunks().flatten().to_numpy()
-            rows = process(block.sort_by("text_no"), lambda prints: totals[np.unique(prints, return_inverse=True)[1]])
+            rows = process(run, lambda prints: totals[np.unique(prints, return_inverse=True)[1]])
             release_memory()
             return rows
 
-        def blocks() -> DataFrame:
-            return self.rows.selectExpr(f"pmod(xxhash64(text_no), {groups}) AS block", "text_no", "first_id", "text")
+        def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
+            # A run without fingerprints has no answers, and goes with its neighbour.
+            cuts = np.unique(answers["text_no"].to_numpy())[1:]
+            return pa.concat_tables(map(process_run, _cut(block, cuts), _cut(answers, cuts)))
 
-        questions = blocks().groupBy("block").applyInArrow(ask, f"{_ADDRESS}, keys array<int>, counts array<int>")
+        def by_block(rows: DataFrame) -> GroupedData:
+            return rows.withColumn("block", expr(f"text_no DIV {block_texts}")).groupBy("block")
+
+        questions = self.rows.select("text_no", "text").mapInArrow(
+            lambda batches: map(ask, _runs(batches, block_texts)), f"{_ADDRESS}, keys array<int>, counts array<int>"
+        )
         answers = self.work.keep(questions.groupBy("bucket").applyInArrow(_add_up, f"{_ADDRESS}, counts array<int>"))
-        return blocks().groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(use_answers, schema)
+        blocks = by_block(self.rows.select("text_no", "first_id", "text"))
+        return blocks.cogroup(by_block(answers)).applyInArrow(use_answers, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], block_texts: int) -> Iterator[pa.Table]:
+    """A task's texts, cut where a block begins or their numbers jump."""
+    run, last = [], -1
+    for batch in batches:
+        numbers = batch["text_no"].to_numpy()
+        begins = (numbers % block_texts == 0) | (np.diff(numbers, prepend=last) != 1)
+        for start, end in pairwise(np.union1d(np.flatnonzero(begins), [0, len(batch)])):
+            if begins[start] and run:
+                yield pa.Table.from_batches(run)
+                run = []
+            run.append(batch[start:end])
+            last = numbers[end - 1]
+    if run:
+        yield pa.Table.from_batches(run)
+
+
+def _cut(rows: pa.Table, numbers: np.ndarray) -> list[pa.Table]:
+    """The rows in order of ``text_no``, cut before each of the ascending ``numbers``."""
+    rows = rows.sort_by("text_no")
+    edges = [0, *np.searchsorted(rows["text_no"].to_numpy(), numbers), len(rows)]
+    return [rows[start:end] for start, end in pairwise(edges)]
 
 
 def _add_up(questions: pa.Table) -> pa.Table:
@@ -92,4 +132,4 @@ def _add_up(questions: pa.Table) -> pa.Table:
     same = np.unique(keys.flatten().to_numpy(), return_inverse=True)[1]
     totals = np.minimum(np.bincount(same, counts.flatten().to_numpy()), _MOST).astype(np.int32)
     answers = lists(totals[same], keys.value_lengths().to_numpy())
-    return questions.select(["bucket", "block"]).append_column("counts", answers)
+    return questions.select(["bucket", "text_no"]).append_column("counts", answers)

@@ -19,6 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr, min_by, struct, to_json
 
@@ -109,7 +110,11 @@ class JaccardJoin:
             )
 
     def _index(self, texts: DistinctTexts) -> DataFrame:
-        """Each text's set size and signatures, and its ``oddity``: how rare its shingles are on average."""
+        """Each text's set size and signatures, and its ``oddity``: how rare its shingles are on average.
+
+        Only a text with signatures can become a candidate. Those keep their ``text``, so that verification never
+        has to join the whole corpus.
+        """
         scheme, width = PrefixScheme(self._exact_threshold, self.class_limits), self.width
 
         def sign(block: pa.Table, count: Frequencies) -> pa.Table:
@@ -117,10 +122,11 @@ class JaccardJoin:
             frequencies = count(sets.hashes)
             oddity = np.bincount(sets.owners, 1 / frequencies, len(block)) / np.maximum(sets.sizes, 1)
             signatures, sizes = scheme.signatures(sets, frequencies)
-            columns = [block["text_no"], sets.sizes, oddity, lists(signatures.view(np.int64), sizes)]
-            return pa.table(columns, ["text_no", "n_shingles", "oddity", "signatures"])
+            signed = pc.if_else(sizes > 0, block["text"], None)
+            columns = [block["text_no"], sets.sizes, oddity, lists(signatures.view(np.int64), sizes), signed]
+            return pa.table(columns, ["text_no", "n_shingles", "oddity", "signatures", "text"])
 
-        schema = "text_no long, n_shingles long, oddity double, signatures array<long>"
+        schema = "text_no long, n_shingles long, oddity double, signatures array<long>, text string"
         return texts.work.keep(texts.with_frequencies(lambda block: Shingles.of(block, width).hashes, sign, schema))
 
     def _search(self, texts: DistinctTexts, index: DataFrame, every_link: bool) -> DataFrame:
@@ -138,7 +144,7 @@ class JaccardJoin:
         cells = self._cells(homes, "home")
         guests = cells.selectExpr("cell", "home AS text_no").distinct()
         seats = cells.select("cell", "text_no").unionByName(guests).selectExpr("cell", "cell AS other", "text_no")
-        at_home = texts.work.keep(self._verify(seats, texts, every_link=False))
+        at_home = texts.work.keep(self._verify(seats, index, every_link=False))
 
         # A cell's home is the root of its links. Texts that reached it are now kept apart from those that didn't.
         reached = at_home.selectExpr("a AS home", "b AS text_no", "true AS reached")
@@ -147,7 +153,7 @@ class JaccardJoin:
         )
         seated = shared.join(self._cells(known, "home", "settled").select("text_no", "cell"), "text_no")
         entries = texts.work.keep(seated.groupBy("signature", "cell").agg(expr("collect_list(text_no) AS members")))
-        across = self._verify(_meetings(entries), texts, every_link)
+        across = self._verify(_meetings(entries), index, every_link)
         return across if every_link else across.unionByName(at_home)
 
     def _cells(self, members: DataFrame, *family: str) -> DataFrame:
@@ -157,7 +163,7 @@ class JaccardJoin:
         sized = lookup(members, members.groupBy("family").agg(expr(parts)), "family", spread_by="text_no")
         return sized.withColumn("cell", expr(f"struct({', '.join(family)}, pmod(xxhash64(text_no), parts) AS part)"))
 
-    def _verify(self, seats: DataFrame, texts: DistinctTexts, every_link: bool) -> DataFrame:
+    def _verify(self, seats: DataFrame, index: DataFrame, every_link: bool) -> DataFrame:
         """Intersect the whole sets of the texts that meet. Keep every link, or a star for each component."""
         width, threshold = self.width, self._exact_threshold
 
@@ -176,7 +182,7 @@ class JaccardJoin:
                 a, b = numbers[left], numbers[right]
             return pa.table({"a": a, "b": b, "similarity": shared[left, right] / union[left, right]})
 
-        seated = seats.join(texts.rows, "text_no").selectExpr(
+        seated = seats.join(index.where("text IS NOT NULL"), "text_no").selectExpr(
             "concat(string(cell), string(other)) AS meeting", "text_no", "text_no = cell.home AS is_home", "text"
         )
         return seated.groupBy("meeting").applyInArrow(verify, "a long, b long, similarity double")
