@@ -10,6 +10,7 @@ from tillhouse import TableStore, open_tables
 from tillhouse.feeds import SALES
 from tillhouse.plans.repair import repair_warehouse
 from tillhouse.quality import reconciliation, staging, timeliness, warehouse
+from tillhouse.schema import FACTS
 
 
 def sound_tables():
@@ -50,6 +51,33 @@ def test_every_kind_of_declared_constraint_is_checked(spark, tmp_path):
     ]
 
 
+def test_checks_that_share_a_scan_keep_their_counts_apart(spark, tmp_path):
+    tables = sound_tables() | {"dim_experiment": [], "fact_churn": []}
+    tables["dim_customer"] += [make.customer("C1"), make.customer(None), make.customer("")]
+    swapped = make.sale(2, customer_id="P1", product_id="C1", date_key=1, quantity=0)
+    blank = make.sale(3, customer_id=None, product_id="", date_key=None, revenue=None)
+    tables["fact_sales"] += [swapped, swapped, blank]
+    tables["fact_ab_test"] += [make.exposure(3, user_id=None, experiment_id=None, group_name=None)]
+    source = make.write_tables(tmp_path / "source", **tables)
+    report = warehouse.warehouse_quality_report(spark, source, tmp_path / "results")
+    assert values(report.where("issues <> 0"), "check_name", "issues") == [
+        ("dim_customer: duplicate customer_id", 1),
+        ("fact_ab_test: NULL experiment_id", 1),
+        ("fact_ab_test: orphan experiment_id", 2),
+        ("fact_sales: NULL revenue", 1),
+        ("fact_sales: orphan customer_id", 2),
+        ("fact_sales: orphan date_key", 2),
+        ("fact_sales: orphan product_id", 3),
+        ("fact_sales: zero or negative quantity", 2),
+    ]
+    sizes = dict(TableStore(spark, tmp_path / "results").read("row_counts").collect())
+    assert [sizes[fact.name] for fact in FACTS] == [4, 0, 3]
+
+
+def test_no_fact_has_two_keys_to_one_dimension():
+    assert all(len(set(fact.foreign_keys.values())) == len(fact.foreign_keys) for fact in FACTS)
+
+
 def test_the_gate_hands_on_a_spotless_batch_and_nothing_of_a_flawed_one(spark, tmp_path):
     for name, order_id, allowed in [("clean", "O1", True), ("flawed", "O" * 21, False)]:
         batch = make.write_tables(tmp_path / name, stg_sales=[make.staged_sale(order_id=order_id)])

@@ -9,6 +9,8 @@ from tillhouse.feeds import SALES
 from tillhouse.plans.backfill import backfill_sales
 from tillhouse.plans.staging import stage_csv_files
 from tillhouse.plans.warehouse_load import rebuild_warehouse
+from tillhouse.quality.warehouse import warehouse_quality_report
+from tillhouse.schema import FACTS
 
 
 def scans(writes, kind):
@@ -30,6 +32,14 @@ def test_a_rebuild_parses_sales_and_exposures_once(spark, writes, tmp_path):
     assert plans.count("AS typed_order_date#") == plans.count("AS typed_conversion_date#") == 1
 
 
+def test_the_quality_report_scans_each_fact_once(spark, writes, tmp_path):
+    warehouse_quality_report(spark, make.write_tables(tmp_path / "source"), tmp_path / "target")
+    leaves = writes[0].sparkPlan().collectLeaves()
+    read = [leaves.apply(place) for place in range(leaves.size())]
+    files = [leaf.relation().inputFiles()[0] for leaf in read if "parquet" in leaf.nodeName()]
+    assert [sum(file.endswith(f"/{fact.name}.parquet") for file in files) for fact in FACTS] == [1, 1, 1]
+
+
 def test_a_backfill_month_opens_only_its_own_files(spark, writes, tmp_path):
     staged = [make.staged_sale(), make.staged_sale(loaded_at=make.MARCH)]
     backfill_sales(spark, make.write_tables(tmp_path / "source", stg_sales=staged), tmp_path / "target")
